@@ -1,0 +1,134 @@
+"""Sinks that talk to running services. A failure fails the batch, which is then delivered again."""
+
+import json
+import time
+import urllib.request
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from dealtape.options import IngestOptions
+from dealtape.sinks.base import LOAD, FolderSink
+from dealtape.sinks.index import REQUEST_SCHEMA, bulk_index, index_documents
+from dealtape.sinks.outbox import Encoder, encode_as_xml, republish_queue, republish_topic
+
+# Sends one bulk body, and raises if any of its documents was refused. Runs on the executors.
+Sender = Callable[[str], None]
+
+# Publishes one task's rows of (destination, body), and returns once the broker has them all.
+Publisher = Callable[[Iterator[Row]], None]
+
+
+class DeliveryFailed(RuntimeError):
+    """A service refused part of a load."""
+
+
+def http_sender(url: str, timeout_seconds: float = 60) -> Sender:
+    """A sender that posts to the `_bulk` endpoint of a search service."""
+
+    def send(body: str) -> None:
+        headers = {"Content-Type": "application/x-ndjson"}
+        request = urllib.request.Request(f"{url.rstrip('/')}/_bulk", body.encode(), headers)
+        with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
+            items = json.load(response).get("items", [])
+        errors = [result["error"] for item in items for result in item.values() if "error" in result]
+        if errors:
+            raise OSError(f"{len(errors)} of {len(items)} documents refused: {errors[0]}")
+
+    return send
+
+
+def send_requests(
+    requests: DataFrame, send: Sender, attempts: int = 3, pause_seconds: float = 0.5
+) -> DataFrame:
+    """Send each request and add its `error`, which is null unless every attempt failed."""
+
+    def last_error(body: str) -> str | None:
+        error = None
+        for attempt in range(attempts):
+            time.sleep(pause_seconds * attempt)
+            try:
+                send(body)
+                return None
+            except Exception as failure:
+                error = repr(failure)
+        return error
+
+    def errors(bodies: pa.Array) -> pa.Array:
+        return pa.array([last_error(body) for body in bodies.to_pylist()], pa.string())
+
+    return requests.withColumn("error", F.arrow_udf(errors, "string").asNondeterministic()("body"))
+
+
+@dataclass(frozen=True)
+class BulkSink:
+    """Writes a load's bulk requests to a folder and, given a sender, sends them as well.
+
+    Requests that fail are written with their error before the load is reported as failed.
+    """
+
+    path: str
+    bulk_size: int
+    send: Sender | None = None
+
+    def _requests(self, records: DataFrame) -> DataFrame:
+        requests = bulk_index(index_documents(records), self.bulk_size)
+        if self.send:
+            return send_requests(requests, self.send)
+        return requests.withColumn("error", F.lit(None).cast("string"))
+
+    def _folder(self) -> FolderSink:
+        return FolderSink(self.path, f"{REQUEST_SCHEMA}, error string", self._requests)
+
+    def write(self, records: DataFrame, load: Column) -> None:
+        self._folder().write(records, load)
+        if self.send is None:
+            return
+        written = self.read(records.sparkSession).where(F.col(LOAD) == load)
+        failed, example = written.agg(F.count("error"), F.max("error")).first()
+        if failed:
+            raise DeliveryFailed(
+                f"{failed} bulk requests failed and are listed in {self.path}; one with {example}"
+            )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._folder().read(spark)
+
+
+@dataclass(frozen=True)
+class KafkaSink:
+    """Republishes to a Kafka topic, at least once. Needs Spark's Kafka connector."""
+
+    servers: str
+    options: IngestOptions
+    encoder: Encoder = encode_as_xml
+
+    def rows(self, records: DataFrame) -> DataFrame:
+        outbound = republish_topic(records, self.options.output_topic, self.encoder)
+        return outbound.selectExpr("topic", "message_key AS key", "body AS value")
+
+    def writer_options(self) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "kafka.acks": "all",
+            "kafka.compression.type": "snappy" if self.options.compress else "none",
+        }
+
+    def write(self, records: DataFrame, load: Column) -> None:
+        self.rows(records).write.format("kafka").options(**self.writer_options()).save()
+
+
+@dataclass(frozen=True)
+class QueueSink:
+    """Republishes to queues through the caller's broker client, at least once."""
+
+    publish: Publisher
+    routes: DataFrame | None
+    encoder: Encoder = encode_as_xml
+
+    def write(self, records: DataFrame, load: Column) -> None:
+        outbound = republish_queue(records, self.routes, self.encoder)
+        outbound.select("destination", "body").foreachPartition(self.publish)
