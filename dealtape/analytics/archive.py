@@ -30,7 +30,7 @@ def fetch_originals(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 def fetch_hits(hits: DataFrame, archive: DataFrame) -> DataFrame:
     """For each search, every row of the archive table that shares stream and id with a hit."""
-    wanted = hits.groupBy("search_id", F.upper("index_name").alias("stream"), "id").agg(
+    wanted = hits.groupBy("search_id", "stream", "id").agg(
         F.collect_list("delivery_id").alias("hit_deliveries")
     )
     return archive.join(wanted, ["stream", "id"]).select(

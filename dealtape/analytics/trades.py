@@ -107,10 +107,9 @@ def trade_version_history(envelopes: DataFrame) -> DataFrame:
 
 def trade_amendment_changes(envelopes: DataFrame) -> DataFrame:
     """The properties that differ between each revision of an STV trade and the one before it."""
-    messages = with_evaluated(
-        with_stv_fields(trade_messages(envelopes, STV), ["revision"]),
-        {"to_revision": F.col("revision")},
-    ).select("trade_id", "to_revision", *ARRIVAL_ORDER, "payload")
+    messages = with_stv_fields(trade_messages(envelopes, STV), ["revision"]).selectExpr(
+        "trade_id", "revision AS to_revision", *ARRIVAL_ORDER, "payload"
+    )
     revisions = last_per_key(
         messages.where(F.isnotnull("to_revision")), ["trade_id", "to_revision"], ARRIVAL_ORDER
     ).drop(*ARRIVAL_ORDER)

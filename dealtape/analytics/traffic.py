@@ -1,19 +1,19 @@
 """Counts and profiles of what the messages contain."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealtape.functions import fix, stv
-from dealtape.functions.arrays import group_sorted
-from dealtape.functions.text import trim
+from dealtape.functions.text import digest, trim
 from dealtape.functions.values import any_date, fix_time, number
 from dealtape.operators.fix_tables import fix_columns
-from dealtape.operators.frames import look_up, top_with_total, union_all, with_evaluated
+from dealtape.operators.frames import top_with_total, union_all, with_evaluated
 from dealtape.operators.normalize import accepted
 from dealtape.operators.trade_tables import with_stv_fields
 from dealtape.schemas import FIX, STV
+from dealtape.sinks.base import LOAD, FolderSink
 from dealtape.sinks.keyed import KeyedTable
-from dealtape.storage import cached
+from dealtape.storage import store
 
 DASHBOARD_FIELDS = ("tag35", "tag49", "tag600", "tag609", "sourceId", "contentType")
 
@@ -51,29 +51,42 @@ def dashboard_top_terms(
 
 
 def fix_tag_profile(envelopes: DataFrame) -> DataFrame:
-    """For each message type and tag: how many messages carry it, how often, and with what."""
+    """For each message type and tag: how many messages carry it, how often, and with what.
+
+    Besides its fields, each message is counted under its layout: the list of its tags. Layouts
+    are few, so repeats within a message are worked out once per layout and not once per message.
+    """
     messages = accepted(envelopes, FIX).select(
         fix.tag("payload", 35).alias("tag35"), fix.fields("payload").alias("fields")
     )
-    tagged = F.transform(
-        "fields", lambda field: F.struct(fix.field_tag(field).alias("tag"), field.alias("field"))
+    layout = F.array_join(F.transform("fields", lambda field: fix.field_tag(field)), " ")
+    counted = store(
+        messages.select("tag35", F.explode(F.array_append("fields", layout)).alias("item"))
+        .groupBy("tag35", "item")
+        .agg(F.count("*").alias("times")),
+        "fields-and-layouts",
     )
-    fields = (
-        messages.select("tag35", F.explode(group_sorted(tagged, "tag")).alias("repeats"))
-        .select("tag35", F.posexplode("repeats").alias("at", "item"))
-        .select("tag35", "at", "item.tag", fix.field_value("item.field").alias("value"))
+    is_field = F.col("item").contains("=")
+    of_values = counted.where(is_field).select(
+        "tag35", fix.field_tag("item").alias("tag"), F.length(fix.field_value("item")).alias("length")
     )
-    per_value = fields.groupBy("tag35", "tag", "value").agg(
-        F.expr("count_if(at = 0) AS messages"),
-        F.expr("count(*) AS occurrences"),
-        F.expr("max(at) + 1L AS max_repeats"),
+    of_layouts = (
+        counted.where(~is_field)
+        .withColumn("layout", digest("item"))
+        .select("tag35", "layout", "times", F.explode(F.split("item", " ")).alias("tag"))
+        .groupBy("tag35", "layout", "times", "tag")
+        .agg(F.count("*").alias("repeats"))
     )
-    per_tag = per_value.groupBy("tag35", F.col("tag").cast("int").alias("tag")).agg(
-        F.sum("messages").alias("messages"),
-        F.sum("occurrences").alias("occurrences"),
-        F.max("max_repeats").alias("max_repeats"),
-        F.count("*").alias("distinct_values"),
-        F.max(F.length("value")).alias("max_length"),
+    per_tag = (
+        union_all(of_values, of_layouts)
+        .groupBy("tag35", F.col("tag").cast("int").alias("tag"))
+        .agg(
+            F.sum("times").alias("messages"),
+            F.expr("sum(times * repeats) AS occurrences"),
+            F.max("repeats").alias("max_repeats"),
+            F.count("length").alias("distinct_values"),
+            F.max("length").alias("max_length"),
+        )
     )
     # Every message has tag 35, so the most common tag of a type counts all of its messages.
     coverage = F.col("messages") / F.max("messages").over(Window.partitionBy("tag35"))
@@ -84,24 +97,24 @@ def fix_tag_profile(envelopes: DataFrame) -> DataFrame:
 def stv_key_profile(envelopes: DataFrame) -> DataFrame:
     """For each booking system and key: how well it is filled, with what, and on which days."""
 
-    def named(entry):
-        kind, name = stv.kind(entry["key"]), stv.array_name(entry["key"])
-        group = F.struct(name.alias("name"), kind.alias("kind"))
-        return F.struct(group.alias("group"), entry["line"].alias("line"))
+    def without_index(key: Column) -> Column:
+        return F.when(key.contains("["), F.left(key, F.instr(key, "["))).otherwise(key)
 
-    groups = with_stv_fields(accepted(envelopes, STV), ["origin"]).select(
+    messages = with_stv_fields(accepted(envelopes, STV), ["origin"]).select(
         F.expr("coalesce(origin, '') AS origin"),
         F.expr("date(ingest_ts) AS day"),
-        group_sorted(F.transform("entries", named), "group").alias("groups"),
+        "lines",
+        F.transform("keys", without_index).alias("names"),
     )
-    lines = (
-        groups.select("origin", "day", F.explode_outer("groups").alias("lines"))
-        .select("origin", "day", F.posexplode("lines").alias("at", "item"))
-        .select("origin", "day", "at", "item.group.*", trim(stv.value("item.line")).alias("value"))
+    # After a message's lines come its distinct names once more, without a line, to count messages.
+    lines = messages.selectExpr(
+        "origin", "day", "inline(arrays_zip(concat(names, array_distinct(names)), lines)) AS (key, line)"
+    ).withColumns(
+        {"kind": stv.kind(F.col("key")), "name": stv.array_name("key"), "value": trim(stv.value(F.col("line")))}
     )
     return lines.groupBy("origin", "kind", "name").agg(
-        F.expr("count_if(at = 0) AS messages"),
-        F.count("*").alias("lines"),
+        F.expr("count_if(line IS NULL) AS messages"),
+        F.count("line").alias("lines"),
         F.expr("count_if(value != '') AS filled"),
         F.count(number(F.col("value"))).alias("numbers"),
         F.count(any_date(F.col("value"))).alias("dates"),
@@ -113,7 +126,8 @@ def stv_key_profile(envelopes: DataFrame) -> DataFrame:
 class TradeDateSummary:
     """FIX messages and their senders per trade date and leg security type, built load by load.
 
-    Distinct counts can't be added up, so a second table remembers which senders a row has counted.
+    Distinct counts can't be added up, so each load also leaves its counts per sender. The rows
+    that a load touches are totalled again from those, never from earlier messages.
     """
 
     _KEY = ["trade_date", "tag609"]
@@ -122,9 +136,7 @@ class TradeDateSummary:
         key = "trade_date date, tag609 string"
         figures = "messages bigint, senders bigint, first_load int, last_load int"
         self._summary = KeyedTable(spark, f"{root}/summary", f"{key}, {figures}", self._KEY)
-        self._senders = KeyedTable(
-            spark, f"{root}/senders", f"{key}, sender string", [*self._KEY, "sender"]
-        )
+        self._by_sender = FolderSink(f"{root}/by_sender", f"{key}, sender string, messages bigint")
 
     def apply(self, envelopes: DataFrame, load_no: int) -> None:
         """Merge one load, touching only its own rows. Loads are applied in order, and once."""
@@ -136,26 +148,23 @@ class TradeDateSummary:
             .groupBy("trade_date", F.col("leg_security_type").alias("tag609"), "sender")
             .agg(F.count("*").alias("messages"))
         )
-        with cached(per_sender):
-            touched = per_sender.select(*self._KEY)
-            counted = self._senders.read(before=load_no, among=touched)
-            named = per_sender.where("sender != ''").drop("messages")
-            new_senders = look_up(named, counted, self._senders.keys, "left_anti")
-            self._senders.upsert(new_senders, load_no)
-
-            this_load = {"first_load": F.lit(load_no), "last_load": F.lit(load_no)}
-            parts = union_all(
-                per_sender.withColumns({"senders": F.lit(0), **this_load}),
-                new_senders.withColumn("senders", F.lit(1)),
-                self._summary.read(before=load_no, among=touched),
-            )
-            merged = parts.groupBy(*self._KEY).agg(
+        self._by_sender.write(per_sender, F.lit(load_no))
+
+        counts = self._by_sender.read(envelopes.sparkSession)
+        load = F.col(LOAD).cast("int")
+        touched = counts.where(load == load_no).select(*self._KEY).distinct()
+        merged = (
+            counts.where(load <= load_no)
+            .join(touched, self._KEY, "left_semi")
+            .groupBy(*self._KEY)
+            .agg(
                 F.sum("messages").alias("messages"),
-                F.sum("senders").alias("senders"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
+                F.expr("count(DISTINCT nullif(sender, '')) AS senders"),
+                F.min(load).alias("first_load"),
+                F.max(load).alias("last_load"),
             )
-            self._summary.upsert(merged, load_no)
+        )
+        self._summary.upsert(merged, load_no)
 
     def read(self) -> DataFrame:
         return self._summary.read()

@@ -3,11 +3,13 @@
 Apart from `WELL_FRAMED` itself, everything here expects a well-framed message.
 """
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dealtape.functions.arrays import let
-from dealtape.functions.text import after_first, escape_controls, escape_markup, glue
+from dealtape.functions.text import after_first, escape_controls, escape_markup, glue, replace_each
 
 SOH = "\x01"
 
@@ -46,7 +48,7 @@ def tag_or_null(fragment: Column, number: int) -> Column:
 
 def fields(message: Column | str) -> Column:
     """The message's fields in order, each as `tag=value`."""
-    return F.split(F.rtrim(message, F.lit(SOH)), SOH)
+    return F.array_remove(F.split(message, SOH), "")
 
 
 def field_tag(field: Column | str) -> Column:
@@ -78,30 +80,67 @@ def declared_checksum(message: Column | str) -> Column:
 
 def body_length(message: Column | str) -> Column:
     """What tag 9 should say: the bytes from the third field up to the last one."""
-    last_field = F.substring_index(F.rtrim(message, F.lit(SOH)), SOH, -1)
-    first_two = F.substring_index(message, SOH, 2)
-    whole = F.octet_length(F.rtrim(message, F.lit(SOH)))
-    return whole - F.octet_length(last_field) - F.octet_length(first_two) - 1
-
+    first_two = F.octet_length(F.substring_index(message, SOH, 2)) + len(SOH)
+    last = F.octet_length(F.substring_index(message, f"{SOH}10=", -1)) + len("10=")
+    return F.octet_length(message) - first_two - last
+
+
+def _document(header: Column, body: Column, trailer: Column) -> Column:
+    return glue(
+        '<?xml version="1.0"?><message><header>',
+        header,
+        "</header><body>",
+        body,
+        "</body><trailer>",
+        trailer,
+        "</trailer></message>",
+    )
 
-def to_xml(message: Column | str) -> Column:
-    """The message as an XML document that lists the fields of each section in input order."""
 
+def _field_by_field(message: Column) -> Column:
     def element(field: Column) -> Column:
         return glue('<field tag="', field_tag(field), '">', field_value(field), "</field>")
 
-    def document(escaped: Column) -> Column:
-        def section(belongs) -> Column:
-            return F.concat_ws("", F.transform(F.filter(escaped, belongs), element))
+    def document(listed: Column) -> Column:
+        def section(name: str) -> Column:
+            own = F.filter(listed, lambda field: field_section(field) == name)
+            return F.concat_ws("", F.transform(own, element))
 
-        return glue(
-            '<?xml version="1.0"?><message><header>',
-            section(lambda field: _has_tag_in(field, HEADER_TAGS)),
-            "</header><body>",
-            section(lambda field: ~_has_tag_in(field, HEADER_TAGS + TRAILER_TAGS)),
-            "</body><trailer>",
-            section(lambda field: _has_tag_in(field, TRAILER_TAGS)),
-            "</trailer></message>",
-        )
+        return _document(*map(section, ("header", "body", "trailer")))
 
     return escape_controls(let(fields(escape_markup(message)), document))
+
+
+def _section_by_section(message: Column, header: Column) -> Column:
+    def elements(section: Column) -> Column:
+        inner = replace_each(section, {"&": "&amp;", "=": '">', SOH: '</field><field tag="'})
+        return glue('<field tag="', inner, "</field>")
+
+    rest = F.substr(message.cast("binary"), F.octet_length(header) + 2).cast("string")
+    body = F.substring_index(rest, f"{SOH}10=", 1)
+    trailer = glue('<field tag="10">', declared_checksum(message), "</field>")
+    return _document(elements(header), elements(body), trailer)
+
+
+def _any_tag(numbers: tuple[int, ...]) -> str:
+    """A pattern for these tags, with one branch for all that differ only in the last digit."""
+    tens = groupby(sorted(numbers), lambda number: number // 10)
+    return "|".join(f"{ten or ''}[{''.join(str(n % 10) for n in own)}]" for ten, own in tens)
+
+
+def to_xml(message: Column) -> Column:
+    """The message as an XML document that lists the fields of each section in input order.
+
+    Nearly all messages have their sections in order, and nothing in a value that needs care but
+    an ampersand. Plain replacements convert those, several times faster than field by field.
+    """
+    value = "=[ !#-;?-~]*"
+    header = rf"8{value}(?:\x01(?:{_any_tag(HEADER_TAGS)}){value})*+"
+    body = rf"(?:\x01(?!(?:{_any_tag(HEADER_TAGS + TRAILER_TAGS)})=)\d+{value})++"
+    orderly = rf"\A({header}){body}\x0110{value}\x01?\z"
+
+    def convert(found: Column) -> Column:
+        quick = _section_by_section(message, found)
+        return F.when(found != "", quick).otherwise(_field_by_field(message))
+
+    return let(F.regexp_extract(message, orderly, 1), convert)

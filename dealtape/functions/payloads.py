@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from dealtape.functions.fix import SOH, WELL_FRAMED
 from dealtape.functions.stv import ORDINARY
-from dealtape.functions.text import trim
 from dealtape.schemas import FIX, FIX_STREAM, STV, TRADE_STREAM, XML
 from dealtape.session import ship_with_tasks
 
@@ -41,10 +40,9 @@ def is_compressed(payload_type: Column) -> Column:
 
 def classify_format(payload_type: Column) -> Column:
     """FIX or STV if the trimmed type ends in FIX or TXT; XML for any other type but null."""
-    trimmed = trim(payload_type)
     return (
-        F.when(trimmed.endswith("FIX"), FIX)
-        .when(trimmed.endswith("TXT"), STV)
+        F.when(payload_type.rlike(r"FIX[\x00-\x20]*\z"), FIX)
+        .when(payload_type.rlike(r"TXT[\x00-\x20]*\z"), STV)
         .when(payload_type.isNotNull(), XML)
     )
 

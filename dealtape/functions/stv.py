@@ -69,21 +69,22 @@ def key(line: Column | str) -> Column:
     return F.substr(F.substring_index(line, "}", 1), F.instr(line, "{") + 1)
 
 
-def has_value(line: Column | str) -> Column:
+def has_value(line: Column) -> Column:
     """Whether the line has a `=` that is followed by anything but more of them."""
-    return F.rtrim(line, F.lit("=")).contains("=")
+    equals = F.lit("=")
+    return F.when(F.endswith(line, equals), F.rtrim(line, equals)).otherwise(line).contains("=")
 
 
 def _second_piece(line: Column | str) -> Column:
     return F.substring_index(F.substring_index(line, "=", 2), "=", -1)
 
 
-def value(line: Column | str) -> Column:
+def value(line: Column) -> Column:
     """The untrimmed text between the line's first `=` and its second, or else the line end."""
     return F.when(has_value(line), _second_piece(line))
 
 
-def full_value(line: Column | str) -> Column:
+def full_value(line: Column) -> Column:
     """Like `value`, but not cut at a second `=`."""
     return F.when(has_value(line), after_first(line, "="))
 
@@ -93,6 +94,10 @@ def kind(key: Column) -> Column:
     return F.when(key.contains("["), ARRAY).when(key.contains("."), OBJECT).otherwise(PROPERTY)
 
 
+def is_property(key: Column) -> Column:
+    return ~(key.contains("[") | key.contains("."))
+
+
 def array_name(key: Column | str) -> Column:
     """The key without its index; all of the key if it has none."""
     return F.substring_index(key, "[", 1)
@@ -141,6 +146,10 @@ def property_map(message: Column | str) -> Column:
     )
 
 
+def _joined(items: Column, render) -> Column:
+    return F.concat_ws("", F.transform(items, render))
+
+
 def to_xml(message: Column | str, full_values: bool = False) -> Column:
     """The message as an XML document: properties in line order, then arrays, then objects.
 
@@ -156,36 +165,43 @@ def to_xml(message: Column | str, full_values: bool = False) -> Column:
     def property_element(name: Column, line: Column) -> Column:
         return glue('<property name="', name, '" value="', attribute(line), '"/>')
 
-    def joined(items: Column, render) -> Column:
-        return F.concat_ws("", F.transform(items, render))
-
-    def named_element(items: Column, render) -> Column:
-        name = F.get(items, 0)["name"]
-        return glue("<", name, ">", joined(items, render), "</", name, ">")
+    def as_property(entry: Column) -> Column:
+        is_listed = is_property(entry["key"]) & has_value(entry["line"])
+        return F.when(is_listed, property_element(entry["key"], entry["line"]))
 
-    def array_element(items: Column) -> Column:
-        return named_element(
-            items, lambda item: glue('<entry value="', attribute(item["line"]), '"/>')
-        )
+    def as_entry(item: Column) -> Column:
+        return glue('<entry value="', attribute(item["line"]), '"/>')
 
-    def member(assigned: Column) -> Column:
+    def as_member(assigned: Column) -> Column:
         final = last(assigned)
-        member_name = after_first(final["key"], ".")
+        member = after_first(final["key"], ".")
         return F.struct(
             F.substring_index(final["key"], ".", 1).alias("name"),
-            replace_each(member_name, unescapes).alias("member"),
-            property_element(member_name, final["line"]).alias("element"),
+            replace_each(member, unescapes).alias("member"),
+            property_element(member, final["line"]).alias("element"),
+        )
+
+    def named_element(items: Column, render) -> Column:
+        name = F.get(items, 0)["name"]
+        return glue("<", name, ">", _joined(items, render), "</", name, ">")
+
+    def groups(grouped: Column) -> Column:
+        objects = group_sorted(F.transform(assignments(grouped, OBJECT), as_member), "name")
+        return F.concat(
+            _joined(arrays(grouped), lambda items: named_element(items, as_entry)),
+            _joined(objects, lambda members: named_element(members, lambda one: one["element"])),
         )
 
     def document(parsed: Column) -> Column:
-        properties = F.filter(_of_kind(parsed, PROPERTY), lambda entry: has_value(entry["line"]))
-        objects = group_sorted(F.transform(assignments(parsed, OBJECT), member), "name")
         return glue(
             '<?xml version="1.0"?><message><data>',
-            joined(properties, lambda entry: property_element(entry["key"], entry["line"])),
-            joined(arrays(parsed), array_element),
-            joined(objects, lambda members: named_element(members, lambda one: one["element"])),
+            _joined(parsed, as_property),
+            let(F.filter(parsed, lambda entry: ~is_property(entry["key"])), groups),
             "</data></message>",
         )
 
-    return escape_controls(let(entries(escape_markup(message)), document))
+    printable = F.regexp_like(message, F.lit(r"\A(?:[ -~]*\n)*+[ -~]*\z"))
+    return let(
+        let(entries(escape_markup(message)), document),
+        lambda text: F.when(printable, text).otherwise(escape_controls(text)),
+    )

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealtape.functions.arrays import let
-
 # Every character up to and including the space.
 BLANKS = "".join(map(chr, range(0x21)))
 
@@ -18,6 +16,11 @@ def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(BLANKS))
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether trimming would leave anything. Unlike trimming, this reads only the beginning."""
+    return F.ltrim(text, F.lit(BLANKS)) != ""
+
+
 def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
@@ -56,9 +59,4 @@ def escape_markup(text: Column | str) -> Column:
 
 def escape_controls(text: Column) -> Column:
     """Write tab, LF and CR as character references, and other control characters as U+FFFD."""
-
-    def escape(bound: Column) -> Column:
-        escaped = F.regexp_replace(replace_each(bound, WHITE_SPACE_ESCAPES), r"[\x00-\x1f]", "�")
-        return F.when(bound.rlike(r"\A[\x20-\x{10ffff}]*\z"), bound).otherwise(escaped)
-
-    return let(text, escape)
+    return F.regexp_replace(replace_each(text, WHITE_SPACE_ESCAPES), r"[\x00-\x1f]", "\ufffd")

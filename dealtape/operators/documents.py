@@ -41,7 +41,8 @@ def route_index(records: DataFrame) -> DataFrame:
     """One document per accepted record, with its index. Fields of the other index are null."""
     return records.where(F.isnull("reason")).select(
         *PROVENANCE,
-        F.lower("stream").alias("index_name"),
+        "stream",
+        F.when(F.col("stream") == FIX_STREAM, FIX_INDEX).otherwise(TRADE_INDEX).alias("index_name"),
         F.lit(DOC_TYPE).alias("doc_type"),
         *_field_columns(),
     )

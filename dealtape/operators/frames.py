@@ -10,13 +10,14 @@ SALTS = 1024
 
 
 def with_evaluated(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns and compute each once per row.
+    """Add or replace costly columns, and compute each once per row.
 
     After a plain `withColumns` the optimizer copies the expression into every later filter. It
     doesn't look through a generator, while filters on other columns still pass.
     """
     together = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(together)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(together)))
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

@@ -5,6 +5,11 @@ of its relatives, and every pass is written to shared storage. A node that many
 reached by joins that adaptive execution splits and by sums that are combined before the shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,9 @@ from dealtape.storage import store
 # HOPS + 1 times as far as the one before.
 HOPS = 3
 
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_PER_PORTION = 100
+
 
 def _hop(walks: DataFrame, table: DataFrame) -> DataFrame:
     """Add `beyond`: the row of `table` that each walk's `ahead` names, or null.
@@ -158,22 +166,44 @@ def total_descendants(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _into_stars(edges: DataFrame) -> DataFrame:
+    """Replace the edges that a task reads together by stars that connect the same nodes.
+
+    This is the combiner of the contraction: it shortens every path that lies within one portion.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batched(batches, _BATCHES_PER_PORTION):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in portion])
+            coded = ends.dictionary_encode()
+            a, b = coded.indices.to_numpy().reshape(2, -1)
+            centre = np.arange(len(coded.dictionary))
+            while (centre[a] != centre[b]).any():
+                lesser, greater = np.sort([centre[a], centre[b]], axis=0)
+                np.minimum.at(centre, greater, lesser)
+                while (centre != centre[centre]).any():
+                    centre = centre[centre]
+            yield pa.record_batch({"a": coded.dictionary, "b": coded.dictionary.take(centre)})
+
+    return edges.mapInArrow(stars, edges.schema).where("a != b")
+
+
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Give each `node` with an edge a `label`: a nearby node that it is merged into.
 
-    A node points at the one with the least hash among itself and its neighbours, and follows
-    such pointers for a few steps. Hashing makes even a sorted chain shrink by a steady factor.
+    A node picks its edge with the least hash and follows such edges for a few steps, until two
+    nodes have picked each other. Hashing makes even a sorted chain shrink by a steady factor.
     """
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    lesser = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)"
-    pointers = both_ways.selectExpr("node", f"{lesser} AS ahead").groupBy("node").agg(
-        F.expr(f"min_by(ahead, struct(xxhash64({seed}, ahead), ahead)) AS ahead")
+    picked = (
+        edges.selectExpr(f"xxhash64({seed}, a, b) AS rank", "a AS label", "stack(2, a, b, b, a) AS (node, ahead)")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "label", "ahead")).alias("edge"))
+        .select("node", "edge.label", "edge.ahead")
     )
-    pointers = store(pointers, "pointers")
-    walks = pointers
+    walks = picked = store(picked, "picked-edges")
     for _ in range(HOPS):
-        walks = _hop(walks, pointers).select("node", "beyond.ahead")
-    return store(walks.withColumnRenamed("ahead", "label"), "labels")
+        walks = _hop(walks, picked).select("node", "beyond.label", "beyond.ahead")
+    return store(walks.drop("ahead"), "labels")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -182,8 +212,10 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return replaced.drop("new_label")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _reduced(edges: DataFrame) -> DataFrame:
+    """As few edges as can be had cheaply that connect the same nodes, on shared storage."""
+    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return store(_into_stars(distinct), "edges")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -192,11 +224,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Edges (`a`, `b`) hold in both directions and may pass through ids that are not among `nodes`.
     Neighbours are merged until no edge is left; the graph shrinks geometrically on the way.
     """
-    remaining, merges = store(_simple(edges), "edges"), []
+    remaining, merges = _reduced(edges), []
     while not remaining.isEmpty():
         labels = _merge_neighbours(remaining, seed=len(merges))
-        merged = _relabel(_relabel(remaining, "a", labels), "b", labels)
-        remaining = store(_simple(merged), "edges")
+        remaining = _reduced(_relabel(_relabel(remaining, "a", labels), "b", labels))
         merges.append(labels)
 
     # Compose the merges from the last and smallest back to the first.

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.functions import fix, payloads, stv
-from dealtape.functions.text import trim
-from dealtape.operators.frames import union_all
+from dealtape.functions.text import has_text
+from dealtape.operators.frames import union_all, with_evaluated
 from dealtape.schemas import FIX, FIX_STREAM, PROVENANCE, STV, TRADE_STREAM, XML
 
 FIX_RECORD = ("id", *fix.INDEXED_COLUMNS, "xml_message", "payload")
@@ -59,7 +59,6 @@ def _format() -> Column:
 def _payload_columns() -> dict[str, Column]:
     text = F.coalesce("findings.text", F.col("raw_message").cast("string"))
     return {
-        "payload_format": _format(),
         "payload": F.when(F.isnotnull("findings.plain_bytes"), text),
         "plain_bytes": F.col("findings.plain_bytes"),
         "computed_checksum": F.lpad(F.col("findings.fix_checksum").cast("string"), 3, "0"),
@@ -67,13 +66,13 @@ def _payload_columns() -> dict[str, Column]:
 
 
 @cache
-def _verdict_columns(rules: Rules) -> dict[str, Column]:
+def _reason(rules: Rules) -> Column:
     payload, payload_format = F.col("payload"), F.col("payload_format")
     checksum = F.col("computed_checksum")
     fix_fault = F.when(checksum.isNull(), "fix_bad_framing")
     if rules.verify_checksum:
         fix_fault = fix_fault.when(checksum != fix.declared_checksum(payload), "fix_bad_checksum")
-    reason = (
+    return (
         F.when(~F.col("well_formed"), "bad_envelope")
         .when(F.isnull("payload_type"), "missing_type")
         .when(F.isnull("raw_message"), "missing_payload")
@@ -81,8 +80,12 @@ def _verdict_columns(rules: Rules) -> dict[str, Column]:
         .when(payload_format == FIX, fix_fault)
         .when(~F.col("findings.ordinary_stv") & (payload_format == STV), stv.fault(payload))
     )
+
+
+@cache
+def _routing_columns() -> dict[str, Column]:
+    payload_format = F.col("payload_format")
     return {
-        "reason": reason,
         "id": F.col("guid"),
         "stream": payloads.stream_of(payload_format),
         "content_type": payloads.content_type_of(payload_format),
@@ -99,6 +102,7 @@ def _record_columns() -> dict[str, Column]:
         **{name: F.when(is_fix, fix.tag("payload", number)) for name, number in tags},
         "trade_id": F.when(is_trade, F.col("guid")),
         "source_id": F.when(is_trade, F.col("filename")),
+        "xml_message": F.when(sound, ""),
     }
 
 
@@ -106,7 +110,7 @@ def _record_columns() -> dict[str, Column]:
 def xml_form(payload_format: str, rules: Rules = STRICT) -> Column:
     """The XML form of an accepted `payload` of this format. XML needs none, and gets ""."""
     if payload_format == FIX:
-        return fix.to_xml("payload")
+        return fix.to_xml(F.col("payload"))
     if payload_format == STV:
         return stv.to_xml("payload", rules.full_values)
     return F.lit("")
@@ -123,7 +127,8 @@ def decompress_payloads(envelopes: DataFrame, rules: Rules = STRICT) -> DataFram
     if not rules.trust_compressed:
         inflate &= F.substring("raw_message", 1, 2).eqNullSafe(F.lit(payloads.GZIP_MAGIC))
     findings = payloads.inspect("raw_message", inflate, rules.max_inflated_bytes)
-    return envelopes.withColumn("findings", findings).withColumns(_payload_columns())
+    inspected = envelopes.withColumns({"payload_format": _format(), "findings": findings})
+    return inspected.withColumns(_payload_columns())
 
 
 def validate(envelopes: DataFrame, rules: Rules = STRICT) -> DataFrame:
@@ -131,7 +136,8 @@ def validate(envelopes: DataFrame, rules: Rules = STRICT) -> DataFrame:
 
     The reason is null for a message that is accepted. XML payloads are not checked.
     """
-    return decompress_payloads(envelopes, rules).withColumns(_verdict_columns(rules))
+    judged = with_evaluated(decompress_payloads(envelopes, rules), {"reason": _reason(rules)})
+    return judged.withColumns(_routing_columns())
 
 
 def accepted(envelopes: DataFrame, *formats: str, rules: Rules = STRICT) -> DataFrame:
@@ -140,6 +146,20 @@ def accepted(envelopes: DataFrame, *formats: str, rules: Rules = STRICT) -> Data
     return validate(chosen, rules).where(F.isnull("reason"))
 
 
+@cache
+def _xml_message(formats: tuple[str, ...], rules: Rules) -> Column:
+    xml_message = F.when(F.isnotnull("reason"), None)
+    for payload_format in formats:
+        wanted = F.col("payload_format") == payload_format
+        xml_message = xml_message.when(wanted, xml_form(payload_format, rules))
+    return xml_message.otherwise(F.col("xml_message"))
+
+
+def with_xml(records: DataFrame, formats: tuple[str, ...], rules: Rules = STRICT) -> DataFrame:
+    """Fill in the `xml_message` of the accepted records of these formats."""
+    return records.withColumn("xml_message", _xml_message(formats, rules)) if formats else records
+
+
 def normalize(
     envelopes: DataFrame, rules: Rules = STRICT, convert: tuple[str, ...] = (FIX, STV)
 ) -> DataFrame:
@@ -147,12 +167,7 @@ def normalize(
 
     `convert` names the formats whose `xml_message` is wanted; it is "" for the others.
     """
-    xml_message = F.when(F.isnotnull("reason"), None)
-    for payload_format in convert:
-        wanted = F.col("payload_format") == payload_format
-        xml_message = xml_message.when(wanted, xml_form(payload_format, rules))
-    columns = {**_record_columns(), "xml_message": xml_message.otherwise("")}
-    return validate(envelopes, rules).withColumns(columns)
+    return with_xml(validate(envelopes, rules).withColumns(_record_columns()), convert, rules)
 
 
 def route_streams(records: DataFrame) -> dict[str, DataFrame]:
@@ -186,4 +201,4 @@ def normalize_xml(envelopes: DataFrame, rules: Rules = STRICT) -> DataFrame:
 @cache
 def outbound_payload() -> Column:
     """What is republished for a record: its XML form, or its payload if that is null or blank."""
-    return F.when(trim("xml_message") != "", F.col("xml_message")).otherwise(F.col("payload"))
+    return F.when(has_text("xml_message"), F.col("xml_message")).otherwise(F.col("payload"))

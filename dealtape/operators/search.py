@@ -75,7 +75,7 @@ def match_searches(documents: DataFrame, conditions: DataFrame) -> DataFrame:
     # At most one row per indexed field and prefix length, however many searches there are.
     in_use = searches.select("field_no", "length").distinct().collect() or [(0, 0)]
     keys = ", ".join(f"{no}, {length}, left(field_values[{no}], {length})" for no, length in in_use)
-    kept = (*PROVENANCE, "index_name", "id")
+    kept = (*PROVENANCE, "stream", "id")
     keyed = documents.select(*kept, _field_values()).selectExpr(
         "*", f"stack({len(in_use)}, {keys}) AS (field_no, length, prefix)"
     )

@@ -21,7 +21,7 @@ def stv_entries(envelopes: DataFrame) -> DataFrame:
         (F.col("at") + 1).alias("pos"),
         stv.kind(F.col("entry_key")).alias("kind"),
         "entry_key",
-        stv.value("line").alias("value"),
+        stv.value(F.col("line")).alias("value"),
     )
 
 
@@ -29,7 +29,7 @@ def stv_properties(envelopes: DataFrame) -> DataFrame:
     """One row per property that has a value, both cut at a second `=` and in full."""
     properties = F.filter(
         stv.lines("payload"),
-        lambda line: stv.has_value(line) & (stv.kind(stv.key(line)) == stv.PROPERTY),
+        lambda line: stv.has_value(line) & stv.is_property(stv.key(line)),
     )
     listed = accepted(envelopes, STV).select(
         "delivery_id", F.posexplode(properties).alias("at", "line")
@@ -38,8 +38,8 @@ def stv_properties(envelopes: DataFrame) -> DataFrame:
         "delivery_id",
         (F.col("at") + 1).alias("pos"),
         stv.key("line").alias("name"),
-        trim(stv.value("line")).alias("value"),
-        trim(stv.full_value("line")).alias("full_value"),
+        trim(stv.value(F.col("line"))).alias("value"),
+        trim(stv.full_value(F.col("line"))).alias("full_value"),
     )
 
 
@@ -55,7 +55,7 @@ def stv_arrays(envelopes: DataFrame) -> DataFrame:
         "delivery_id",
         F.col("item.name").alias("array_name"),
         (F.col("at") + 1).alias("pos"),
-        trim(stv.value("item.line")).alias("value"),
+        trim(stv.value(F.col("item.line"))).alias("value"),
         "array_size",
     )
 

@@ -10,7 +10,7 @@ from dealtape.functions import stv
 from dealtape.functions.text import empty_to_null, trim
 from dealtape.functions.values import number, offset_time, whole_number
 from dealtape.functions.xml import read_deal
-from dealtape.operators.frames import last_per_key
+from dealtape.operators.frames import last_per_key, with_evaluated
 from dealtape.operators.normalize import accepted
 from dealtape.schemas import ARRIVAL_ORDER, STV, XML
 
@@ -48,17 +48,34 @@ REVISION_ORDER = ("revision", *ARRIVAL_ORDER)
 
 
 @cache
-def _stv_entries() -> Column:
-    return F.reverse(stv.entries(F.when(F.col("payload_format") == STV, F.col("payload"))))
+def _stv_lines() -> Column:
+    return F.reverse(stv.lines(F.when(F.col("payload_format") == STV, F.col("payload"))))
+
+
+@cache
+def _stv_keys() -> Column:
+    return F.transform("lines", lambda line: stv.key(line))
+
+
+@cache
+def _stv_source(name: str) -> Column:
+    """The line behind a field, or the lines behind a list."""
+    if name in LISTS:
+        prefix = f"{LISTS[name]}["
+        return F.reverse(F.filter("lines", lambda _line, at: F.get("keys", at).startswith(prefix)))
+    return F.get("lines", (F.array_position("keys", FIELDS[name]) - 1).cast("int"))
 
 
 @cache
 def _stv_text(name: str) -> Column:
     if name in LISTS:
-        own = F.filter("entries", lambda entry: entry["key"].startswith(f"{LISTS[name]}["))
-        return F.reverse(F.transform(own, lambda entry: trim(stv.value(entry["line"]))))
-    at = (F.array_position("keys", FIELDS[name]) - 1).cast("int")
-    return stv.property_value(F.get("entries", at)["line"])
+        return F.transform(name, lambda line: trim(stv.value(line)))
+    return stv.value(F.col(name))
+
+
+@cache
+def _cleaned(name: str) -> Column:
+    return empty_to_null(trim(name))
 
 
 @cache
@@ -66,9 +83,11 @@ def _typed(name: str) -> Column:
     return READERS[name](F.col(name))
 
 
-def _with_stv_entries(messages: DataFrame) -> DataFrame:
-    """Add `entries` and their `keys`, last line first, since the last line with a key counts."""
-    return messages.withColumn("entries", _stv_entries()).withColumn("keys", F.col("entries.key"))
+def _with_stv_texts(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the raw text of each field. Lines are searched from the last, which is the one to count."""
+    keyed = messages.withColumn("lines", _stv_lines()).withColumn("keys", _stv_keys())
+    found = with_evaluated(keyed, {name: _stv_source(name) for name in names})
+    return found.withColumns({name: _stv_text(name) for name in names})
 
 
 def _with_deal(messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -77,23 +96,24 @@ def _with_deal(messages: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _xml_texts(names: Sequence[str]) -> dict[str, Column]:
-    return {name: empty_to_null(trim(F.get("deal.texts", at))) for at, name in enumerate(names)}
+    return {name: F.get("deal.texts", at) for at, name in enumerate(names)}
 
 
-def _with_fields(messages: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    typed = {name: _typed(name) for name in texts if name in READERS}
-    return messages.withColumns(texts).withColumns(typed)
+def _as_fields(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    cleaned = texts.withColumns({name: _cleaned(name) for name in names if name in FIELDS})
+    return cleaned.withColumns({name: _typed(name) for name in names if name in READERS})
 
 
 def with_stv_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the named fields and lists to accepted STV messages."""
-    return _with_fields(_with_stv_entries(messages), {name: _stv_text(name) for name in names})
+    """Add the named fields and lists to accepted STV messages, and their `lines` and `keys`."""
+    return _as_fields(_with_stv_texts(messages, names), names)
 
 
 def xml_trade_fields(envelopes: DataFrame) -> DataFrame:
     """The main fields of every accepted XML message; all null if it is not well-formed."""
     names = ["revision", "product", "party", "party_label", "ccy", "notional", "executed_at"]
-    deals = _with_fields(_with_deal(accepted(envelopes, XML), names), _xml_texts(names))
+    texts = _with_deal(accepted(envelopes, XML), names).withColumns(_xml_texts(names))
+    deals = _as_fields(texts, names)
     well_formed = F.isnotnull("deal").alias("well_formed")
     return deals.select("delivery_id", "id", well_formed, *names, "deal.legs")
 
@@ -125,14 +145,9 @@ def open_bookings(envelopes: DataFrame, names: Sequence[str]) -> DataFrame:
 def current_trades(envelopes: DataFrame, names: Sequence[str]) -> DataFrame:
     """The current revision of every trade among STV and well-formed XML messages, in one scan."""
     names = list(dict.fromkeys(["revision", *names]))
-    is_stv = F.col("payload_format") == STV
     deals = _with_deal(trade_messages(envelopes, STV, XML), names)
-    readable = _with_stv_entries(deals.where(is_stv | F.isnotnull("deal")))
-    texts = {
-        name: F.when(is_stv, _stv_text(name)).otherwise(from_xml)
-        for name, from_xml in _xml_texts(names).items()
-    }
-    messages = _with_fields(readable, texts).select(
-        "trade_id", *ARRIVAL_ORDER, "content_type", *names
-    )
+    readable = deals.where((F.col("payload_format") == STV) | F.isnotnull("deal"))
+    either = {name: F.coalesce(name, from_xml) for name, from_xml in _xml_texts(names).items()}
+    texts = _with_stv_texts(readable, names).withColumns(either)
+    messages = _as_fields(texts, names).select("trade_id", *ARRIVAL_ORDER, "content_type", *names)
     return last_per_key(messages, ["trade_id"], REVISION_ORDER)

@@ -214,7 +214,7 @@ def backfill_all_feeds(
         outputs.read(stage).selectExpr(
             "feed",
             "date(ingest_ts) AS day",
-            "upper(index_name) AS stream" if stage == "index" else "stream",
+            "stream",
             "id" if stage == "tables" else "string(NULL) AS id",
             f"'{stage}' AS stage",
         )

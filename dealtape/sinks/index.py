@@ -25,7 +25,7 @@ def index_documents(records: DataFrame) -> DataFrame:
 
 def index_sink(root: str) -> FolderSink:
     """A document store per index."""
-    texts = text_columns("doc_type", *ALL_FIELDS, "document", "index_name")
+    texts = text_columns("stream", "doc_type", *ALL_FIELDS, "document", "index_name")
     schema = f"{PROVENANCE_SCHEMA}, {texts}"
     return FolderSink(f"{root}/index", schema, index_documents, split_by=("index_name",))
 

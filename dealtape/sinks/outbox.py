@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealtape.functions.fix import SOH
 from dealtape.operators.fix_tables import EXECUTION_REPORT, SESSION_TYPES
+from dealtape.operators.frames import with_evaluated
 from dealtape.operators.normalize import outbound_payload
 from dealtape.options import IngestOptions
 from dealtape.schemas import PROVENANCE_SCHEMA, TRADE_STREAM
@@ -41,7 +42,7 @@ def _encode(records: DataFrame, encoder: Encoder) -> DataFrame:
         raise ValueError("the encoder's output lacks the column: body string")
     if "destination" not in found:
         encoded = encoded.withColumn("destination", F.lit(None).cast("string"))
-    return encoded.where(F.isnotnull("body"))
+    return with_evaluated(encoded, {"body": F.col("body")}).where(F.isnotnull("body"))
 
 
 def republish_queue(

@@ -1,5 +1,6 @@
 """All outputs of an ingestion job under one root folder, and delivery of records to them."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtape.operators.frames import union_all
-from dealtape.operators.normalize import normalize
+from dealtape.operators.normalize import normalize, with_xml
 from dealtape.options import TOPIC, IngestOptions
 from dealtape.schemas import FIX, FIX_STREAM, STV, TRADE_STREAM
 from dealtape.sinks.archive import archive_sink
@@ -69,14 +70,22 @@ class Outputs:
         if options.trace_lines and "tables" in self.sinks:
             self.sinks["tables"].append(self.line_trace)
 
+        # An XML form is costly to make and bulky to keep. One that a single stage stores is made by
+        # that stage as it writes; only those that several stages store are made beforehand.
+        stores_xml = {"archive": (STV,), "republish": (FIX, STV)}
+        if options.keep_payloads:
+            stores_xml["tables"] = (FIX, STV)
+        uses = Counter(name for stage in self.sinks for name in stores_xml.get(stage, ()))
+        self._shared_xml = tuple(sorted(name for name in uses if uses[name] > 1))
+        self._own_xml = {
+            stage: tuple(name for name in stores_xml.get(stage, ()) if uses[name] == 1)
+            for stage in self.sinks
+        }
+
     def records(self, envelopes: DataFrame) -> DataFrame:
-        """Normalize envelopes for these sinks, converting to XML only what one of them stores."""
-        options = self.options
-        if options.republish or options.keep_payloads:
-            convert = (FIX, STV)
-        else:
-            convert = (STV,) if options.archive else ()
-        records = normalize(self._spread(envelopes, "normalize"), options.rules, convert)
+        """Normalize envelopes as far as all of these sinks have it in common."""
+        spread = self._spread(envelopes, "normalize")
+        records = normalize(spread, self.options.rules, self._shared_xml)
         return records.withColumns(_slim_columns()).drop(
             "findings", "plain_bytes", "computed_checksum", "well_formed"
         )
@@ -90,7 +99,8 @@ class Outputs:
         chosen = [(stage, sink) for stage in stages or self.sinks for sink in self.sinks[stage]]
 
         def write(stage: str, sink: Sink) -> None:
-            sink.write(self._spread(records, stage), load)
+            spread = self._spread(records, stage)
+            sink.write(with_xml(spread, self._own_xml[stage], self.options.rules), load)
 
         with ThreadPoolExecutor(max(len(chosen), 1)) as pool:
             in_this_job = inheritable_thread_target(records.sparkSession)

@@ -73,7 +73,7 @@ def search_alerts(
 ) -> Maintained:
     """Append an alert for every arriving message and saved search that it matches."""
     matches = match_searches(route_index(normalize(envelopes, convert=())), conditions)
-    schema = f"search_id bigint, {PROVENANCE_SCHEMA}, index_name string, id string"
+    schema = f"search_id bigint, {PROVENANCE_SCHEMA}, stream string, id string"
     alerts = FolderSink(f"{root}/search_alerts", schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:

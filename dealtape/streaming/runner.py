@@ -26,7 +26,8 @@ _STATE_SETTINGS = {
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    settings = dict(_STATE_SETTINGS)
+    # A cached batch is mostly payloads, which the cache's dictionaries can't shrink.
+    settings = {**_STATE_SETTINGS, "spark.sql.inMemoryColumnarStorage.compressed": "false"}
     if is_local(spark):
         # State partitions are never coalesced, and one machine gains nothing from idle ones.
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
