@@ -14,7 +14,7 @@ from dealtape.options import QUEUE, TOPIC, IngestOptions, Pace
 from dealtape.plans.catalog import jobs
 from dealtape.schemas import TABLES
 from dealtape.session import build_session
-from dealtape.sinks.live import http_sender
+from dealtape.sinks.bulk import http_sender
 from dealtape.sinks.outputs import Outputs
 from dealtape.sources.envelopes import union_feeds
 from dealtape.sources.tables import queue_envelopes, read_table, topic_envelopes

@@ -1,7 +1,6 @@
 """Batch ingestion: one-off loads, backfills by day, and second tries for rejected messages."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from dealtape.functions.times import midnight
 from dealtape.operators.frames import look_up
-from dealtape.operators.normalize import RELAXED, Rules
-from dealtape.schemas import DELIVERY
+from dealtape.operators.normalize import RELAXED, Rules, normalize
+from dealtape.schemas import DELIVERY, FIX, STV
 from dealtape.sinks.base import LOAD
 from dealtape.sinks.outputs import Outputs
 from dealtape.sinks.rejects import rejected_envelopes
@@ -53,21 +52,18 @@ def replay_quarantine(outputs: Outputs, rules: Rules = RELAXED) -> DataFrame:
     spark, rejects = outputs.spark, outputs.rejects
     if outputs.options.table_format != "parquet":
         raise ValueError("text tables don't say which deliveries they hold, so none can be merged")
-    options = replace(outputs.options, rules=rules, republish=False, archive=False, partitions={})
-    retried = Outputs(spark, outputs.root, options).records(rejected_envelopes(rejects.read(spark)))
-    is_recovered, load = F.isnull("reason"), F.col(LOAD)
-    verdicts = store(retried, "verdicts")
-    changed, still_rejecting = verdicts.agg(
-        F.collect_set(F.when(is_recovered, load)), F.collect_set(F.when(~is_recovered, load))
-    ).first()
+    convert = (FIX, STV) if outputs.options.keep_payloads else ()
+    retried = normalize(rejected_envelopes(rejects.read(spark)), rules, convert)
+    verdicts, load = store(retried, "verdicts"), F.col(LOAD)
+    (changed,) = verdicts.where(F.isnull("reason")).agg(F.collect_set(load)).first()
     if not changed:
         return verdicts
 
     for table in outputs.tables.values():
-        present = table.read(spark).where(load.isin(changed)).select(*DELIVERY, LOAD).distinct()
-        missing = look_up(table.rows(verdicts), present, [*DELIVERY, LOAD], "left_anti")
-        table.write_rows(missing, load, "append")
-    rejects.write(verdicts.where(load.isin(changed)), load)
-    for emptied in set(changed) - set(still_rejecting):
-        rejects.write_empty_load(spark, emptied)
+        present = table.read(spark).where(load.isin(changed)).select(*DELIVERY, LOAD)
+        recovered = table.rows(verdicts)
+        # Asking which table rows are among the few recovered ones spares the table a shuffle.
+        merged_before = look_up(present, recovered.select(present.columns), present.columns, "semi")
+        table.write_rows(look_up(recovered, merged_before, present.columns, "anti"), load, "append")
+    rejects.keep_only(verdicts.where(load.isin(changed)))
     return verdicts

@@ -137,7 +137,7 @@ def validate(envelopes: DataFrame, rules: Rules = STRICT) -> DataFrame:
     The reason is null for a message that is accepted. XML payloads are not checked.
     """
     judged = with_evaluated(decompress_payloads(envelopes, rules), {"reason": _reason(rules)})
-    return judged.withColumns(_routing_columns())
+    return judged.withColumns(_routing_columns()).drop("findings")
 
 
 def accepted(envelopes: DataFrame, *formats: str, rules: Rules = STRICT) -> DataFrame:

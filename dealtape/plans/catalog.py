@@ -6,9 +6,20 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from dealtape.plans import feeds, ingest, messages, models, monitors, orders, search, stores, trades
-
-_AREAS = (ingest, messages, stores, search, feeds, orders, trades, monitors, models)
+from dealtape.plans import (
+    feeds,
+    ingest,
+    messages,
+    models,
+    monitors,
+    orders,
+    records,
+    search,
+    stores,
+    trades,
+)
+
+_AREAS = (ingest, records, messages, stores, search, feeds, orders, trades, monitors, models)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

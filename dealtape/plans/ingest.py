@@ -15,7 +15,7 @@ from dealtape.operators.normalize import accepted
 from dealtape.options import QUEUE, SINK_STAGES, TOPIC, IngestOptions, Pace, select_stages
 from dealtape.schemas import TABLES
 from dealtape.sinks import archive
-from dealtape.sinks.index import unpack_requests
+from dealtape.sinks.bulk import BulkSink, Sender, unpack_requests
 from dealtape.sinks.outbox import Encoder, encode_for_reading
 from dealtape.sinks.outputs import Outputs
 from dealtape.sources.envelopes import decode_json_envelope, union_feeds
@@ -30,7 +30,7 @@ from dealtape.sources.tables import (
 )
 from dealtape.storage import work_folder
 from dealtape.streaming.ingest import receipts, run_ingest, start_ingest
-from dealtape.streaming.relay import Services, bulk_sink, start_relay
+from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
 
 _LANDED = {QUEUE: "queue_messages", TOPIC: "topic_records"}
@@ -129,11 +129,11 @@ def resume_ingest_after_stop(
 ) -> DataFrame:
     """A recovery drill: stop ingestion between two sinks, restart it, and list what the sinks hold.
 
-    The stop falls in the second batch, so the restart has a finished batch to leave alone and an
-    unfinished one to complete.
+    The stop falls in the second batch, so the restart has a finished batch to leave alone, an
+    unfinished one to complete, and input that was never read. `output` must be new.
     """
     landed = table_path(data_dir, "queue_messages")
-    source, pace = in_batches(spark, landed, TABLES["queue_messages"], batches=2)
+    source, pace = in_batches(spark, landed, TABLES["queue_messages"], batches=3)
     options = _sized(spark, source, IngestOptions(name="drill", paths=None, pace=pace))
     routes = read_table(spark, data_dir, "feed_routes")
     outputs = Outputs(spark, output or work_folder(spark, "drill"), options, routes)
@@ -181,10 +181,11 @@ def relay_live_brokers(
         )
         wait_for(query)
         counted.append(outputs.read("republish").selectExpr("load", "1 AS spooled_messages"))
+    requests = BulkSink(root, options.bulk_size).read(spark)
     counted += [
         receipts(outputs).read(spark).select("load", "received"),
         outputs.read("rejects").selectExpr("load", "1 AS rejected"),
-        bulk_sink(root, options).read(spark).selectExpr("load", "documents", "1 AS bulk_requests"),
+        requests.selectExpr("load", "documents", "1 AS bulk_requests"),
     ]
     figures = ("received", "rejected", "documents", "bulk_requests", "spooled_messages")
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures)
@@ -278,14 +279,14 @@ def index_documents(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def bulk_index(
-    spark: SparkSession, data_dir: str, output: str | None = None, services: Services = Services()
+    spark: SparkSession, data_dir: str, output: str | None = None, send: Sender | None = None
 ) -> DataFrame:
     """Pack the search documents into bulk requests, and list where each document ended up.
 
-    The requests are also sent if `services` has a client for the search service.
+    The requests are also sent if there is a client to `send` them with.
     """
     root = output or work_folder(spark, "bulk")
-    requests = bulk_sink(root, IngestOptions(), services)
+    requests = BulkSink(root, IngestOptions.bulk_size, send)
     outputs = _outputs(spark, root, "index", replaced={"index": [requests]})
     loads.load_batch(queue_envelopes(spark, data_dir), outputs)
     return unpack_requests(requests.read(spark))

@@ -58,7 +58,10 @@ def stream_upsert_latest_trades(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Maintain the latest record per trade id by merging the stream in, batch by batch."""
-    source, pace = in_batches(spark, _landed(data_dir), TABLES["queue_messages"], batches=2)
+    source, pace = _landed(data_dir), Pace()
+    if output is None:
+        # A run that nothing will resume is free to cut the input into batches of its own.
+        source, pace = in_batches(spark, source, TABLES["queue_messages"], batches=3)
     envelopes = _queue_stream(spark, source, pace)
     return trades.upsert_latest_trades(envelopes, output or work_folder(spark, "trades")).finish()
 

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dealtape.storage import exists, no_rows
+from dealtape.storage import has_partitions, no_rows
 
 # The partition column that says which load wrote a row: a stream's batch or a backfilled day.
 LOAD = "load"
@@ -47,15 +47,10 @@ class FolderSink:
         writer = stored.write.format(self.file_format).partitionBy(*self.split_by, LOAD)
         writer.mode(mode).options(partitionOverwriteMode="dynamic", **self.options).save(self.path)
 
-    def write_empty_load(self, spark: SparkSession, load: str) -> None:
-        """Replace a load of an unsplit sink by no rows, which `write` has no row to express."""
-        writer = no_rows(spark, self.schema).write.format(self.file_format)
-        writer.mode("overwrite").save(f"{self.path}/{LOAD}={load}")
-
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything written so far."""
         schema = f"{self.schema}, {LOAD} string"
-        if not exists(spark, self.path):
+        if not has_partitions(spark, self.path):
             return no_rows(spark, schema)
         reader = spark.read.format(self.file_format).options(**self.options)
         return reader.schema(schema).load(self.path)

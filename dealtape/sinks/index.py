@@ -1,22 +1,11 @@
-"""The document stores, and bulk requests that carry the same documents to a search service."""
+"""The document stores: one per search index."""
 
-from collections.abc import Iterator
-from itertools import batched
-
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dealtape.functions.text import glue
 from dealtape.operators.documents import ALL_FIELDS, documents_to_json, route_index
 from dealtape.schemas import PROVENANCE_SCHEMA
 from dealtape.sinks.base import FolderSink, text_columns
 
-REQUEST_SCHEMA = "writer bigint, request_no bigint, documents bigint, body string"
-
-_REQUESTS_PER_ARROW_BATCH = 64
-
 
 def index_documents(records: DataFrame) -> DataFrame:
     """Each accepted record's document, both as columns to search and as JSON to send."""
@@ -24,56 +13,6 @@ def index_documents(records: DataFrame) -> DataFrame:
 
 
 def index_sink(root: str) -> FolderSink:
-    """A document store per index."""
     texts = text_columns("stream", "doc_type", *ALL_FIELDS, "document", "index_name")
     schema = f"{PROVENANCE_SCHEMA}, {texts}"
     return FolderSink(f"{root}/index", schema, index_documents, split_by=("index_name",))
-
-
-def bulk_index(documents: DataFrame, bulk_size: int) -> DataFrame:
-    """Pack documents into requests of `bulk_size`; each task is a writer, and its last is short.
-
-    A body has two lines of JSON per document: an action, and the document. The action's `_id`
-    is the delivery's identity, so a request that is sent again overwrites instead of repeating.
-    """
-    action = F.expr(
-        """to_json(named_struct('index', named_struct(
-             '_index', index_name,
-             '_type', doc_type,
-             '_id', concat(feed, ':', coalesce(string(shard), ''), ':', delivery_id))))"""
-    )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = TaskContext.get().partitionId()
-        entries = (entry for batch in batches for entry in batch.column(0).to_pylist())
-        requests = (
-            {"writer": writer, "request_no": no, "documents": len(chunk), "body": "".join(chunk)}
-            for no, chunk in enumerate(batched(entries, bulk_size), start=1)
-        )
-        for some in batched(requests, _REQUESTS_PER_ARROW_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some))
-
-    entries = documents.select(glue(action, "\n", F.col("document"), "\n").alias("entry"))
-    return entries.mapInArrow(pack, REQUEST_SCHEMA)
-
-
-def unpack_requests(requests: DataFrame) -> DataFrame:
-    """One row per document in the requests, with its `slot` in its request."""
-    pairs = F.regexp_extract_all("body", F.lit(r"[^\n]+\n[^\n]+"), 0)
-    listed = requests.select("writer", "request_no", F.posexplode(pairs).alias("at", "pair"))
-    parsed = listed.selectExpr(
-        "writer",
-        "request_no",
-        "at + 1 AS slot",
-        "from_json(substring_index(pair, chr(10), 1), "
-        "'index struct<_index: string, _id: string>').index AS action",
-        "from_json(substring_index(pair, chr(10), -1), 'id string').id AS id",
-    )
-    return parsed.selectExpr(
-        "bigint(substring_index(action._id, ':', -1)) AS delivery_id",
-        "action._index AS index_name",
-        "id",
-        "writer",
-        "request_no",
-        "slot",
-    )

@@ -86,9 +86,7 @@ class Outputs:
         """Normalize envelopes as far as all of these sinks have it in common."""
         spread = self._spread(envelopes, "normalize")
         records = normalize(spread, self.options.rules, self._shared_xml)
-        return records.withColumns(_slim_columns()).drop(
-            "findings", "plain_bytes", "computed_checksum", "well_formed"
-        )
+        return records.withColumns(_slim_columns()).drop("plain_bytes", "computed_checksum")
 
     def _spread(self, rows: DataFrame, stage: str) -> DataFrame:
         tasks = self.options.partitions.get(stage)

@@ -1,10 +1,11 @@
 """The reject table: every message that was not accepted, with all that is needed to try again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealtape.operators.frames import union_all
 from dealtape.schemas import PROVENANCE_SCHEMA
-from dealtape.sinks.base import FolderSink, text_columns
+from dealtape.sinks.base import LOAD, FolderSink, text_columns
 
 _TEXTS = ("guid", "filename", "payload_type", "effective_date", "termination_date", "reason")
 SCHEMA = (
@@ -40,5 +41,17 @@ def rejected_envelopes(rejects: DataFrame) -> DataFrame:
     ).drop("original", "wrapped", "unwrapped")
 
 
-def reject_sink(root: str) -> FolderSink:
-    return FolderSink(f"{root}/rejects", SCHEMA, quarantine)
+class RejectTable(FolderSink):
+    """Loads can be replaced but not removed, so one with no rejects left holds a blank row."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return super().read(spark).where(F.isnotnull("reason"))
+
+    def keep_only(self, verdicts: DataFrame) -> None:
+        """Replace each load among `verdicts` by those of its messages that still have a reason."""
+        emptied = verdicts.groupBy(LOAD).agg(F.count("reason").alias("left")).where("left = 0")
+        self.write_rows(union_all(self.rows(verdicts), emptied), F.col(LOAD), "overwrite")
+
+
+def reject_sink(root: str) -> RejectTable:
+    return RejectTable(f"{root}/rejects", SCHEMA, quarantine)

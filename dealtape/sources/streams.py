@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealtape.options import Pace
 from dealtape.schemas import TABLES
+from dealtape.sources.tables import WORTH_A_TASK_BYTES
 from dealtape.storage import is_file, size_in_bytes, work_folder
 
 
@@ -63,13 +64,14 @@ def read_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFra
 def in_batches(spark: SparkSession, path: str, schema: str, batches: int) -> tuple[str, Pace]:
     """The path and pace with which to replay a Parquet table in at least `batches` batches.
 
-    A batch is made of whole files, so a table of fewer files is first cut into that many.
+    A batch is made of whole files, so a table of fewer files is first cut into enough of them to
+    occupy the cores in every batch.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files >= batches:
-        by_size = Pace().bytes_per_batch * files // max(size_in_bytes(spark, path), 1)
-        return path, Pace(files_per_batch=max(1, min(files // batches, by_size)))
-    pieces = work_folder(spark, "pieces")
-    table.repartition(batches, table.columns[0]).write.parquet(pieces)
-    return pieces, Pace(files_per_batch=1)
+    files, size = len(table.inputFiles()), max(size_in_bytes(spark, path), 1)
+    if files < batches:
+        per_batch = min(spark.sparkContext.defaultParallelism, size // batches // WORTH_A_TASK_BYTES)
+        files, path = batches * max(per_batch, 1), work_folder(spark, "pieces")
+        table.repartition(files, table.columns[0]).write.parquet(path)
+    by_size = Pace.bytes_per_batch * files // size
+    return path, Pace(files_per_batch=max(1, min(files // batches, by_size)))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.schemas import TABLES
 from dealtape.sources.envelopes import as_envelopes, decode_delimited_envelope
-from dealtape.storage import size_in_bytes
+from dealtape.storage import file_count, size_in_bytes
 
 # Spark doesn't cut files into splits below this size, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Parsing this much compressed input takes longer than starting a task.
-_WORTH_A_TASK_BYTES = 256 << 10
+WORTH_A_TASK_BYTES = 256 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,8 +27,9 @@ def parsing_tasks(spark: SparkSession, path: str) -> int | None:
     None means that the scan's own splits will do, as they do for any large table.
     """
     size, cores = size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return tasks if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES // 2 else None
+    tasks = min(cores, size // WORTH_A_TASK_BYTES)
+    splits = max(file_count(spark, path), size // _SMALLEST_SPLIT_BYTES, 1)
+    return tasks if tasks >= 2 * splits else None
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def has_partitions(spark: SparkSession, table: str) -> bool:
+    files, pattern = _hadoop_path(spark.sparkContext, f"{table}/*=*")
+    return len(files.globStatus(pattern)) > 0
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, located = _hadoop_path(spark.sparkContext, path)
     return files.isFile(located)
@@ -33,6 +38,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    files, located = _hadoop_path(spark.sparkContext, path)
+    return files.getContentSummary(located).getFileCount()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in `folder`; none if it doesn't exist."""
     files, located = _hadoop_path(spark.sparkContext, folder)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealtape.options import TOPIC, IngestOptions
 from dealtape.sinks.base import Sink
-from dealtape.sinks.live import BulkSink, KafkaSink, Publisher, QueueSink, Sender
+from dealtape.sinks.brokers import KafkaSink, Publisher, QueueSink
+from dealtape.sinks.bulk import BulkSink, Sender
 from dealtape.sinks.outputs import Outputs
 from dealtape.sources.streams import kafka_source_options, read_kafka_topic
 from dealtape.streaming.ingest import start_ingest
@@ -29,10 +30,6 @@ class Services:
     send_bulk: Sender | None = None
 
 
-def bulk_sink(root: str, options: IngestOptions, services: Services = Services()) -> BulkSink:
-    return BulkSink(f"{root}/bulk_requests", options.bulk_size, services.send_bulk)
-
-
 def start_relay(
     spark: SparkSession,
     landed: str | DataFrame | None,
@@ -47,7 +44,8 @@ def start_relay(
     every service has taken it. Otherwise the stream fails and a restart delivers it again:
     the search service overwrites by id, while brokers may see a message twice.
     """
-    replaced: dict[str, list[Sink]] = {"index": [bulk_sink(root, options, services)]}
+    requests = BulkSink(root, options.bulk_size, services.send_bulk)
+    replaced: dict[str, list[Sink]] = {"index": [requests]}
     source = landed
     if options.transport == TOPIC and services.kafka_servers:
         replaced["republish"] = [KafkaSink(services.kafka_servers, options)]

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +45,8 @@ def start_stream(
     A batch counts as done only when `handle` returns. Started again with the same `root` and
     `name`, the stream repeats the batch that was not done and goes on from there.
     """
-    writer = rows.writeStream.queryName(name).outputMode("update").foreachBatch(handle)
+    writer = rows.writeStream.queryName(f"{name}-{crc32(root.encode()):08x}")
+    writer = writer.outputMode("update").foreachBatch(handle)
     writer = writer.option("checkpointLocation", f"{root}/progress/{name}")
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)

@@ -135,12 +135,16 @@ def ingest_topic_stream(data):
         yield m.shard, m.delivery_id, m.stream, m.guid, *tags(m), *trade, m.xml, m.payload
 
 
+def table_text(m):
+    fields = tags(m) if m.format == "FIX" else [m.filename, m.content_type, m.guid]
+    return ",".join("null" if value is None else value for value in [m.guid, *fields])
+
+
 def ingest_text_tables_inline_raw(data):
     for m in data.accepted:
-        fields = tags(m) if m.format == "FIX" else [m.filename, m.content_type, m.guid]
         raw = "".join(mark for mark in m.payload if mark not in ",\r\n")
-        line = ",".join("null" if value is None else value for value in [m.guid, *fields, raw])
-        yield m.delivery_id, "HIVE_FIX" if m.format == "FIX" else "HIVE_XMLTXT", line
+        folder = "HIVE_FIX" if m.format == "FIX" else "HIVE_XMLTXT"
+        yield m.delivery_id, folder, f"{table_text(m)},{raw}"
 
 
 def ingest_with_stage_switches(data):
@@ -247,6 +251,59 @@ def replay_quarantine(data):
             yield m.delivery_id, m.guid, m.reason, again.reason, not again.reason, again.stream
 
 
+# Single stages
+
+
+def route_streams(data):
+    for m in data.queue + data.topic:
+        yield m.feed, m.shard, m.delivery_id, m.guid, m.compressed, m.format, m.stream, m.reason
+
+
+def origin(m):
+    return m.feed, m.delivery_id, m.ingest_ts
+
+
+def normalize_fix(data):
+    return [(*origin(m), m.guid, *tags(m), m.xml, m.payload) for m in data.fix()]
+
+
+def trade_record(m):
+    names = m.guid, m.guid, m.filename, m.content_type
+    return *origin(m), *names, m.xml, m.payload, m.effective_date, m.termination_date
+
+
+def normalize_stv(data):
+    return map(trade_record, data.of("STV"))
+
+
+def normalize_xml(data):
+    return map(trade_record, data.of("XML"))
+
+
+def fix_documents(data):
+    return [(*origin(m), *document(m).values()) for m in data.fix()]
+
+
+def trade_documents(data):
+    return [(*origin(m), *document(m).values()) for m in data.of("STV", "XML")]
+
+
+def write_fix_table(data):
+    return [(line,) for m in data.fix() for line in table_text(m).split("\n")]
+
+
+def write_trade_table(data):
+    return [(line,) for m in data.of("STV", "XML") for line in table_text(m).split("\n")]
+
+
+def register_tables(data):
+    for m in data.fix():
+        typed = m.sent, fix_time(m.tag(60)), f.compact_date(m.tag(75))
+        yield m.delivery_id, m.stream, m.guid, m.tag(49), *typed
+    for m in data.of("STV", "XML"):
+        yield m.delivery_id, m.stream, m.guid, m.filename, None, None, None
+
+
 # Messages
 
 

@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from dealtape.operators.normalize import normalize
 from dealtape.options import IngestOptions, Pace
 from dealtape.plans.ingest import relay_live_brokers
-from dealtape.sinks.live import KafkaSink, http_sender
+from dealtape.sinks.brokers import KafkaSink
+from dealtape.sinks.bulk import BulkSink, http_sender
 from dealtape.sources.streams import from_kafka_rows, kafka_source_options
-from dealtape.streaming.relay import Services, bulk_sink, start_relay
+from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import delivery, envelopes_of, write_rows
@@ -41,7 +42,7 @@ def test_a_refused_batch_is_reported_and_delivered_again(spark, tmp_path):
         wait_for(start_relay(spark, str(landed), root, options, services)[0])
 
     def requests():
-        return bulk_sink(root, options).read(spark).selectExpr("documents", "error IS NULL")
+        return BulkSink(root, 5).outcomes.read(spark).selectExpr("documents", "error IS NULL")
 
     with pytest.raises(StreamingQueryException, match="3 bulk requests failed"):
         relay()

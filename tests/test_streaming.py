@@ -41,6 +41,7 @@ def run_as_files_land(spark, odd, tmp_path, job, table="queue_messages"):
         ingest.ingest_queue_stream,
         monitors.stream_reject_rate_alerts,
         monitors.stream_search_alerts,
+        monitors.stream_upsert_latest_trades,
         monitors.stream_sender_sessions,
         monitors.stream_unanswered_orders,
         monitors.stream_open_orders,
