@@ -10,6 +10,7 @@ from dealtape.operators.frames import union_all, with_evaluated
 from dealtape.schemas import TABLE_FOLDERS
 from dealtape.sinks.archive import archived_payload
 from dealtape.sources.stores import archive_entries, split_xml_form, stray_files
+from dealtape.storage import store
 
 
 def fetch_originals(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -29,11 +30,14 @@ def fetch_originals(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def fetch_hits(hits: DataFrame, archive: DataFrame) -> DataFrame:
-    """For each search, every row of the archive table that shares stream and id with a hit."""
+    """For each search, every row of the archive table that shares stream and id with a hit.
+
+    The hits are stored first. Knowing their size, Spark needn't shuffle the archive for them.
+    """
     wanted = hits.groupBy("search_id", "stream", "id").agg(
         F.collect_list("delivery_id").alias("hit_deliveries")
     )
-    return archive.join(wanted, ["stream", "id"]).select(
+    return archive.join(store(wanted, "hits"), ["stream", "id"]).select(
         "search_id",
         "delivery_id",
         "stream",
@@ -59,7 +63,7 @@ def search_archive_text(files: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def compact_archive(files: DataFrame, root: str) -> DataFrame:
-    """Write an archive of small files as a table under `root`, list strays beside it, read it back."""
+    """Write small archive files as one table under `root`, list the strays, and read it back."""
     entries = split_xml_form(archive_entries(files)).select(
         "file_path", "stream", "id", "copy_no", "modified_ts", "xml_form", "payload"
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dealtape.functions.text import digest
 from dealtape.functions.times import MINUTE, micros_between, seconds, seconds_between, slot_number
 from dealtape.operators import ordered
-from dealtape.operators.frames import look_up, union_all
+from dealtape.operators.frames import union_all
 from dealtape.operators.normalize import accepted, validate
+from dealtape.storage import store
 
 
 def feed_quality_daily(envelopes: DataFrame) -> DataFrame:
@@ -85,9 +86,8 @@ def reconcile_transports(queue: DataFrame, topic: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     lag = micros_between(F.col("queue_ts"), F.col("topic_ts"))
-    return per_id.select(
-        "stream", "id", "queue_count", "topic_count", status.alias("status"), lag.alias("lag_micros")
-    )
+    counts = per_id.withColumns({"status": status, "lag_micros": lag})
+    return counts.select("stream", "id", "queue_count", "topic_count", "status", "lag_micros")
 
 
 def source_file_manifest(envelopes: DataFrame) -> DataFrame:
@@ -119,9 +119,10 @@ def feed_outages(
     last arrivals of such slots, and the arrivals themselves are never sorted.
     """
     arrived = F.col("ingest_ts")
-    slots = messages.groupBy(
-        "feed", arrived.cast("date").alias("day"), slot_number(arrived, silence_seconds).alias("slot")
-    ).agg(F.min(arrived).alias("silent_until"), F.max(arrived).alias("last_arrival"))
+    slot = slot_number(arrived, silence_seconds).alias("slot")
+    slots = messages.groupBy("feed", arrived.cast("date").alias("day"), slot).agg(
+        F.min(arrived).alias("silent_until"), F.max(arrived).alias("last_arrival")
+    )
     within_day = Window.partitionBy("feed", "day").orderBy("slot")
     start, end = F.col("silent_from"), F.col("silent_until")
     outages = (
@@ -131,10 +132,11 @@ def feed_outages(
     )
 
     first_slot = slot_number(end, backlog_seconds)
-    after = outages.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    slots_after = F.explode(F.array(first_slot, first_slot + 1))
+    after = store(outages.withColumn("slot", slots_after), "outages")
     arrivals = messages.select("feed", arrived, slot_number(arrived, backlog_seconds).alias("slot"))
     return (
-        look_up(arrivals, after, ["feed", "slot"], "inner")
+        arrivals.join(after, ["feed", "slot"])
         .where((arrived >= end) & (arrived < end + seconds(backlog_seconds)))
         .groupBy("feed", start, end, seconds_between(start, end).alias("silent_seconds"))
         .agg(F.count("*").alias("backlog"))

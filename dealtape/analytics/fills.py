@@ -23,17 +23,21 @@ def _fills_among(reports: DataFrame) -> DataFrame:
 
 def fills(envelopes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per fill, with the named fields. Of a report's copies the first to arrive counts."""
-    return _fills_among(fix_columns(envelopes, ["exec_id", "exec_type", *fields], [EXECUTION_REPORT]))
+    reports = fix_columns(envelopes, ["exec_id", "exec_type", *fields], [EXECUTION_REPORT])
+    return _fills_among(reports)
 
 
 def execution_bars(envelopes: DataFrame) -> DataFrame:
     """Open, high, low, close and volume per symbol and hour of execution."""
-    priced = fills(envelopes, ["symbol", "transacted_at", "fill_quantity", "fill_price"]).where(
-        "symbol != '' AND transacted_at IS NOT NULL AND fill_quantity > 0 AND fill_price IS NOT NULL"
+    priced = (
+        fills(envelopes, ["symbol", "transacted_at", "fill_quantity", "fill_price"])
+        .where("symbol != '' AND transacted_at IS NOT NULL")
+        .where("fill_quantity > 0 AND fill_price IS NOT NULL")
+        .withColumn("hour_start", slot_start(F.col("transacted_at"), HOUR))
     )
     order = F.struct("transacted_at", "exec_id")
     turnover = F.expr("sum(double(fill_quantity) * double(fill_price))")
-    return priced.groupBy("symbol", slot_start(F.col("transacted_at"), HOUR).alias("hour_start")).agg(
+    return priced.groupBy("symbol", "hour_start").agg(
         F.min_by("fill_price", order).alias("open_price"),
         F.max("fill_price").alias("high_price"),
         F.min("fill_price").alias("low_price"),
@@ -54,7 +58,8 @@ def fills_against_quotes(envelopes: DataFrame, valid_seconds: int = HOUR) -> Dat
     fields = ["symbol", "transacted_at", "quote_id", "bid", "offer", *of_fills]
     messages = store(fix_columns(envelopes, fields, [EXECUTION_REPORT, QUOTE]), "prices")
     is_fill = F.col("msg_type") == EXECUTION_REPORT
-    quote = F.struct("transacted_at", *ARRIVAL_ORDER, "quote_id", F.expr("(bid + offer) * 0.5 AS mid"))
+    mid = F.expr("(bid + offer) * 0.5 AS mid")
+    quote = F.struct("transacted_at", *ARRIVAL_ORDER, "quote_id", mid)
     timeline = (
         union_all(
             _fills_among(messages.where(is_fill)).where(F.isnotnull("fill_price")),
@@ -65,7 +70,8 @@ def fills_against_quotes(envelopes: DataFrame, valid_seconds: int = HOUR) -> Dat
         .select("symbol", "transacted_at", "is_fill", *ARRIVAL_ORDER, *of_fills, "quote")
     )
     order = ["transacted_at", "is_fill", *ARRIVAL_ORDER]
-    carried = ordered.in_order(timeline, ["symbol"], order, {"latest": ordered.running_max("quote")})
+    measures = {"latest": ordered.running_max("quote")}
+    carried = ordered.in_order(timeline, ["symbol"], order, measures)
     is_fresh = F.col("latest.transacted_at") >= F.col("transacted_at") - seconds(valid_seconds)
     prevailing = carried.where("is_fill").withColumn("quote", F.when(is_fresh, F.col("latest")))
     return prevailing.selectExpr(

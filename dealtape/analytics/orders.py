@@ -37,8 +37,9 @@ def fix_sequence_gaps(envelopes: DataFrame) -> DataFrame:
     blocks = numbered.groupBy(*session, F.expr(f"sequence_no DIV {_BLOCK} AS block")).agg(
         F.expr("sort_array(collect_set(bigint(sequence_no))) AS numbers")
     )
-    # Each block is followed twice: inside, from number to number, and by its two ends alone.
-    inside = blocks.select(*session, F.expr("inline(arrays_zip(numbers, slice(numbers, 2, size(numbers)))) AS (below, above)"))
+    # A gap lies between two numbers of a block, or between the ends of two blocks.
+    steps = "inline(arrays_zip(numbers, slice(numbers, 2, size(numbers)))) AS (below, above)"
+    inside = blocks.selectExpr(*session, steps)
     ends = blocks.selectExpr(*session, "numbers[0] AS above", "element_at(numbers, -1) AS highest")
     below = F.lag("highest", default=0).over(Window.partitionBy(*session).orderBy("above"))
     between = ends.select(*session, below.alias("below"), "above")
@@ -78,7 +79,9 @@ def order_chain_roots(envelopes: DataFrame) -> DataFrame:
     """Each request's first order and its distance: `complete`, `broken`, or caught in a `loop`."""
     messages = fix_columns(envelopes, ["request_id", "follows"], [ORDER, REPLACE, CANCEL])
     requests = first_arrivals(messages, "request_id").selectExpr(
-        "request_id AS node", "msg_type AS label", f"if(msg_type = '{ORDER}', NULL, follows) AS parent"
+        "request_id AS node",
+        "msg_type AS label",
+        f"if(msg_type = '{ORDER}', NULL, follows) AS parent",
     )
     status = (
         F.when(F.isnull("root"), "loop")

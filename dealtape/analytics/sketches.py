@@ -118,11 +118,11 @@ class ArchiveFilter:
 
     @staticmethod
     def _with_bits(ids: DataFrame, stream: str, id_column: str, words: int) -> DataFrame:
-        bits = (f"shiftleft(1L, int(shiftright(choice, {6 * n}) & 63))" for n in range(_BITS_PER_ID))
+        places = (f"int(shiftright(choice, {6 * n}) & 63)" for n in range(_BITS_PER_ID))
         return ids.withColumn("choice", F.xxhash64(F.lit("bits"), stream, id_column)).withColumns(
             {
                 "word_no": F.pmod(F.xxhash64(stream, id_column), F.lit(words)),
-                "bits": F.expr(" | ".join(bits)),
+                "bits": F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places)),
             }
         )
 
@@ -139,7 +139,7 @@ class ArchiveFilter:
         summary = self.spark.read.schema(schema).parquet(self.path)
         (words,) = summary.select("words").first() or (1,)
         wanted = requests.select("stream_name", "doc_id").dropna().distinct()
-        probed = self._with_bits(wanted, "stream_name", "doc_id", words).join(summary, "word_no", "left")
-        return probed.selectExpr(
+        probed = self._with_bits(wanted, "stream_name", "doc_id", words)
+        return probed.join(summary, "word_no", "left").selectExpr(
             "stream_name", "doc_id", "((word & bits) = bits) IS TRUE AS maybe_archived"
         )

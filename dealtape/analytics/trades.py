@@ -75,10 +75,9 @@ def counterparty_exposure(envelopes: DataFrame) -> DataFrame:
 
 def trade_version_history(envelopes: DataFrame) -> DataFrame:
     """Each trade's versions with the period in which they were the latest. Resends make none."""
+    content = F.struct(digest("payload").alias("digest"), "effective_date", "termination_date")
     messages = trade_messages(envelopes, STV, XML).select(
-        "trade_id",
-        *ARRIVAL_ORDER,
-        F.struct(digest("payload").alias("digest"), "effective_date", "termination_date").alias("content"),
+        "trade_id", *ARRIVAL_ORDER, content.alias("content")
     )
     among_messages = {
         "before": ordered.previous_row("content"),
@@ -144,11 +143,15 @@ def live_trades_by_day(envelopes: DataFrame, first_day: date, last_day: date) ->
     """For each day and content type, the trades in force, starting and ending.
 
     A trade gives one event where it starts and one where it ends, not a row for each of its days.
+    Events before the period are gathered on the day before it.
     """
     messages = trade_messages(envelopes, STV, XML).select(
         "trade_id", *ARRIVAL_ORDER, "content_type", "effective_date", "termination_date"
     )
-    dates = {"starts": any_date(F.col("effective_date")), "ends": any_date(F.col("termination_date"))}
+    dates = {
+        "starts": any_date(F.col("effective_date")),
+        "ends": any_date(F.col("termination_date")),
+    }
     first, last = f"DATE '{first_day}'", f"DATE '{last_day}'"
     events = (
         with_evaluated(last_per_key(messages, ["trade_id"], ARRIVAL_ORDER), dates)
@@ -157,15 +160,17 @@ def live_trades_by_day(envelopes: DataFrame, first_day: date, last_day: date) ->
         .where(f"day <= {last}")
         .withColumn("day", F.expr(f"greatest(day, {first} - 1)"))
     )
-    calendar = envelopes.sparkSession.range(0, 1, numPartitions=1).select(
-        F.expr(f"explode(sequence({first}, {last})) AS day")
-    ).selectExpr("day", "stack(2, 'RAW', 'XML') AS content_type", "0 AS starting", "0 AS ending")
+    days = envelopes.sparkSession.sql(f"SELECT explode(sequence({first}, {last})) AS day")
+    calendar = days.selectExpr(
+        "day", "explode(array('RAW', 'XML')) AS content_type", "0 AS starting", "0 AS ending"
+    )
     daily = (
         events.unionByName(calendar)
         .groupBy("day", "content_type")
         .agg(F.sum("starting").alias("starting"), F.sum("ending").alias("ending"))
     )
-    left_open = F.expr("sum(starting - ending)").over(Window.partitionBy("content_type").orderBy("day"))
+    so_far = Window.partitionBy("content_type").orderBy("day")
+    left_open = F.expr("sum(starting - ending)").over(so_far)
     return (
         daily.withColumn("live", left_open + F.col("ending"))
         .where(f"day >= {first}")
@@ -213,4 +218,5 @@ def linked_trade_groups(envelopes: DataFrame) -> DataFrame:
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return look_up(members, groups, ["label"]).selectExpr("node AS trade_id", "group_id", "group_size")
+    named = look_up(members, groups, ["label"])
+    return named.selectExpr("node AS trade_id", "group_id", "group_size")

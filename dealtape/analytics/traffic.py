@@ -1,13 +1,16 @@
 """Counts and profiles of what the messages contain."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealtape.functions import fix, stv
 from dealtape.functions.text import digest, trim
+from dealtape.functions.times import slot_start
 from dealtape.functions.values import any_date, fix_time, number
 from dealtape.operators.fix_tables import fix_columns
-from dealtape.operators.frames import top_with_total, union_all, with_evaluated
+from dealtape.operators.frames import top_per_key, union_all, with_evaluated
 from dealtape.operators.normalize import accepted
 from dealtape.operators.trade_tables import with_stv_fields
 from dealtape.schemas import FIX, STV
@@ -18,8 +21,17 @@ from dealtape.storage import store
 DASHBOARD_FIELDS = ("tag35", "tag49", "tag600", "tag609", "sourceId", "contentType")
 
 
-def activity_counts(fix_documents: DataFrame, by: tuple[str, ...] = ("tag49", "tag35", "tag75")):
-    """Messages, distinct ids and the span of sending times for each combination of fields."""
+def activity_counts(
+    fix_documents: DataFrame,
+    by: Sequence[str] = ("tag49", "tag35", "tag75"),
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """Messages, distinct ids and the span of sending times for each combination of fields.
+
+    With `bucket_seconds` the counts are also split by clock slots of the sending time.
+    """
+    if bucket_seconds:
+        by = [*by, slot_start(F.col("sent_at"), bucket_seconds).alias("bucket_start")]
     return (
         with_evaluated(fix_documents, {"sent_at": fix_time(F.col("tag52"))})
         .groupBy(*by)
@@ -33,7 +45,7 @@ def activity_counts(fix_documents: DataFrame, by: tuple[str, ...] = ("tag49", "t
 
 
 def dashboard_top_terms(
-    documents: DataFrame, fields: tuple[str, ...] = DASHBOARD_FIELDS, terms: int = 10
+    documents: DataFrame, fields: Sequence[str] = DASHBOARD_FIELDS, terms: int = 10
 ) -> DataFrame:
     """Each day's most frequent values of each field, with their share of all its values."""
     counted = (
@@ -43,10 +55,11 @@ def dashboard_top_terms(
         .groupBy("day", "field_name", "term")
         .agg(F.count("*").alias("documents"))
     )
-    order = [F.desc("documents"), F.asc("term")]
-    top = top_with_total(counted, ["day", "field_name"], order, terms, weight=F.col("documents"))
-    return top.selectExpr(
-        "day", "field_name", "place", "term", "documents", "documents / total AS share"
+    counted, panel = store(counted, "terms"), ["day", "field_name"]
+    totals = counted.groupBy(*panel).agg(F.sum("documents").alias("total"))
+    top = top_per_key(counted, panel, [F.desc("documents"), F.asc("term")], terms)
+    return top.join(totals, panel).selectExpr(
+        *panel, "place", "term", "documents", "documents / total AS share"
     )
 
 
@@ -68,7 +81,9 @@ def fix_tag_profile(envelopes: DataFrame) -> DataFrame:
     )
     is_field = F.col("item").contains("=")
     of_values = counted.where(is_field).select(
-        "tag35", fix.field_tag("item").alias("tag"), F.length(fix.field_value("item")).alias("length")
+        "tag35",
+        fix.field_tag("item").alias("tag"),
+        F.length(fix.field_value("item")).alias("length"),
     )
     of_layouts = (
         counted.where(~is_field)
@@ -107,10 +122,13 @@ def stv_key_profile(envelopes: DataFrame) -> DataFrame:
         F.transform("keys", without_index).alias("names"),
     )
     # After a message's lines come its distinct names once more, without a line, to count messages.
-    lines = messages.selectExpr(
-        "origin", "day", "inline(arrays_zip(concat(names, array_distinct(names)), lines)) AS (key, line)"
-    ).withColumns(
-        {"kind": stv.kind(F.col("key")), "name": stv.array_name("key"), "value": trim(stv.value(F.col("line")))}
+    listed = "inline(arrays_zip(concat(names, array_distinct(names)), lines)) AS (key, line)"
+    lines = messages.selectExpr("origin", "day", listed).withColumns(
+        {
+            "kind": stv.kind(F.col("key")),
+            "name": stv.array_name("key"),
+            "value": trim(stv.value(F.col("line"))),
+        }
     )
     return lines.groupBy("origin", "kind", "name").agg(
         F.expr("count_if(line IS NULL) AS messages"),

@@ -133,11 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     replay = commands.add_parser("replay", parents=outputs, help="retry rejects, less strictly")
     replay.set_defaults(command=_replay)
 
-    listing = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+    purposes = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
     run = commands.add_parser(
         "run",
         help="run a ready-made job",
-        epilog=listing,
+        epilog="\n".join(purposes),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     run.set_defaults(command=_run)

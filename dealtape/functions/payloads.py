@@ -95,8 +95,9 @@ def _findings(raw: pa.LargeBinaryArray, compressed: pa.Array, limit: int) -> pa.
     rewritten = pc.or_(compressed, non_ascii).fill_null(False)
     chosen = zip(raw.filter(rewritten).to_pylist(), compressed.filter(rewritten).to_pylist())
     plain = [_gunzip(data, limit) if zipped else data for data, zipped in chosen]
-    texts = pa.array([None if p is None else p.decode(errors="replace") for p in plain], pa.string())
-    sizes = pa.array([None if p is None else len(p) for p in plain], pa.int64())
+    decoded = [None if data is None else data.decode(errors="replace") for data in plain]
+    texts = pa.array(decoded, pa.string())
+    sizes = pa.array([None if data is None else len(data) for data in plain], pa.int64())
 
     payloads = pc.replace_with_mask(raw, rewritten, texts.cast(pa.large_binary()))
     framed = pc.match_substring_regex(payloads, WELL_FRAMED).fill_null(False)

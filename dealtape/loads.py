@@ -18,9 +18,9 @@ from dealtape.sinks.rejects import rejected_envelopes
 from dealtape.storage import store
 
 
-def load_batch(envelopes: DataFrame, outputs: Outputs) -> DataFrame:
+def load_batch(envelopes: DataFrame, outputs: Outputs, with_payload: bool = False) -> DataFrame:
     """Deliver envelopes as one load, named like the job, and return all of their records."""
-    records = outputs.records(envelopes)
+    records = outputs.records(envelopes, with_payload)
     if len(outputs.sinks) > 1:
         records = store(records, "records")
     outputs.deliver(records, F.lit(outputs.options.name))

@@ -54,16 +54,25 @@ def detect_mistyped_payloads(envelopes: DataFrame, train_before: date) -> DataFr
             _mark_counts("payload").alias("marks"),
         )
     )
-    examples = store(examples, "marks").withColumn("features", array_to_vector(F.col("marks")))
-    (seen,) = examples.where("is_training").agg(F.collect_set("declared_format")).first()
-    formats = sorted(seen) or [XML]
-    later, known = examples.where("NOT is_training"), F.lit(formats)
+    examples = store(examples, "marks")
+    # The model depends only on each format's mean counts and number of messages: three rows.
+    mean_marks = ", ".join(f"avg(marks[{at}])" for at in range(len(MARKS)))
+    training = (
+        examples.where("is_training")
+        .groupBy("declared_format")
+        .agg(F.expr(f"array({mean_marks}) AS marks"), F.count("*").alias("messages"))
+    )
+    training = store(training, "training")
+    formats = sorted(name for (name,) in training.select("declared_format").collect()) or [XML]
+
+    known, features = F.lit(formats), {"features": array_to_vector(F.col("marks"))}
+    later = examples.where("NOT is_training").withColumns(features)
     if len(formats) == 1:
         predicted = later.withColumn("prediction", F.lit(0))
     else:
         label = F.array_position(known, F.col("declared_format")) - 1
-        model = NaiveBayes().fit(examples.where("is_training").withColumn("label", label))
-        predicted = model.transform(later)
+        labelled = training.withColumns({**features, "label": label})
+        predicted = NaiveBayes(weightCol="messages").fit(labelled).transform(later)
     return predicted.withColumn(
         "predicted_format", F.get(known, F.col("prediction").cast("int"))
     ).selectExpr(

@@ -44,7 +44,9 @@ def _fit_and_score(examples: DataFrame, label: str, features: Sequence[str]) ->
     if positive in (0, seen):
         return others.withColumn("probability", F.lit((positive + 1) / (seen + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(
         labelCol="outcome", weightCol="weight", regParam=5 / seen, maxIter=30, tol=1e-3
     )

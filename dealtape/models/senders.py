@@ -28,7 +28,7 @@ _ENOUGH_HISTORY = 3
 
 
 def cluster_senders(envelopes: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
-    """Group senders by k-means over their shares of the profiled message types and of all others."""
+    """Group senders by k-means over their shares of each profiled type and of all others."""
     shares = [f"avg(int(msg_type = '{kind}'))" for kind in PROFILED_TYPES]
     shares.append(f"avg(int(msg_type NOT IN {PROFILED_TYPES}))")
     profiles = (

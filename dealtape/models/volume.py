@@ -34,7 +34,8 @@ def forecast_feed_volume(
         "clock_hour": F.hour("hour_start"),
     }
     counts = (
-        messages.where((arrived >= midnight(train_from)) & (arrived < start + seconds(hours * HOUR)))
+        messages.where(arrived >= midnight(train_from))
+        .where(arrived < start + seconds(hours * HOUR))
         .groupBy("feed", hour_no.alias("hour_no"))
         .agg(F.count("*").alias("actual"))
     )

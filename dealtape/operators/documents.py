@@ -30,10 +30,9 @@ ALL_FIELDS = tuple({**INDEX_FIELDS[FIX_INDEX], **INDEX_FIELDS[TRADE_INDEX]})
 @cache
 def _field_columns() -> tuple[Column, ...]:
     is_trade = F.col("stream") == TRADE_STREAM
-    of_trades = {
-        field: F.when(is_trade, F.col(source)) for field, source in INDEX_FIELDS[TRADE_INDEX].items()
-    }
-    columns = {**of_trades, **{field: F.col(field) for field in INDEX_FIELDS[FIX_INDEX]}}
+    sources = INDEX_FIELDS[TRADE_INDEX].items()
+    columns = {field: F.when(is_trade, F.col(source)) for field, source in sources}
+    columns.update({field: F.col(field) for field in INDEX_FIELDS[FIX_INDEX]})
     return tuple(columns[field].alias(field) for field in ALL_FIELDS)
 
 

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 1024
-
 
 def with_evaluated(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace costly columns, and compute each once per row.
@@ -56,30 +54,3 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k
     """Each key's first `k` rows with their `place`. Spark trims every task's rows beforehand."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
-
-
-def top_with_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, weight: Column
-) -> DataFrame:
-    """Like `top_per_key`, plus the `total` of `weight` over all rows of the key, in one pass.
-
-    Each key is first ranked in salted parts, so only `k` rows of every part meet in one task.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    part = Window.partitionBy(*keys, "salt").orderBy(*order)
-    whole = Window.partitionBy(*keys).orderBy(*order)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    leaders = salted.withColumns(
-        {
-            "place": F.row_number().over(part),
-            "total": F.sum(weight).over(part.rowsBetween(*everything)),
-        }
-    ).where(F.col("place") <= k)
-    part_total = F.when(F.col("place") == 1, F.col("total"))
-    ranked = leaders.withColumns(
-        {
-            "place": F.row_number().over(whole),
-            "total": F.sum(part_total).over(whole.rowsBetween(*everything)),
-        }
-    )
-    return ranked.where(F.col("place") <= k).drop("salt")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.operators import ordered
-from dealtape.operators.frames import look_up, union_all
+from dealtape.operators.frames import union_all
 from dealtape.storage import store
 
 # Joins per pass. They share one shuffle of the table that is looked up, and each pass reaches
@@ -78,14 +78,14 @@ def _pass_totals_up(active: DataFrame, reach: int) -> DataFrame:
     growing = active.where(F.col("height") == reach - 1).select("node", "ahead", "least")
     walks = active.withColumn("receivers", F.array("node"))
     for hop in range(1, HOPS + 1):
-        farther = f"named_struct('node', beyond.least.node, 'steps', beyond.least.steps + {hop * reach})"
-        walks = _hop(walks, growing).withColumns(
-            {
-                "receivers": F.expr("array_append(receivers, beyond.node)"),
-                "least": F.expr(f"if(beyond.least.node < least.node, {farther}, least)"),
-                "ahead": F.col("beyond.ahead"),
-            }
-        ).drop("beyond")
+        steps = f"beyond.least.steps + {hop * reach}"
+        farther = f"named_struct('node', beyond.least.node, 'steps', {steps})"
+        moved = {
+            "receivers": F.expr("array_append(receivers, beyond.node)"),
+            "least": F.expr(f"if(beyond.least.node < least.node, {farther}, least)"),
+            "ahead": F.col("beyond.ahead"),
+        }
+        walks = _hop(walks, growing).withColumns(moved).drop("beyond")
     handed = walks.select("*", F.posexplode(F.array_compact("receivers")).alias("hop", "receiver"))
     kept = ("parent", "own_weight", "ahead", "least")
     return handed.groupBy(F.col("receiver").alias("node")).agg(
@@ -98,8 +98,14 @@ def _pass_totals_up(active: DataFrame, reach: int) -> DataFrame:
 
 def _loop_totals(in_loops: DataFrame, finished: DataFrame) -> DataFrame:
     """The totals of nodes in a loop, which descend from each other and share all descendants."""
-    hanging = finished.where(F.isnotnull("parent")).groupBy(F.col("parent").alias("node")).agg(
-        F.sum("size").alias("size"), F.sum("weight").alias("weight"), F.max("height").alias("height")
+    hanging = (
+        finished.where(F.isnotnull("parent"))
+        .groupBy(F.col("parent").alias("node"))
+        .agg(
+            F.sum("size").alias("size"),
+            F.sum("weight").alias("weight"),
+            F.max("height").alias("height"),
+        )
     )
     members = in_loops.selectExpr("node", "own_weight", "least.node AS loop", "least.steps")
     branches = members.join(hanging, "node", "left").selectExpr(
@@ -194,8 +200,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     A node picks its edge with the least hash and follows such edges for a few steps, until two
     nodes have picked each other. Hashing makes even a sorted chain shrink by a steady factor.
     """
+    both_ways = "stack(2, a, b, b, a) AS (node, ahead)"
     picked = (
-        edges.selectExpr(f"xxhash64({seed}, a, b) AS rank", "a AS label", "stack(2, a, b, b, a) AS (node, ahead)")
+        edges.selectExpr(f"xxhash64({seed}, a, b) AS rank", "a AS label", both_ways)
         .groupBy("node")
         .agg(F.min(F.struct("rank", "label", "ahead")).alias("edge"))
         .select("node", "edge.label", "edge.ahead")
@@ -208,14 +215,14 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.selectExpr(f"node AS {column}", "label AS new_label")
-    replaced = rows.join(renamed, column, "left").withColumn(column, F.coalesce("new_label", column))
-    return replaced.drop("new_label")
+    joined = rows.join(renamed, column, "left")
+    return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
 def _reduced(edges: DataFrame) -> DataFrame:
     """As few edges as can be had cheaply that connect the same nodes, on shared storage."""
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return store(_into_stars(distinct), "edges")
+    one_way = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return store(_into_stars(one_way.distinct()), "edges")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealtape.operators.frames import look_up
 from dealtape.storage import store
 
-# The mean size of a slice. Beyond MAX_CUTS slices they grow instead, which bounds what is broadcast.
+# The mean size of a slice. Slices grow rather than exceed MAX_CUTS, which bounds both broadcasts.
 SLICE_ROWS = 100_000
 MAX_CUTS = 100_000
 

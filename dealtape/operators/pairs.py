@@ -41,10 +41,10 @@ def pairs_close_in_time(
 
     cell = [*keys, "slot"]
     tiles = F.ceil(F.count("*") / TILE_ROWS).alias("tiles")
-    crowded = placed.groupBy(*cell).agg(tiles).where("tiles > 1")
+    crowded = earlier.groupBy(*cell).agg(tiles).where("tiles > 1")
     if not crowded.isEmpty():
-        earlier = _in_tiles(earlier, crowded, cell, "explode(sequence(0, tiles - 1))")
-        later = _in_tiles(later, crowded, cell, "pmod(xxhash64(id_2), tiles)")
+        earlier = _in_tiles(earlier, crowded, cell, "pmod(xxhash64(id_1), tiles)")
+        later = _in_tiles(later, crowded, cell, "explode(sequence(0, tiles - 1))")
         cell.append("tile")
 
     first, second = F.col("time_1"), F.col("time_2")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.operators.documents import ALL_FIELDS
-from dealtape.operators.frames import top_per_key, with_evaluated
+from dealtape.operators.frames import top_per_key
 from dealtape.schemas import ARRIVAL_ORDER
 from dealtape.storage import store
 
@@ -32,11 +32,13 @@ class Term:
     text: str
 
     def frequency(self) -> Column:
-        """How often the term stands in a document, between characters that are no part of a word."""
-        body = "".join(_WILDCARDS.get(mark) or re.escape(mark) for mark in self.text)
-        pattern = rf"(?iu)(?<![\p{{L}}\p{{N}}]){body}(?![\p{{L}}\p{{N}}])"
-        text = F.nullif(self.field or "all_text", F.lit(""))
-        return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0))
+        """How often the term stands in a lower-cased document, and not inside a longer word."""
+        wanted, text = self.text.lower(), F.col(f"lower_{self.field or 'all'}")
+        body = "".join(_WILDCARDS.get(mark) or re.escape(mark) for mark in wanted)
+        pattern = rf"(?<![\p{{L}}\p{{N}}]){body}(?![\p{{L}}\p{{N}}])"
+        # A plain substring test spares most documents the much slower pattern.
+        mentioned = (text != "") & text.contains(max(re.split(r"[*?]", wanted), key=len))
+        return F.when(mentioned, F.regexp_count(text, F.lit(pattern))).otherwise(0)
 
 
 def alternatives(search: str) -> list[list[tuple[Term, bool]]]:
@@ -74,13 +76,16 @@ def ranked_search(documents: DataFrame, searches: Sequence[str], hits: int = 20)
         )
         return F.expr(" OR ".join(tests))
 
-    counted = with_evaluated(
-        documents.withColumn("all_text", F.concat_ws("\n", *ALL_FIELDS)),
-        {"length": F.length("all_text"), **{column[term]: term.frequency() for term in terms}},
-    )
-    counted = store(
-        counted.select(*ARRIVAL_ORDER, "index_name", "id", "length", *column.values()), "terms"
+    texts = {f"lower_{field}": F.lower(field) for field in ALL_FIELDS}
+    texts["lower_all"] = F.lower(F.concat_ws("\n", *ALL_FIELDS))
+    counted = documents.withColumns(texts).select(
+        *ARRIVAL_ORDER,
+        "index_name",
+        "id",
+        F.length("lower_all").alias("length"),
+        *(term.frequency().alias(name) for term, name in column.items()),
     )
+    counted = store(counted, "terms")
     corpus = counted.selectExpr(
         "count(*) AS documents",
         "greatest(avg(length), 1) AS mean_length",

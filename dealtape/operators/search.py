@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.operators.documents import INDEX_FIELDS
-from dealtape.operators.frames import top_with_total
+from dealtape.operators.frames import top_per_key
 from dealtape.schemas import ARRIVAL_ORDER, PROVENANCE
+from dealtape.storage import store
 
 _FIELDS = [(index, field) for index, fields in INDEX_FIELDS.items() for field in fields]
 
@@ -71,9 +72,9 @@ def _field_values() -> Column:
 
 def match_searches(documents: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per search and document that meets all conditions of the search."""
-    searches = _filed_searches(conditions)
+    searches = store(_filed_searches(conditions), "searches")
     # At most one row per indexed field and prefix length, however many searches there are.
-    in_use = searches.select("field_no", "length").distinct().collect() or [(0, 0)]
+    in_use = sorted(searches.select("field_no", "length").distinct().collect()) or [(0, 0)]
     keys = ", ".join(f"{no}, {length}, left(field_values[{no}], {length})" for no, length in in_use)
     kept = (*PROVENANCE, "stream", "id")
     keyed = documents.select(*kept, _field_values()).selectExpr(
@@ -89,6 +90,6 @@ def match_searches(documents: DataFrame, conditions: DataFrame) -> DataFrame:
 def search_documents(documents: DataFrame, conditions: DataFrame, hits: int = 20) -> DataFrame:
     """Each search's latest matches with their `place`, and its number of matches in all."""
     latest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-    matches = match_searches(documents, conditions)
-    ranked = top_with_total(matches, ["search_id"], latest_first, hits, weight=F.lit(1))
-    return ranked.withColumnRenamed("total", "total_hits")
+    matches = store(match_searches(documents, conditions), "matches")
+    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_hits"))
+    return top_per_key(matches, ["search_id"], latest_first, hits).join(totals, "search_id")

@@ -84,7 +84,7 @@ def _typed(name: str) -> Column:
 
 
 def _with_stv_texts(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the raw text of each field. Lines are searched from the last, which is the one to count."""
+    """Add the raw text of each field. Lines are searched backwards, as the last one counts."""
     keyed = messages.withColumn("lines", _stv_lines()).withColumn("keys", _stv_keys())
     found = with_evaluated(keyed, {name: _stv_source(name) for name in names})
     return found.withColumns({name: _stv_text(name) for name in names})

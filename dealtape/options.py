@@ -20,13 +20,14 @@ class Pace:
     """How a stream is cut into batches.
 
     files_per_batch    the most landed files in one batch; None limits by bytes instead
-    bytes_per_batch    roughly the most bytes of landed files in one batch
+    bytes_per_batch    roughly the most bytes of landed files in one batch; None means 128 MiB
+                       per core
     records_per_batch  the most records that one batch takes from a broker
     every_seconds      look for new input this often; None handles what is there and stops
     """
 
     files_per_batch: int | None = None
-    bytes_per_batch: int = 16 << 30
+    bytes_per_batch: int | None = None
     records_per_batch: int = 5_000_000
     every_seconds: float | None = None
 

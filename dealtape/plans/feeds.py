@@ -74,7 +74,7 @@ def refresh_trade_date_summary(
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of the ids per feed and day, and estimate days, weeks and the total from it."""
+    """Store a sketch of the ids per feed and day; estimate days, weeks and the total from it."""
     daily = sketches.daily_id_sketches(read_table(spark, data_dir, "queue_messages"))
     stored = write_table(daily, output or work_folder(spark, "id-sketches"))
     return sketches.distinct_ids_by_period(stored)

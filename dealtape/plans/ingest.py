@@ -7,6 +7,7 @@ from threading import Event
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dealtape import loads
 from dealtape.functions.fix import INDEXED_COLUMNS
@@ -29,7 +30,7 @@ from dealtape.sources.tables import (
     topic_envelopes,
 )
 from dealtape.storage import work_folder
-from dealtape.streaming.ingest import receipts, run_ingest, start_ingest
+from dealtape.streaming.ingest import receipts, start_ingest
 from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
 
@@ -48,13 +49,21 @@ def _sized(spark: SparkSession, source: str, options: IngestOptions) -> IngestOp
     return replace(options, partitions={"normalize": tasks}) if tasks else options
 
 
+def _start(
+    spark: SparkSession, data_dir: str, root: str, options: IngestOptions
+) -> tuple[StreamingQuery, Outputs]:
+    source = table_path(data_dir, _LANDED[options.transport])
+    routes = read_table(spark, data_dir, "feed_routes")
+    outputs = Outputs(spark, root, _sized(spark, source, options), routes)
+    return start_ingest(outputs, source), outputs
+
+
 def _launch(
     spark: SparkSession, data_dir: str, output: str | None, options: IngestOptions
 ) -> Outputs:
-    source = table_path(data_dir, _LANDED[options.transport])
-    root = output or work_folder(spark, options.name)
-    routes = read_table(spark, data_dir, "feed_routes")
-    return run_ingest(spark, source, root, _sized(spark, source, options), routes)
+    query, outputs = _start(spark, data_dir, output or work_folder(spark, options.name), options)
+    wait_for(query)
+    return outputs
 
 
 def _outputs(spark: SparkSession, output: str | None, *stages: str, **wiring) -> Outputs:
@@ -107,21 +116,18 @@ def ingest_with_stage_switches(
 ) -> DataFrame:
     """Launch ingestion with several sets of options, and count what each stage then holds."""
     root = output or work_folder(spark, "launches")
+    started = [_start(spark, data_dir, f"{root}/{options.name}", options) for options in launches]
+    wait_for(*(query for query, _ in started))
+
+    every_stage = spark.sql(f"SELECT explode(array{('source', *SINK_STAGES)}) AS stage")
     found = []
-    for options in launches:
-        outputs = _launch(spark, data_dir, f"{root}/{options.name}", options)
-        stages = {"source": receipts(outputs).read(spark).select("received")}
-        for stage in SINK_STAGES:
-            stages[stage] = outputs.read(stage).selectExpr("1L AS received")
-        found += [
-            rows.selectExpr(
-                f"'{options.name}' AS launch",
-                f"'{stage}' AS stage",
-                "coalesce(sum(received), 0) AS records",
-            )
-            for stage, rows in stages.items()
-        ]
-    return union_all(*found)
+    for _, outputs in started:
+        read = receipts(outputs).read(spark).selectExpr("'source' AS stage", "received AS records")
+        held = (outputs.read(s).selectExpr(f"'{s}' AS stage", "1 AS records") for s in SINK_STAGES)
+        launch = F.lit(outputs.options.name)
+        found.append(union_all(every_stage, read, *held).withColumn("launch", launch))
+    records = F.expr("coalesce(sum(records), 0) AS records")
+    return union_all(*found).groupBy("launch", "stage").agg(records)
 
 
 def resume_ingest_after_stop(
@@ -172,21 +178,23 @@ def relay_live_brokers(
     """
     root = output or work_folder(spark, "relay")
     routes = read_table(spark, data_dir, "feed_routes")
-    counted = []
-    for transport, table in _LANDED.items():
-        landed = table_path(data_dir, table)
+
+    def relay(transport: str) -> tuple[StreamingQuery, Outputs]:
+        landed = table_path(data_dir, _LANDED[transport])
         options = IngestOptions(name=transport, transport=transport, paths=None, pace=pace)
-        query, outputs = start_relay(
-            spark, landed, root, _sized(spark, landed, options), services, routes
-        )
-        wait_for(query)
-        counted.append(outputs.read("republish").selectExpr("load", "1 AS spooled_messages"))
-    requests = BulkSink(root, options.bulk_size).read(spark)
-    counted += [
+        return start_relay(spark, landed, root, _sized(spark, landed, options), services, routes)
+
+    (from_queues, outputs), (from_topic, topic_outputs) = relay(QUEUE), relay(TOPIC)
+    wait_for(from_queues, from_topic)
+
+    spooled = union_all(outputs.read("republish"), topic_outputs.read("republish"))
+    requests = BulkSink(root, outputs.options.bulk_size).read(spark)
+    counted = (
         receipts(outputs).read(spark).select("load", "received"),
         outputs.read("rejects").selectExpr("load", "1 AS rejected"),
         requests.selectExpr("load", "documents", "1 AS bulk_requests"),
-    ]
+        spooled.selectExpr("load", "1 AS spooled_messages"),
+    )
     figures = ("received", "rejected", "documents", "bulk_requests", "spooled_messages")
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures)
     return union_all(*counted).groupBy(F.col("load").alias("batch")).agg(*totals)
@@ -295,9 +303,9 @@ def bulk_index(
 def ingest_landed_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load queue exports of JSON lines into the tables, and say what became of every line."""
     envelopes = decode_json_envelope(read_for_parsing(spark, data_dir, "landed_lines"))
-    records = loads.load_batch(envelopes, _outputs(spark, output, "tables"))
-    dates = ("effective_date", "termination_date")
-    return records.select("line_id", "feed", "guid", "filename", *dates, "stream", "payload", "reason")
+    records = loads.load_batch(envelopes, _outputs(spark, output, "tables"), with_payload=True)
+    copied = ("guid", "filename", "effective_date", "termination_date")
+    return records.select("line_id", "feed", *copied, "stream", "payload", "reason")
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

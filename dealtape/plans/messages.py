@@ -19,7 +19,9 @@ def decode_map_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_text_envelope(spark: SparkSession, data_dir: str, payload_type: str = "XML") -> DataFrame:
+def decode_text_envelope(
+    spark: SparkSession, data_dir: str, payload_type: str = "XML"
+) -> DataFrame:
     """Give each bare text message an envelope whose guid is the digest of its content."""
     messages = read_table(spark, data_dir, "text_messages")
     return envelopes.decode_text_envelope(messages, payload_type).select(
@@ -42,7 +44,9 @@ def decode_delimited_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_decoder(
-    spark: SparkSession, data_dir: str, decoder: envelopes.Decoder = envelopes.decode_text_by_content
+    spark: SparkSession,
+    data_dir: str,
+    decoder: envelopes.Decoder = envelopes.decode_text_by_content,
 ) -> DataFrame:
     """Decode text messages with the caller's decoder, then validate and route them as usual."""
     decoded = envelopes.decode_with(read_for_parsing(spark, data_dir, "text_messages"), decoder)

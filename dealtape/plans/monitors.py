@@ -38,7 +38,9 @@ def stream_reject_rate_alerts(
     return monitors.reject_rate_alerts(envelopes, output or work_folder(spark, "alerts")).finish()
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert users to every arriving message that matches one of their saved searches."""
     envelopes = _queue_stream(spark, _landed(data_dir))
     conditions = read_table(spark, data_dir, "saved_searches")

@@ -48,7 +48,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_then_fetch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Index and archive the queues, run the saved searches, and fetch every message of a hit's id."""
+    """Index and archive the queues, run the saved searches, and fetch all messages of each hit."""
     root = output or work_folder(spark, "evidence")
     outputs = Outputs(spark, root, select_stages("index", "archive"))
     load_batch(queue_envelopes(spark, data_dir), outputs)

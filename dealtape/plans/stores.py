@@ -10,7 +10,7 @@ from dealtape.storage import work_folder
 
 
 def register_stored_fix_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the FIX text table as the view `stored_fix`, typed and with shifted lines flagged."""
+    """Register the FIX text table as the view `stored_fix`, typed, with shifted lines flagged."""
     typed = ("sending_time", "transact_time", "trade_date")
     table = stored_fix_table(read_table(spark, data_dir, "table_lines")).select(
         "line_id", "sound", "id", "tag35", "tag49", *typed, "tag600", "tag609", "raw"
@@ -53,7 +53,8 @@ def compact_archive(spark: SparkSession, data_dir: str, output: str | None = Non
 def reconcile_tables_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that were lost from or repeated in either the text tables or the archive."""
     lines = read_table(spark, data_dir, "table_lines")
-    return archive.reconcile_tables_with_archive(lines, read_table(spark, data_dir, "archive_files"))
+    files = read_table(spark, data_dir, "archive_files")
+    return archive.reconcile_tables_with_archive(lines, files)
 
 
 def approx_archive_membership(

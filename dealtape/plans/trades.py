@@ -15,7 +15,9 @@ def trade_blotter(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_table(blotter, output or work_folder(spark, "blotter"))
 
 
-def trade_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trade_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each trade's versions with their validity periods, and read them back."""
     history = trades.trade_version_history(queue_envelopes(spark, data_dir))
     return write_table(history, output or work_folder(spark, "history"))

@@ -11,7 +11,7 @@ SCHEMA = f"{PROVENANCE_SCHEMA}, id string, content string, form_bytes int, strea
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
-    """Add `content`: a FIX payload alone, or a trade's XML form directly followed by its payload."""
+    """Add `content`: a FIX payload alone, or a trade's XML form and then its payload."""
     form = F.when(F.col("stream") == FIX_STREAM, "").otherwise(F.col("xml_message"))
     return records.where(F.isnull("reason")).withColumns(
         {"content": F.concat(form, "payload"), "form_bytes": F.octet_length(form)}

@@ -154,11 +154,12 @@ class BulkSink:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per spooled request, with the `body` to send and its number of `documents`."""
-        heading = F.from_json(F.substring_index("value", "\n", 1), "writer bigint, request_no bigint")
-        rest = after_first("value", "\n")
+        first_line, rest = F.substring_index("value", "\n", 1), after_first("value", "\n")
+        heading = F.from_json(first_line, "writer bigint, request_no bigint")
         body = F.when(F.col("value").endswith("\n"), rest).otherwise(glue(rest, "\n"))
+        documents = (F.size(F.split("body", "\n")) / 2).cast("int")
         return (
             self._requests.read(spark)
             .select(LOAD, heading.alias("heading"), body.alias("body"))
-            .selectExpr(LOAD, "heading.*", "body", "int(size(split(body, chr(10))) / 2) AS documents")
+            .select(LOAD, "heading.*", "body", documents.alias("documents"))
         )

@@ -23,12 +23,12 @@ from dealtape.sources.stores import with_typed_tags
 
 
 @cache
-def _slim_columns() -> dict[str, Column]:
-    """Keep a message's bulk once: as text if it is accepted, and as received if it is not."""
+def _slim_columns(with_payload: bool) -> dict[str, Column]:
+    """Keep a message's bulk at most once: as text if it is accepted, as received if it is not."""
     rejected = F.isnotnull("reason")
     return {
         "stored_bytes": F.octet_length("raw_message"),
-        "payload": F.when(~rejected, F.col("payload")),
+        "payload": F.when(~rejected & F.lit(with_payload), F.col("payload")),
         "raw_message": F.when(rejected, F.col("raw_message")),
         "source_record": F.when(rejected, F.col("source_record")),
     }
@@ -82,17 +82,22 @@ class Outputs:
             for stage in self.sinks
         }
 
-    def records(self, envelopes: DataFrame) -> DataFrame:
-        """Normalize envelopes as far as all of these sinks have it in common."""
-        spread = self._spread(envelopes, "normalize")
-        records = normalize(spread, self.options.rules, self._shared_xml)
-        return records.withColumns(_slim_columns()).drop("plain_bytes", "computed_checksum")
+    def records(self, envelopes: DataFrame, with_payload: bool = False) -> DataFrame:
+        """Normalize envelopes as far as all of these sinks have it in common.
+
+        The payload is null unless a sink stores it or the caller asks for it.
+        """
+        options = self.options
+        records = normalize(self._spread(envelopes, "normalize"), options.rules, self._shared_xml)
+        stored = options.archive or options.republish or options.inline_raw or options.keep_payloads
+        slim = records.withColumns(_slim_columns(stored or with_payload))
+        return slim.drop("plain_bytes", "computed_checksum")
 
     def _spread(self, rows: DataFrame, stage: str) -> DataFrame:
         tasks = self.options.partitions.get(stage)
         return rows.repartition(tasks, "shard", "delivery_id") if tasks else rows
 
-    def deliver(self, records: DataFrame, load: Column, stages: Sequence[str] | None = None) -> None:
+    def deliver(self, records: DataFrame, load: Column, stages: Sequence[str] = ()) -> None:
         """Write cached or stored records to the sinks, side by side, and wait for all of them."""
         chosen = [(stage, sink) for stage in stages or self.sinks for sink in self.sinks[stage]]
 

@@ -32,13 +32,13 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 def rejected_envelopes(rejects: DataFrame) -> DataFrame:
     """Rows of the reject table as envelopes again. Their reason becomes `first_reason`."""
-    return rejects.withColumnRenamed("reason", "first_reason").withColumns(
-        {
-            "raw_message": F.expr("if(wrapped, unwrapped, original)"),
-            "source_record": F.expr("if(wrapped, original, NULL)"),
-            "well_formed": F.col("first_reason") != "bad_envelope",
-        }
-    ).drop("original", "wrapped", "unwrapped")
+    restored = {
+        "raw_message": F.expr("if(wrapped, unwrapped, original)"),
+        "source_record": F.expr("if(wrapped, original, NULL)"),
+        "well_formed": F.col("reason") != "bad_envelope",
+        "first_reason": F.col("reason"),
+    }
+    return rejects.withColumns(restored).drop("reason", "original", "wrapped", "unwrapped")
 
 
 class RejectTable(FolderSink):

@@ -139,7 +139,8 @@ def decode_json_envelope(lines: DataFrame) -> DataFrame:
     line_hash = F.xxhash64("line_text")
     listed = glue("[", F.col("line_text"), ',{"guid":', line_hash.cast("string"), "}]")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = with_evaluated(lines, {"parsed": F.from_json(listed, f"array<struct<{members}>>", strict)})
+    values = F.from_json(listed, f"array<struct<{members}>>", strict)
+    parsed = with_evaluated(lines, {"parsed": values})
 
     found, closing = F.get("parsed", 0), F.get("parsed", 1)
     texts = {name: found[wire_name].try_cast("string") for name, wire_name in WIRE_NAMES.items()}

@@ -79,7 +79,8 @@ def stored_trade_table(lines: DataFrame) -> DataFrame:
     sound = F.expr("size(pieces) IN (4, 5) AND get(pieces, 2) IN ('RAW', 'XML')")
     names = ("id", "source_id", "content_type", "trade_id", "raw")
     table = _named_pieces(_split_lines(lines, TRADE_STREAM), sound, names)
-    return table.withColumns({name: _spelled_null(name) for name in ("id", "source_id", "trade_id")})
+    nullable = ("id", "source_id", "trade_id")
+    return table.withColumns({name: _spelled_null(name) for name in nullable})
 
 
 def _archive_stream() -> Column:

@@ -10,6 +10,8 @@ from dealtape.schemas import TABLES
 from dealtape.sources.tables import WORTH_A_TASK_BYTES
 from dealtape.storage import is_file, size_in_bytes, work_folder
 
+_BYTES_PER_CORE = 128 << 20
+
 
 def read_landed(
     spark: SparkSession, path: str, schema: str, pace: Pace = Pace(), file_format: str = "parquet"
@@ -22,7 +24,8 @@ def read_landed(
     reader = spark.readStream.schema(schema).format(file_format)
     if pace.files_per_batch:
         return reader.option("maxFilesPerTrigger", pace.files_per_batch).load(path)
-    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).load(path)
+    most_bytes = pace.bytes_per_batch or _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", most_bytes).load(path)
 
 
 def read_queue(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
@@ -69,9 +72,10 @@ def in_batches(spark: SparkSession, path: str, schema: str, batches: int) -> tup
     """
     table = spark.read.schema(schema).parquet(path)
     files, size = len(table.inputFiles()), max(size_in_bytes(spark, path), 1)
+    cores = spark.sparkContext.defaultParallelism
     if files < batches:
-        per_batch = min(spark.sparkContext.defaultParallelism, size // batches // WORTH_A_TASK_BYTES)
+        per_batch = min(cores, size // batches // WORTH_A_TASK_BYTES)
         files, path = batches * max(per_batch, 1), work_folder(spark, "pieces")
         table.repartition(files, table.columns[0]).write.parquet(path)
-    by_size = Pace.bytes_per_batch * files // size
+    by_size = _BYTES_PER_CORE * cores * files // size
     return path, Pace(files_per_batch=max(1, min(files // batches, by_size)))

@@ -41,7 +41,8 @@ def _envelopes(outputs: Outputs, source: str | DataFrame, decoder: Decoder | Non
     on_topic = options.transport == TOPIC
     if isinstance(source, str):
         source = (read_topic if on_topic else read_queue)(outputs.spark, source, options.pace)
-    envelopes = decode_with(source, decoder or (decode_delimited_envelope if on_topic else as_envelopes))
+    usual_decoder = decode_delimited_envelope if on_topic else as_envelopes
+    envelopes = decode_with(source, decoder or usual_decoder)
     if on_topic or outputs.routes is None or options.last_path is None:
         return envelopes
     chosen = outputs.routes.where(F.col("path_no") <= options.last_path)

@@ -8,7 +8,7 @@ from dealtape.functions.values import AMOUNT, total
 from dealtape.operators.fix_tables import EXECUTION_REPORT, ORDER, SENT_ORDER, fix_columns
 from dealtape.operators.frames import last_per_key, union_all
 from dealtape.options import Pace
-from dealtape.sinks.base import FolderSink
+from dealtape.sinks.base import LOAD, FolderSink
 from dealtape.sinks.keyed import KeyedTable
 from dealtape.storage import cached
 from dealtape.streaming.ingest import batch_load
@@ -108,9 +108,10 @@ def unanswered_orders(
             answers.write(_answer_spans(reports, within_seconds), load)
 
             spans = answers.read(spark)
-            unanswered = _match(orders, spans.where(F.col("slot").between(first, last)), "left_anti")
+            of_their_time = spans.where(F.col("slot").between(first, last))
+            unanswered = _match(orders, of_their_time, "left_anti")
             now_answered = _match(
-                flagged.read(before=batch_id), spans.where(F.col("load") == load), "left_semi"
+                flagged.read(before=batch_id), spans.where(F.col(LOAD) == load), "left_semi"
             )
             changes = union_all(unanswered, now_answered.withColumn("removed", F.lit(True)))
             flagged.upsert(changes, batch_id)

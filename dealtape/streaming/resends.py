@@ -46,5 +46,6 @@ def drop_resends(envelopes: DataFrame, root: str, pace: Pace = Pace()) -> Mainta
     def append(batch: DataFrame, batch_id: int) -> None:
         output.write(batch, batch_load("first_copies", batch_id))
 
-    query = start_stream(thinned.dropDuplicates(list(MESSAGE_KEY)), append, root, "first_copies", pace)
+    unseen = thinned.dropDuplicates(list(MESSAGE_KEY))
+    query = start_stream(unseen, append, root, "first_copies", pace)
     return Maintained(query, lambda: output.read(envelopes.sparkSession))

@@ -14,6 +14,7 @@ from dealtape.session import is_local, session_settings
 log = logging.getLogger(__name__)
 
 _PROGRESS_SECONDS = 5
+_BATCH_TOTAL = "%s: batch %d took in %d rows"
 
 # No job here drops late rows, so state is never evicted. RocksDB keeps it off the heap, and
 # with changelogs a batch uploads only what it changed.
@@ -56,15 +57,22 @@ def start_stream(
         return writer.start()
 
 
-def wait_for(query: StreamingQuery) -> None:
-    """Block until the stream ends, logging each batch's total. Raises if the stream failed."""
-    reported, ended = -1, False
-    while not ended:
-        ended = query.awaitTermination(_PROGRESS_SECONDS)
-        for progress in query.recentProgress:
-            if progress.batchId > reported and progress.numInputRows:
-                reported = progress.batchId
-                log.info("%s: batch %d took in %d rows", query.name, reported, progress.numInputRows)
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until the streams end, logging each batch's total. If one fails, all are stopped."""
+    reported = dict.fromkeys(queries, -1)
+    try:
+        while reported:
+            for query in list(reported):
+                ended = query.awaitTermination(_PROGRESS_SECONDS)
+                for batch in query.recentProgress:
+                    if batch.batchId > reported[query] and batch.numInputRows:
+                        reported[query] = batch.batchId
+                        log.info(_BATCH_TOTAL, batch.name, batch.batchId, batch.numInputRows)
+                if ended:
+                    del reported[query]
+    finally:
+        for query in reported:
+            query.stop()
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ def _united() -> list[Column]:
 
 
 def _stitch(spells: DataFrame, gap: int) -> DataFrame:
-    """Unite spells that lie within `gap` seconds, and remove stored sessions that got a new start."""
+    """Unite spells within `gap` seconds, and remove stored sessions whose start has changed."""
     length = "cast(session_end - session_start AS decimal(18,6))"
     lasts = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {length} + {gap:d})")
     sessions = spells.groupBy("sender", F.session_window("session_start", lasts)).agg(

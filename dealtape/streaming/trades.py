@@ -44,6 +44,9 @@ def upsert_latest_trades(envelopes: DataFrame, root: str, pace: Pace = Pace()) -
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(_latest(batch)) as arrived:
+            # Once it is counted, Spark knows whether a batch is small enough to broadcast.
+            if not arrived.count():
+                return
             known = table.read(before=batch_id, among=arrived.select("trade_id"))
             table.upsert(_latest(arrived.unionByName(known)), batch_id)
 

@@ -1,8 +1,7 @@
-"""Brute-force versions of the jobs. Each takes the `Landed` tables and yields the rows as tuples."""
+"""Brute-force versions of the jobs. Each takes the `Landed` tables and gives rows as tuples."""
 
 import base64
 import binascii
-import hashlib
 import json
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -319,7 +318,8 @@ def custom_decoder(data):
         kind = next((kind for start, kind in starts.items() if body.startswith(start)), None)
         m = Message(payload_type=kind, raw_message=body.encode())
         tag35 = m.tag(35) if m.stream == "FIX" else None
-        yield row["message_id"], f"{row['feed']}-{row['message_id']}", kind, m.stream, tag35, m.reason
+        guid = f"{row['feed']}-{row['message_id']}"
+        yield row["message_id"], guid, kind, m.stream, tag35, m.reason
 
 
 def decompress_payloads(data):
@@ -553,7 +553,8 @@ def stv_key_profile(data):
 
 
 def refresh_trade_date_summary(data):
-    for key, group in grouped(data.fix(), lambda m: (f.compact_date(m.tag(75)), m.tag(609))).items():
+    groups = grouped(data.fix(), lambda m: (f.compact_date(m.tag(75)), m.tag(609)))
+    for key, group in groups.items():
         if key[0]:
             loads = [1 + (m.day >= date(2024, 2, 28)) + (m.day >= date(2024, 3, 7)) for m in group]
             yield *key, len(group), len({m.tag(49) for m in group} - {""}), *span(loads)
@@ -802,8 +803,8 @@ def components(edges):
 
 
 def linked_trade_groups(data):
-    links = [(g, r) for g, m in data.bookings.items() for r in m.stv.arrays.get("LinkedRef", []) if r]
-    groups = components(links)
+    named = {guid: m.stv.arrays.get("LinkedRef", []) for guid, m in data.bookings.items()}
+    groups = components((guid, other) for guid in named for other in named[guid] if other)
     for guid in data.bookings:
         members = groups.get(guid, {guid}) & data.bookings.keys()
         yield guid, min(members), len(members)

@@ -78,7 +78,7 @@ def escape(text):
     def one(character):
         if character in "\t\n\r":
             return f"&#{ord(character)};"
-        return "�" if character < " " else ESCAPES.get(character, character)
+        return "\ufffd" if character < " " else ESCAPES.get(character, character)
 
     return "".join(map(one, text))
 

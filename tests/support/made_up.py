@@ -16,7 +16,7 @@ from tests.support.formats import SOH, fix_bytes, fix_checksum
 START = datetime(2024, 3, 1, 9)
 
 TEXT, BYTES, LONG, TIME = pa.string(), pa.binary(), pa.int64(), pa.timestamp("us")
-ENTRY = pa.struct({"entry_name": TEXT, "text_value": TEXT, "bytes_value": BYTES})
+ENTRIES = pa.list_(pa.struct({"entry_name": TEXT, "text_value": TEXT, "bytes_value": BYTES}))
 SCHEMAS = {
     "queue_messages": {
         "delivery_id": LONG,
@@ -30,7 +30,7 @@ SCHEMAS = {
         "termination_date": TEXT,
     },
     "topic_records": {"seq": LONG, "shard": pa.int32(), "ingest_ts": TIME, "record_value": BYTES},
-    "map_messages": {"message_id": LONG, "feed": TEXT, "ingest_ts": TIME, "entries": pa.list_(ENTRY)},
+    "map_messages": {"message_id": LONG, "feed": TEXT, "ingest_ts": TIME, "entries": ENTRIES},
     "text_messages": {"message_id": LONG, "feed": TEXT, "ingest_ts": TIME, "body_text": TEXT},
     "landed_lines": {"line_id": LONG, "feed": TEXT, "line_text": TEXT},
     "table_lines": {"line_id": LONG, "folder": TEXT, "file_name": TEXT, "line_text": TEXT},
@@ -78,7 +78,7 @@ def envelopes_of(spark, rows):
 
 AWKWARD = [
     "", " ", "a,b", "a=b=c", '<b class="x">&amp;</b>', " padded\t", "line\nbreak", "back\\slash $1",
-    "\x00\x02\x7f", " é\u0085 ", "\U0001f4c8", "￮", "55=inside", "null", "'",
+    "\x00\x02\x7f", "\u00a0é\u0085\u2028", "\U0001f4c8", "\uffee", "55=inside", "null", "'",
 ]
 AMOUNTS = ["100", "100.0", "250.5", "0", "-7.000001", "999999999999.999999", "1e3", "1.", " 5", ""]
 DATES = [
@@ -86,7 +86,8 @@ DATES = [
     "2023-02-29", "2024-3-1", " 2024-03-01", "0000-01-01", "",
 ]
 
-BROKEN_FIX = [
+# Made-up payloads on both sides of each rule about what is accepted.
+BORDERLINE_FIX = [
     "",
     "hello",
     fix("0")[:-1],
@@ -99,17 +100,19 @@ BROKEN_FIX = [
     fix("0", (10, "early"), (89, "signature"), (49, "late header"), (8, "again")),
     fix("0").replace("9=5", "9=x"),
 ]
-BROKEN_STV = [
+BORDERLINE_STV = [
     "", "\n\n", "no braces", "{A}=1\n\n{B}=2", "\n{A}=1", "}A{=1", "{L[1]}=", "{L[1]}===", "{M.k}=",
-    "{M.k}=\n{M.k}=2\n{M.a.b}=3", "{M.k}=2\n{M.k}", "{1 x[1]}=a", "{.k}=a", "{[}=a", "{A}=1\r\n\r\n",
+    "{M.k}=\n{M.k}=2\n{M.a.b}=3", "{M.k}=2\n{M.k}", "{1 x[1]}=a", "{.k}=a", "{[}=a",
+    "{A}=1\r\n\r\n",
     "A}=1\nx=y{Party}=2\n{a=b}=c\n{{C}=3\n{}=4", "{A.B[1]}=x\n{A.B}=y\n{A[2].c}=z\n{A}=w\n{A-.x}=v",
-    '{M.<}=1\n{M.;}=2\n{M.&}=3\n{M."}=4\n{M.\t}=5\n{M.\U0001f4c8}=6\n{M.￮}=7\n{M.}=8\n{M.&lt;}=9',
+    '{M.<}=1\n{M.;}=2\n{M.&}=3\n{M."}=4\n{M.\t}=5\n{M.\U0001f4c8}=6\n{M.\uffee}=7\n{M.}=8\n{M.&lt;}=9',
 ]
-BROKEN_XML = [
+BORDERLINE_XML = [
     "", " \n", "<a><b>", "<Deal/><Deal/>", "<Deal>&</Deal>", "<Deal/>junk", "<Deal><x:y/></Deal>",
     '<!DOCTYPE Deal [<!ENTITY a "b">]><Deal><Party>&a;</Party></Deal>',
     '<?xml version="1.0" encoding="ISO-8859-1"?><Deal xmlns="urn:x"><Party>é</Party></Deal>',
-    "<Deal><!-- <!DOCTYPE --><Party> <![CDATA[<A>]]><!-- no -->&amp;&#66; </Party><Party>2</Party></Deal>",
+    "<Deal><!-- <!DOCTYPE --><Party> <![CDATA[<A>]]><!-- no -->&amp;&#66; </Party></Deal>",
+    "<Deal><Party>1</Party><Party>2</Party></Deal>",
     "<Deal><Legs><Leg><Ccy>EUR</Ccy><Leg/></Leg></Legs><Leg/><Legs><Leg/></Legs><Product/></Deal>",
 ]
 
@@ -137,6 +140,9 @@ class OddTraffic(random.Random):
         unreadable = ["", "20240230-09:00:00", "20240301-24:00:00", "20240301-09:00:60"]
         return fix_clock(self.time()) if self.random() < 0.9 else self.choice(unreadable)
 
+    def amount(self):
+        return self.choice(AMOUNTS[: self.one(3, 10)])
+
     def name(self, prefix, count):
         return f"{prefix}{self.randrange(count)}" if self.random() < 0.93 else ""
 
@@ -152,7 +158,7 @@ class OddTraffic(random.Random):
             (11, self.name("C", self.one(3, 60))),
             (41, self.name("C", 70)),
             (37, self.name("O", 40)),
-            (17, self.name(self.one("E", "￮", "\U0001f4c8"), 60)),
+            (17, self.name(self.one("E", "\uffee", "\U0001f4c8"), 60)),
             (150, self.one("F", "F", "F", "5", "0")),
             (39, self.one(*"0124")),
             (55, self.one("ABC", "ABC", "abc", " ABC", "")),
@@ -162,7 +168,7 @@ class OddTraffic(random.Random):
             (117, self.name("Q", 60)),
             (694, self.one(*"16")),
             (58, self.choice(AWKWARD)),
-            *((tag, self.choice(AMOUNTS[: self.one(3, 10)])) for tag in (31, 32, 38, 132, 133, 151)),
+            *((tag, self.amount()) for tag in (31, 32, 38, 132, 133, 151)),
             (555, self.one(1, 2, "x")),
         ]
         fields = [field for field in fields if self.random() < 0.96]
@@ -207,9 +213,9 @@ class OddTraffic(random.Random):
     def payloads(self):
         """Pairs of type and bytes."""
         texts = {
-            "FIX": BROKEN_FIX + [self.fix_message() for _ in range(900)],
-            "TXT": BROKEN_STV + [self.stv_message() for _ in range(350)],
-            "XML": BROKEN_XML + [self.xml_message() for _ in range(80)],
+            "FIX": BORDERLINE_FIX + [self.fix_message() for _ in range(900)],
+            "TXT": BORDERLINE_STV + [self.stv_message() for _ in range(350)],
+            "XML": BORDERLINE_XML + [self.xml_message() for _ in range(80)],
         }
         found = []
         for kind, messages in texts.items():
@@ -219,8 +225,8 @@ class OddTraffic(random.Random):
                     found.append((f"COMP_{kind}", self.one(gzip.compress(data), members)))
                 else:
                     found.append((self.one(*[kind] * 8, f" {kind}\r", f" COMP_{kind}"), data))
-        zipped, repaired = gzip.compress(b"<Deal/>"), fix("B", (58, "a�b")).encode()
-        invalid = repaired.replace("�".encode(), b"\xe2\x82")
+        zipped, repaired = gzip.compress(b"<Deal/>"), fix("B", (58, "a\ufffdb")).encode()
+        invalid = repaired.replace("\ufffd".encode(), b"\xe2\x82")
         return found + [
             (None, b"<Deal/>"),
             (None, None),
@@ -252,11 +258,10 @@ class OddTraffic(random.Random):
         return [(10**10 + n, self.one(*feeds), self.time(), *m) for n, m in enumerate(messages)]
 
     def topic(self, queue):
-        records = [
-            None, b"", b"::::::", b"a::::::b::::::XML::::::", b"a::::::b::::::XML::::::x::::::y",
-            b"::::::::::::::::::x", b"a::::::b::::::XML::::::x::::::::::::", b"a:::::::b::::::::::::x",
-            b"a::::::b::::::XML::::::x:::::::", b"\xff::::::b::::::COMP_XML::::::\xc3",
-        ]
+        # Made-up broken records, with | standing for the delimiter.
+        shapes = [b"", b"|", b"|||x", b"a|:b||x", b"\xff|b|COMP_XML|\xc3"]
+        shapes += [b"a|b|XML|" + ending for ending in (b"", b"x|y", b"x||", b"x|:")]
+        records = [None, *(shape.replace(b"|", b"::::::") for shape in shapes)]
         for row in self.sample(queue, 500):
             texts = [(text or "").encode() for text in row[3:6]]
             records += [b"::::::".join([*texts, row[6] or b""])] * self.one(1, 1, 2)
@@ -282,14 +287,17 @@ def map_rows(queue):
 def landed_lines(queue):
     names = ("guid", "filename", "type", "raw_message", "effective_date", "termination_date")
     sound = '{"guid":"g","type":"XML","raw_message":"PGEvPg=="}'
-    lines = [
-        "", " ", "null", "7", '"text"', "{}", f" {sound}\r", f"[{sound}]", sound[:-1], sound + "x",
-        sound + sound, f"{sound},{sound}", f"{sound}]", f'{sound},{{"guid":1}}]', sound.replace('"', "'"),
-        sound.replace("==", ""), sound.replace("==", "=\\n="), sound.replace("PGEvPg==", ""),
-        sound.replace("PGEv", "PG-_"), sound.replace('"g"', "5"), sound.replace('"g"', '["g"]'),
-        sound.replace('"guid"', '"GUID"'), sound.replace("{", '{"guid":"earlier",'),
-        sound.replace("{", '{"relay":{"guid":1,"hops":[1e400]},'), sound.replace("{", '{"n":NaN,'),
+    # Made-up damage to a sound line: what follows it, and what is changed within it.
+    endings = ["\r", "x", "]", sound, f",{sound}", ',{"guid":1}]']
+    changes = [
+        ('"', "'"),
+        ('"guid"', '"GUID"'),
+        *(('"g"', value) for value in ("5", '["g"]')),
+        *(("PGEvPg==", encoded) for encoded in ("", "PGEvPg", "PGEvPg=\\n=", "PG-_Pg==")),
+        *(("{", "{" + more) for more in ('"guid":"earlier",', '"n":NaN,', '"via":{"guid":1e400},')),
     ]
+    lines = ["", " ", "null", "7", '"text"', "{}", f"[{sound}]", sound[:-1]]
+    lines += [f" {sound}{ending}" for ending in endings] + [sound.replace(*c) for c in changes]
     for row in queue[:80]:
         encoded = None if row[6] is None else base64.b64encode(row[6]).decode()
         lines.append(json.dumps(dict(zip(names, [*row[3:6], encoded, *row[7:]]))))
@@ -314,7 +322,7 @@ FORM = '<?xml version="1.0" ?>\n<message>'
 ARCHIVE_FILES = {
     "/input/FIX/f1": "58=Dispute,dispute dispute undisputed _DISPUTE_ édispute dispute2",
     "/input/FIX/f1(0)": f"{FORM}</message>margin  call, MARGIN CALL, margin\ncall",
-    "/input/FIX/f1(1)(02)": "unwİnd diſpute Unwind",
+    "/input/FIX/f1(1)(02)": "unw\u0130nd di\u017fpute Unwind",
     "/input/FIX/f1(1234567890)": "",
     "/input/FIX/f3(1)\n": "",
     "/input/FIX/(3)": "",
@@ -336,7 +344,7 @@ CONDITIONS = [
     (1, "fix", "tag52", "range", "20240301", "20240307-00:00:00.000000"),
     (2, "fix", "tag609", "exact", "", "ignored"),
     (3, "fix", "tag600", "prefix", "", None),
-    (4, "fix", "tag600", "range", "￮", None),
+    (4, "fix", "tag600", "range", "\uffee", None),
     (5, "xml_txt", "effectiveDate", "range", None, None),
     (6, "xml_txt", "id", "prefix", "T1", None),
     (6, "xml_txt", "id", "range", None, "T14"),
@@ -352,7 +360,7 @@ CONDITIONS = [
     (14, "fix", "sourceId", "exact", "hot", None),
     (15, "xml_txt", "sourceid", "exact", "hot", None),
     (16, "fix", "tag35", None, "D", "E"),
-    (17, "fix", "tag600", "prefix", " ", None),
+    (17, "fix", "tag600", "prefix", "\u00a0", None),
 ]
 
 
@@ -360,7 +368,8 @@ def write_odd_tables(folder, seed=1):
     """Write all landed tables to `folder`, and return it."""
     traffic = OddTraffic(seed)
     queue = traffic.queue()
-    bodies = [None, "", " \n", "junk", *(f"\t {text}" for text in BROKEN_FIX + BROKEN_STV + BROKEN_XML)]
+    indented = [f"\t {text}" for text in BORDERLINE_FIX + BORDERLINE_STV + BORDERLINE_XML]
+    bodies = [None, "", " \n", "junk", *indented]
     tables = {
         "queue_messages": queue,
         "topic_records": traffic.topic(queue),

@@ -14,7 +14,8 @@ def test_ingest_reads_the_chosen_paths_into_the_chosen_sinks(spark, odd, tmp_pat
     source, routes = (f"{odd.folder}/{name}.parquet" for name in ("queue_messages", "feed_routes"))
     switches = ["--paths", "2", "--archive", "--no-index", "--no-republish", "--no-tables"]
     main(["ingest", "--source", source, "--routes", routes, "--output", str(tmp_path), *switches])
-    assert {path.name for path in tmp_path.iterdir()} == {"archive", "rejects", "receipts", "progress"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"archive", "rejects", "receipts", "progress"}
     assert count(tmp_path / "archive") == sum(m.feed in ("feed1", "feed2") for m in odd.accepted)
 
 

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dealtape.functions import values
-from dealtape.operators.normalize import Rules, normalize, outbound_payload
+from dealtape.operators.normalize import (
+    Rules,
+    merge_streams,
+    normalize,
+    outbound_payload,
+    route_streams,
+)
 from dealtape.session import session_settings
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formats import SOH, Message
@@ -46,7 +52,8 @@ def assert_read_like_plain_python(spark, payload_type, payloads):
     found = normalized(spark, payload_type, payloads, "reason", "payload", "xml_message")
     for payload, (reason, text, xml) in zip(payloads, found, strict=True):
         wanted = Message(*delivery(0, payload_type, payload))
-        assert (reason, text, xml) == (wanted.reason, wanted.payload, None if reason else wanted.xml)
+        assert (reason, text) == (wanted.reason, wanted.payload)
+        assert xml == (None if reason else wanted.xml)
         if xml:
             ElementTree.fromstring(xml)
 
@@ -70,7 +77,8 @@ def test_type_decides_compression_format_and_stream(spark):
 
 def test_fix_record_has_first_occurrences_and_xml_by_section(spark):
     message = fix("R", (49, "DESK1"), (600, "  BOND 7Y"), (600, "SWAP"), (58, "a=<b>"), (56, "V"))
-    [record] = normalized(spark, "FIX", [message], "tag35", "tag49", "tag52", "tag600", "xml_message")
+    columns = ("tag35", "tag49", "tag52", "tag600", "xml_message")
+    [record] = normalized(spark, "FIX", [message], *columns)
     assert record[:4] == ("R", "DESK1", "", "  BOND 7Y")
     assert record[4] == (
         '<?xml version="1.0"?><message><header><field tag="8">FIX.4.4</field>'
@@ -81,6 +89,14 @@ def test_fix_record_has_first_occurrences_and_xml_by_section(spark):
     )
 
 
+def test_the_two_streams_together_hold_every_accepted_message(spark):
+    payloads = [("FIX", fix("D")), ("TXT", "{A}=1"), ("XML", "<a><b>"), ("FIX", "broken")]
+    rows = [delivery(n, *payload) for n, payload in enumerate(payloads)]
+    merged = merge_streams(route_streams(normalize(envelopes_of(spark, rows))))
+    wanted = [("FIX", "D", None), ("XML_TXT", None, "RAW"), ("XML_TXT", None, "XML")]
+    assert_same_rows(merged.select("stream", "tag35", "content_type"), wanted)
+
+
 def test_a_known_checksum(spark):
     heartbeat = "8=FIX.4.4|9=49|35=0|49=DESK2|56=VENUE|34=2|52=20240102-09:30:01|10=224|"
     messages = [text.replace("|", SOH) for text in (heartbeat, heartbeat.replace("=224", "=000"))]
@@ -167,8 +183,8 @@ def test_very_long_messages(spark):
 
 
 def test_outbound_payload_falls_back_when_the_xml_form_is_blank(spark):
-    forms = [None, "", " \n", "<x/>"]
-    records = spark.createDataFrame([(form, "raw") for form in forms], "xml_message string, payload string")
+    rows = [(form, "raw") for form in (None, "", " \n", "<x/>")]
+    records = spark.createDataFrame(rows, "xml_message string, payload string")
     assert_same_rows(records.select(outbound_payload()), [("raw",)] * 3 + [("<x/>",)])
 
 
@@ -176,7 +192,7 @@ READINGS = {
     "number": {
         "-0.5": Decimal("-0.5"),
         "999999999999.999999": Decimal("999999999999.999999"),
-        **dict.fromkeys(["1.", ".5", "+1", "1e3", "1\n", "1234567890123", "1.1234567", "٣"]),
+        **dict.fromkeys(["1.", ".5", "+1", "1e3", "1\n", "1234567890123", "1.1234567", "\u0663"]),
     },
     "whole_number": {"007": 7, **dict.fromkeys(["-1", "1.0", "1234567890", " 1"])},
     "compact_date": {"20240229": date(2024, 2, 29), **dict.fromkeys(["20230229", "2024-02-29"])},
@@ -193,7 +209,8 @@ READINGS = {
         "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
         "2024-03-10T02:00:00-00:30": datetime(2024, 3, 10, 2, 30),
         "2024-03-01T00:00:00+05:45": datetime(2024, 2, 29, 18, 15),
-        **dict.fromkeys(["2024-03-01T00:00:00", "2024-02-30T00:00:00Z", "2024-03-01T00:00:00+0100"]),
+        **dict.fromkeys(["2024-03-01T00:00:00", "2024-02-30T00:00:00Z"]),
+        "2024-03-01T00:00:00+0100": None,
     },
 }
 

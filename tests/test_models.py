@@ -9,9 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealtape.models import formats, outcomes, senders, volume
-from dealtape.operators.documents import route_index
-from dealtape.operators.normalize import normalize
-from dealtape.operators.relevance import B, K1, alternatives, ranked_search
 from dealtape.plans import models
 from dealtape.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -36,7 +33,8 @@ def test_fill_and_review_models_rank_held_out_rows_well(spark, samples):
 def test_every_later_order_is_labelled_and_scored(spark, odd):
     filled_orders = {m.tag(37) for m in odd.fix("8") if m.tag(150) == "F"} - {""}
     filled = {m.tag(11) for m in odd.fix("8") if m.tag(37) in filled_orders}
-    later = [(key, key in filled, True) for key, m in odd.first_per(11, "D").items() if m.day >= CUT]
+    orders = odd.first_per(11, "D")
+    later = [(key, key in filled, True) for key, m in orders.items() if m.day >= CUT]
     scored = models.predict_order_fill(spark, odd.folder)
     assert_same_rows(scored.withColumn("probability", F.col("probability").between(0, 1)), later)
 
@@ -59,9 +57,10 @@ def test_one_sided_training_data_gives_a_cautious_constant(spark):
 
 
 def test_formats_are_recognized_whatever_the_type_says(spark, sample):
-    found = {row[0]: row[1:] for row in rows_of(models.detect_mistyped_payloads(spark, sample.folder))}
+    rows = rows_of(models.detect_mistyped_payloads(spark, sample.folder))
+    found = {row[0]: row[1:] for row in rows}
     later = [m for m in sample.queue if m.day >= CUT and m.format and m.payload is not None]
-    assert {number: row[0] for number, row in found.items()} == {m.delivery_id: m.format for m in later}
+    assert sorted(row[:2] for row in rows) == sorted((m.delivery_id, m.format) for m in later)
     assert any(suspect for _, _, suspect in found.values())
     for start, wanted in {"8=FIX": "FIX", "{": "STV", "<": "XML"}.items():
         right = [found[m.delivery_id][1] == wanted for m in later if m.payload.startswith(start)]
@@ -71,7 +70,8 @@ def test_formats_are_recognized_whatever_the_type_says(spark, sample):
 def test_a_format_that_was_never_seen_does_not_shift_the_labels(spark):
     payloads = [("TXT", stv(A=1, B=2)), ("XML", "<a><b/></a>"), ("XML", stv(C=3)), ("TXT", "")]
     rows = [delivery(n, *p, at=START.replace(day=1 + 9 * n)) for n, p in enumerate(payloads)]
-    found = dict(row[::2] for row in rows_of(formats.detect_mistyped_payloads(envelopes_of(spark, rows), CUT)))
+    predicted = formats.detect_mistyped_payloads(envelopes_of(spark, rows), CUT)
+    found = dict(rows_of(predicted.select("delivery_id", "predicted_format")))
     assert found.keys() == {2, 3} and found[2] == "STV"
 
 
@@ -117,39 +117,13 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, samples, s
 
 def test_planted_oddities_rank_first_for_the_right_reason(spark):
     def order(number, symbol="ABC", hour=9, size=1000, price=100):
-        fields = (49, "DESK"), (52, f"20240301-{hour:02}:00:00"), (55, symbol), (38, size), (44, price)
-        return delivery(number, "FIX", fix("D", *fields))
+        fields = (49, "DESK"), (52, f"20240301-{hour:02}:00:00"), (55, symbol)
+        return delivery(number, "FIX", fix("D", *fields, (38, size), (44, price)))
 
     usual = [order(n, size=900 + 5 * n, price=100 + n % 3 / 10) for n in range(60)]
-    planted = [order(60, symbol="XYZ"), order(61, hour=3), order(62, size=10**7), order(63, price=150)]
+    planted = [order(60, "XYZ"), order(61, hour=3), order(62, size=10**7), order(63, price=150)]
     unreadable = [order(64, size="many", price=-1)]
     scored = senders.score_unusual_messages(envelopes_of(spark, usual + planted + unreadable))
     top = senders.most_unusual_per_day(scored, places=4).select("day", "delivery_id", "main_reason")
     reasons = enumerate(("instrument", "hour", "size", "price"), 60)
     assert_same_rows(top, [(date(2024, 3, 1), *reason) for reason in reasons])
-
-
-def test_ranked_search_matches_and_scores_like_the_formula(spark):
-    legs = ["EUR/USD", "EUR/EUR", "USD/CHF", "EURO BOND 7Y", "eur (a.b)", "GOV 2032"]
-    rows = [delivery(n, "FIX", fix("R", (600, leg)), guid=None) for n, leg in enumerate(legs)]
-    documents = route_index(normalize(envelopes_of(spark, rows)))
-    wanted = {
-        "EUR": [1, 0, 4],
-        "tag600:eur* NOT USD": [1, 4, 3],
-        "EUR AND USD OR CHF": [2, 0],
-        '"BOND ?Y" OR "(a.b)"': [4, 3],
-        "tag49:* OR tag35:EUR": [],
-        "NOT tag600:*U*": [5],
-    }
-    found = grouped(sorted(rows_of(ranked_search(documents, list(wanted)))), lambda row: row[0])
-    assert {search: [row[2] for row in found.get(search, [])] for search in wanted} == wanted
-
-    lengths = [len(f"R\n\n\n\n\n{leg}\n") for leg in legs]
-    damping = K1 * (1 - B + B * lengths[1] / np.mean(lengths))
-    assert found["EUR"][0][5] == pytest.approx(math.log(7 / 3.5) * (K1 + 1) * 2 / (2 + damping))
-
-
-@pytest.mark.parametrize("search", ["", "EUR OR", "OR EUR", "EUR NOT"])
-def test_incomplete_searches_are_refused(search):
-    with pytest.raises(ValueError):
-        alternatives(search)

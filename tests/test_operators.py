@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dealtape.operators import graphs, ordered, pairs
-from dealtape.operators.frames import top_with_total
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import components, grouped, walk
 from tests.support.made_up import START
@@ -61,16 +60,6 @@ def test_slices_give_the_result_of_one_window(lopsided, monkeypatch, slice_rows,
     assert ("slice" in found._jdf.queryExecution().analyzed().toString()) == (slice_rows < 10_000)
 
 
-def test_top_rows_come_with_the_total_of_their_whole_key(lopsided):
-    top = top_with_total(lopsided, ["key"], [F.desc("minor")], 3, weight=F.col("minor"))
-    wanted = [
-        (key, minor, place, sum(row[2] for row in group))
-        for key, group in grouped(rows_of(lopsided), lambda row: row[0]).items()
-        for place, minor in enumerate(sorted((row[2] for row in group), reverse=True)[:3], 1)
-    ]
-    assert_same_rows(top.select("key", "minor", "place", "total"), wanted)
-
-
 @pytest.mark.parametrize("tile_rows", [7, 1000])
 def test_close_pairs_equal_all_pairs_filtered(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(pairs, "TILE_ROWS", tile_rows)
