@@ -17,7 +17,7 @@ from dealtape.session import build_session
 from dealtape.sinks.bulk import http_sender
 from dealtape.sinks.outputs import Outputs
 from dealtape.sources.envelopes import union_feeds
-from dealtape.sources.tables import queue_envelopes, read_table, topic_envelopes
+from dealtape.sources.tables import feed_routes, queue_envelopes, topic_envelopes
 from dealtape.streaming.ingest import run_ingest
 from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
@@ -70,7 +70,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     data_dir = arguments.data_dir
     history = union_feeds(queue_envelopes(spark, data_dir), topic_envelopes(spark, data_dir))
-    routes = read_table(spark, data_dir, "feed_routes")
+    routes = feed_routes(spark, data_dir)
     outputs = Outputs(spark, arguments.output, _options(arguments), routes)
     loads.backfill(history, outputs, arguments.day)
 

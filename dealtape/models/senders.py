@@ -77,6 +77,25 @@ def _typical(name: str) -> Column:
     return F.expr(f"sum(pow({name}_uses, 2)) / sum({name}_uses) AS {name}_typical")
 
 
+def _symbol_habits(messages: DataFrame) -> DataFrame:
+    """Per sender and symbol: its uses and prices, beside the sender's typical uses and sizes."""
+    by_symbol = messages.groupBy("sender", "symbol").agg(
+        F.count("*").alias("symbol_uses"), *_moments("price"), *_moments("size")
+    )
+    size_moments = ("size_count", "size_sum", "size_squares")
+    by_sender = by_symbol.groupBy("sender").agg(
+        _typical("symbol"), *(F.sum(name).alias(name) for name in size_moments)
+    )
+    return store(look_up(by_symbol.drop(*size_moments), by_sender, ["sender"]), "habits")
+
+
+def _hour_habits(messages: DataFrame) -> DataFrame:
+    """Per sender and hour of the day: its uses, beside the sender's typical uses."""
+    by_hour = messages.groupBy("sender", "hour").agg(F.count("*").alias("hour_uses"))
+    by_sender = by_hour.groupBy("sender").agg(_typical("hour"))
+    return store(look_up(by_hour, by_sender, ["sender"]), "habits")
+
+
 def score_unusual_messages(envelopes: DataFrame) -> DataFrame:
     """Score how far each message about an instrument departs from its sender's habits.
 
@@ -99,16 +118,8 @@ def score_unusual_messages(envelopes: DataFrame) -> DataFrame:
         )
     )
     messages = store(messages, "sender-messages")
-    by_symbol = messages.groupBy("sender", "symbol").agg(
-        F.count("*").alias("symbol_uses"), *_moments("price"), *_moments("size")
-    )
-    size_moments = ("size_count", "size_sum", "size_squares")
-    by_sender = by_symbol.groupBy("sender").agg(
-        _typical("symbol"), *(F.sum(name).alias(name) for name in size_moments)
-    )
-    symbol_habits = look_up(by_symbol.drop(*size_moments), by_sender, ["sender"])
-    by_hour = messages.groupBy("sender", "hour").agg(F.count("*").alias("hour_uses"))
-    hour_habits = look_up(by_hour, by_hour.groupBy("sender").agg(_typical("hour")), ["sender"])
+    compared = look_up(messages, _symbol_habits(messages), ["sender", "symbol"])
+    compared = look_up(compared, _hour_habits(messages), ["sender", "hour"])
 
     parts = {
         "instrument": _rarity("symbol"),
@@ -116,12 +127,9 @@ def score_unusual_messages(envelopes: DataFrame) -> DataFrame:
         "size": _departure("size", _SIZE_SPREAD),
         "price": _departure("price", _PRICE_SPREAD),
     }
-    scores = [f"{name}_score" for name in parts]
-    compared = look_up(
-        look_up(messages, symbol_habits, ["sender", "symbol"]), hour_habits, ["sender", "hour"]
-    ).withColumns(dict(zip(scores, parts.values())))
+    scores = {f"{name}_score": part for name, part in parts.items()}
     reasons = ", ".join(f"named_struct('part', {name}_score, 'name', '{name}')" for name in parts)
-    return compared.selectExpr(
+    return compared.withColumns(scores).selectExpr(
         "delivery_id",
         "day",
         "sender",

@@ -1,12 +1,11 @@
 """Search documents: the indexed fields of each record. Payloads are never indexed."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.functions.fix import INDEXED_COLUMNS
 from dealtape.schemas import FIX_STREAM, PROVENANCE, TRADE_STREAM
+from dealtape.session import built_once
 
 FIX_INDEX = FIX_STREAM.lower()
 TRADE_INDEX = TRADE_STREAM.lower()
@@ -27,7 +26,7 @@ INDEX_FIELDS = {
 ALL_FIELDS = tuple({**INDEX_FIELDS[FIX_INDEX], **INDEX_FIELDS[TRADE_INDEX]})
 
 
-@cache
+@built_once
 def _field_columns() -> tuple[Column, ...]:
     is_trade = F.col("stream") == TRADE_STREAM
     sources = INDEX_FIELDS[TRADE_INDEX].items()
@@ -62,7 +61,7 @@ def trade_documents(records: DataFrame) -> DataFrame:
     return _of_index(records, TRADE_INDEX)
 
 
-@cache
+@built_once
 def _json() -> Column:
     as_json = {
         index_name: F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

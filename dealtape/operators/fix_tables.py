@@ -1,7 +1,7 @@
 """Tables made from FIX messages: by message, by field, by leg and by party. None shuffles."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from dealtape.functions.values import compact_date, fix_time, number, whole_numb
 from dealtape.operators.frames import first_per_key
 from dealtape.operators.normalize import accepted, decompress_payloads, of_format, xml_form
 from dealtape.schemas import ARRIVAL_ORDER, FIX
+from dealtape.session import built_once
 
 # Message types (tag 35).
 ORDER = "D"
@@ -65,17 +66,17 @@ TYPED_FIELDS = {
 SENT_ORDER = ("sent_at", "sequence_no", *ARRIVAL_ORDER)
 
 
-@cache
+@built_once
 def _field_text(name: str) -> Column:
     return fix.tag("payload", TEXT_FIELDS.get(name) or TYPED_FIELDS[name][0]).alias(name)
 
 
-@cache
+@built_once
 def _field_value(name: str) -> Column:
     return TYPED_FIELDS[name][1](F.col(name)) if name in TYPED_FIELDS else F.col(name)
 
 
-@cache
+@built_once
 def _may_be_of(types: tuple[str, ...]) -> Column:
     text = F.col("raw_message").cast("string")
     mentions = (text.contains(f"{SOH}35={kind}{SOH}") for kind in types)

@@ -4,7 +4,6 @@ Every step keeps one row per message, needs no shuffle, and works on batches and
 """
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from dealtape.functions import fix, payloads, stv
 from dealtape.functions.text import has_text
 from dealtape.operators.frames import union_all, with_evaluated
 from dealtape.schemas import FIX, FIX_STREAM, PROVENANCE, STV, TRADE_STREAM, XML
+from dealtape.session import built_once
 
 FIX_RECORD = ("id", *fix.INDEXED_COLUMNS, "xml_message", "payload")
 TRADE_RECORD = (
@@ -48,14 +48,12 @@ STRICT = Rules()
 RELAXED = Rules(verify_checksum=False, trust_compressed=False)
 
 
-# Building a column takes a call into the JVM for every operator in it. The large ones are the
-# same for every job and batch, so they are built once.
-@cache
+@built_once
 def _format() -> Column:
     return payloads.classify_format(F.col("payload_type"))
 
 
-@cache
+@built_once
 def _payload_columns() -> dict[str, Column]:
     text = F.coalesce("findings.text", F.col("raw_message").cast("string"))
     return {
@@ -65,7 +63,7 @@ def _payload_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _reason(rules: Rules) -> Column:
     payload, payload_format = F.col("payload"), F.col("payload_format")
     checksum = F.col("computed_checksum")
@@ -82,7 +80,7 @@ def _reason(rules: Rules) -> Column:
     )
 
 
-@cache
+@built_once
 def _routing_columns() -> dict[str, Column]:
     payload_format = F.col("payload_format")
     return {
@@ -92,7 +90,7 @@ def _routing_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _record_columns() -> dict[str, Column]:
     sound = F.isnull("reason")
     is_fix, is_trade = (sound & (F.col("stream") == name) for name in (FIX_STREAM, TRADE_STREAM))
@@ -106,7 +104,7 @@ def _record_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def xml_form(payload_format: str, rules: Rules = STRICT) -> Column:
     """The XML form of an accepted `payload` of this format. XML needs none, and gets ""."""
     if payload_format == FIX:
@@ -146,7 +144,7 @@ def accepted(envelopes: DataFrame, *formats: str, rules: Rules = STRICT) -> Data
     return validate(chosen, rules).where(F.isnull("reason"))
 
 
-@cache
+@built_once
 def _xml_message(formats: tuple[str, ...], rules: Rules) -> Column:
     xml_message = F.when(F.isnotnull("reason"), None)
     for payload_format in formats:
@@ -198,7 +196,7 @@ def normalize_xml(envelopes: DataFrame, rules: Rules = STRICT) -> DataFrame:
     return route_streams(normalize(of_format(envelopes, XML), rules, ()))[TRADE_STREAM]
 
 
-@cache
+@built_once
 def outbound_payload() -> Column:
     """What is republished for a record: its XML form, or its payload if that is null or blank."""
     return F.when(has_text("xml_message"), F.col("xml_message")).otherwise(F.col("payload"))

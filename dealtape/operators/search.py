@@ -6,14 +6,13 @@ filed under the longest such prefix among its conditions, and meets only the doc
 it, through an equi-join. Neither side has to be small.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.operators.documents import INDEX_FIELDS
 from dealtape.operators.frames import top_per_key
 from dealtape.schemas import ARRIVAL_ORDER, PROVENANCE
+from dealtape.session import built_once
 from dealtape.storage import store
 
 _FIELDS = [(index, field) for index, fields in INDEX_FIELDS.items() for field in fields]
@@ -64,7 +63,7 @@ def _filed_searches(conditions: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _field_values() -> Column:
     values = (f"if(index_name = '{index}', binary({field}), NULL)" for index, field in _FIELDS)
     return F.expr(f"array({', '.join(values)}) AS field_values")

@@ -1,7 +1,6 @@
 """Typed fields of trades, whether they were booked as STV or as XML."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from dealtape.functions.xml import read_deal
 from dealtape.operators.frames import last_per_key, with_evaluated
 from dealtape.operators.normalize import accepted
 from dealtape.schemas import ARRIVAL_ORDER, STV, XML
+from dealtape.session import built_once
 
 # The STV property or XML element behind each field. A field is null if absent or blank.
 FIELDS = {
@@ -47,17 +47,17 @@ LISTS = {
 REVISION_ORDER = ("revision", *ARRIVAL_ORDER)
 
 
-@cache
+@built_once
 def _stv_lines() -> Column:
     return F.reverse(stv.lines(F.when(F.col("payload_format") == STV, F.col("payload"))))
 
 
-@cache
+@built_once
 def _stv_keys() -> Column:
     return F.transform("lines", lambda line: stv.key(line))
 
 
-@cache
+@built_once
 def _stv_source(name: str) -> Column:
     """The line behind a field, or the lines behind a list."""
     if name in LISTS:
@@ -66,19 +66,19 @@ def _stv_source(name: str) -> Column:
     return F.get("lines", (F.array_position("keys", FIELDS[name]) - 1).cast("int"))
 
 
-@cache
+@built_once
 def _stv_text(name: str) -> Column:
     if name in LISTS:
         return F.transform(name, lambda line: trim(stv.value(line)))
     return stv.value(F.col(name))
 
 
-@cache
+@built_once
 def _cleaned(name: str) -> Column:
     return empty_to_null(trim(name))
 
 
-@cache
+@built_once
 def _typed(name: str) -> Column:
     return READERS[name](F.col(name))
 

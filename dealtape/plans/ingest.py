@@ -22,10 +22,10 @@ from dealtape.sinks.outputs import Outputs
 from dealtape.sources.envelopes import decode_json_envelope, union_feeds
 from dealtape.sources.streams import in_batches
 from dealtape.sources.tables import (
+    feed_routes,
     parsing_tasks,
     queue_envelopes,
     read_for_parsing,
-    read_table,
     table_path,
     topic_envelopes,
 )
@@ -53,7 +53,7 @@ def _start(
     spark: SparkSession, data_dir: str, root: str, options: IngestOptions
 ) -> tuple[StreamingQuery, Outputs]:
     source = table_path(data_dir, _LANDED[options.transport])
-    routes = read_table(spark, data_dir, "feed_routes")
+    routes = feed_routes(spark, data_dir)
     outputs = Outputs(spark, root, _sized(spark, source, options), routes)
     return start_ingest(outputs, source), outputs
 
@@ -141,7 +141,7 @@ def resume_ingest_after_stop(
     landed = table_path(data_dir, "queue_messages")
     source, pace = in_batches(spark, landed, TABLES["queue_messages"], batches=3)
     options = _sized(spark, source, IngestOptions(name="drill", paths=None, pace=pace))
-    routes = read_table(spark, data_dir, "feed_routes")
+    routes = feed_routes(spark, data_dir)
     outputs = Outputs(spark, output or work_folder(spark, "drill"), options, routes)
     stopped = Event()
 
@@ -177,7 +177,7 @@ def relay_live_brokers(
     are read, and bulk requests and outbound messages are spooled to folders.
     """
     root = output or work_folder(spark, "relay")
-    routes = read_table(spark, data_dir, "feed_routes")
+    routes = feed_routes(spark, data_dir)
 
     def relay(transport: str) -> tuple[StreamingQuery, Outputs]:
         landed = table_path(data_dir, _LANDED[transport])
@@ -207,7 +207,7 @@ def backfill_all_feeds(
     reload_day: date = date(2024, 3, 1),
 ) -> DataFrame:
     """Load all queue and topic history, reload one day, and count what each output then holds."""
-    routes = read_table(spark, data_dir, "feed_routes")
+    routes = feed_routes(spark, data_dir)
     outputs = _outputs(spark, output, *SINK_STAGES, routes=routes)
     history = union_feeds(queue_envelopes(spark, data_dir), topic_envelopes(spark, data_dir))
     loads.backfill(history, outputs)
@@ -273,7 +273,7 @@ def custom_encoder(
     encoder: Encoder = encode_for_reading,
 ) -> DataFrame:
     """Republish queue messages through the caller's encoder, into an outbox per destination."""
-    routes = read_table(spark, data_dir, "feed_routes")
+    routes = feed_routes(spark, data_dir)
     outputs = _outputs(spark, output, "republish", routes=routes, encoder=encoder)
     loads.load_batch(queue_envelopes(spark, data_dir), outputs)
     return outputs.read("republish").select("delivery_id", "destination", "body")

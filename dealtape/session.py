@@ -1,10 +1,11 @@
 """Building a Spark session, and working within one that somebody else built."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache, wraps
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
 # These only affect speed. Results are the same under any time zone and ANSI mode.
@@ -13,7 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,7 +24,11 @@ def build_session(
     """A session with the recommended settings. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName(name)
     if master:
+        # Python workers are reached faster without TCP, but a cluster's paths may be too long
+        # for the socket files.
+        on_this_machine = master.startswith("local")
         builder = builder.master(master)
+        builder = builder.config("spark.python.unix.domain.socket.enabled", on_this_machine)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -49,6 +53,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def built_once(build: Callable) -> Callable:
+    """Reuse the columns that a function builds for as long as the Spark context lasts.
+
+    Building a column takes several calls into the JVM for every operator in it, which adds up to
+    a good part of a second for the large ones, in every job and batch.
+    """
+
+    @cache
+    def within(_context: SparkContext, *args, **kwargs):
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reuse(*args, **kwargs):
+        return within(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reuse
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

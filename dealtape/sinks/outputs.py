@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from dealtape.operators.frames import union_all
 from dealtape.operators.normalize import normalize, with_xml
 from dealtape.options import TOPIC, IngestOptions
 from dealtape.schemas import FIX, FIX_STREAM, STV, TRADE_STREAM
+from dealtape.session import built_once
 from dealtape.sinks.archive import archive_sink
 from dealtape.sinks.base import FolderSink, Sink
 from dealtape.sinks.index import index_sink
@@ -22,7 +22,7 @@ from dealtape.sinks.tables import line_trace_sink, table_sink
 from dealtape.sources.stores import with_typed_tags
 
 
-@cache
+@built_once
 def _slim_columns(with_payload: bool) -> dict[str, Column]:
     """Keep a message's bulk at most once: as text if it is accepted, as received if it is not."""
     rejected = F.isnotnull("reason")

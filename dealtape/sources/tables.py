@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.schemas import TABLES
 from dealtape.sources.envelopes import as_envelopes, decode_delimited_envelope
-from dealtape.storage import file_count, size_in_bytes
+from dealtape.storage import exists, file_count, size_in_bytes
 
 # Spark doesn't cut files into splits below this size, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -39,6 +39,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows.repartition(tasks, rows.columns[0]) if tasks else rows
 
 
+def feed_routes(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Each feed's path and output queue, if any are configured."""
+    is_there = exists(spark, table_path(data_dir, "feed_routes"))
+    return read_table(spark, data_dir, "feed_routes") if is_there else None
+
+
 def queue_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the queues delivered."""
     return as_envelopes(read_for_parsing(spark, data_dir, "queue_messages"))

@@ -71,7 +71,10 @@ def reject_rate_alerts(
 def search_alerts(
     envelopes: DataFrame, conditions: DataFrame, root: str, pace: Pace = Pace()
 ) -> Maintained:
-    """Append an alert for every arriving message and saved search that it matches."""
+    """Append an alert for every arriving message and saved search that it matches.
+
+    The searches are read when the stream starts; a restart takes up changes to them.
+    """
     matches = match_searches(route_index(normalize(envelopes, convert=())), conditions)
     schema = f"search_id bigint, {PROVENANCE_SCHEMA}, stream string, id string"
     alerts = FolderSink(f"{root}/search_alerts", schema)

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dealtape.operators import graphs, ordered, pairs
+from dealtape.session import session_settings
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import components, grouped, walk
 from tests.support.made_up import START
@@ -123,7 +124,9 @@ def test_roots_and_descendants_equal_walking_from_every_node(spark, family):
     assert_same_rows(graphs.total_descendants(nodes), totals)
 
 
-def test_components_of_a_long_path_a_hub_and_loners(spark):
+@pytest.mark.parametrize("edges_per_task", [3, 10_000])
+def test_components_of_a_long_path_a_hub_and_loners(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(graphs, "_BATCHES_PER_PORTION", 1)
     draw = random.Random(13)
     links = [(f"p{n:04}", f"p{n + 1:04}") for n in range(400)]
     links += [(f"s{n}", "hub") for n in range(300)] * 2 + [("loner", "loner")]
@@ -131,7 +134,9 @@ def test_components_of_a_long_path_a_hub_and_loners(spark):
     names = ({node for link in links for node in link} | {"unlinked"}) - {"hub", "p0200"}
     nodes = spark.createDataFrame([(name,) for name in names], "node string")
     edges = spark.createDataFrame(links, "a string, b string")
-    labelled = grouped(rows_of(graphs.connected_components(nodes, edges)), lambda row: row[1])
+    portions = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_task)}
+    with session_settings(spark, portions):
+        labelled = grouped(rows_of(graphs.connected_components(nodes, edges)), lambda row: row[1])
     found = Counter(tuple(sorted(node for node, _ in group)) for group in labelled.values())
     connected = components(links)
     assert found == Counter({tuple(sorted(connected.get(name, {name}) & names)) for name in names})
