@@ -38,8 +38,8 @@ class IngestOptions:
 
     name              names the job's progress and its share of the outputs; keep it on restart
     transport         `queue` or `topic`, both for reading and for republishing
-    paths             read the queues routed to paths 1 to this; outside 0 to 6 means 6, and None
-                      means every feed, routed or not
+    paths             read the queues routed to paths 1 to this; outside 0 to 6 means 6. With
+                      None, or without routes, every feed is read
     normalize         off drains the source and turns off every later stage
     inline_raw        add the payload, without commas and line breaks, to each table row
     keep_payloads     add the unchanged payload and its XML form to each Parquet table row

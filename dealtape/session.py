@@ -8,12 +8,14 @@ from functools import cache, wraps
 from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
-# These only affect speed. Results are the same under any time zone and ANSI mode.
+# No result depends on these, nor on the time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -24,7 +24,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def run_as_files_land(spark, odd, tmp_path, job, table="queue_messages"):
-    """Land a table in three files, and run the job anew on the same output after each."""
+    """Land a table in three files, and run the job anew on the same output after each.
+
+    The second batch loses its commit mark, as in a crash, so the third run has to repeat it.
+    """
     landed, rows = tmp_path / "landed", [tuple(row.values()) for row in odd.table(table)]
     landed.mkdir()
     for at_rest in ("saved_searches", "feed_routes"):
@@ -32,6 +35,10 @@ def run_as_files_land(spark, odd, tmp_path, job, table="queue_messages"):
     for part in range(3):
         write_rows(landed / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
         result = job(spark, str(landed), str(tmp_path / "output"))
+        if part == 1:
+            [commits] = tmp_path.glob("output/progress/*/commits")
+            (commits / "1").unlink()
+            (commits / ".1.crc").unlink(missing_ok=True)
     return result
 
 
