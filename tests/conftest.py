@@ -15,8 +15,6 @@ def spark():
         # A zone with daylight saving shows up any time that is not treated as zoneless.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # On tables this small the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("dealtape-tests", "local[*]", settings)

@@ -9,6 +9,7 @@ from dealtape.plans.catalog import jobs, reference_sql
 from dealtape.schemas import TABLES
 from tests.support import expected
 from tests.support.compare import assert_same_rows
+from tests.support.threads import side_by_side
 
 JOBS = jobs()
 WITH_BRUTE_FORCE = [name for name in JOBS if hasattr(expected, name)]
@@ -23,7 +24,8 @@ def sql_rows(name, folder):
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_job_equals_brute_force(spark, odd, name):
+@side_by_side
+def test_job_equals_brute_force(request, spark, odd, name):
     wanted = list(getattr(expected, name)(odd))
     assert wanted, "the made-up tables should give this job something to find"
     assert_same_rows(JOBS[name](spark, odd.folder), wanted)

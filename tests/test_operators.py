@@ -14,6 +14,7 @@ from dealtape.session import session_settings
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import components, grouped, walk
 from tests.support.made_up import START
+from tests.support.threads import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +106,8 @@ FAMILIES = {
 
 
 @pytest.mark.parametrize("family", FAMILIES)
-def test_roots_and_descendants_equal_walking_from_every_node(spark, family):
+@side_by_side
+def test_roots_and_descendants_equal_walking_from_every_node(request, spark, family):
     parents = FAMILIES[family]
     rows = [(node, parent, node.upper(), len(node)) for node, parent in parents.items()]
     nodes = spark.createDataFrame(rows, "node string, parent string, label string, weight int")

@@ -19,6 +19,7 @@ from dealtape.streaming.sessions import sender_sessions
 from tests.support import expected
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import START, delivery, fix, write_rows
+from tests.support.threads import side_by_side
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -54,8 +55,9 @@ def run_as_files_land(spark, odd, tmp_path, job, table="queue_messages"):
         monitors.stream_open_orders,
     ],
 )
-def test_restarts_and_batch_boundaries_do_not_matter(spark, odd, tmp_path, job):
-    result = run_as_files_land(spark, odd, tmp_path, job)
+@side_by_side
+def test_restarts_and_batch_boundaries_do_not_matter(request, spark, odd, tmp_path_factory, job):
+    result = run_as_files_land(spark, odd, tmp_path_factory.mktemp(job.__name__), job)
     assert_same_rows(result, getattr(expected, job.__name__)(odd))
 
 
