@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealtape.operators.frames import union_all, with_evaluated
+from dealtape.operators.frames import look_up, union_all, with_evaluated
 from dealtape.schemas import TABLE_FOLDERS
 from dealtape.sinks.archive import archived_payload
 from dealtape.sources.stores import archive_entries, split_xml_form, stray_files
@@ -23,7 +23,7 @@ def fetch_originals(requests: DataFrame, files: DataFrame) -> DataFrame:
     key = ["stream_name", "doc_id"]
     entries = archive_entries(files).withColumnsRenamed({"stream": "stream_name", "id": "doc_id"})
     found = wanted.join(entries, key)
-    missing = wanted.join(entries.select(*key).distinct(), key, "left_anti")
+    missing = look_up(wanted, entries.select(*key).distinct(), key, "left_anti")
     return union_all(found, missing).selectExpr(
         "case_id", *key, "file_path", "file_path IS NOT NULL AS found", "file_text"
     )

@@ -10,7 +10,7 @@ from dealtape.functions.text import digest, trim
 from dealtape.functions.times import slot_start
 from dealtape.functions.values import any_date, fix_time, number
 from dealtape.operators.fix_tables import fix_columns
-from dealtape.operators.frames import top_per_key, union_all, with_evaluated
+from dealtape.operators.frames import look_up, top_per_key, union_all, with_evaluated
 from dealtape.operators.normalize import accepted
 from dealtape.operators.trade_tables import with_stv_fields
 from dealtape.schemas import FIX, STV
@@ -172,8 +172,7 @@ class TradeDateSummary:
         load = F.col(LOAD).cast("int")
         touched = counts.where(load == load_no).select(*self._KEY).distinct()
         merged = (
-            counts.where(load <= load_no)
-            .join(touched, self._KEY, "left_semi")
+            look_up(counts.where(load <= load_no), touched, self._KEY, "left_semi")
             .groupBy(*self._KEY)
             .agg(
                 F.sum("messages").alias("messages"),

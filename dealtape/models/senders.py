@@ -38,12 +38,15 @@ def cluster_senders(envelopes: DataFrame, clusters: int = 4, seed: int = 7) -> D
         .agg(F.count("*").alias("messages"), F.array(*map(F.expr, shares)).alias("profile"))
     )
     points = store(profiles, "profiles").withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    # KMeans fails if it starts with fewer than k centres. Each step of its start finds a new one.
+    k = points.select("profile").distinct().limit(clusters).count()
+    if k < 2:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4, predictionCol="cluster")
+        kmeans = KMeans(k=k, initSteps=k + 1, seed=seed, maxIter=100, predictionCol="cluster")
         assigned = kmeans.fit(points).transform(points)
     mean = F.array(*(F.expr(f"avg(profile[{at}])") for at in range(len(shares))))
+    # One row per cluster: small enough to broadcast at any scale.
     means = assigned.groupBy("cluster").agg(mean.alias("mean"))
     squares = " + ".join(f"pow(profile[{at}] - mean[{at}], 2)" for at in range(len(shares)))
     return assigned.join(F.broadcast(means), "cluster").selectExpr(

@@ -43,6 +43,7 @@ def forecast_feed_volume(
     past = counts.where("hour_no < 0").withColumns(calendar).withColumns(kind_of_hour)
 
     own = past.groupBy("feed", *kind_of_hour).agg(F.sum("actual").alias("own"))
+    # Two kinds of day with 24 hours each: small enough to broadcast at any scale.
     pattern = past.groupBy(*kind_of_hour).agg(F.sum("actual").alias("of_all"))
     share = (F.sum("actual") / past.agg(F.sum("actual")).scalar()).alias("share")
     coming = (

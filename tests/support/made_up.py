@@ -105,7 +105,8 @@ BORDERLINE_STV = [
     "{M.k}=\n{M.k}=2\n{M.a.b}=3", "{M.k}=2\n{M.k}", "{1 x[1]}=a", "{.k}=a", "{[}=a",
     "{A}=1\r\n\r\n",
     "A}=1\nx=y{Party}=2\n{a=b}=c\n{{C}=3\n{}=4", "{A.B[1]}=x\n{A.B}=y\n{A[2].c}=z\n{A}=w\n{A-.x}=v",
-    '{M.<}=1\n{M.;}=2\n{M.&}=3\n{M."}=4\n{M.\t}=5\n{M.\U0001f4c8}=6\n{M.\uffee}=7\n{M.}=8\n{M.&lt;}=9',
+    '{M.<}=1\n{M.;}=2\n{M.&}=3\n{M."}=4\n{M.\t}=5\n'
+    "{M.\U0001f4c8}=6\n{M.\uffee}=7\n{M.}=8\n{M.&lt;}=9",
 ]
 BORDERLINE_XML = [
     "", " \n", "<a><b>", "<Deal/><Deal/>", "<Deal>&</Deal>", "<Deal/>junk", "<Deal><x:y/></Deal>",

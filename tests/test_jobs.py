@@ -1,4 +1,4 @@
-"""Every job with an exact result, against its brute-force version or its reference SQL."""
+"""Every job on odd rows, against its brute-force version or its reference SQL if it has one."""
 
 from importlib import resources
 
@@ -38,3 +38,9 @@ def test_job_equals_reference_sql(spark, request, tables, name):
     wanted = sql_rows(name, folder)
     assert wanted
     assert_same_rows(JOBS[name](spark, folder), wanted)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_BRUTE_FORCE + WITH_SQL])
+@side_by_side
+def test_job_without_an_exact_result_copes_with_odd_rows(request, spark, odd, name):
+    JOBS[name](spark, odd.folder).collect()

@@ -95,6 +95,14 @@ def test_senders_lie_nearest_to_their_own_cluster(spark, sample):
     assert sum(row[3] ** 2 for row in found) <= 0.6 * as_one_cluster
 
 
+@pytest.mark.parametrize("types", ["D", "DDD", "DDR", "DRS", "DDRS8"])
+def test_fewer_kinds_of_sender_than_clusters(spark, types):
+    rows = [delivery(n, "FIX", fix(kind, (49, f"DESK{n}"))) for n, kind in enumerate(types)]
+    found = rows_of(senders.cluster_senders(envelopes_of(spark, rows)))
+    assert len({row[2] for row in found}) == len(set(types))
+    assert [row[3] for row in found] == [0] * len(types)
+
+
 @pytest.mark.parametrize(("scale", "bound"), [("sf0.01", 0.95), ("sf0.1", 0.65)])
 def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, samples, scale, bound):
     messages = read_table(spark, str(samples / scale), "queue_messages")
