@@ -6,7 +6,6 @@ reached by joins that adaptive execution splits and by sums that are combined be
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +14,17 @@ from pyspark.sql import functions as F
 
 from dealtape.operators import ordered
 from dealtape.operators.frames import union_all
+from dealtape.session import ship_with_tasks
 from dealtape.storage import store
 
+ship_with_tasks(__name__)
+
 # Joins per pass. They share one shuffle of the table that is looked up, and each pass reaches
 # HOPS + 1 times as far as the one before.
 HOPS = 3
 
-# A task holds this many Arrow batches of edges at a time: a million edges by default.
-_BATCHES_PER_PORTION = 100
+# A task holds about this many edges at a time.
+PORTION_EDGES = 1_000_000
 
 
 def _hop(walks: DataFrame, table: DataFrame) -> DataFrame:
@@ -172,6 +174,28 @@ def total_descendants(nodes: DataFrame) -> DataFrame:
     )
 
 
+def star_centres(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the least one that edges (`a`, `b`) join it to."""
+    centre = np.arange(count)
+    while (centre[a] != centre[b]).any():
+        np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+    return centre
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    portion, held = [], 0
+    for batch in batches:
+        portion.append(batch)
+        held += len(batch)
+        if held > PORTION_EDGES:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
+
+
 def _into_stars(edges: DataFrame) -> DataFrame:
     """Replace the edges that a task reads together by stars that connect the same nodes.
 
@@ -179,16 +203,10 @@ def _into_stars(edges: DataFrame) -> DataFrame:
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in batched(batches, _BATCHES_PER_PORTION):
+        for portion in _portions(batches):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in portion])
             coded = ends.dictionary_encode()
-            a, b = coded.indices.to_numpy().reshape(2, -1)
-            centre = np.arange(len(coded.dictionary))
-            while (centre[a] != centre[b]).any():
-                lesser, greater = np.sort([centre[a], centre[b]], axis=0)
-                np.minimum.at(centre, greater, lesser)
-                while (centre != centre[centre]).any():
-                    centre = centre[centre]
+            centre = star_centres(*coded.indices.to_numpy().reshape(2, -1), len(coded.dictionary))
             yield pa.record_batch({"a": coded.dictionary, "b": coded.dictionary.take(centre)})
 
     return edges.mapInArrow(stars, edges.schema).where("a != b")
@@ -226,20 +244,20 @@ def _reduced(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give every `node` a `label` that it shares with exactly the nodes it is connected to.
+    """Add to every `node` a `label` that it shares with exactly the nodes it is connected to.
 
     Edges (`a`, `b`) hold in both directions and may pass through ids that are not among `nodes`.
-    Neighbours are merged until no edge is left; the graph shrinks geometrically on the way.
+    Neighbours are merged, which shrinks the graph geometrically, until what is left of it is no
+    more than the one portion that a task turns into stars anyway.
     """
     remaining, merges = _reduced(edges), []
-    while not remaining.isEmpty():
+    while remaining.count() > PORTION_EDGES:
         labels = _merge_neighbours(remaining, seed=len(merges))
         remaining = _reduced(_relabel(_relabel(remaining, "a", labels), "b", labels))
         merges.append(labels)
 
     # Compose the merges from the last and smallest back to the first.
-    levels = [nodes.selectExpr("node", "node AS label"), *merges]
-    final = levels.pop()
-    for level in reversed(levels):
+    final = store(_into_stars(remaining.coalesce(1)).toDF("node", "label"), "labels")
+    for level in reversed([nodes.withColumn("label", F.col("node")), *merges]):
         final = _relabel(level, "label", final)
-    return final.select("node", "label")
+    return final.select(*nodes.columns, "label")

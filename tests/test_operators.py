@@ -128,7 +128,7 @@ def test_roots_and_descendants_equal_walking_from_every_node(request, spark, fam
 
 @pytest.mark.parametrize("edges_per_task", [3, 10_000])
 def test_components_of_a_long_path_a_hub_and_loners(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(graphs, "_BATCHES_PER_PORTION", 1)
+    monkeypatch.setattr(graphs, "PORTION_EDGES", edges_per_task)
     draw = random.Random(13)
     links = [(f"p{n:04}", f"p{n + 1:04}") for n in range(400)]
     links += [(f"s{n}", "hub") for n in range(300)] * 2 + [("loner", "loner")]
