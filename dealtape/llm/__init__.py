@@ -6,7 +6,7 @@ return the columns that they were given, whatever their names. A null text reads
 invalid UTF-8 as U+FFFD, no text is ever cut short, and an empty table gives an empty result.
 Several operators read their input more than once, so it has to be the same each time.
 
-`jobs` applies each operator to a folder of tables. The rest of the library doesn't use this package.
+`jobs` applies each operator to a folder of tables. Nothing else in the library uses this package.
 """
 
 from dealtape.session import ship_with_tasks

@@ -67,7 +67,7 @@ class HashFamily:
 
 
 def _edited(words: np.ndarray, size: int, edits: int, random: np.random.Generator) -> np.ndarray:
-    """Each row with `edits` of its first `size` words dropped, replaced or followed by a new one."""
+    """Each row with `edits` of its first `size` words dropped, replaced or followed by another."""
     changed = random.random((len(words), size)).argsort(axis=1)[:, :edits]
     fate = np.zeros(words.shape, int)
     np.put_along_axis(fate, changed, random.integers(1, 4, changed.shape), axis=1)

@@ -50,7 +50,7 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size with its code, so executors need no copy of this package."""
+    """Broadcast a model of bounded size with its code, so executors need not have this package."""
 
     class Shipped:
         def __reduce__(self):

@@ -12,7 +12,7 @@ _FORBIDDEN = -1e4
 
 @dataclass(frozen=True)
 class ChainModel:
-    """A labelling scores `features @ weights` at each 1, plus `transitions[from, to]` at each step."""
+    """A labelling scores `features @ weights` at each 1, and `transitions[from, to]` per step."""
 
     weights: np.ndarray
     transitions: np.ndarray

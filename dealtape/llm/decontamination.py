@@ -53,7 +53,7 @@ class Search:
 
 
 class _BitSet:
-    """A set of hashes that answers quickly, and wrongly "yes" for at most one in `spread` others."""
+    """A set of hashes that answers quickly, and wrongly "yes" for one in `spread` others."""
 
     def __init__(self, hashes: np.ndarray, spread: int = 128):
         bits = (spread * (len(hashes) + 1)).bit_length()
@@ -154,7 +154,7 @@ class BenchmarkIndex:
         return found
 
     def _closest(self, item: int, hashes: np.ndarray, guesses: list[int]) -> tuple | None:
-        """Distance, first word and end of the best passage near the sorted `guesses`, if it matches."""
+        """Distance, start and end of the best passage near the sorted `guesses`, if it matches."""
         pattern = self.hashes[self.bounds[item] : self.bounds[item + 1]].tolist()
         allowed = self.search.edits(len(pattern))
         slack = allowed + min(len(pattern), LONGEST_WINDOW) // 2

@@ -24,7 +24,7 @@ from dealtape.operators.frames import with_evaluated
 MAX_INFLATED_BYTES = 64 << 20
 
 # The elements that point to another resource, and the attribute by which they do.
-_LINKS = {"a": "href", "area": "href", "link": "href", "iframe": "src", "img": "src", "script": "src"}
+_LINKS = dict(a="href", area="href", link="href", iframe="src", img="src", script="src")
 _TEXT_TYPE = re.compile(r"\s*(text/|application/xhtml|$)", re.IGNORECASE)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15})[^\r\n]*(?:\r\n|\Z)")

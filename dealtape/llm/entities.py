@@ -120,7 +120,8 @@ class Detector:
             for kind, pattern, value_of in _PATTERNS
         ]
         self.person = regex.compile(
-            rf"\b(?=\p{{Lu}})(?:(?P<title>\L<titles>)\.? (?:\L<titles>\.? )?(?:(?P<given>{_NAME}) )?"
+            rf"\b(?=\p{{Lu}})(?:(?P<title>\L<titles>)\.? (?:\L<titles>\.? )?"
+            rf"(?:(?P<given>{_NAME}) )?"
             rf"|(?P<given>\L<known>) )(?:\p{{Lu}}\. )?(?P<surname>{_NAME})\b",
             titles=list(TITLES),
             known=list(self.genders),

@@ -177,7 +177,7 @@ def _furniture(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
     """The blocks that are marked as furniture or lie within one.
 
     A mark doesn't count on what wraps the page, as a form or a layout class may: that is whatever
-    holds `main`, or the headline and most of the text. The headings of an article's own header stay.
+    holds `main`, or the headline and most of the text. Headings in an article's own header stay.
     """
     chars = np.cumsum([0, *(len(line.text) for line in lines)]).tolist()
     with_main, with_headline, in_article, found = set(), set(), set(), set()
@@ -190,7 +190,8 @@ def _furniture(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
         if block.tag in ("article", "main") or block.parent in in_article:
             in_article.add(block)
         holds_most = 2 * (chars[block.end] - chars[block.first]) > chars[-1]
-        wraps = block in with_main or block in with_headline and holds_most and block.tag != "header"
+        holds_article = block in with_headline and holds_most and block.tag != "header"
+        wraps = block in with_main or holds_article
         heads_article = (
             block.tag in HEADINGS
             and block.parent.tag == "header"
@@ -228,7 +229,7 @@ def _containers(blocks: list[_Block]) -> dict[_Block, _Block]:
 
 
 def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> range:
-    """The lines of the heaviest container of content, and of those of its siblings that continue it."""
+    """The lines of the heaviest container of content, and of the siblings that continue it."""
     ratios = chars / np.maximum([line.tags for line in lines], 1)
     smooth = smoothed(ratios)
     threshold = cluster_threshold(smooth)

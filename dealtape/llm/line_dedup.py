@@ -107,5 +107,5 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Every row of `docs` without the lines that it loses, even if none is left. Null stays null."""
+    """Every row of `docs` without the lines that it loses, be it all. Null stays null."""
     return with_text(apply_bitmaps(docs, keep_bitmaps(docs, min_chars)), F.col("kept_text"))

@@ -179,7 +179,7 @@ def mix_sources(
     """Plan a mix of at most `budget_share` times all words of `docs`, by their `source`.
 
     Documents are taken whole and at most `epochs` times, so a source misses its target by about
-    the size of a document. The same rows and `seed` give the same mix, however they are partitioned.
+    the size of a document. The same rows and `seed` give the same mix in any partitioning.
     """
     if epochs < 1 or budget_share < 0:
         raise ValueError("epochs must be at least 1, and budget_share must not be negative")

@@ -141,6 +141,6 @@ def replace_personal_data(
 
     new = _rewritten(whole_text("row.text"), F.col("replacements"))
     rewritten = affected.join(by_row, "row_no").select("row", new.alias("new"))
-    spanned = rewritten.withColumn("row", F.col("row").withField("surrogates", F.col("new.surrogates")))
+    with_spans = F.col("row").withField("surrogates", F.col("new.surrogates"))
     untouched = docs.where(F.size(found) == 0).withColumn("surrogates", F.array().cast(_SPANS))
-    return untouched.union(with_text(spanned, F.col("new.text")))
+    return untouched.union(with_text(rewritten.withColumn("row", with_spans), F.col("new.text")))

@@ -101,7 +101,7 @@ def _features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
 
 @dataclass
 class FactorisationMachine:
-    """`factors` has a column per feature. Values are shifted by `centres` and divided by `scales`."""
+    """`factors` has a column per feature. `centres` and `scales` standardise the values."""
 
     bias: np.ndarray
     weights: np.ndarray

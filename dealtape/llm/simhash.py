@@ -145,8 +145,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id`, the least id that links lead to, for every row.
 
-    Null, empty and blank texts have the fingerprint zero and link like any other. Repeated rows
-    are repeated. A row without an id links too; `component_id` is null if no row of a group has one.
+    Null, empty and blank texts have the fingerprint zero and link like any other. So do rows
+    without an id; `component_id` is null if a group has no other. Repeated rows are repeated.
     """
     prints = _fingerprinted(docs, shingle_words)
     components = store(_components(prints, max_distance), "components")

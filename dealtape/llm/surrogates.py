@@ -89,8 +89,8 @@ def _identifier(kind: str, value: str, growth: int, random: Random) -> str:
             bounds = ((0, 255) if growth else by_width[len(part)] for part in value.split("."))
             return ".".join(str(random.randint(*each)) for each in bounds)
         case "ipv6":
-            address = random.getrandbits(128) if growth else _same_shape(value, random, _HEX_CLASSES)
-            return ipaddress.IPv6Address(address).compressed
+            shaped = _same_shape(value, random, _HEX_CLASSES)
+            return ipaddress.IPv6Address(random.getrandbits(128) if growth else shaped).compressed
     is_hex = all(character in string.hexdigits for character in value)
     return _same_shape(longer, random, _HEX_CLASSES if is_hex else _ASCII_CLASSES)
 
@@ -116,8 +116,8 @@ def spell(kind: str, surrogate: str, mention: str) -> str:
     if kind in (GIVEN_NAME, SURNAME):
         return surrogate.upper() if mention.isupper() else surrogate.title()
     if kind == "email":
-        pattern = mention.rjust(len(surrogate), mention[0])
-        return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, pattern))
+        pairs = zip(surrogate, mention.rjust(len(surrogate), mention[0]))
+        return "".join(new.upper() if old.isupper() else new for new, old in pairs)
     if kind == "ipv6":
         return surrogate.upper() if mention.isupper() else surrogate
     if kind in ("ipv4", "secret"):

@@ -1,4 +1,4 @@
-"""WARC records (ISO 28500) as rows: reading and writing files, and taking records apart and making them.
+"""WARC records (ISO 28500) as rows: reading, writing, taking apart and making them.
 
 A `record` is a binary column of version line, headers, an empty line and the block. The two line
 breaks that follow a record in a file are not part of it.
