@@ -29,6 +29,7 @@ MAX_INFLATED_BYTES = 16 << 20
 # Deflate expands at most 1032-fold, which bounds what a batch can grow to before it is inflated.
 _MAX_EXPANSION = 1032
 _BATCH_BUDGET_BYTES = 256 << 20
+_GZIP_SLICE_BYTES = 4096
 
 _FINDINGS = "text string, plain_bytes bigint, fix_checksum int, ordinary_stv boolean"
 
@@ -57,19 +58,24 @@ def content_type_of(payload_format: Column) -> Column:
 
 
 def _gunzip(data: bytes, limit: int) -> bytes | None:
-    """All members of a gzip file; None if it is broken, incomplete or inflates beyond `limit`."""
-    members = []
-    while data or not members:
-        member = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+    """All members of a gzip file; None if it is broken, incomplete or inflates beyond `limit`.
+
+    zlib copies whatever it was given beyond a member's end, so it gets a slice at a time.
+    """
+    pieces, at, member = [], 0, None
+    while at < len(data):
+        if member is None or member.eof:
+            member = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+        given = data[at : at + _GZIP_SLICE_BYTES]
         try:
-            members.append(member.decompress(data, limit + 1))
+            pieces.append(member.decompress(given, limit + 1))
         except zlib.error:
             return None
-        limit -= len(members[-1])
-        if limit < 0 or not member.eof:
+        limit -= len(pieces[-1])
+        if limit < 0:
             return None
-        data = member.unused_data
-    return b"".join(members)
+        at += len(given) - len(member.unused_data)
+    return b"".join(pieces) if member and member.eof else None
 
 
 def _scatter(values: pa.Array, mask: pa.Array) -> pa.Array:
@@ -118,7 +124,7 @@ def inspect(raw: Column | str, compressed: Column | str, limit: int = MAX_INFLAT
     fix_checksum  the checksum that it should declare; null unless it is well-framed FIX
     ordinary_stv  whether it is plainly a sound STV message
 
-    The column is marked nondeterministic only so that the optimizer doesn't copy it into filters.
+    Add it through `with_evaluated`, or the optimizer copies it into every filter that uses it.
     """
 
     def findings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -130,4 +136,4 @@ def inspect(raw: Column | str, compressed: Column | str, limit: int = MAX_INFLAT
             for start, end in pairwise([*starts, len(data)]):
                 yield _findings(data[start:end], zipped[start:end], limit)
 
-    return F.arrow_udf(findings, _FINDINGS).asNondeterministic()(raw, compressed)
+    return F.arrow_udf(findings, _FINDINGS)(raw, compressed)

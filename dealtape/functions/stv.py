@@ -33,30 +33,32 @@ ORDINARY = rf"\A{_ORDINARY_LINE}(?:\n{_ORDINARY_LINE})*\n*\z"
 # The exact rules, for the messages that fail the screen. Each is tried at every line start.
 _UP_TO_KEY = r"(?:[^{\n]*\{)?+"
 _NO_VALUE = r"(?=[^=\n]*+=*+$)"
-_FAULTS = {
-    "stv_bad_line": (
-        r"\n[^\n]",  # an empty line before another line
-        r"[^}\n]++$",  # no closing brace
-        r"[^{}\n]*+\}.*\{",  # the closing brace comes first
-    ),
-    "stv_null_value": (
-        _NO_VALUE + _UP_TO_KEY + r"[^}\[]*+\[",  # an array entry
-        _NO_VALUE + _UP_TO_KEY + r"([^}.]*+\.[^}]*+\})"  # a member...
-        r"(?!(?s:.*?)\n" + _UP_TO_KEY + r"\1)",  # ...that is not assigned again
-    ),
-    "stv_bad_name": (
-        _UP_TO_KEY + r"(?=[^}\[]*+\[)(?![A-Za-z_][A-Za-z0-9_.-]*+\[)",  # of an array
-        _UP_TO_KEY + r"(?=[^}\[.]*+\.[^}\[]*+\})(?![A-Za-z_][A-Za-z0-9_-]*+\.)",  # of an object
-    ),
-}
+_BAD_LINE = (
+    r"\n[^\n]",  # an empty line before another line
+    r"[^}\n]++$",  # no closing brace
+    r"[^{}\n]*+\}.*\{",  # the closing brace comes first
+)
+_EMPTY_ENTRY = _NO_VALUE + _UP_TO_KEY + r"[^}\[]*+\["
+_EMPTY_MEMBER = _NO_VALUE + _UP_TO_KEY + r"[^}.]*+\."
+_BAD_NAME = (
+    _UP_TO_KEY + r"(?=[^}\[]*+\[)(?![A-Za-z_][A-Za-z0-9_.-]*+\[)",  # of an array
+    _UP_TO_KEY + r"(?=[^}\[.]*+\.[^}\[]*+\})(?![A-Za-z_][A-Za-z0-9_-]*+\.)",  # of an object
+)
 
 
 def fault(message: Column) -> Column:
     """Why the message can't be converted; null if it can."""
-    found = F.when(message == "", "stv_bad_line")
-    for reason, patterns in _FAULTS.items():
-        found = found.when(message.rlike(f"(?md)^(?:{'|'.join(patterns)})"), reason)
-    return found
+
+    def has_line(*patterns: str) -> Column:
+        return message.rlike(f"(?md)^(?:{'|'.join(patterns)})")
+
+    members = assignments(entries(message), OBJECT)
+    stays_empty = F.exists(members, lambda assigned: ~has_value(last(assigned)["line"]))
+    return (
+        F.when((message == "") | has_line(*_BAD_LINE), "stv_bad_line")
+        .when(has_line(_EMPTY_ENTRY) | (has_line(_EMPTY_MEMBER) & stays_empty), "stv_null_value")
+        .when(has_line(*_BAD_NAME), "stv_bad_name")
+    )
 
 
 def lines(message: Column | str) -> Column:

@@ -57,6 +57,7 @@ def _format() -> Column:
 def _payload_columns() -> dict[str, Column]:
     text = F.coalesce("findings.text", F.col("raw_message").cast("string"))
     return {
+        "payload_format": _format(),
         "payload": F.when(F.isnotnull("findings.plain_bytes"), text),
         "plain_bytes": F.col("findings.plain_bytes"),
         "computed_checksum": F.lpad(F.col("findings.fix_checksum").cast("string"), 3, "0"),
@@ -125,8 +126,7 @@ def decompress_payloads(envelopes: DataFrame, rules: Rules = STRICT) -> DataFram
     if not rules.trust_compressed:
         inflate &= F.substring("raw_message", 1, 2).eqNullSafe(F.lit(payloads.GZIP_MAGIC))
     findings = payloads.inspect("raw_message", inflate, rules.max_inflated_bytes)
-    inspected = envelopes.withColumns({"payload_format": _format(), "findings": findings})
-    return inspected.withColumns(_payload_columns())
+    return with_evaluated(envelopes, {"findings": findings}).withColumns(_payload_columns())
 
 
 def validate(envelopes: DataFrame, rules: Rules = STRICT) -> DataFrame:

@@ -9,6 +9,7 @@ source_record  the message as received, if the envelope had to be cut out of it
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ DELIMITER = "::::::"
 # The name that each envelope column has in map messages and JSON exports.
 WIRE_NAMES = {name: "type" if name == "payload_type" else name for name in ENVELOPE}
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def _null(kind: str) -> Column:
     return F.expr(f"CAST(NULL AS {kind})")
@@ -133,18 +140,19 @@ def decode_json_envelope(lines: DataFrame) -> DataFrame:
     `from_json` ignores whatever follows the first value and turns numbers into text. So members
     are read as variants, whose type can be checked, and each line is parsed as the first element
     of a list whose second element holds the line's own hash: only a line that is exactly one
-    value leaves that element in its place.
+    value leaves that element in its place. The payload alone is read as text, because the size of
+    a variant is limited.
     """
-    members = ", ".join(f"{wire_name}: variant" for wire_name in WIRE_NAMES.values())
+    small = [wire_name for wire_name in WIRE_NAMES.values() if wire_name != "raw_message"]
+    members = ", ".join([*(f"{wire_name}: variant" for wire_name in small), "raw_message: string"])
     line_hash = F.xxhash64("line_text")
     listed = glue("[", F.col("line_text"), ',{"guid":', line_hash.cast("string"), "}]")
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.from_json(listed, f"array<struct<{members}>>", strict)
+    values = F.from_json(listed, f"array<struct<{members}>>", _STRICT_JSON)
     parsed = with_evaluated(lines, {"parsed": values})
 
     found, closing = F.get("parsed", 0), F.get("parsed", 1)
     texts = {name: found[wire_name].try_cast("string") for name, wire_name in WIRE_NAMES.items()}
-    kinds = F.array(*(F.schema_of_variant(found[name]) for name in WIRE_NAMES.values()))
+    kinds = F.array(*(F.schema_of_variant(found[wire_name]) for wire_name in small))
     other_kinds = F.array_except(kinds, F.array(F.lit("STRING"), F.lit("VOID"), _null("string")))
     one_object = (
         (F.size("parsed") == 2)
@@ -155,7 +163,13 @@ def decode_json_envelope(lines: DataFrame) -> DataFrame:
     read = with_evaluated(parsed, {**texts, "one_object": one_object})
 
     encoded = F.col("raw_message")
-    is_base64 = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z")
+    # `true` and some numbers look like base64 once they are text. Only a string reads as binary.
+    as_binary = F.from_json("line_text", "raw_message binary", _STRICT_JSON)["raw_message"]
+    is_base64 = (
+        (F.octet_length(encoded) % 4 == 0)
+        & encoded.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z")
+        & (~encoded.rlike(r"\A(?:true|[0-9eE+]++)\z") | as_binary.isNotNull())
+    )
     well_formed = F.coalesce(F.col("one_object") & (encoded.isNull() | is_base64), F.lit(False))
     checked = with_evaluated(read, {"well_formed": well_formed})
     columns = {name: F.when(F.col("well_formed"), F.col(name)) for name in ENVELOPE}
@@ -167,6 +181,27 @@ def decode_json_envelope(lines: DataFrame) -> DataFrame:
     return as_envelopes(checked.withColumns(columns).drop("line_text", "parsed", "one_object"))
 
 
+class MessageKind(NamedTuple):
+    """The landed table whose columns such messages have, and how to decode them.
+
+    Map, text and JSON messages are each numbered by themselves, so each kind is a `shard` of its
+    own. Otherwise equal numbers on one feed would pass for the same delivery.
+    """
+
+    table: str
+    decoder: Decoder
+    shard: int | None = None
+
+
+MESSAGE_KINDS = {
+    "envelope": MessageKind("queue_messages", as_envelopes),
+    "delimited": MessageKind("topic_records", decode_delimited_envelope),
+    "map": MessageKind("map_messages", decode_map_envelope, shard=1),
+    "text": MessageKind("text_messages", decode_text_envelope, shard=2),
+    "json": MessageKind("landed_lines", decode_json_envelope, shard=3),
+}
+
+
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """The envelopes of several feeds as one table. A message that came twice stays twice."""
     return union_all(*feeds)
