@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealtape.functions import stv
 from dealtape.functions.text import digest
-from dealtape.functions.values import TOTAL, any_date, number, total
+from dealtape.functions.values import TOTAL, any_date, number, total, whole_number
 from dealtape.operators import ordered
 from dealtape.operators.frames import last_per_key, look_up, with_evaluated
 from dealtape.operators.graphs import connected_components, total_descendants
@@ -19,7 +19,6 @@ from dealtape.operators.trade_tables import (
     is_open,
     open_bookings,
     trade_messages,
-    with_stv_fields,
 )
 from dealtape.schemas import ARRIVAL_ORDER, STV, XML
 from dealtape.storage import store
@@ -106,18 +105,20 @@ def trade_version_history(envelopes: DataFrame) -> DataFrame:
 
 def trade_amendment_changes(envelopes: DataFrame) -> DataFrame:
     """The properties that differ between each revision of an STV trade and the one before it."""
-    messages = with_stv_fields(trade_messages(envelopes, STV), ["revision"]).selectExpr(
-        "trade_id", "revision AS to_revision", *ARRIVAL_ORDER, "payload"
+    parsed = with_evaluated(
+        trade_messages(envelopes, STV), {"properties": stv.property_map("payload")}
     )
+    revision = whole_number(F.col("properties")[FIELDS["revision"]]).alias("to_revision")
+    messages = parsed.select("trade_id", revision, *ARRIVAL_ORDER, "properties")
     revisions = last_per_key(
         messages.where(F.isnotnull("to_revision")), ["trade_id", "to_revision"], ARRIVAL_ORDER
     ).drop(*ARRIVAL_ORDER)
-    measures = {"before": ordered.previous_row("to_revision", "payload")}
+    measures = {"before": ordered.previous_row("to_revision", "properties")}
     amended = ordered.in_order(revisions, ["trade_id"], ["to_revision"], measures)
 
     side_by_side = F.map_zip_with(
-        stv.property_map("before.payload"),
-        stv.property_map("payload"),
+        "before.properties",
+        "properties",
         lambda _name, old, new: F.struct(old.alias("old_value"), new.alias("new_value")),
     )
     change = (

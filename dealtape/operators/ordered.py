@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealtape.operators.frames import look_up
 from dealtape.storage import store
 
-# The mean size of a slice. Slices grow rather than exceed MAX_CUTS, which bounds both broadcasts.
+# The mean size of a slice. Slices grow rather than exceed MAX_CUTS, which bounds their broadcast.
 SLICE_ROWS = 100_000
 MAX_CUTS = 100_000
 
@@ -169,5 +169,5 @@ def in_order(
         name: F.when(is_cut, m.combine(F.col(name), F.col(others[name]))).otherwise(F.col(name))
         for name, m in measures.items()
     }
-    joined = look_up(within, F.broadcast(elsewhere), [*keys, "slice"])
+    joined = look_up(within, elsewhere, [*keys, "slice"])
     return joined.withColumns(combined).drop("slice", *others.values())
