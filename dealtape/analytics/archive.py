@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.operators.frames import look_up, union_all, with_evaluated
-from dealtape.schemas import TABLE_FOLDERS
 from dealtape.sinks.archive import archived_payload
-from dealtape.sources.stores import archive_entries, split_xml_form, stray_files
+from dealtape.sources.stores import archive_entries, split_xml_form, stray_files, with_line_ids
 from dealtape.storage import store
 
 
@@ -75,13 +74,8 @@ def compact_archive(files: DataFrame, root: str) -> DataFrame:
 
 def reconcile_tables_with_archive(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The ids that have another number of lines in the text tables than of archived files."""
-    folder = F.col("folder")
-    stream = F.coalesce(*(F.when(folder == name, stream) for stream, name in TABLE_FOLDERS.items()))
-    tabled = lines.where(folder.isin(*TABLE_FOLDERS.values()) & (F.col("line_text") != "")).select(
-        stream.alias("stream"),
-        F.substring_index("line_text", ",", 1).alias("id"),
-        F.lit(True).alias("in_table"),
-    )
+    named = with_line_ids(lines).where(F.isnotnull("stream"))
+    tabled = named.select("stream", "id", F.lit(True).alias("in_table"))
     archived = archive_entries(files).select("stream", "id", F.lit(False).alias("in_table"))
     status = (
         F.when(F.col("archive_rows") == 0, "not_archived")

@@ -1,12 +1,14 @@
 """The command line: `python -m dealtape --help`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
+from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dealtape import loads
 from dealtape.operators.normalize import Rules
@@ -16,11 +18,12 @@ from dealtape.schemas import TABLES
 from dealtape.session import build_session
 from dealtape.sinks.bulk import http_sender
 from dealtape.sinks.outputs import Outputs
-from dealtape.sources.envelopes import union_feeds
+from dealtape.sources.envelopes import MESSAGE_KINDS, union_feeds
 from dealtape.sources.tables import feed_routes, queue_envelopes, topic_envelopes
 from dealtape.streaming.ingest import run_ingest
 from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
+from dealtape.streaming.service import Service
 
 _SWITCHES = {
     "normalize": "validate and convert messages; without it the source is only drained",
@@ -35,6 +38,9 @@ _SWITCHES = {
     "full-values": "keep STV values whole in the XML form instead of cutting them at a `=`",
 }
 
+# The arguments that `run` hands to a job as they are.
+_JOB_OPTIONS = ("output", "stored", "days", "searches", "cutoff")
+
 
 def _given(kind: type, arguments: argparse.Namespace, **fixed):
     """An options object from the arguments that were given; the others keep their defaults."""
@@ -54,42 +60,62 @@ def _options(arguments: argparse.Namespace) -> IngestOptions:
     )
 
 
+def _routes(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    return arguments.routes and spark.read.schema(TABLES["feed_routes"]).parquet(arguments.routes)
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options, routes = _options(arguments), None
-    if arguments.routes:
-        routes = spark.read.schema(TABLES["feed_routes"]).parquet(arguments.routes)
-    if arguments.source and not (arguments.kafka_servers or arguments.search_url):
+    options, routes = _options(arguments), _routes(spark, arguments)
+    send_bulk = http_sender(arguments.search_url) if arguments.search_url else None
+    settings = dict(arguments.kafka)
+    services = _given(Services, arguments, send_bulk=send_bulk, kafka_settings=settings)
+    if arguments.source and services == Services():
         run_ingest(spark, arguments.source, arguments.output, options, routes)
         return
-    send_bulk = http_sender(arguments.search_url) if arguments.search_url else None
-    services = _given(Services, arguments, send_bulk=send_bulk)
     query, _ = start_relay(spark, arguments.source, arguments.output, options, services, routes)
     wait_for(query)
 
 
+def _service(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    options, routes = _options(arguments), _routes(spark, arguments)
+    Service(spark, arguments.source, arguments.output, options, routes).wait().status().show(100)
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     data_dir = arguments.data_dir
     history = union_feeds(queue_envelopes(spark, data_dir), topic_envelopes(spark, data_dir))
     routes = feed_routes(spark, data_dir)
     outputs = Outputs(spark, arguments.output, _options(arguments), routes)
-    loads.backfill(history, outputs, arguments.day)
+    loads.backfill(history, outputs, arguments.days)
 
 
 def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    verdicts = loads.replay_quarantine(Outputs(spark, arguments.output, _options(arguments)))
+    outputs = Outputs(spark, arguments.output, _options(arguments), _routes(spark, arguments))
+    verdicts = loads.replay_quarantine(outputs)
     verdicts.groupBy("first_reason", "reason").count().show(100, truncate=False)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = jobs()[arguments.job](spark, arguments.data_dir)
+    job, pace = jobs()[arguments.job], _given(Pace, arguments)
+    offered = {name: getattr(arguments, name, None) for name in _JOB_OPTIONS}
+    offered["pace"] = pace != Pace() and pace
+    given = {name: value for name, value in offered.items() if value}
+    if unused := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unused))}")
+    result = job(spark, arguments.data_dir, **given)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    return name, value
+
+
 def _stage_tasks(text: str) -> tuple[str, int]:
-    stage, _, tasks = text.partition("=")
+    stage, tasks = _setting(text)
     return stage, int(tasks)
 
 
@@ -98,6 +124,8 @@ def _output_arguments() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="the root folder of all outputs")
     for name, meaning in _SWITCHES.items():
         shared.add_argument(f"--{name}", action=argparse.BooleanOptionalAction, help=meaning)
+    shared.add_argument("--republish-to", choices=(QUEUE, TOPIC), help="default: as it was read")
+    shared.add_argument("--output-topic")
     shared.add_argument("--table-format", choices=("parquet", "text"))
     shared.add_argument("--records-per-file", type=int)
     shared.add_argument(
@@ -106,44 +134,86 @@ def _output_arguments() -> argparse.ArgumentParser:
     return shared
 
 
+def _pace_arguments() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--every-seconds", type=float, help="keep running, at this interval")
+    for limit in ("files-per-batch", "bytes-per-batch", "records-per-batch"):
+        shared.add_argument(f"--{limit}", type=int)
+    return shared
+
+
+def _route_arguments() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--routes", help="a table of each feed's path and output queue")
+    return shared
+
+
+def _source_arguments() -> argparse.ArgumentParser:
+    parents = [_output_arguments(), _pace_arguments(), _route_arguments()]
+    shared = argparse.ArgumentParser(add_help=False, parents=parents)
+    shared.add_argument("--name", help="names the job's progress; keep it on restart")
+    shared.add_argument("--transport", choices=(QUEUE, TOPIC))
+    shared.add_argument("--decoder", choices=MESSAGE_KINDS, help="what the messages are")
+    shared.add_argument("--paths", type=int, help="read the feeds routed to paths 1 to this")
+    shared.add_argument("--all-feeds", action="store_true", help="read unrouted feeds too")
+    return shared
+
+
+def _day_arguments() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--day", dest="days", type=date.fromisoformat, action="append", default=[])
+    return shared
+
+
+def _result_arguments() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False, parents=[_day_arguments()])
+    shared.add_argument("--save", help="write the result to this new folder instead of showing it")
+    return shared
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealtape")
     commands = parser.add_subparsers(required=True)
-    outputs = [_output_arguments()]
 
-    ingest = commands.add_parser("ingest", parents=outputs, help="stream messages into the sinks")
-    ingest.set_defaults(command=_ingest)
+    def command(name: str, act, purpose: str, *parents, **layout) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, parents=parents, help=purpose, **layout)
+        own.set_defaults(command=act)
+        return own
+
+    ingest = command("ingest", _ingest, "stream messages into the sinks", _source_arguments())
     ingest.add_argument("--source", help="the folder in which messages land")
-    ingest.add_argument("--name", help="names the job's progress; keep it on restart")
-    ingest.add_argument("--transport", choices=(QUEUE, TOPIC))
-    ingest.add_argument("--routes", help="a table of each feed's path and output queue")
-    ingest.add_argument("--paths", type=int, help="read the feeds routed to paths 1 to this")
-    ingest.add_argument("--all-feeds", action="store_true", help="read unrouted feeds too")
-    ingest.add_argument("--every-seconds", type=float, help="keep running, at this interval")
-    for limit in ("files-per-batch", "bytes-per-batch", "records-per-batch", "bulk-size"):
-        ingest.add_argument(f"--{limit}", type=int)
-    for address in ("kafka-servers", "input-topic", "output-topic", "search-url"):
+    ingest.add_argument("--bulk-size", type=int)
+    for address in ("kafka-servers", "input-topic", "search-url"):
         ingest.add_argument(f"--{address}")
+    ingest.add_argument("--kafka", type=_setting, nargs="+", default=[], metavar="SETTING=VALUE")
+    ingest.add_argument(
+        "--publish", type=resolve_name, metavar="MODULE:FUNCTION", help="your own broker client"
+    )
+
+    service = command("service", _service, "ingest, archive and monitor", _source_arguments())
+    service.add_argument("--source", required=True, help="the folder in which messages land")
+    service.set_defaults(archive=True)
 
-    backfill = commands.add_parser("backfill", parents=outputs, help="load history, day by day")
-    backfill.set_defaults(command=_backfill)
-    backfill.add_argument("data_dir")
-    backfill.add_argument("--day", type=date.fromisoformat, action="append", default=[])
+    history = (_output_arguments(), _day_arguments())
+    command("backfill", _backfill, "load history, day by day", *history).add_argument("data_dir")
+    retried = (_output_arguments(), _route_arguments())
+    command("replay", _replay, "retry rejects, less strictly", *retried)
 
-    replay = commands.add_parser("replay", parents=outputs, help="retry rejects, less strictly")
-    replay.set_defaults(command=_replay)
+    search = command("search", _run, "count and fetch from stored outputs", _result_arguments())
+    search.add_argument("data_dir", metavar="stored", help="an output root, or older stores")
+    search.add_argument("searches", nargs="+")
+    search.set_defaults(job="search_stored_history")
 
     purposes = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
-    run = commands.add_parser(
-        "run",
-        help="run a ready-made job",
-        epilog="\n".join(purposes),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    run.set_defaults(command=_run)
+    listing = {"epilog": "\n".join(purposes), "formatter_class": argparse.RawTextHelpFormatter}
+    of_jobs = (_result_arguments(), _pace_arguments())
+    run = command("run", _run, "run a ready-made job", *of_jobs, **listing)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--save", help="write the result to this new folder instead of showing it")
+    run.add_argument("--output", help="a lasting root for the job's outputs, state and progress")
+    run.add_argument("--stored", help="search this output root instead of the raw feed")
+    run.add_argument("--search", dest="searches", action="append", help="a free-form search")
+    run.add_argument("--cutoff", type=datetime.fromisoformat, help="the retention date")
     return parser
 
 

@@ -1,69 +1,112 @@
 """Batch ingestion: one-off loads, backfills by day, and second tries for rejected messages."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
+from itertools import batched
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.functions.times import midnight
-from dealtape.operators.frames import look_up
-from dealtape.operators.normalize import RELAXED, Rules, normalize
-from dealtape.schemas import DELIVERY, FIX, STV
-from dealtape.sinks.base import LOAD
+from dealtape.operators.normalize import RELAXED, Rules
+from dealtape.options import SINK_STAGES
+from dealtape.schemas import PROVENANCE
+from dealtape.sinks.base import LOAD, FolderSink, load_name
 from dealtape.sinks.outputs import Outputs
 from dealtape.sinks.rejects import rejected_envelopes
-from dealtape.storage import store
+from dealtape.storage import has_partitions, store, stored
 
+DAYS_PER_RUN = 7
 
-def load_batch(envelopes: DataFrame, outputs: Outputs, with_payload: bool = False) -> DataFrame:
-    """Deliver envelopes as one load, named like the job, and return all of their records."""
-    records = outputs.records(envelopes, with_payload)
-    if len(outputs.sinks) > 1:
+_UNDATED = "undated"
+
+
+def _in_loads(envelopes: DataFrame, prefix: str, load: str | None) -> tuple[DataFrame, DataFrame]:
+    """The envelopes with their `load`, and a table of these loads."""
+    if load is not None:
+        named = F.lit(f"{prefix}-{load}").alias(LOAD)
+        return envelopes.withColumn(LOAD, named), envelopes.sparkSession.range(1).select(named)
+    by_file = envelopes.withColumn("input_file", F.input_file_name())
+    names = by_file.groupBy("input_file").agg(load_name(prefix, *PROVENANCE, "guid"))
+    # A row per input file is no more than the listing that Spark holds to plan the scan.
+    return by_file.join(F.broadcast(names), "input_file").drop("input_file"), names.select(LOAD)
+
+
+def load_batch(
+    envelopes: DataFrame, outputs: Outputs, load: str | None = None, keep_records: bool = False
+) -> DataFrame | None:
+    """Add envelopes to the outputs. With `keep_records`, return all their records with payloads.
+
+    Each input file is a load, named after the deliveries in it. So a file that comes again, from
+    whatever folder, replaces itself, and a new one is added. A caller whose files are rewritten
+    with some deliveries more or fewer names the `load` itself, and replaces it by that name.
+    """
+    in_loads, loads = _in_loads(envelopes, outputs.options.name, load)
+    records = outputs.records(in_loads, with_payload=keep_records)
+    if keep_records:
         records = store(records, "records")
-    outputs.deliver(records, F.lit(outputs.options.name))
-    return records
+        outputs.replace(records, loads)
+        return records
+    if len(outputs.sinks) > 1:
+        with stored(records, "records") as shared:
+            outputs.replace(shared, shared.select(LOAD).distinct())
+    else:
+        outputs.replace(records, loads)
+    return None
+
+
+def _arrived_on(day: date | None) -> Column:
+    arrived = F.col("ingest_ts")
+    if day is None:
+        return arrived.isNull()
+    return (arrived >= midnight(day)) & (arrived < midnight(day + timedelta(1)))
 
 
-def backfill(envelopes: DataFrame, outputs: Outputs, days: Sequence[date] = ()) -> None:
+def backfill(
+    envelopes: DataFrame,
+    outputs: Outputs,
+    days: Sequence[date] = (),
+    days_per_run: int = DAYS_PER_RUN,
+) -> None:
     """Deliver history with each day of arrival as a load of its own: all of it, or some `days`.
 
-    Loading a day again replaces what that day wrote before and touches no other day. Messages
-    are first gathered by day, large days being split, so that each output gets few, full files.
+    Loading a day again replaces what that day wrote before in every sink, and touches no other
+    day. Days are loaded a run at a time. A run scans only the row groups that hold its days, and
+    its records are released before the next, so the work folder never holds the whole history.
     """
-    arrived = F.col("ingest_ts")
-    if days:
-        spans = ((arrived >= midnight(d)) & (arrived < midnight(d + timedelta(1))) for d in days)
-        envelopes = envelopes.where(reduce(or_, spans))
-    day = arrived.cast("date").cast("string")
-    by_day = envelopes.withColumn(LOAD, day).hint("rebalance", LOAD)
-    outputs.deliver(store(outputs.records(by_day), "records"), day)
+    day = F.col("ingest_ts").cast("date")
+    days = days or [found for (found,) in envelopes.select(day).distinct().collect()]
+    for run in batched(sorted(days, key=str), days_per_run):
+        arrived = envelopes.where(reduce(or_, map(_arrived_on, run)))
+        named = arrived.withColumn(LOAD, F.coalesce(day.cast("string"), F.lit(_UNDATED)))
+        names = F.explode(F.lit([str(each or _UNDATED) for each in run])).alias(LOAD)
+        with stored(outputs.records(named), "records") as records:
+            outputs.replace(records, outputs.spark.range(1).select(names))
 
 
 def replay_quarantine(outputs: Outputs, rules: Rules = RELAXED) -> DataFrame:
-    """Judge the reject table again under `rules`, and move what is now accepted to the tables.
+    """Judge the reject table again under `rules`, and deliver what is now accepted to every sink.
 
     Returns the new verdicts beside each `first_reason`. Recovered records join the load they came
-    with. They are added unless the table has them already, and only then leave the reject table,
-    so a replay that is interrupted or repeated neither loses nor doubles a delivery.
+    with. They are added to each sink that lacks them, and only then leave the reject table, so a
+    replay that is interrupted or repeated neither loses nor doubles a delivery.
     """
-    spark, rejects = outputs.spark, outputs.rejects
-    if outputs.options.table_format != "parquet":
+    spark, options = outputs.spark, outputs.options
+    if options.table_format != "parquet":
         raise ValueError("text tables don't say which deliveries they hold, so none can be merged")
-    convert = (FIX, STV) if outputs.options.keep_payloads else ()
-    retried = normalize(rejected_envelopes(rejects.read(spark)), rules, convert)
-    verdicts, load = store(retried, "verdicts"), F.col(LOAD)
-    (changed,) = verdicts.where(F.isnull("reason")).agg(F.collect_set(load)).first()
-    if not changed:
-        return verdicts
-
-    for table in outputs.tables.values():
-        present = table.read(spark).where(load.isin(changed)).select(*DELIVERY, LOAD)
-        recovered = table.rows(verdicts)
-        # Asking which table rows are among the few recovered ones spares the table a shuffle.
-        merged_before = look_up(present, recovered.select(present.columns), present.columns, "semi")
-        table.write_rows(look_up(recovered, merged_before, present.columns, "anti"), load, "append")
-    rejects.keep_only(verdicts.where(load.isin(changed)))
+    for stage in set(SINK_STAGES) - set(options.stages):
+        if any(has_partitions(spark, sink.path) for sink in outputs.folders[stage]):
+            raise ValueError(f"the {stage} stage has run here, so a replay must have it on too")
+
+    rules = replace(rules, full_values=options.rules.full_values)
+    retried = outputs.records(rejected_envelopes(outputs.rejects.read(spark)), rules=rules)
+    verdicts = store(retried, "verdicts")
+    recovered = verdicts.where(F.isnull("reason"))
+    if not recovered.isEmpty():
+        outputs.for_each_sink(recovered, FolderSink.merge, set(options.stages) - {"rejects"})
+        changed = recovered.select(LOAD).distinct()
+        outputs.rejects.replace(verdicts.join(changed, LOAD, "left_semi"), changed)
     return verdicts

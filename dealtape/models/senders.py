@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealtape.operators import ordered
 from dealtape.operators.fix_tables import (
     CANCEL,
     EXECUTION_REPORT,
@@ -15,7 +16,7 @@ from dealtape.operators.fix_tables import (
     REPLACE,
     fix_columns,
 )
-from dealtape.operators.frames import look_up, top_per_key
+from dealtape.operators.frames import look_up
 from dealtape.storage import store
 
 PROFILED_TYPES = (ORDER, REPLACE, CANCEL, QUOTE_REQUEST, QUOTE_ANSWER, QUOTE, EXECUTION_REPORT)
@@ -73,17 +74,17 @@ def _departure(name: str, least_spread: float) -> Column:
 
 def _rarity(name: str) -> Column:
     """How much less often the sender used this value than the value of a typical message."""
-    return F.expr(f"greatest(ln({name}_typical / {name}_uses), 0D)")
+    return F.expr(f"greatest(ln(try_divide({name}_typical, {name}_uses)), 0D)")
 
 
 def _typical(name: str) -> Column:
-    return F.expr(f"sum(pow({name}_uses, 2)) / sum({name}_uses) AS {name}_typical")
+    return F.expr(f"try_divide(sum(pow({name}_uses, 2)), sum({name}_uses)) AS {name}_typical")
 
 
 def _symbol_habits(messages: DataFrame) -> DataFrame:
     """Per sender and symbol: its uses and prices, beside the sender's typical uses and sizes."""
     by_symbol = messages.groupBy("sender", "symbol").agg(
-        F.count("*").alias("symbol_uses"), *_moments("price"), *_moments("size")
+        F.count("symbol").alias("symbol_uses"), *_moments("price"), *_moments("size")
     )
     size_moments = ("size_count", "size_sum", "size_squares")
     by_sender = by_symbol.groupBy("sender").agg(
@@ -100,21 +101,22 @@ def _hour_habits(messages: DataFrame) -> DataFrame:
 
 
 def score_unusual_messages(envelopes: DataFrame) -> DataFrame:
-    """Score how far each message about an instrument departs from its sender's habits.
+    """Score how far each FIX message that has a sender departs from that sender's habits.
 
     The score adds up four parts on a logarithmic scale: a rarely used instrument, a rarely used
     hour, a size far from the sender's usual, and a price far from their usual for the instrument.
+    A part that the message lacks counts as 0, so a logon is judged by its hour alone.
     """
     amounts = ["quantity", "fill_quantity", "limit_price", "fill_price", "bid"]
     messages = (
         fix_columns(envelopes, ["sender", "symbol", "sent_at", *amounts])
-        .where("sender != '' AND symbol != ''")
+        .where("sender != ''")
         .selectExpr(
             "delivery_id",
             "date(ingest_ts) AS day",
             "sender",
             "msg_type",
-            "symbol",
+            "nullif(symbol, '') AS symbol",
             "hour(coalesce(sent_at, ingest_ts)) AS hour",
             "ln(coalesce(quantity, fill_quantity)) AS size",
             "ln(coalesce(fill_price, limit_price, bid)) AS price",
@@ -144,6 +146,8 @@ def score_unusual_messages(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual_per_day(scored: DataFrame, places: int = 50) -> DataFrame:
-    """Each day's highest scores with their `place`: the work list for surveillance."""
-    return top_per_key(scored, ["day"], [F.desc("score"), F.asc("delivery_id")], places)
+def rank_within_days(scored: DataFrame) -> DataFrame:
+    """Add each message's `place` in its day, highest score first: the surveillance work list."""
+    sortable = scored.withColumn("negated", -F.col("score"))
+    measures = {"place": ordered.row_number()}
+    return ordered.in_order(sortable, ["day"], ["negated", "delivery_id"], measures).drop("negated")

@@ -35,10 +35,11 @@ def _field_columns() -> tuple[Column, ...]:
     return tuple(columns[field].alias(field) for field in ALL_FIELDS)
 
 
-def route_index(records: DataFrame) -> DataFrame:
+def route_index(records: DataFrame, *carried: str) -> DataFrame:
     """One document per accepted record, with its index. Fields of the other index are null."""
     return records.where(F.isnull("reason")).select(
         *PROVENANCE,
+        *carried,
         "stream",
         F.when(F.col("stream") == FIX_STREAM, FIX_INDEX).otherwise(TRADE_INDEX).alias("index_name"),
         F.lit(DOC_TYPE).alias("doc_type"),

@@ -1,110 +1,70 @@
-"""Free-form dashboard searches, ranked by BM25.
-
-A search is a list of terms that must all match; `OR` separates alternative lists, and `NOT`
-negates the next term. A term is a word or a quoted phrase, may be tied to a field as
-`field:term`, and may hold the wildcards `*` and `?`. Case doesn't matter.
-"""
+"""Ranking the matches of free-form dashboard searches by BM25."""
 
 import math
-import re
-import shlex
-from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealtape.operators import ordered
 from dealtape.operators.documents import ALL_FIELDS
-from dealtape.operators.frames import top_per_key
-from dealtape.schemas import ARRIVAL_ORDER
+from dealtape.operators.frames import union_all
+from dealtape.operators.search_text import Search, SearchBlock, clauses_of, search_blocks
+from dealtape.schemas import ARRIVAL_ORDER, PROVENANCE
 from dealtape.storage import store
 
 # The usual BM25 constants: how fast repeats stop counting, and how much length matters.
 K1 = 1.2
 B = 0.75
 
-_WILDCARDS = {"*": r"\S*", "?": r"\S"}
-
-
-@dataclass(frozen=True)
-class Term:
-    field: str | None
-    text: str
-
-    def frequency(self) -> Column:
-        """How often the term stands in a lower-cased document, and not inside a longer word."""
-        wanted, text = self.text.lower(), F.col(f"lower_{self.field or 'all'}")
-        body = "".join(_WILDCARDS.get(mark) or re.escape(mark) for mark in wanted)
-        pattern = rf"(?<![\p{{L}}\p{{N}}]){body}(?![\p{{L}}\p{{N}}])"
-        # A plain substring test spares most documents the much slower pattern.
-        mentioned = (text != "") & text.contains(max(re.split(r"[*?]", wanted), key=len))
-        return F.when(mentioned, F.regexp_count(text, F.lit(pattern))).otherwise(0)
 
+def _scored_matches(documents: DataFrame, block: SearchBlock) -> DataFrame:
+    """One scan counts the hits of all clauses; statistics and scores come from these counts."""
+    length = F.length(F.concat_ws("\n", *ALL_FIELDS)).alias("length")
+    counted = block.with_hits(documents).select(*PROVENANCE, "index_name", "id", length, "hits")
+    counted = store(counted.withColumn("row_no", F.monotonically_increasing_id()), "hits")
+    total, mean_length, *having = counted.selectExpr(
+        "count(*)",
+        "greatest(avg(length), 1)",
+        *(f"count_if(hits[{at}] > 0)" for at in block.clauses.values()),
+    ).first()
 
-def alternatives(search: str) -> list[list[tuple[Term, bool]]]:
-    """The search's alternatives, each as its terms and whether they are wanted or excluded."""
-    found, wanted = [[]], True
-    for word in shlex.split(search):
-        if word == "OR":
-            found.append([])
-        elif word == "NOT":
-            wanted = False
-        elif word != "AND":
-            field, _, text = word.partition(":")
-            term = Term(field, text) if text and field in ALL_FIELDS else Term(None, word)
-            found[-1].append((term, wanted))
-            wanted = True
-    if not wanted or not all(found):
-        raise ValueError(f"an operator lacks its term in the search {search!r}")
-    return found
+    def score(search: Search) -> str:
+        damping = f"{K1} * ({1 - B} + {B} * length / {mean_length}D)"
+        parts = ["0D"]
+        sought = {block.clauses[clause] for clause, wanted in clauses_of(search) if wanted}
+        for at in sorted(sought):
+            rarity = math.log((total + 1) / (having[at] + 0.5))
+            parts.append(f"{rarity * (K1 + 1)}D * hits[{at}] / (hits[{at}] + {damping})")
+        return " + ".join(parts)
+
+    scores = (
+        F.expr(f"if(search_id = {number}, {score(search)}, NULL)")
+        for number, search in block.searches.items()
+    )
+    matches = block.matches(counted).withColumn("score", F.coalesce(*scores, F.lit(0.0)))
+    return matches.drop("hits", "length")
 
 
-def ranked_search(documents: DataFrame, searches: Sequence[str], hits: int = 20) -> DataFrame:
-    """Each search's most relevant documents, the latest first among equals.
+def ranked_search(documents: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every match of every search, with its `place` and the search's `total_hits`.
 
-    One scan of the documents counts the terms of all searches. Corpus statistics and scores then
-    come from that narrow table of counts.
+    A wanted clause counts once for each field that it fits, and the latest document comes first
+    among equals. A search that finds nothing has one row without a place, and so has one that
+    isn't valid, with the `error`.
     """
-    parsed = {search: alternatives(search) for search in searches}
-    terms = dict.fromkeys(term for groups in parsed.values() for g in groups for term, _ in g)
-    column = {term: f"term_{number}" for number, term in enumerate(terms)}
-
-    def condition(groups) -> Column:
-        tests = (
-            " AND ".join(f"{column[term]} {'>' if wanted else '='} 0" for term, wanted in group)
-            for group in groups
-        )
-        return F.expr(" OR ".join(tests))
-
-    texts = {f"lower_{field}": F.lower(field) for field in ALL_FIELDS}
-    texts["lower_all"] = F.lower(F.concat_ws("\n", *ALL_FIELDS))
-    counted = documents.withColumns(texts).select(
-        *ARRIVAL_ORDER,
+    blocks = list(search_blocks(searches))
+    matches = union_all(*(_scored_matches(documents, block) for block, _ in blocks))
+    measures = {"from_last": ordered.row_number(), "total_hits": ordered.group_size()}
+    ranked = ordered.in_order(matches, ["search_id"], ["score", *ARRIVAL_ORDER, "row_no"], measures)
+    asked = union_all(*(errors for _, errors in blocks))
+    fruitless = asked.join(matches.select("search_id").distinct(), "search_id", "left_anti")
+    return union_all(ranked, fruitless).selectExpr(
+        "search_id",
+        "error",
+        "coalesce(total_hits, 0) AS total_hits",
+        "total_hits - from_last + 1 AS place",
+        "delivery_id",
         "index_name",
         "id",
-        F.length("lower_all").alias("length"),
-        *(term.frequency().alias(name) for term, name in column.items()),
-    )
-    counted = store(counted, "terms")
-    corpus = counted.selectExpr(
-        "count(*) AS documents",
-        "greatest(avg(length), 1) AS mean_length",
-        *(f"count_if({name} > 0) AS {name}" for name in column.values()),
-    ).first()
-
-    def score(groups) -> Column:
-        damping = f"{K1} * ({1 - B} + {B} * length / {corpus.mean_length}D)"
-        parts = ["0D"]
-        for name in sorted({column[term] for group in groups for term, wanted in group if wanted}):
-            rarity = math.log((corpus.documents + 1) / (corpus[name] + 0.5))
-            parts.append(f"{rarity * (K1 + 1)}D * {name} / ({name} + {damping})")
-        return F.expr(" + ".join(parts))
-
-    matched = F.array(*(F.when(condition(groups), search) for search, groups in parsed.items()))
-    matches = counted.withColumn("search", F.explode(matched)).where(F.isnotnull("search"))
-    scores = (F.when(F.col("search") == search, score(groups)) for search, groups in parsed.items())
-    best_first = [F.desc(name) for name in ("score", *ARRIVAL_ORDER)]
-    scored = matches.withColumn("score", F.coalesce(*scores))
-    return top_per_key(scored, ["search"], best_first, hits).select(
-        "search", "place", "delivery_id", "index_name", "id", "score"
+        "score",
     )

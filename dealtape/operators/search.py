@@ -8,14 +8,15 @@ it, through an equi-join. Neither side has to be small.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from dealtape.operators.documents import INDEX_FIELDS
-from dealtape.operators.frames import top_per_key
 from dealtape.schemas import ARRIVAL_ORDER, PROVENANCE
 from dealtape.session import built_once
 from dealtape.storage import store
 
 _FIELDS = [(index, field) for index, fields in INDEX_FIELDS.items() for field in fields]
+_KEPT = (*PROVENANCE, "stream", "id")
 
 # Prefixes are cut to one of these lengths, so that a document has few keys to be looked up by.
 _PREFIX_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
@@ -69,26 +70,55 @@ def _field_values() -> Column:
     return F.expr(f"array({', '.join(values)}) AS field_values")
 
 
+def _within_reach(searches: DataFrame) -> Column:
+    """A test that a stored index can skip files by: some search's filed field is in its bounds.
+
+    It has one term per indexed field, however many searches there are.
+    """
+    filed = F.expr("filter(intervals, i -> i.field_no = field_no)[0]")
+    bounds = searches.groupBy("field_no").agg(F.min(filed["low"]), F.max(filed["high"])).collect()
+    reach = F.lit(False)
+    for field_no, low, high in sorted(bounds):
+        index, field = _FIELDS[field_no]
+        value, last = F.col(field), high.removesuffix(b"\xff").decode()
+        below = value <= last
+        if high.endswith(b"\xff"):
+            below |= value.startswith(last)
+        reach |= (F.col("index_name") == index) & (value >= low.decode()) & below
+    return reach
+
+
 def match_searches(documents: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per search and document that meets all conditions of the search."""
     searches = store(_filed_searches(conditions), "searches")
+    # Documents that come with their JSON are read from an index, where a filter saves reading.
+    if "document" in documents.columns:
+        documents = documents.where(_within_reach(searches))
     # At most one row per indexed field and prefix length, however many searches there are.
     in_use = sorted(searches.select("field_no", "length").distinct().collect()) or [(0, 0)]
     keys = ", ".join(f"{no}, {length}, left(field_values[{no}], {length})" for no, length in in_use)
-    kept = (*PROVENANCE, "stream", "id")
-    keyed = documents.select(*kept, _field_values()).selectExpr(
+    keyed = documents.select(*_KEPT, _field_values()).selectExpr(
         "*", f"stack({len(in_use)}, {keys}) AS (field_no, length, prefix)"
     )
     return (
         keyed.join(searches, ["field_no", "length", "prefix"])
         .where("forall(intervals, i -> field_values[i.field_no] BETWEEN i.low AND i.high)")
-        .select("search_id", *kept)
+        .select("search_id", *_KEPT)
     )
 
 
 def search_documents(documents: DataFrame, conditions: DataFrame, hits: int = 20) -> DataFrame:
-    """Each search's latest matches with their `place`, and its number of matches in all."""
-    latest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-    matches = store(match_searches(documents, conditions), "matches")
-    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_hits"))
-    return top_per_key(matches, ["search_id"], latest_first, hits).join(totals, "search_id")
+    """Each search's latest matches with their `place`, and its number of matches in all.
+
+    A task hands on one count and `hits` matches per search. The bounded aggregate for that is the
+    one behind the pandas API; `pyspark.sql.functions` doesn't offer it yet.
+    """
+    by_arrival = F.struct(*dict.fromkeys([*ARRIVAL_ORDER, *_KEPT]))
+    latest = InternalFunction.collect_top_k(by_arrival, hits, reverse=False)
+    return (
+        match_searches(documents, conditions)
+        .groupBy("search_id")
+        .agg(F.count("*").alias("total_hits"), F.sort_array(latest, asc=False).alias("latest"))
+        .selectExpr("search_id", "total_hits", "posexplode(latest) AS (at, hit)")
+        .selectExpr("search_id", "at + 1 AS place", "hit.*", "total_hits")
+    )

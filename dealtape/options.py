@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from dealtape.operators.normalize import STRICT, Rules
+from dealtape.sources.envelopes import MESSAGE_KINDS, MessageKind
 
 QUEUE = "queue"
 TOPIC = "topic"
@@ -37,7 +38,10 @@ class IngestOptions:
     """The options of one ingestion job.
 
     name              names the job's progress and its share of the outputs; keep it on restart
-    transport         `queue` or `topic`, both for reading and for republishing
+    transport         read from the `queue`s or from the `topic`
+    decoder           what the messages are: `envelope`, `map`, `text` or `json` on queues, and
+                      `delimited` on the topic; the default is the first of its transport
+    republish_to      `queue` or `topic`; the default is the transport that is read
     paths             read the queues routed to paths 1 to this; outside 0 to 6 means 6. With
                       None, or without routes, every feed is read
     normalize         off drains the source and turns off every later stage
@@ -51,6 +55,8 @@ class IngestOptions:
 
     name: str = "ingest"
     transport: str = QUEUE
+    decoder: str | None = None
+    republish_to: str | None = None
     paths: int | None = 1
     normalize: bool = True
     tables: bool = True
@@ -72,13 +78,24 @@ class IngestOptions:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.name):
             raise ValueError(f"the name {self.name!r} can't be used in a folder name")
-        if self.transport not in (QUEUE, TOPIC):
-            raise ValueError(f"unknown transport {self.transport!r}")
+        if unknown := {self.transport, self.outbound_transport} - {QUEUE, TOPIC}:
+            raise ValueError(f"unknown transport {unknown.pop()!r}")
+        if self.decoder not in (None, *MESSAGE_KINDS):
+            raise ValueError(f"unknown decoder {self.decoder!r}")
         if self.table_format not in ("parquet", "text"):
             raise ValueError(f"unknown table format {self.table_format!r}")
         if unknown := set(self.partitions) - {"normalize", *SINK_STAGES}:
             raise ValueError(f"unknown stages in partitions: {sorted(unknown)}")
 
+    @property
+    def outbound_transport(self) -> str:
+        return self.republish_to or self.transport
+
+    @property
+    def message_kind(self) -> MessageKind:
+        usual = "delimited" if self.transport == TOPIC else "envelope"
+        return MESSAGE_KINDS[self.decoder or usual]
+
     @property
     def last_path(self) -> int | None:
         """The highest path number that is read."""

@@ -1,5 +1,6 @@
 """Jobs that take messages in and deliver them to tables, archive, indexes and outboxes."""
 
+import logging
 from dataclasses import replace
 from datetime import date
 from threading import Event
@@ -14,18 +15,17 @@ from dealtape.functions.fix import INDEXED_COLUMNS
 from dealtape.operators.frames import union_all
 from dealtape.operators.normalize import accepted
 from dealtape.options import QUEUE, SINK_STAGES, TOPIC, IngestOptions, Pace, select_stages
-from dealtape.schemas import TABLES
+from dealtape.schemas import DELIVERY
 from dealtape.sinks import archive
 from dealtape.sinks.bulk import BulkSink, Sender, unpack_requests
 from dealtape.sinks.outbox import Encoder, encode_for_reading
 from dealtape.sinks.outputs import Outputs
-from dealtape.sources.envelopes import decode_json_envelope, union_feeds
-from dealtape.sources.streams import in_batches
+from dealtape.sinks.tables import traced_records
+from dealtape.sources.envelopes import MESSAGE_KINDS, decode_json_envelope, union_feeds
 from dealtape.sources.tables import (
     feed_routes,
-    parsing_tasks,
     queue_envelopes,
-    read_for_parsing,
+    read_table,
     table_path,
     topic_envelopes,
 )
@@ -33,8 +33,9 @@ from dealtape.storage import work_folder
 from dealtape.streaming.ingest import receipts, start_ingest
 from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
+from dealtape.streaming.service import SERVICE_OPTIONS, Service
 
-_LANDED = {QUEUE: "queue_messages", TOPIC: "topic_records"}
+log = logging.getLogger(__name__)
 
 LAUNCHES = (
     IngestOptions(name="defaults"),
@@ -43,19 +44,11 @@ LAUNCHES = (
 )
 
 
-def _sized(spark: SparkSession, source: str, options: IngestOptions) -> IngestOptions:
-    """Spread the normalization of a source that has too few splits to occupy the cores."""
-    tasks = parsing_tasks(spark, source)
-    return replace(options, partitions={"normalize": tasks}) if tasks else options
-
-
 def _start(
     spark: SparkSession, data_dir: str, root: str, options: IngestOptions
 ) -> tuple[StreamingQuery, Outputs]:
-    source = table_path(data_dir, _LANDED[options.transport])
-    routes = feed_routes(spark, data_dir)
-    outputs = Outputs(spark, root, _sized(spark, source, options), routes)
-    return start_ingest(outputs, source), outputs
+    outputs = Outputs(spark, root, options, feed_routes(spark, data_dir))
+    return start_ingest(outputs, table_path(data_dir, options.message_kind.table)), outputs
 
 
 def _launch(
@@ -70,18 +63,22 @@ def _outputs(spark: SparkSession, output: str | None, *stages: str, **wiring) ->
     return Outputs(spark, output or work_folder(spark, "load"), select_stages(*stages), **wiring)
 
 
-def ingest_queue_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_queue_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Stream all queue feeds into tables, search indexes and outboxes; return both tables."""
-    outputs = _launch(spark, data_dir, output, IngestOptions(name="queues", paths=None))
+    outputs = _launch(spark, data_dir, output, IngestOptions(name="queues", paths=None, pace=pace))
     trade_columns = ("source_id", "content_type", "trade_id")
     return outputs.read("tables").select(
         "delivery_id", "feed", "stream", "id", *INDEXED_COLUMNS, *trade_columns
     )
 
 
-def ingest_topic_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_topic_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Stream the topic into tables, search indexes and the output topic; return whole records."""
-    options = IngestOptions(name="topic", transport=TOPIC, keep_payloads=True)
+    options = IngestOptions(name="topic", transport=TOPIC, keep_payloads=True, pace=pace)
     tables = _launch(spark, data_dir, output, options).read("tables")
     return tables.selectExpr(
         "shard",
@@ -98,14 +95,54 @@ def ingest_topic_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def ingest_text_tables_inline_raw(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Stream the queues into rolling text tables with the payload inlined; return each line."""
-    options = select_stages(
-        "tables", name="text_tables", table_format="text", inline_raw=True, trace_lines=True
-    )
+    """Stream the queues into rolling text tables with the payload inlined; read the lines back."""
+    as_text = {"table_format": "text", "inline_raw": True, "trace_lines": True}
+    options = select_stages("tables", name="text_tables", pace=pace, **as_text)
     outputs = _launch(spark, data_dir, output, options)
-    return outputs.line_trace.read(spark).select("delivery_id", "folder", "line")
+    written = {stream: table.read(spark) for stream, table in outputs.tables.items()}
+    return traced_records(outputs.line_trace.read(spark), written)
+
+
+def ingest_mixed_envelopes(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Stream map, text and JSON messages into shared sinks and the topic; trace each one."""
+    root, kinds = output or work_folder(spark, "mixed"), ("map", "text", "json")
+    launches = (
+        select_stages(*SINK_STAGES, name=kind, decoder=kind, republish_to=TOPIC, pace=pace)
+        for kind in kinds
+    )
+    queries, (outputs, *_) = zip(*(_start(spark, data_dir, root, options) for options in launches))
+    wait_for(*queries)
+
+    shown = {
+        "rejects": ["guid AS id", "reason"],
+        "tables": ["id", "stream"],
+        "archive": ["content"],
+        "index": ["document"],
+        "republish": ["topic", "body"],
+    }
+    found = (outputs.read(stage).selectExpr(*DELIVERY, *own) for stage, own in shown.items())
+    sources = (F.when(F.col("shard") == MESSAGE_KINDS[kind].shard, kind) for kind in kinds)
+    return (
+        union_all(*found)
+        .groupBy(F.coalesce(*sources).alias("source"), F.expr("delivery_id AS source_no"), "feed")
+        .agg(
+            *(F.max(name).alias(name) for name in ("id", "reason", "stream")),
+            F.count("stream").alias("table_rows"),
+            *(F.max(name).alias(name) for name in ("content", "document", "topic", "body")),
+        )
+    )
+
+
+def run_standing_service(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Launch ingestion, archive and feed monitors on what is new; report each feed's totals."""
+    landed, root = table_path(data_dir, "queue_messages"), output or work_folder(spark, "service")
+    return Service(spark, landed, root, replace(SERVICE_OPTIONS, pace=pace)).wait().status()
 
 
 def ingest_with_stage_switches(
@@ -131,30 +168,40 @@ def ingest_with_stage_switches(
 
 
 def resume_ingest_after_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, stop_after: str = "tables"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    stop_after: str = "tables",
 ) -> DataFrame:
     """A recovery drill: stop ingestion between two sinks, restart it, and list what the sinks hold.
 
-    The stop falls in the second batch, so the restart has a finished batch to leave alone, an
-    unfinished one to complete, and input that was never read. `output` must be new.
+    The stop falls in the batch that takes the job past half of its input. Given several batches,
+    the restart thus has finished ones to leave alone, one to complete, and input that was never
+    read. The drill fails if there are messages and it never came to the stop.
     """
-    landed = table_path(data_dir, "queue_messages")
-    source, pace = in_batches(spark, landed, TABLES["queue_messages"], batches=3)
-    options = _sized(spark, source, IngestOptions(name="drill", paths=None, pace=pace))
+    source = table_path(data_dir, "queue_messages")
+    options = IngestOptions(name="drill", paths=None, pace=pace)
     routes = feed_routes(spark, data_dir)
     outputs = Outputs(spark, output or work_folder(spark, "drill"), options, routes)
-    stopped = Event()
+    messages, stopped = read_table(spark, data_dir, "queue_messages").count(), Event()
 
     def stop(batch_id: int, stage: str) -> None:
-        if batch_id == 1 and stage == stop_after:
+        if stage != stop_after:
+            return
+        (received,) = receipts(outputs).read(spark).agg(F.sum("received")).first()
+        if received and 2 * received >= messages:
+            log.warning("recovery drill: stopping batch %d after the %s stage", batch_id, stage)
             stopped.set()
-            raise InterruptedError(f"recovery drill: stopping after the {stage} stage")
+            raise InterruptedError("stopped by the recovery drill")
 
     try:
         wait_for(start_ingest(outputs, source, after_stage=stop))
     except StreamingQueryException:
         if not stopped.is_set():
             raise
+    if messages and not stopped.is_set():
+        raise RuntimeError(f"the drill never got to stop after a stage named {stop_after!r}")
     wait_for(start_ingest(outputs, source))
 
     found = (
@@ -170,22 +217,31 @@ def relay_live_brokers(
     output: str | None = None,
     services: Services = Services(),
     pace: Pace = Pace(),
+    restarts: int = 3,
 ) -> DataFrame:
     """Relay both transports to brokers and a search service; account for each acknowledged batch.
 
     Only the `services` that are given are contacted. By default there are none: the landed tables
-    are read, and bulk requests and outbound messages are spooled to folders.
+    are read, and bulk requests and outbound messages are spooled to folders. If a service refuses
+    a batch, the relay is restarted and delivers it again, up to `restarts` times in all.
     """
     root = output or work_folder(spark, "relay")
     routes = feed_routes(spark, data_dir)
 
     def relay(transport: str) -> tuple[StreamingQuery, Outputs]:
-        landed = table_path(data_dir, _LANDED[transport])
         options = IngestOptions(name=transport, transport=transport, paths=None, pace=pace)
-        return start_relay(spark, landed, root, _sized(spark, landed, options), services, routes)
-
-    (from_queues, outputs), (from_topic, topic_outputs) = relay(QUEUE), relay(TOPIC)
-    wait_for(from_queues, from_topic)
+        landed = table_path(data_dir, options.message_kind.table)
+        return start_relay(spark, landed, root, options, services, routes)
+
+    for restarts_left in reversed(range(restarts + 1)):
+        (from_queues, outputs), (from_topic, topic_outputs) = relay(QUEUE), relay(TOPIC)
+        try:
+            wait_for(from_queues, from_topic)
+            break
+        except StreamingQueryException as failure:
+            if not restarts_left:
+                raise
+            log.warning("restarting the relay after: %s", failure)
 
     spooled = union_all(outputs.read("republish"), topic_outputs.read("republish"))
     requests = BulkSink(root, outputs.options.bulk_size).read(spark)
@@ -253,15 +309,20 @@ def archive_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_versions(accepted(queue_envelopes(spark, data_dir)))
 
 
-def republish_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def republish_queue(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Stream every queue message as XML to the outbox of its feed; read the outboxes back."""
-    outputs = _launch(spark, data_dir, output, select_stages("republish", name="republish"))
+    options = select_stages("republish", name="republish", pace=pace)
+    outputs = _launch(spark, data_dir, output, options)
     return outputs.read("republish").select("delivery_id", "feed", "destination", "body")
 
 
-def republish_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def republish_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Stream every topic record as unkeyed XML to the output topic's folder; read it back."""
-    options = select_stages("republish", name="republish", transport=TOPIC)
+    options = select_stages("republish", name="republish", transport=TOPIC, pace=pace)
     published = _launch(spark, data_dir, output, options).read("republish")
     return published.selectExpr("shard", "delivery_id AS seq", "topic", "message_key", "body")
 
@@ -302,8 +363,8 @@ def bulk_index(
 
 def ingest_landed_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load queue exports of JSON lines into the tables, and say what became of every line."""
-    envelopes = decode_json_envelope(read_for_parsing(spark, data_dir, "landed_lines"))
-    records = loads.load_batch(envelopes, _outputs(spark, output, "tables"), with_payload=True)
+    envelopes = decode_json_envelope(read_table(spark, data_dir, "landed_lines"))
+    records = loads.load_batch(envelopes, _outputs(spark, output, "tables"), keep_records=True)
     copied = ("guid", "filename", "effective_date", "termination_date")
     return records.select("line_id", "feed", *copied, "stream", "payload", "reason")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.operators import fix_tables, normalize, stv_tables, trade_tables
 from dealtape.sources import envelopes
-from dealtape.sources.tables import queue_envelopes, read_for_parsing, read_table
+from dealtape.sources.tables import queue_envelopes, read_table
 
 _DATES = ("effective_date", "termination_date")
 
@@ -49,7 +49,7 @@ def custom_decoder(
     decoder: envelopes.Decoder = envelopes.decode_text_by_content,
 ) -> DataFrame:
     """Decode text messages with the caller's decoder, then validate and route them as usual."""
-    decoded = envelopes.decode_with(read_for_parsing(spark, data_dir, "text_messages"), decoder)
+    decoded = envelopes.decode_with(read_table(spark, data_dir, "text_messages"), decoder)
     return normalize.normalize(decoded, convert=()).select(
         "message_id", "id", "payload_type", "stream", "tag35", "reason"
     )

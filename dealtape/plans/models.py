@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.models import formats, outcomes, senders, volume
+from dealtape.sources.envelopes import as_envelopes
 from dealtape.sources.tables import queue_envelopes, read_table
 
 TRAIN_FROM = date(2024, 2, 19)
@@ -38,9 +39,15 @@ def cluster_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's fifty FIX messages that depart most from their sender's habits."""
+    """Rank each day's FIX messages by how far they depart from their sender's habits."""
     scored = senders.score_unusual_messages(queue_envelopes(spark, data_dir))
-    return senders.most_unusual_per_day(scored)
+    return senders.rank_within_days(scored)
+
+
+def score_watched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each day's messages of the desks under surveillance in the same way."""
+    watched = as_envelopes(read_table(spark, data_dir, "watched_messages"))
+    return senders.rank_within_days(senders.score_unusual_messages(watched))
 
 
 def forecast_feed_volume(

@@ -1,90 +1,88 @@
 """Jobs that keep a result current from a stream.
 
-Each one handles what has landed, stops, and returns its result. Run again with the same `output`,
-it takes in only the files that have landed since.
+Each one handles what has landed, stops, and returns its result; with an interval in its `pace` it
+runs until it is stopped. Run again with the same `output`, it takes in only the files that have
+landed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.options import Pace
-from dealtape.schemas import TABLES
 from dealtape.sources.envelopes import as_envelopes, decode_delimited_envelope
-from dealtape.sources.streams import in_batches, read_queue, read_topic
-from dealtape.sources.tables import parsing_tasks, read_table, table_path
+from dealtape.sources.streams import read_queue, read_topic
+from dealtape.sources.tables import read_table, table_path
 from dealtape.storage import work_folder
 from dealtape.streaming import monitors, orders, resends, sessions, trades
 
 
-def _queue_stream(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
-    messages, tasks = read_queue(spark, path, pace), parsing_tasks(spark, path)
-    return as_envelopes(messages.repartition(tasks, "delivery_id") if tasks else messages)
+def _queue_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return as_envelopes(read_queue(spark, table_path(data_dir, "queue_messages"), pace))
 
 
-def _landed(data_dir: str) -> str:
-    return table_path(data_dir, "queue_messages")
-
-
-def stream_ingest_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Monitor messages, bytes and messages per second for each feed and minute."""
-    messages = read_queue(spark, _landed(data_dir))
-    return monitors.ingest_rates(messages, output or work_folder(spark, "rates")).finish()
+    root = output or work_folder(spark, "rates")
+    return monitors.ingest_rates(_queue_stream(spark, data_dir, pace), root, pace).finish()
 
 
 def stream_reject_rate_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Raise an alert when a tenth of a feed's messages in a sliding hour are rejected."""
-    envelopes = _queue_stream(spark, _landed(data_dir))
-    return monitors.reject_rate_alerts(envelopes, output or work_folder(spark, "alerts")).finish()
+    root = output or work_folder(spark, "alerts")
+    return monitors.reject_rate_alerts(_queue_stream(spark, data_dir, pace), root, pace).finish()
 
 
 def stream_search_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Alert users to every arriving message that matches one of their saved searches."""
-    envelopes = _queue_stream(spark, _landed(data_dir))
+    envelopes = _queue_stream(spark, data_dir, pace)
     conditions = read_table(spark, data_dir, "saved_searches")
     root = output or work_folder(spark, "alerts")
-    alerts = monitors.search_alerts(envelopes, conditions, root).finish()
+    alerts = monitors.search_alerts(envelopes, conditions, root, pace).finish()
     return alerts.select("search_id", "delivery_id", "id", "ingest_ts")
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Pass each topic message on once, although consumers replay it and senders resend it."""
-    envelopes = decode_delimited_envelope(read_topic(spark, table_path(data_dir, "topic_records")))
-    passed = resends.drop_resends(envelopes, output or work_folder(spark, "resends")).finish()
+    records = read_topic(spark, table_path(data_dir, "topic_records"), pace)
+    root = output or work_folder(spark, "resends")
+    passed = resends.drop_resends(decode_delimited_envelope(records), root, pace).finish()
     return passed.selectExpr(*resends.MESSAGE_KEY, "shard", "delivery_id AS seq")
 
 
 def stream_upsert_latest_trades(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Maintain the latest record per trade id by merging the stream in, batch by batch."""
-    source, pace = _landed(data_dir), Pace()
-    if output is None:
-        # A run that nothing will resume is free to cut the input into batches of its own.
-        source, pace = in_batches(spark, source, TABLES["queue_messages"], batches=3)
-    envelopes = _queue_stream(spark, source, pace)
-    return trades.upsert_latest_trades(envelopes, output or work_folder(spark, "trades")).finish()
+    root = output or work_folder(spark, "trades")
+    return trades.upsert_latest_trades(_queue_stream(spark, data_dir, pace), root, pace).finish()
 
 
 def stream_sender_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Group each FIX sender's messages into spells of activity by sending time."""
-    envelopes = _queue_stream(spark, _landed(data_dir))
-    return sessions.sender_sessions(envelopes, output or work_folder(spark, "sessions")).finish()
+    root = output or work_folder(spark, "sessions")
+    return sessions.sender_sessions(_queue_stream(spark, data_dir, pace), root, pace).finish()
 
 
 def stream_unanswered_orders(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Flag the orders that no execution report answered within five seconds."""
-    envelopes = _queue_stream(spark, _landed(data_dir))
-    return orders.unanswered_orders(envelopes, output or work_folder(spark, "orders")).finish()
+    root = output or work_folder(spark, "orders")
+    return orders.unanswered_orders(_queue_stream(spark, data_dir, pace), root, pace).finish()
 
 
-def stream_open_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_open_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the working quantity per instrument and side as orders open, fill and close."""
-    envelopes = _queue_stream(spark, _landed(data_dir))
-    return orders.open_orders(envelopes, output or work_folder(spark, "orders")).finish()
+    root = output or work_folder(spark, "orders")
+    return orders.open_orders(_queue_stream(spark, data_dir, pace), root, pace).finish()

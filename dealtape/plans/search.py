@@ -1,57 +1,84 @@
-"""Jobs that search and summarize the indexed documents and the archive."""
+"""Jobs that search and summarize the indexed documents and the archive.
+
+Given `stored`, the root of an earlier ingestion, a job reads the documents there and no raw feed.
+`days` then limits it to the folders of those days of arrival.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealtape.analytics import archive, traffic
+from dealtape.analytics.history import search_history
 from dealtape.loads import load_batch
 from dealtape.operators import relevance, search
-from dealtape.operators.documents import fix_documents, route_index
+from dealtape.operators.documents import FIX_INDEX, fix_documents, route_index
 from dealtape.operators.normalize import normalize, of_format
+from dealtape.operators.search_text import parse_search
 from dealtape.options import select_stages
-from dealtape.schemas import FIX
+from dealtape.schemas import FIX, TABLES
 from dealtape.sinks.outputs import Outputs
-from dealtape.sources.tables import queue_envelopes, read_for_parsing, read_table, topic_envelopes
+from dealtape.sources.history import open_history
+from dealtape.sources.tables import queue_envelopes, read_table, topic_envelopes
 from dealtape.storage import work_folder
 
 INVESTIGATION_TERMS = ("dispute", "unwind", "margin call")
 
-DASHBOARD_SEARCHES = (
-    "tag35:R AND tag609:FX*",
-    'tag600:"GOV * 20??" NOT tag49:VENUE_QX',
-    "EUR OR CHF OR tag609:IRS",
-    "contentType:RAW effectiveDate:2024-03-0? NOT terminationDate:2024*",
-)
-
 
-def _queue_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents(
+    spark: SparkSession, data_dir: str, stored: str | None, days: Sequence[date]
+) -> DataFrame:
+    if stored:
+        return open_history(spark, stored, days).documents
     return route_index(normalize(queue_envelopes(spark, data_dir), convert=()))
 
 
-def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _searches(spark: SparkSession, data_dir: str, texts: Sequence[str]) -> DataFrame:
+    """The dashboard's searches, or else the caller's, numbered from 1 and refused if not valid."""
+    if not texts:
+        return read_table(spark, data_dir, "dashboard_searches")
+    for text in texts:
+        parse_search(text)
+    return spark.createDataFrame(list(enumerate(texts, 1)), TABLES["dashboard_searches"])
+
+
+def activity_counts(
+    spark: SparkSession, data_dir: str, stored: str | None = None, days: Sequence[date] = ()
+) -> DataFrame:
     """Count the FIX messages on the topic by sender, message type and trade date."""
+    if stored:
+        documents = open_history(spark, stored, days).documents
+        return traffic.activity_counts(documents.where(F.col("index_name") == FIX_INDEX))
     records = normalize(of_format(topic_envelopes(spark, data_dir), FIX), convert=())
     return traffic.activity_counts(fix_documents(records))
 
 
-def dashboard_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_terms(
+    spark: SparkSession, data_dir: str, stored: str | None = None, days: Sequence[date] = ()
+) -> DataFrame:
     """List each day's ten most frequent values of the fields that the dashboard shows."""
-    return traffic.dashboard_top_terms(_queue_documents(spark, data_dir))
+    return traffic.dashboard_top_terms(_documents(spark, data_dir, stored, days))
 
 
-def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_documents(
+    spark: SparkSession, data_dir: str, stored: str | None = None, days: Sequence[date] = ()
+) -> DataFrame:
     """Run the saved searches, returning each one's twenty latest hits and its total."""
     conditions = read_table(spark, data_dir, "saved_searches")
-    hits = search.search_documents(_queue_documents(spark, data_dir), conditions)
+    hits = search.search_documents(_documents(spark, data_dir, stored, days), conditions)
     return hits.select("search_id", "place", "delivery_id", "id", "total_hits")
 
 
-def search_then_fetch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def search_then_fetch(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Index and archive the queues, run the saved searches, and fetch all messages of each hit."""
-    root = output or work_folder(spark, "evidence")
+    root = stored or output or work_folder(spark, "evidence")
     outputs = Outputs(spark, root, select_stages("index", "archive"))
-    load_batch(queue_envelopes(spark, data_dir), outputs)
+    if not stored:
+        load_batch(queue_envelopes(spark, data_dir), outputs)
     conditions = read_table(spark, data_dir, "saved_searches")
     hits = search.search_documents(outputs.read("index"), conditions)
     return archive.fetch_hits(hits, outputs.read("archive"))
@@ -61,11 +88,28 @@ def search_archive_text(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = INVESTIGATION_TERMS
 ) -> DataFrame:
     """Count words and phrases in the full text of archived messages, which no index covers."""
-    return archive.search_archive_text(read_for_parsing(spark, data_dir, "archive_files"), terms)
+    return archive.search_archive_text(read_table(spark, data_dir, "archive_files"), terms)
 
 
 def ranked_search(
-    spark: SparkSession, data_dir: str, searches: Sequence[str] = DASHBOARD_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    searches: Sequence[str] = (),
+    stored: str | None = None,
+    days: Sequence[date] = (),
+) -> DataFrame:
+    """Answer free-form searches with all their matches, the most relevant first."""
+    asked = _searches(spark, data_dir, searches)
+    return relevance.ranked_search(_documents(spark, data_dir, stored, days), asked)
+
+
+def search_stored_history(
+    spark: SparkSession,
+    data_dir: str,
+    searches: Sequence[str] = (),
+    stored: str | None = None,
+    days: Sequence[date] = (),
 ) -> DataFrame:
-    """Answer searches with wildcards and AND, OR and NOT, giving the twenty most relevant hits."""
-    return relevance.ranked_search(_queue_documents(spark, data_dir), searches)
+    """Count the matches of free-form searches in existing stores, and fetch their originals."""
+    asked = _searches(spark, data_dir, searches)
+    return search_history(open_history(spark, stored or data_dir, days), asked)

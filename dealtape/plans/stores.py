@@ -1,13 +1,19 @@
 """Jobs over the text tables and the file archive that earlier runs left behind."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtape.analytics import archive
+from dealtape.analytics import archive, history
 from dealtape.analytics.sketches import ArchiveFilter
+from dealtape.functions.fix import INDEXED_COLUMNS
+from dealtape.sources.history import legacy_stores
 from dealtape.sources.stores import archive_entries, stored_fix_table, stored_trade_table
 from dealtape.sources.tables import read_table
 from dealtape.storage import work_folder
 
+RETENTION_CUTOFF = datetime(2024, 1, 8)
+
 
 def register_stored_fix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the FIX text table as the view `stored_fix`, typed, with shifted lines flagged."""
@@ -57,6 +63,28 @@ def reconcile_tables_with_archive(spark: SparkSession, data_dir: str) -> DataFra
     return archive.reconcile_tables_with_archive(lines, files)
 
 
+def migrate_stored_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Move the text tables to current tables and indexes, rebuilding lost ids from the archive."""
+    root = output or work_folder(spark, "migrated")
+    migrated = history.migrate_history(*legacy_stores(spark, data_dir), root)
+    trade_columns = ("source_id", "content_type", "trade_id")
+    return migrated.select("line_id", "file_path", "stream", "id", *INDEXED_COLUMNS, *trade_columns)
+
+
+def expire_stored_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = RETENTION_CUTOFF,
+) -> DataFrame:
+    """Copy tables and archive without the expired ids, unless an audit case holds them."""
+    requests = read_table(spark, data_dir, "fetch_requests")
+    root = output or work_folder(spark, "retained")
+    return history.expire_history(*legacy_stores(spark, data_dir), requests, cutoff, root)
+
+
 def approx_archive_membership(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -48,5 +48,9 @@ TABLES = {
         "search_id bigint, index_name string, field_name string, match_kind string, "
         "term string, upper_term string"
     ),
+    "dashboard_searches": "search_id bigint, search_text string",
+    "watched_messages": (
+        f"delivery_id bigint, feed string, ingest_ts timestamp_ntz, {ENVELOPE_SCHEMA}"
+    ),
     "feed_routes": "feed string, path_no int, input_queue string, output_queue string",
 }

@@ -24,7 +24,7 @@ def archived_payload() -> Column:
 
 
 def archive_sink(root: str) -> FolderSink:
-    return FolderSink(f"{root}/archive", SCHEMA, archive_rows, split_by=("stream",))
+    return FolderSink(f"{root}/archive", SCHEMA, archive_rows, split_by=("stream",), by_day=True)
 
 
 def archive_versions(messages: DataFrame) -> DataFrame:

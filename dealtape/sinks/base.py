@@ -5,12 +5,18 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealtape.storage import has_partitions, no_rows
+from dealtape.operators.frames import look_up
+from dealtape.schemas import DELIVERY
+from dealtape.storage import exists, has_partitions, no_rows, stored
 
-# The partition column that says which load wrote a row: a stream's batch or a backfilled day.
+# The partition column that says which load wrote a row: a stream's batch, an input file of a
+# batch job, or a backfilled day.
 LOAD = "load"
+# The partition column with the date of `ingest_ts`.
+DAY = "day"
 
 
 class Sink(Protocol):
@@ -18,6 +24,10 @@ class Sink(Protocol):
 
     def write(self, records: DataFrame, load: Column) -> None: ...
 
+    def replace(self, records: DataFrame, loads: DataFrame) -> None:
+        """Write records, each of which names its load, as the whole content of `loads`."""
+        self.write(records, F.col(LOAD))
+
 
 def _unchanged(records: DataFrame) -> DataFrame:
     return records
@@ -25,35 +35,86 @@ def _unchanged(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Files under `path`, in a folder per value of `split_by` and, within it, per load.
+    """Files under `path`, in a folder per value of `split_by`, perhaps per day, and per load.
 
     Writing a load replaces that load's folders and no others, which makes a replay harmless.
     `rows` turns records into rows that have at least the columns of `schema`.
+
+    A folder that a new version of its load has no rows for is not removed. Its files are listed
+    under `_superseded`, which `read` honours and a retention policy can act on.
     """
 
     path: str
     schema: str
     rows: Callable[[DataFrame], DataFrame] = _unchanged
     split_by: tuple[str, ...] = ()
+    by_day: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str | int] = field(default_factory=dict)
 
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        return (*self.split_by, DAY, LOAD) if self.by_day else (*self.split_by, LOAD)
+
+    @property
+    def _superseded(self) -> str:
+        return f"{self.path}/_superseded/files"
+
     def write(self, records: DataFrame, load: Column) -> None:
-        self.write_rows(self.rows(records), load, "overwrite")
+        self._write_rows(self.rows(records), load, "overwrite")
+
+    def replace(self, records: DataFrame, loads: DataFrame) -> None:
+        """Write `records` as the whole content of `loads`, even of those that get no row now."""
+        spark, load = records.sparkSession, F.col(LOAD)
+
+        def files() -> DataFrame:
+            return self._scan(spark).join(loads, LOAD, "left_semi").select("file").distinct()
 
-    def write_rows(self, rows: DataFrame, load: Column, mode: str) -> None:
-        """Write finished rows, to `overwrite` their loads or to `append` to them."""
-        stored = rows.select(*StructType.fromDDL(self.schema).names, load.alias(LOAD))
-        writer = stored.write.format(self.file_format).partitionBy(*self.split_by, LOAD)
+        if not has_partitions(spark, self.path):
+            self.write(records, load)
+            return
+        with stored(files(), "earlier-files") as earlier:
+            self.write(records, load)
+            left_over = files().join(earlier, "file", "left_semi")
+            if not (earlier.isEmpty() or left_over.isEmpty()):
+                left_over.write.mode("append").text(self._superseded)
+
+    def merge(self, records: DataFrame) -> None:
+        """Add each record to the load that it names, unless that load has its delivery already."""
+        rows, key = self.rows(records), [*DELIVERY, LOAD]
+        present = self.read(records.sparkSession).join(rows.select(LOAD), LOAD, "left_semi")
+        # Asking which stored rows are among the few new ones spares the stored rows a shuffle.
+        merged_before = look_up(present.select(key), rows.select(key), key, "left_semi")
+        self._write_rows(look_up(rows, merged_before, key, "left_anti"), F.col(LOAD), "append")
+
+    def _write_rows(self, rows: DataFrame, load: Column, mode: str) -> None:
+        columns = [*StructType.fromDDL(self.schema).names, load.alias(LOAD)]
+        if self.by_day:
+            columns.append(F.col("ingest_ts").cast("date").alias(DAY))
+        writer = rows.select(columns).write.format(self.file_format).partitionBy(*self._levels)
         writer.mode(mode).options(partitionOverwriteMode="dynamic", **self.options).save(self.path)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        """The current rows, each with the path of its `file` below this sink's."""
+        schema = f"{self.schema}, {LOAD} string" + (f", {DAY} date" if self.by_day else "")
+        if not has_partitions(spark, self.path):
+            return no_rows(spark, f"{schema}, file string")
+        reader = spark.read.format(self.file_format).options(**self.options).schema(schema)
+        file = F.substring_index("_metadata.file_path", "/", -1 - len(self._levels))
+        rows = reader.load(self.path).withColumn("file", file)
+        if not exists(spark, self._superseded):
+            return rows
+        return rows.join(spark.read.text(self._superseded).toDF("file"), "file", "left_anti")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything written so far."""
-        schema = f"{self.schema}, {LOAD} string"
-        if not has_partitions(spark, self.path):
-            return no_rows(spark, schema)
-        reader = spark.read.format(self.file_format).options(**self.options)
-        return reader.schema(schema).load(self.path)
+        return self._scan(spark).drop("file")
+
+
+def load_name(prefix: str, *identity: str) -> Column:
+    """An aggregate that names a load after the `identity` of its rows, whatever their order."""
+    fingerprint = F.xxhash64(F.count("*"), F.sum(F.xxhash64(*identity).cast("decimal(38)")))
+    return F.format_string("%s-%016x", F.lit(prefix), fingerprint).alias(LOAD)
 
 
 def text_columns(*names: str) -> str:

@@ -1,11 +1,12 @@
 """Republishing to running brokers. A failure fails the batch, which is then delivered again."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 
-from dealtape.options import IngestOptions
+from dealtape.options import TOPIC, IngestOptions
+from dealtape.sinks.base import Sink
 from dealtape.sinks.outbox import Encoder, encode_as_xml, republish_queue, republish_topic
 
 # Publishes one task's rows of (destination, body), and returns once the broker has them all.
@@ -13,11 +14,15 @@ Publisher = Callable[[Iterator[Row]], None]
 
 
 @dataclass(frozen=True)
-class KafkaSink:
-    """Republishes to a Kafka topic, at least once. Needs Spark's Kafka connector."""
+class KafkaSink(Sink):
+    """Republishes to a Kafka topic, at least once. Needs Spark's Kafka connector.
+
+    `settings` are those of Kafka's own producer, such as `linger.ms`, and override the defaults.
+    """
 
     servers: str
     options: IngestOptions
+    settings: Mapping[str, str] = field(default_factory=dict)
     encoder: Encoder = encode_as_xml
 
     def rows(self, records: DataFrame) -> DataFrame:
@@ -29,6 +34,7 @@ class KafkaSink:
             "kafka.bootstrap.servers": self.servers,
             "kafka.acks": "all",
             "kafka.compression.type": "snappy" if self.options.compress else "none",
+            **{f"kafka.{name}": value for name, value in self.settings.items()},
         }
 
     def write(self, records: DataFrame, load: Column) -> None:
@@ -36,13 +42,18 @@ class KafkaSink:
 
 
 @dataclass(frozen=True)
-class QueueSink:
-    """Republishes to queues through the caller's broker client, at least once."""
+class PublisherSink(Sink):
+    """Republishes to queues or to a topic through the caller's broker client, at least once."""
 
     publish: Publisher
+    options: IngestOptions
     routes: DataFrame | None
     encoder: Encoder = encode_as_xml
 
     def write(self, records: DataFrame, load: Column) -> None:
-        outbound = republish_queue(records, self.routes, self.encoder)
+        if self.options.outbound_transport == TOPIC:
+            outbound = republish_topic(records, self.options.output_topic, self.encoder)
+            outbound = outbound.selectExpr("topic AS destination", "body")
+        else:
+            outbound = republish_queue(records, self.routes, self.encoder)
         outbound.select("destination", "body").foreachPartition(self.publish)

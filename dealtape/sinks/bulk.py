@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtape.functions.text import after_first, glue
-from dealtape.sinks.base import LOAD, FolderSink
+from dealtape.sinks.base import LOAD, FolderSink, load_name
 from dealtape.sinks.index import index_documents
 
 # Sends one request's body, and raises if any of its documents was refused. Runs on the executors.
@@ -152,6 +152,11 @@ class BulkSink:
                 f"{failed} bulk requests failed, one with {example}; see {self.outcomes.path}"
             )
 
+    def replace(self, records: DataFrame, loads: DataFrame) -> None:
+        """Spool several loads as one, named after them, since a request may mix their documents."""
+        (name,) = loads.agg(load_name("loads", LOAD)).first()
+        self.write(records, F.lit(name))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per spooled request, with the `body` to send and its number of `documents`."""
         first_line, rest = F.substring_index("value", "\n", 1), after_first("value", "\n")

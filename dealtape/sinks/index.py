@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 
 from dealtape.operators.documents import ALL_FIELDS, documents_to_json, route_index
 from dealtape.schemas import PROVENANCE_SCHEMA
-from dealtape.sinks.base import FolderSink, text_columns
+from dealtape.sinks.base import LOAD, FolderSink, text_columns
 
 
 def index_documents(records: DataFrame) -> DataFrame:
     """Each accepted record's document, both as columns to search and as JSON to send."""
-    return documents_to_json(route_index(records))
+    return documents_to_json(route_index(records, *{LOAD}.intersection(records.columns)))
 
 
 def index_sink(root: str) -> FolderSink:
     texts = text_columns("stream", "doc_type", *ALL_FIELDS, "document", "index_name")
     schema = f"{PROVENANCE_SCHEMA}, {texts}"
-    return FolderSink(f"{root}/index", schema, index_documents, split_by=("index_name",))
+    return FolderSink(f"{root}/index", schema, index_documents, ("index_name",), by_day=True)

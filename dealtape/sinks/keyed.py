@@ -1,26 +1,44 @@
 """A Parquet table of one row per key that is kept current by numbered upserts."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealtape.operators.frames import last_per_key
-from dealtape.storage import child_names, exists, no_rows
+from dealtape.storage import child_names, exists, no_rows, remove_own_folder
 
 # An upsert's row with this flag set takes its key out of the table.
 REMOVED = "removed"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_FOLDER = re.compile(r"(\d+)-(?:changes|level(\d+)-from(\d+))")
+
+
+class _Run(NamedTuple):
+    """A folder with the outcome of upserts `first` to `last`, merged `level` times."""
+
+    last: int
+    level: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        kind = f"level{self.level}-from{self.first}" if self.level else "changes"
+        return f"{self.last:012d}-{kind}"
 
 
 class KeyedTable:
     """An upsert writes only the rows it changes, in a folder of its own; the highest number wins.
 
-    Every `snapshot_every` upserts the whole table is written once, so that a reader never has to
-    combine more folders than that. A folder counts once its write has finished. Nothing is ever
-    deleted: folders before the second latest snapshot can be left to a retention policy.
+    Whenever `merge_every` folders of one level have gathered, they are merged into one of the
+    next. So a row is rewritten, and a reader combines folders, only logarithmically often in the
+    number of upserts. A folder counts once its write has finished.
+
+    Merged folders stay until the next merge, for readers that are still at work. Then those that
+    this object wrote are removed. Those of earlier runs never are; `superseded` lists them.
     """
 
     def __init__(
@@ -29,60 +47,70 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 50,
+        merge_every: int = 16,
     ) -> None:
         self.spark, self.path, self.keys = spark, path, list(keys)
-        self.snapshot_every = snapshot_every
+        self.merge_every = merge_every
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, {REMOVED} boolean, upsert_no bigint"
-
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:012d}-{kind}"
+        self._own_folders: set[str] = set()
+
+    def _folder(self, run: _Run) -> str:
+        return f"{self.path}/{run.name}"
+
+    def _runs(self) -> tuple[list[_Run], list[_Run]]:
+        """The finished folders that make up the table, newest first, and those that they cover."""
+        names = filter(None, map(_FOLDER.fullmatch, child_names(self.spark, self.path)))
+        runs = (_Run(int(name[1]), int(name[2] or 0), int(name[3] or name[1])) for name in names)
+        current, covered = [], []
+        for run in sorted(runs, reverse=True):
+            if current and run.last >= current[-1].first:
+                covered.append(run)
+            elif exists(self.spark, f"{self._folder(run)}/_SUCCESS"):
+                current.append(run)
+        return current, covered
 
     def has(self, number: int) -> bool:
         """Whether this upsert has been applied."""
-        return exists(self.spark, f"{self._folder(number, _CHANGES)}/_SUCCESS")
-
-    def _current_folders(self, before: int | None) -> list[str]:
-        """The latest finished snapshot and the changes after it."""
-        folders = []
-        for name in sorted(child_names(self.spark, self.path), reverse=True):
-            number, _, kind = name.partition("-")
-            in_range = kind in (_CHANGES, _SNAPSHOT) and (before is None or int(number) < before)
-            if in_range and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders.append(f"{self.path}/{name}")
-                if kind == _SNAPSHOT:
-                    break
-        return folders
-
-    def _combine(self, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self._stored_schema).select(*self._columns)
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(folders) > 1:
-            rows = last_per_key(rows, self.keys, ["upsert_no"])
-        return rows.where(~F.col(REMOVED)).select(*self._columns)
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was `before` an upsert.
-
-        `among` holds values of some or all key columns. Other rows are dropped before they are
-        shuffled, so that a merge pays for little more than the rows it touches.
-        """
-        return self._combine(self._current_folders(before), among)
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        return any(run.first <= number <= run.last for run in self._runs()[0])
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs."""
+        return [self._folder(run) for run in self._runs()[1]]
+
+    def _latest(self, runs: list[_Run]) -> DataFrame:
+        if not runs:
+            return no_rows(self.spark, self._stored_schema)
+        rows = self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, runs))
+        return last_per_key(rows, self.keys, ["upsert_no"]) if len(runs) > 1 else rows
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._latest(self._runs()[0]).where(~F.col(REMOVED)).select(*self._columns)
+
+    def _write(self, rows: DataFrame, run: _Run) -> None:
         removed = F.expr(f"{REMOVED} IS TRUE") if REMOVED in rows.columns else F.lit(False)
-        numbered = F.lit(number).cast("bigint").alias("upsert_no")
+        numbered = F.lit(run.last).cast("bigint").alias("upsert_no")
         writer = rows.select(*self._columns, removed.alias(REMOVED), numbered).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(number, kind))
+        writer.mode("overwrite").parquet(self._folder(run))
+        self._own_folders.add(self._folder(run))
+
+    def _due_for_merging(self) -> tuple[list[_Run], bool]:
+        """The newest folders if there are enough of one level, and whether that is all."""
+        current = self._runs()[0]
+        due = [run for run in current[: self.merge_every] if run.level == current[0].level]
+        return due if len(due) == self.merge_every else [], due == current
 
     def upsert(self, rows: DataFrame, number: int) -> None:
-        """Insert, update or remove `rows`, one per key. Repeating a number replaces that upsert."""
-        self._write(rows, number, _CHANGES)
-        folders = self._current_folders(before=number + 1)
-        if len(folders) > self.snapshot_every:
-            self._write(self._combine(folders), number, _SNAPSHOT)
+        """Insert, update or remove `rows`, one per key. Repeating an upsert changes nothing."""
+        self._write(rows, _Run(number, 0, number))
+        due, is_all = self._due_for_merging()
+        for folder in self._own_folders.intersection(self.superseded()) if due else ():
+            remove_own_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+        while due:
+            # A removal has to be remembered for as long as an older folder may hold its key.
+            merged = self._latest(due).where(~(F.col(REMOVED) & F.lit(is_all)))
+            self._write(merged, _Run(due[0].last, due[0].level + 1, due[-1].first))
+            due, is_all = self._due_for_merging()

@@ -1,7 +1,7 @@
 """All outputs of an ingestion job under one root folder, and delivery of records to them."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtape.operators.frames import union_all
-from dealtape.operators.normalize import normalize, with_xml
+from dealtape.operators.normalize import Rules, normalize, with_xml
 from dealtape.options import TOPIC, IngestOptions
 from dealtape.schemas import FIX, FIX_STREAM, STV, TRADE_STREAM
 from dealtape.session import built_once
@@ -54,7 +54,7 @@ class Outputs:
         self.rejects = reject_sink(root)
         self.tables = {name: table_sink(root, name, options) for name in (FIX_STREAM, TRADE_STREAM)}
         self.line_trace = line_trace_sink(root, options)
-        if options.transport == TOPIC:
+        if options.outbound_transport == TOPIC:
             outbox = topic_outbox_sink(root, options, encoder)
         else:
             outbox = queue_outbox_sink(root, options, routes, encoder)
@@ -82,13 +82,15 @@ class Outputs:
             for stage in self.sinks
         }
 
-    def records(self, envelopes: DataFrame, with_payload: bool = False) -> DataFrame:
+    def records(
+        self, envelopes: DataFrame, with_payload: bool = False, rules: Rules | None = None
+    ) -> DataFrame:
         """Normalize envelopes as far as all of these sinks have it in common.
 
         The payload is null unless a sink stores it or the caller asks for it.
         """
-        options = self.options
-        records = normalize(self._spread(envelopes, "normalize"), options.rules, self._shared_xml)
+        options, rules = self.options, rules or self.options.rules
+        records = normalize(self._spread(envelopes, "normalize"), rules, self._shared_xml)
         stored = options.archive or options.republish or options.inline_raw or options.keep_payloads
         slim = records.withColumns(_slim_columns(stored or with_payload))
         return slim.drop("plain_bytes", "computed_checksum")
@@ -99,11 +101,21 @@ class Outputs:
 
     def deliver(self, records: DataFrame, load: Column, stages: Sequence[str] = ()) -> None:
         """Write cached or stored records to the sinks, side by side, and wait for all of them."""
-        chosen = [(stage, sink) for stage in stages or self.sinks for sink in self.sinks[stage]]
+        self.for_each_sink(records, lambda sink, own: sink.write(own, load), stages or self.sinks)
+
+    def replace(self, records: DataFrame, loads: DataFrame) -> None:
+        """Deliver records, each of which names its load, as the whole content of `loads`."""
+        self.for_each_sink(records, lambda sink, own: sink.replace(own, loads), self.sinks)
+
+    def for_each_sink(
+        self, records: DataFrame, act: Callable[[Sink, DataFrame], None], stages: Iterable[str]
+    ) -> None:
+        """Call `act` for the sinks of these stages side by side, each with its records."""
+        chosen = [(stage, sink) for stage in stages for sink in self.sinks[stage]]
 
         def write(stage: str, sink: Sink) -> None:
             spread = self._spread(records, stage)
-            sink.write(with_xml(spread, self._own_xml[stage], self.options.rules), load)
+            act(sink, with_xml(spread, self._own_xml[stage], self.options.rules))
 
         with ThreadPoolExecutor(max(len(chosen), 1)) as pool:
             in_this_job = inheritable_thread_target(records.sparkSession)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from dealtape.functions.fix import INDEXED_COLUMNS
 from dealtape.functions.text import replace_each
+from dealtape.operators.frames import look_up, union_all
 from dealtape.options import IngestOptions
-from dealtape.schemas import FIX_STREAM, PROVENANCE_SCHEMA, TABLE_FOLDERS, TRADE_STREAM
-from dealtape.sinks.base import FolderSink, text_columns
+from dealtape.schemas import DELIVERY, FIX_STREAM, PROVENANCE_SCHEMA, TABLE_FOLDERS, TRADE_STREAM
+from dealtape.sinks.base import LOAD, FolderSink, text_columns
 
 TABLE_COLUMNS = {
     FIX_STREAM: ("id", *INDEXED_COLUMNS),
@@ -45,37 +46,58 @@ def table_sink(root: str, stream: str, options: IngestOptions) -> FolderSink:
             path,
             text_columns("value"),
             lambda records: own(records).withColumn("value", text_line(stream, options)),
+            by_day=True,
             file_format="text",
             options={**roll_files(options), "lineSep": "\n"},
         )
 
-    names = ["stream", *TABLE_COLUMNS[stream]]
-    if options.inline_raw:
-        names.append("raw")
+    inlined = {"raw": inline_raw("payload")} if options.inline_raw else {}
+    names = ["stream", *TABLE_COLUMNS[stream], *inlined]
     if options.keep_payloads:
         names += ["xml_message", "payload"]
     return FolderSink(
         path,
         f"{PROVENANCE_SCHEMA}, {text_columns(*names)}",
-        lambda records: own(records).withColumn("raw", inline_raw("payload")),
+        lambda records: own(records).withColumns(inlined),
+        by_day=True,
         options=roll_files(options),
     )
 
 
 def line_trace_sink(root: str, options: IngestOptions) -> FolderSink:
-    """Which delivery gave which line of the text tables, whose files have no room to say so."""
+    """The digests of the lines that each delivery gave, since text tables have no room to say so.
+
+    A record takes up several lines if one of its fields holds a line feed.
+    """
 
     def rows(records: DataFrame) -> DataFrame:
-        def by_stream(of_stream) -> Column:
-            is_fix = F.col("stream") == FIX_STREAM
-            return F.when(is_fix, of_stream(FIX_STREAM)).otherwise(of_stream(TRADE_STREAM))
-
-        return records.where(F.isnull("reason")).withColumns(
-            {
-                "folder": by_stream(TABLE_FOLDERS.get),
-                "line": by_stream(lambda stream: text_line(stream, options)),
-            }
-        )
+        is_fix = F.col("stream") == FIX_STREAM
+        fix_line, trade_line = (text_line(stream, options) for stream in (FIX_STREAM, TRADE_STREAM))
+        lines = F.split(F.when(is_fix, fix_line).otherwise(trade_line), "\n")
+        digests = F.transform(lines, lambda line: F.xxhash64(line))
+        return records.where(F.isnull("reason")).withColumn("digests", digests)
 
-    schema = f"{PROVENANCE_SCHEMA}, {text_columns('folder', 'line')}"
+    schema = f"{PROVENANCE_SCHEMA}, stream string, digests array<bigint>"
     return FolderSink(f"{root}/line_trace", schema, rows)
+
+
+def traced_records(trace: DataFrame, text_tables: dict[str, DataFrame]) -> DataFrame:
+    """The `folder` and `line` that the files of each stream hold for each traced `delivery_id`."""
+    found = (
+        table.withColumns({"stream": F.lit(stream), "folder": F.lit(TABLE_FOLDERS[stream])})
+        for stream, table in text_tables.items()
+    )
+    key = ["stream", LOAD, "digest"]
+    lines = union_all(*found).withColumn("digest", F.xxhash64("value"))
+    traced = trace.selectExpr(
+        "*", "size(digests) AS pieces", "posexplode(digests) AS (piece, digest)"
+    )
+    pieces = look_up(traced, lines.select(*key, "folder", "value").distinct(), key, "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "value")))["value"]
+    rejoined = (
+        pieces.where("pieces > 1")
+        .groupBy(*DELIVERY, LOAD, "folder")
+        .agg(F.array_join(in_order, "\n").alias("value"))
+    )
+    whole = union_all(pieces.where("pieces = 1"), rejoined)
+    return whole.selectExpr("delivery_id", "folder", "value AS line")

@@ -1,5 +1,7 @@
 """Readers for what earlier systems left behind: delimited text tables and one file per message."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from dealtape.functions.fix import INDEXED_COLUMNS
 from dealtape.functions.text import empty_to_null, utf8_text
 from dealtape.functions.values import compact_date, fix_time
 from dealtape.operators.frames import with_evaluated
-from dealtape.schemas import FIX_STREAM, TABLE_FOLDERS, TRADE_STREAM
+from dealtape.schemas import FIX_STREAM, TABLE_FOLDERS, TABLES, TRADE_STREAM
+from dealtape.storage import child_names, exists, no_rows
 
 ARCHIVE_ROOT = "/input/"
 
@@ -16,11 +19,22 @@ _FORM_START = '<?xml version="1.0" ?>\n<message>'
 _FORM_END = "</message>"
 
 
+def _folders(spark: SparkSession, parent: str, names: Iterable[str]) -> list[str]:
+    return [f"{parent}/{name}" for name in names if exists(spark, f"{parent}/{name}")]
+
+
 def read_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lines of the text tables under `tables_dir`, with their folder and file name."""
+    """The lines of the text tables under `tables_dir`, with their folder and file name.
+
+    A `line_id` tells the lines of one read apart, and is the same as long as the splits are.
+    """
+    found = _folders(spark, tables_dir, TABLE_FOLDERS.values())
+    if not found:
+        raise FileNotFoundError(f"there are no text tables under {tables_dir}")
     folders = "|".join(TABLE_FOLDERS.values())
-    lines = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(tables_dir)
+    lines = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(found)
     return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
         F.regexp_extract("_metadata.file_path", f".*/({folders})/", 1).alias("folder"),
         F.col("_metadata.file_name"),
         F.col("value").alias("line_text"),
@@ -28,16 +42,29 @@ def read_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_archive_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The files of an archive with a folder per stream, with paths as if it lay in ARCHIVE_ROOT."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(archive_dir)
+    """The files of an archive with a folder per stream, with paths as if it lay in ARCHIVE_ROOT.
+
+    The text tables are passed over if they lie beside the streams' folders.
+    """
+    names = set(child_names(spark, archive_dir)) - set(TABLE_FOLDERS.values())
+    if not names:
+        return no_rows(spark, TABLES["archive_files"])
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     utc = F.to_utc_timestamp("modificationTime", F.current_timezone())
-    return files.select(
+    return reader.load(_folders(spark, archive_dir, sorted(names))).select(
         F.concat(F.lit(ARCHIVE_ROOT), F.substring_index("path", "/", -2)).alias("file_path"),
         utc.cast("timestamp_ntz").alias("modified_ts"),
         utf8_text(F.col("content")).alias("file_text"),
     )
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add the `id` before the first comma, and the `stream`: null for empty and foreign lines."""
+    folder = F.when(F.col("line_text") != "", F.col("folder"))
+    stream = F.coalesce(*(F.when(folder == name, stream) for stream, name in TABLE_FOLDERS.items()))
+    return lines.withColumns({"stream": stream, "id": F.substring_index("line_text", ",", 1)})
+
+
 def _split_lines(lines: DataFrame, stream: str) -> DataFrame:
     own = lines.where(F.col("folder") == TABLE_FOLDERS[stream])
     return with_evaluated(own, {"pieces": F.split("line_text", ",")})
@@ -90,9 +117,9 @@ def _archive_stream() -> Column:
     )
 
 
-def archive_entries(files: DataFrame) -> DataFrame:
-    """The files in a stream's folder, with their `stream`, `id` and the `copy_no` in `id(N)`."""
-    entries = files.withColumn("stream", _archive_stream()).where(F.isnotnull("stream"))
+def with_entry_ids(files: DataFrame) -> DataFrame:
+    """Add `stream`, `id` and the `copy_no` in `id(N)`; all null outside the streams' folders."""
+    entries = files.withColumn("stream", _archive_stream())
     name = F.substr("file_path", F.length("stream") + (len(ARCHIVE_ROOT) + 2))
     numbered = r"\((\d{1,9})\)\z"
     return entries.withColumns(
@@ -103,6 +130,11 @@ def archive_entries(files: DataFrame) -> DataFrame:
     )
 
 
+def archive_entries(files: DataFrame) -> DataFrame:
+    """The files in a stream's folder, with their `stream`, `id` and `copy_no`."""
+    return with_entry_ids(files).where(F.isnotnull("stream"))
+
+
 def stray_files(files: DataFrame) -> DataFrame:
     """The files that lie in no stream's folder."""
     return files.where(_archive_stream().isNull())

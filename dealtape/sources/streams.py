@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from dealtape.options import Pace
 from dealtape.schemas import TABLES
-from dealtape.sources.tables import WORTH_A_TASK_BYTES
-from dealtape.storage import is_file, size_in_bytes, work_folder
+from dealtape.storage import is_file
 
 _BYTES_PER_CORE = 128 << 20
 
@@ -38,13 +37,16 @@ def read_topic(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame
     return read_landed(spark, path, TABLES["topic_records"], pace)
 
 
-def kafka_source_options(servers: str, topic: str, pace: Pace = Pace()) -> dict[str, str]:
+def kafka_source_options(
+    servers: str, topic: str, pace: Pace = Pace(), settings: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """A new job begins at the oldest record; a restarted one where its checkpoint says."""
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": str(pace.records_per_batch),
+        **{f"kafka.{name}": value for name, value in (settings or {}).items()},
     }
 
 
@@ -62,20 +64,3 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 def read_kafka_topic(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Topic records from a broker. Needs Spark's Kafka connector on the class path."""
     return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
-
-
-def in_batches(spark: SparkSession, path: str, schema: str, batches: int) -> tuple[str, Pace]:
-    """The path and pace with which to replay a Parquet table in at least `batches` batches.
-
-    A batch is made of whole files, so a table of fewer files is first cut into enough of them to
-    occupy the cores in every batch.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    files, size = len(table.inputFiles()), max(size_in_bytes(spark, path), 1)
-    cores = spark.sparkContext.defaultParallelism
-    if files < batches:
-        per_batch = min(cores, size // batches // WORTH_A_TASK_BYTES)
-        files, path = batches * max(per_batch, 1), work_folder(spark, "pieces")
-        table.repartition(files, table.columns[0]).write.parquet(path)
-    by_size = _BYTES_PER_CORE * cores * files // size
-    return path, Pace(files_per_batch=max(1, min(files // batches, by_size)))

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.schemas import TABLES
 from dealtape.sources.envelopes import as_envelopes, decode_delimited_envelope
-from dealtape.storage import exists, file_count, size_in_bytes
-
-# Spark doesn't cut files into splits below this size, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# Parsing this much compressed input takes longer than starting a task.
-WORTH_A_TASK_BYTES = 256 << 10
+from dealtape.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,24 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def parsing_tasks(spark: SparkSession, path: str) -> int | None:
-    """Over how many tasks to spread a table that is too small to occupy the cores by itself.
-
-    None means that the scan's own splits will do, as they do for any large table.
-    """
-    size, cores = size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // WORTH_A_TASK_BYTES)
-    splits = max(file_count(spark, path), size // _SMALLEST_SPLIT_BYTES, 1)
-    return tasks if tasks >= 2 * splits else None
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table whose rows are costly to process."""
-    rows = read_table(spark, data_dir, name)
-    tasks = parsing_tasks(spark, table_path(data_dir, name))
-    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
-
-
 def feed_routes(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """Each feed's path and output queue, if any are configured."""
     is_there = exists(spark, table_path(data_dir, "feed_routes"))
@@ -47,9 +24,9 @@ def feed_routes(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 def queue_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the queues delivered."""
-    return as_envelopes(read_for_parsing(spark, data_dir, "queue_messages"))
+    return as_envelopes(read_table(spark, data_dir, "queue_messages"))
 
 
 def topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that was read from the topic."""
-    return decode_delimited_envelope(read_for_parsing(spark, data_dir, "topic_records"))
+    return decode_delimited_envelope(read_table(spark, data_dir, "topic_records"))

@@ -32,17 +32,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(located)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    files, located = _hadoop_path(spark.sparkContext, path)
-    return files.getContentSummary(located).getLength()
-
-
-def file_count(spark: SparkSession, path: str) -> int:
-    files, located = _hadoop_path(spark.sparkContext, path)
-    return files.getContentSummary(located).getFileCount()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in `folder`; none if it doesn't exist."""
     files, located = _hadoop_path(spark.sparkContext, folder)
@@ -93,6 +82,22 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, label))
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself created earlier in this run."""
+    files, located = _hadoop_path(spark.sparkContext, folder)
+    files.delete(located, True)
+
+
+@contextmanager
+def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `store`, but the table is removed at the end of the block."""
+    folder = work_folder(rows.sparkSession, label)
+    try:
+        yield write_table(rows, folder)
+    finally:
+        remove_own_folder(rows.sparkSession, folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealtape.options import TOPIC, IngestOptions
+from dealtape.schemas import TABLES
 from dealtape.sinks.base import FolderSink
 from dealtape.sinks.outbox import Encoder, encode_as_xml
 from dealtape.sinks.outputs import Outputs
-from dealtape.sources.envelopes import Decoder, as_envelopes, decode_delimited_envelope, decode_with
-from dealtape.sources.streams import read_queue, read_topic
+from dealtape.sources.envelopes import Decoder, decode_with
+from dealtape.sources.streams import read_landed
 from dealtape.storage import cached
 from dealtape.streaming.runner import start_stream, wait_for
 
@@ -36,14 +37,17 @@ def receipts(outputs: Outputs) -> FolderSink:
     return FolderSink(f"{outputs.root}/receipts", schema, totals)
 
 
-def _envelopes(outputs: Outputs, source: str | DataFrame, decoder: Decoder | None) -> DataFrame:
-    options = outputs.options
-    on_topic = options.transport == TOPIC
+def envelope_stream(
+    outputs: Outputs, source: str | DataFrame, decoder: Decoder | None = None
+) -> DataFrame:
+    """The envelopes of the feeds that the options choose, by their decoder or the caller's own."""
+    options, kind = outputs.options, outputs.options.message_kind
     if isinstance(source, str):
-        source = (read_topic if on_topic else read_queue)(outputs.spark, source, options.pace)
-    usual_decoder = decode_delimited_envelope if on_topic else as_envelopes
-    envelopes = decode_with(source, decoder or usual_decoder)
-    if on_topic or outputs.routes is None or options.last_path is None:
+        source = read_landed(outputs.spark, source, TABLES[kind.table], options.pace)
+    envelopes = decode_with(source, decoder or kind.decoder)
+    if kind.shard is not None:
+        envelopes = envelopes.withColumn("shard", F.lit(kind.shard))
+    if options.transport == TOPIC or outputs.routes is None or options.last_path is None:
         return envelopes
     chosen = outputs.routes.where(F.col("path_no") <= options.last_path)
     return envelopes.join(chosen.select("feed"), "feed", "left_semi")
@@ -62,7 +66,7 @@ def start_ingest(
     stops, starting it again completes the batch without repeating a record in any folder.
     """
     options, receipt = outputs.options, receipts(outputs)
-    envelopes = _envelopes(outputs, source, decoder)
+    envelopes = envelope_stream(outputs, source, decoder)
 
     def drain(batch: DataFrame, batch_id: int) -> None:
         receipt.write(batch, batch_load(options.name, batch_id))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.operators.documents import route_index
-from dealtape.operators.normalize import normalize, validate
+from dealtape.operators.normalize import STRICT, Rules, normalize, validate
 from dealtape.operators.search import match_searches
 from dealtape.options import Pace
 from dealtape.schemas import PROVENANCE_SCHEMA
@@ -39,7 +39,12 @@ def ingest_rates(messages: DataFrame, root: str, pace: Pace = Pace()) -> Maintai
 
 
 def reject_rate_alerts(
-    envelopes: DataFrame, root: str, pace: Pace = Pace(), at_least: int = 2, percent: int = 10
+    envelopes: DataFrame,
+    root: str,
+    pace: Pace = Pace(),
+    at_least: int = 2,
+    percent: int = 10,
+    rules: Rules = STRICT,
 ) -> Maintained:
     """Keep an alert for each feed and sliding hour with `at_least` rejects and `percent` of them.
 
@@ -47,7 +52,7 @@ def reject_rate_alerts(
     """
     alarming = f"rejected >= {at_least:d} AND 100 * rejected >= {percent:d} * messages"
     periods = (
-        validate(envelopes)
+        validate(envelopes, rules)
         .select("feed", "ingest_ts", "reason")
         .groupBy("feed", F.window("ingest_ts", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("messages"), F.count("reason").alias("rejected"))

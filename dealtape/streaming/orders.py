@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from dealtape.functions.times import seconds, slot_number
 from dealtape.functions.values import AMOUNT, total
 from dealtape.operators.fix_tables import EXECUTION_REPORT, ORDER, SENT_ORDER, fix_columns
-from dealtape.operators.frames import last_per_key, union_all
+from dealtape.operators.frames import last_per_key, look_up
 from dealtape.options import Pace
-from dealtape.sinks.base import LOAD, FolderSink
+from dealtape.sinks.base import FolderSink
 from dealtape.sinks.keyed import KeyedTable
-from dealtape.storage import cached
+from dealtape.storage import stored
 from dealtape.streaming.ingest import batch_load
 from dealtape.streaming.runner import Maintained, start_stream
 
@@ -50,26 +50,30 @@ def open_orders(envelopes: DataFrame, root: str, pace: Pace = Pace()) -> Maintai
     return Maintained(start_stream(states, table.upsert, root, "working_orders", pace), totals)
 
 
-def _answer_spans(reports: DataFrame, within: int) -> DataFrame:
-    """Per request, client and slot, the order times that reports answer: up to one, or from one.
+def _slot_events(messages: DataFrame, within: int) -> DataFrame:
+    """What each message says about slots of order times, per request and client.
 
     Slots are `within` seconds long. A report answers all of its own slot, the beginning of the
     next and the end of the one before, so any number of reports comes down to two bounds a slot.
+    An order gives one row for its slot and one, with its `delivery_id`, for itself.
     """
-    near = reports.withColumn("step", F.explode(F.expr("array(-1, 0, 1)")))
-    step, sent_at = F.col("step"), F.col("sent_at")
-    return near.groupBy(
-        "request_id", F.col("target").alias("sender"), (F.col("slot") + step).alias("slot")
-    ).agg(
-        F.max(F.when(step >= 0, sent_at + seconds(within))).alias("answered_until"),
-        F.min(F.when(step < 0, sent_at - seconds(within))).alias("answered_from"),
+    is_order, step, sent_at = F.col("msg_type") == ORDER, F.col("step"), F.col("sent_at")
+    steps = F.when(is_order, F.expr("array(0, NULL)")).otherwise(F.expr("array(-1, 0, 1)"))
+    return messages.withColumn("step", F.explode(steps)).select(
+        "request_id",
+        F.when(is_order, F.col("sender")).otherwise(F.col("target")).alias("sender"),
+        (slot_number(sent_at, within) + F.coalesce(step, F.lit(0))).alias("slot"),
+        *(F.when(step.isNull(), F.col(name)).alias(name) for name in ("delivery_id", "symbol")),
+        F.when(is_order, sent_at).alias("sent_at"),
+        F.when(~is_order & (step >= 0), sent_at + seconds(within)).alias("answered_until"),
+        F.when(~is_order & (step < 0), sent_at - seconds(within)).alias("answered_from"),
     )
 
 
-def _match(orders: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    same_key = [F.col(f"orders.{name}") == F.col(f"spans.{name}") for name in _MATCH_KEY]
-    covered = F.expr("sent_at <= answered_until OR sent_at >= answered_from")
-    return orders.alias("orders").join(spans.alias("spans"), [*same_key, covered], how)
+def _unanswered(orders: DataFrame, slots: DataFrame) -> DataFrame:
+    bounds = slots.select(*_MATCH_KEY, "answered_until", "answered_from")
+    is_open = "(sent_at <= answered_until OR sent_at >= answered_from) IS NOT TRUE"
+    return look_up(orders, bounds, _MATCH_KEY, "inner").where(is_open)
 
 
 def unanswered_orders(
@@ -77,44 +81,52 @@ def unanswered_orders(
 ) -> Maintained:
     """Keep the orders for which no report was sent within `within_seconds`, before or after.
 
-    A join of two streams would need a watermark and forget late answers. Here each batch checks
-    its orders against the stored answers of their time, and its answers against the orders that
-    are still flagged.
+    A join of two streams would need a watermark and forget late answers. Here the state store
+    holds the answered times of each slot, so a batch reads nothing but the slots that it touches.
+    It logs its orders that are unanswered so far, and updates the slots that have such orders.
+    Reading sets the one against the other.
     """
     spark = envelopes.sparkSession
-    answers = FolderSink(
-        f"{root}/answers",
-        f"{_MATCH_SCHEMA}, answered_until timestamp_ntz, answered_from timestamp_ntz",
+    order_columns = ["delivery_id", *_MATCH_KEY, "symbol", "sent_at"]
+    flagged = FolderSink(
+        f"{root}/flagged_orders",
+        f"delivery_id bigint, {_MATCH_SCHEMA}, symbol string, sent_at timestamp_ntz",
     )
-    flagged = KeyedTable(
+    open_slots = KeyedTable(
         spark,
-        f"{root}/unanswered_orders",
-        f"delivery_id bigint, {_MATCH_SCHEMA}, symbol string, sent_at timestamp_ntz",
-        ["delivery_id"],
+        f"{root}/open_slots",
+        f"{_MATCH_SCHEMA}, answered_until timestamp_ntz, answered_from timestamp_ntz",
+        _MATCH_KEY,
     )
     fields = ["request_id", "sender", "target", "symbol", "resend_flag", "sent_at"]
     messages = (
         fix_columns(envelopes, fields, [ORDER, EXECUTION_REPORT])
         .where("request_id != '' AND sent_at IS NOT NULL")
-        .withColumn("slot", slot_number(F.col("sent_at"), within_seconds))
+        .where(f"msg_type != '{ORDER}' OR resend_flag != 'Y'")
     )
+    updates = (
+        _slot_events(messages, within_seconds)
+        .groupBy(*_MATCH_KEY, "delivery_id", "symbol")
+        .agg(
+            F.min("sent_at").alias("sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.max("answered_until").alias("answered_until"),
+            F.min("answered_from").alias("answered_from"),
+        )
+        .where(F.isnotnull("sent_at"))
+        .withColumn("removed", F.expr("last_sent_at <= answered_until OR sent_at >= answered_from"))
+    )
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        # A cache isn't found on both sides of a self-join, which would update the state twice.
+        with stored(batch, "slots") as touched:
+            slots = touched.where(F.isnull("delivery_id"))
+            open_slots.upsert(slots, batch_id)
+            orders = touched.where(F.isnotnull("delivery_id")).select(order_columns)
+            flagged.write(_unanswered(orders, slots), batch_load("flagged", batch_id))
+
+    def read() -> DataFrame:
+        still_open = _unanswered(flagged.read(spark), open_slots.read())
+        return still_open.select(order_columns).drop("slot")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            orders = batch.where(f"msg_type = '{ORDER}' AND resend_flag != 'Y'")
-            first, last = orders.agg(F.min("slot"), F.max("slot")).first()
-            reports = batch.where(F.col("msg_type") == EXECUTION_REPORT)
-            load = batch_load("answers", batch_id)
-            answers.write(_answer_spans(reports, within_seconds), load)
-
-            spans = answers.read(spark)
-            of_their_time = spans.where(F.col("slot").between(first, last))
-            unanswered = _match(orders, of_their_time, "left_anti")
-            now_answered = _match(
-                flagged.read(before=batch_id), spans.where(F.col(LOAD) == load), "left_semi"
-            )
-            changes = union_all(unanswered, now_answered.withColumn("removed", F.lit(True)))
-            flagged.upsert(changes, batch_id)
-
-    query = start_stream(messages, match, root, "unanswered_orders", pace)
-    return Maintained(query, lambda: flagged.read().drop("slot"))
+    return Maintained(start_stream(updates, record, root, "unanswered_orders", pace), read)

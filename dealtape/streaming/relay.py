@@ -1,13 +1,14 @@
 """Ingestion between running services: brokers in, brokers and a search service out."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealtape.options import TOPIC, IngestOptions
 from dealtape.sinks.base import Sink
-from dealtape.sinks.brokers import KafkaSink, Publisher, QueueSink
+from dealtape.sinks.brokers import KafkaSink, Publisher, PublisherSink
 from dealtape.sinks.bulk import BulkSink, Sender
 from dealtape.sinks.outputs import Outputs
 from dealtape.sources.streams import kafka_source_options, read_kafka_topic
@@ -18,13 +19,15 @@ from dealtape.streaming.ingest import start_ingest
 class Services:
     """The services to relay between. For each one that is left out, a folder takes its place.
 
-    kafka_servers  the brokers of the input and output topics
-    publish        a client for the output queues; input queues are always read as landed files,
-                   because Spark has no source for them
-    send_bulk      a client for the search service
+    kafka_servers   the brokers of the input and output topics
+    kafka_settings  further settings of Kafka's own clients, such as batching or authentication
+    publish         a client for the output queues, or for an output topic that is not Kafka's;
+                    input queues are always read as landed files, as Spark has no source for them
+    send_bulk       a client for the search service
     """
 
     kafka_servers: str | None = None
+    kafka_settings: Mapping[str, str] = field(default_factory=dict)
     input_topic: str = "deals.inbound"
     publish: Publisher | None = None
     send_bulk: Sender | None = None
@@ -46,13 +49,14 @@ def start_relay(
     """
     requests = BulkSink(root, options.bulk_size, services.send_bulk)
     replaced: dict[str, list[Sink]] = {"index": [requests]}
-    source = landed
-    if options.transport == TOPIC and services.kafka_servers:
-        replaced["republish"] = [KafkaSink(services.kafka_servers, options)]
-        consumer = kafka_source_options(services.kafka_servers, services.input_topic, options.pace)
+    source, servers, settings = landed, services.kafka_servers, services.kafka_settings
+    if servers and options.transport == TOPIC:
+        consumer = kafka_source_options(servers, services.input_topic, options.pace, settings)
         source = read_kafka_topic(spark, consumer)
-    elif options.transport != TOPIC and services.publish:
-        replaced["republish"] = [QueueSink(services.publish, routes)]
+    if servers and options.outbound_transport == TOPIC:
+        replaced["republish"] = [KafkaSink(servers, options, settings)]
+    elif services.publish:
+        replaced["republish"] = [PublisherSink(services.publish, options, routes)]
     if source is None:
         raise ValueError("there is neither a live topic nor a path of landed messages to read")
     outputs = Outputs(spark, root, options, routes, replaced=replaced)

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealtape.functions.times import MINUTE, seconds, slot_number
+from dealtape.functions.times import MINUTE, slot_number
 from dealtape.operators.fix_tables import ORDER, QUOTE_REQUEST, fix_columns
 from dealtape.options import Pace
 from dealtape.sinks.keyed import KeyedTable
-from dealtape.storage import cached
 from dealtape.streaming.runner import Maintained, start_stream
 
 _COUNTS = ("messages", "orders", "quote_requests")
 _SCHEMA = (
-    "sender string, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "sender string, slot bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
     "messages bigint, orders bigint, quote_requests bigint"
 )
 
@@ -26,16 +25,11 @@ def _united() -> list[Column]:
 
 
 def _stitch(spells: DataFrame, gap: int) -> DataFrame:
-    """Unite spells within `gap` seconds, and remove stored sessions whose start has changed."""
+    """Unite each sender's spells that lie within `gap` seconds of each other."""
     length = "cast(session_end - session_start AS decimal(18,6))"
     lasts = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {length} + {gap:d})")
-    sessions = spells.groupBy("sender", F.session_window("session_start", lasts)).agg(
-        *_united(), F.collect_set("stored_start").alias("stored_starts")
-    )
-    starts = F.explode(F.array_union("stored_starts", F.array("session_start")))
-    return sessions.withColumn("start", starts).withColumns(
-        {"removed": F.expr("start != session_start"), "session_start": F.col("start")}
-    )
+    sessions = spells.groupBy("sender", F.session_window("session_start", lasts)).agg(*_united())
+    return sessions.drop("session_window")
 
 
 def sender_sessions(
@@ -43,14 +37,13 @@ def sender_sessions(
 ) -> Maintained:
     """Keep each sender's sessions: runs of messages sent at most `gap_seconds` apart.
 
-    Messages in one clock slot of that length always share a session, so a batch is first reduced
-    to a row per sender and slot. What is sorted per sender then grows with the calendar, not with
-    the traffic. A late message may unite stored sessions, however old they are.
+    Messages in one clock slot of that length always share a session, so the stream keeps a spell
+    per sender and slot, and a batch touches only its own slots. Neighbouring spells are united
+    when they are read, which is how a late message joins two sessions however old they are. What
+    is sorted per sender grows with the calendar, not with the traffic.
     """
-    table = KeyedTable(
-        envelopes.sparkSession, f"{root}/sessions", _SCHEMA, ["sender", "session_start"]
-    )
-    messages = (
+    table = KeyedTable(envelopes.sparkSession, f"{root}/spells", _SCHEMA, ["sender", "slot"])
+    spells = (
         fix_columns(envelopes, ["sender", "sent_at"])
         .where("sender != '' AND sent_at IS NOT NULL")
         .selectExpr(
@@ -61,19 +54,8 @@ def sender_sessions(
             f"int(msg_type = '{ORDER}') AS orders",
             f"int(msg_type = '{QUOTE_REQUEST}') AS quote_requests",
         )
+        .groupBy("sender", slot_number(F.col("session_start"), gap_seconds).alias("slot"))
+        .agg(*_united())
     )
-    slot = slot_number(F.col("session_start"), gap_seconds).alias("slot")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("sender", slot).agg(*_united()).drop("slot")) as arrived:
-            earliest = arrived.groupBy("sender").agg(F.min("session_start").alias("earliest"))
-            within_reach = (
-                table.read(before=batch_id, among=arrived.select("sender"))
-                .join(earliest, "sender")
-                .where(F.col("session_end") + seconds(gap_seconds) >= F.col("earliest"))
-                .withColumn("stored_start", F.col("session_start"))
-            )
-            spells = arrived.unionByName(within_reach, allowMissingColumns=True)
-            table.upsert(_stitch(spells, gap_seconds), batch_id)
-
-    return Maintained(start_stream(messages, merge, root, "sessions", pace), table.read)
+    query = start_stream(spells, table.upsert, root, "sessions", pace)
+    return Maintained(query, lambda: _stitch(table.read(), gap_seconds))

@@ -8,7 +8,6 @@ from dealtape.options import Pace
 from dealtape.schemas import ARRIVAL_ORDER, STV, XML
 from dealtape.sinks.base import text_columns
 from dealtape.sinks.keyed import KeyedTable
-from dealtape.storage import cached
 from dealtape.streaming.runner import Maintained, start_stream
 
 _DETAILS = ("source_id", "content_type", "effective_date", "termination_date")
@@ -18,36 +17,21 @@ _SCHEMA = (
 )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """Each trade's last arrival, and the sum of its deliveries."""
-    return (
-        rows.groupBy("trade_id")
-        .agg(
-            F.max(F.struct(*ARRIVAL_ORDER, *_DETAILS)).alias("latest"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-        .select("trade_id", "latest.*", "deliveries")
-    )
-
-
 def upsert_latest_trades(envelopes: DataFrame, root: str, pace: Pace = Pace()) -> Maintained:
     """Merge each batch into a table with the latest STV or XML record per trade id.
 
-    A batch is merged with the table as it stood before that batch, so a replay has no effect.
+    Each trade's latest record is looked up in the state store, so a batch never reads the table.
+    It writes the trades that it touched under its own number, so a replay has no effect.
     """
     table = KeyedTable(envelopes.sparkSession, f"{root}/latest_trades", _SCHEMA, ["trade_id"])
-    records = (
+    latest = (
         trade_messages(envelopes, STV, XML)
-        .withColumns({"source_id": F.col("filename"), "deliveries": F.lit(1)})
-        .select("trade_id", *ARRIVAL_ORDER, *_DETAILS, "deliveries")
+        .withColumn("source_id", F.col("filename"))
+        .groupBy("trade_id")
+        .agg(
+            F.max(F.struct(*ARRIVAL_ORDER, *_DETAILS)).alias("latest"),
+            F.count("*").alias("deliveries"),
+        )
+        .select("trade_id", "latest.*", "deliveries")
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(_latest(batch)) as arrived:
-            # Once it is counted, Spark knows whether a batch is small enough to broadcast.
-            if not arrived.count():
-                return
-            known = table.read(before=batch_id, among=arrived.select("trade_id"))
-            table.upsert(_latest(arrived.unionByName(known)), batch_id)
-
-    return Maintained(start_stream(records, merge, root, "latest_trades", pace), table.read)
+    return Maintained(start_stream(latest, table.upsert, root, "latest_trades", pace), table.read)

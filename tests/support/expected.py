@@ -2,17 +2,21 @@
 
 import base64
 import binascii
+import hashlib
 import json
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import cached_property
 from itertools import accumulate, combinations, groupby, pairwise, takewhile
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
 from tests.support import formats as f
 from tests.support.formats import Message, fix_time, number, offset_time, trim, whole
+from tests.support.searches import matcher
 
 MICROSECOND = timedelta(microseconds=1)
 HALF_HOUR = timedelta(minutes=30)
@@ -234,6 +238,55 @@ def ingest_landed_json(data):
         yield row["line_id"], row["feed"], *copied, m.stream, payload, m.reason
 
 
+def map_message(entries):
+    named = {entry["entry_name"]: entry for entry in present(entries or [])}
+    names = ("guid", "filename", "type", "raw_message", "effective_date", "termination_date")
+    values = [named.get(name, {}).get("text_value") for name in names]
+    if (values[2] or "").startswith("COMP_"):
+        values[3] = named.get("raw_message", {}).get("bytes_value")
+    elif values[3] is not None:
+        values[3] = values[3].encode()
+    return Message(0, None, None, *values)
+
+
+def text_message(body):
+    raw = None if body is None else body.encode()
+    guid = None if raw is None else hashlib.sha256(raw).hexdigest()
+    return Message(0, None, None, guid, None, "XML", raw)
+
+
+def ingest_mixed_envelopes(data):
+    sources = {
+        "map": ("map_messages", map_message),
+        "text": ("text_messages", text_message),
+        "json": ("landed_lines", exported_message),
+    }
+    for source, (table, decode) in sources.items():
+        for number, feed, *_, received in (row.values() for row in data.table(table)):
+            m = decode(received)
+            if m.reason:
+                yield source, number, feed, m.guid, m.reason, None, 0, None, None, None, None
+                continue
+            content = (m.xml if m.format == "STV" else "") + m.payload
+            text = json.dumps(document(m), ensure_ascii=False, separators=(",", ":"))
+            outbound = "deals.outbound", m.xml or m.payload
+            yield source, number, feed, m.guid, None, m.stream, 1, content, text, *outbound
+
+
+def service_status(messages, new):
+    """What a launch reports after `messages` have landed, of which it took in the `new` ones."""
+    alerts = Counter(row[0] for row in stream_reject_rate_alerts(SimpleNamespace(queue=messages)))
+    for feed, own in grouped(messages, lambda m: m.feed).items():
+        minutes = Counter(m.ingest_ts.replace(second=0, microsecond=0) for m in own)
+        consumed, sound = sum(m.feed == feed for m in new), sum(not m.reason for m in own)
+        monitored = len(minutes), max(minutes.values()), alerts[feed]
+        yield feed, consumed, sound, sound, len(own) - sound, *monitored
+
+
+def run_standing_service(data):
+    return service_status(data.queue, data.queue)
+
+
 def quarantine_rejects(data):
     for m in data.queue + data.topic:
         if m.reason:
@@ -866,3 +919,81 @@ def stream_open_orders(data):
     working = [m for m in states if m.tag(39) in ("0", "1")]
     for key, group in grouped(working, lambda m: (m.tag(55), m.tag(54))).items():
         yield *key, len(group), sum(number(m.tag(151)) or 0 for m in group)
+
+
+# Stored history
+
+STREAMS = {"HIVE_FIX": "FIX", "HIVE_XMLTXT": "XML_TXT"}
+
+
+def sound_lines(data):
+    """The line id, stream and document of each sound line of the text tables."""
+    for row in data.table("table_lines"):
+        stream, pieces = STREAMS.get(row["folder"]), row["line_text"].split(",")
+        read = [None if piece == "null" else piece for piece in pieces]
+        inlined = len(pieces) == 9 and pieces[8].startswith("8=FIX")
+        if stream == "FIX" and (len(pieces) == 8 or inlined):
+            fields = {f"tag{tag}": piece for tag, piece in zip(f.INDEXED, pieces[1:])}
+            yield row["line_id"], stream, {"id": read[0], **fields}
+        elif stream == "XML_TXT" and len(pieces) in (4, 5) and pieces[2] in ("RAW", "XML"):
+            names = ("id", "sourceId", "contentType", "tradeId")
+            yield row["line_id"], stream, dict(zip(names, read))
+
+
+def archived_files(data):
+    """The files of the archive by stream and id."""
+
+    def key(row):
+        found = re.fullmatch(r"(?s)/input/(FIX|XML_TXT)/(.*?)(\([0-9]{1,9}\))?", row["file_path"])
+        return found and (found[1], found[2])
+
+    return {own: rows for own, rows in grouped(data.table("archive_files"), key).items() if own}
+
+
+def search_stored_history(data):
+    files, documents = archived_files(data), list(sound_lines(data))
+    for search_id, text in (row.values() for row in data.table("dashboard_searches")):
+        matches = matcher(text)
+        hits = Counter((stream, d["id"]) for _, stream, d in documents if matches and matches(d))
+        if not hits:
+            yield search_id, bool(matches), 0, None, None, None, None, None
+        for key, count in hits.items():
+            for file in files.get(key, [{}]):
+                original = file.get("file_path"), file.get("file_text")
+                yield search_id, True, hits.total(), *key, count, *original
+
+
+def migrate_stored_history(data):
+    tabled = set()
+    for line_id, stream, fields in sound_lines(data):
+        own_id, *values = fields.values()
+        tabled.add((stream, own_id))
+        padded = [*values, *[None] * 3] if stream == "FIX" else [*[None] * 7, *values]
+        yield line_id, None, stream, own_id, *padded
+    for key, files in archived_files(data).items():
+        for path, _, text in (file.values() for file in files if key not in tabled):
+            m = Message(payload_type="FIX", raw_message=text.encode())
+            form = re.match(r'(?s)(<\?xml version="1.0" \?>\n<message>.*?</message>)?', text)[0]
+            if key[0] == "FIX" and not m.reason:
+                yield None, path, *key, *tags(m), None, None, None
+            elif key[0] == "XML_TXT" and text != form:
+                yield None, path, *key, *[None] * 8, "RAW" if form else "XML", key[1]
+
+
+def expire_stored_history(data):
+    lines = Counter(
+        (STREAMS[row["folder"]], row["line_text"].split(",")[0])
+        for row in data.table("table_lines")
+        if row["folder"] in STREAMS and row["line_text"]
+    )
+    held = {(row["stream_name"], row["doc_id"]) for row in data.table("fetch_requests")}
+    files = archived_files(data)
+    for key in {*lines, *files}:
+        last = max((file["modified_ts"] for file in files.get(key, [])), default=None)
+        counts = lines[key], len(files.get(key, []))
+        if last is None or last >= datetime(2024, 1, 8):
+            yield *key, last, "current" if last else "undated", *counts, 0, 0
+        elif key in held:
+            yield *key, last, "held", *counts, 0, 0
+        else:
+            yield *key, last, "expired", 0, 0, *counts

@@ -41,7 +41,9 @@ SCHEMAS = {
         **dict.fromkeys(("index_name", "field_name", "match_kind", "term", "upper_term"), TEXT),
     },
     "feed_routes": {"feed": TEXT, "path_no": pa.int32(), "input_queue": TEXT, "output_queue": TEXT},
+    "dashboard_searches": {"search_id": LONG, "search_text": TEXT},
 }
+SCHEMAS["watched_messages"] = SCHEMAS["queue_messages"]
 
 
 def write_rows(path, table, rows):
@@ -294,6 +296,7 @@ def landed_lines(queue):
         ('"', "'"),
         ('"guid"', '"GUID"'),
         *(('"g"', value) for value in ("5", '["g"]')),
+        *(('"PGEvPg=="', value) for value in ("1234", '"1234"', "true", '"true"', "1e10", "[ 1]")),
         *(("PGEvPg==", encoded) for encoded in ("", "PGEvPg", "PGEvPg=\\n=", "PG-_Pg==")),
         *(("{", "{" + more) for more in ('"guid":"earlier",', '"n":NaN,', '"via":{"guid":1e400},')),
     ]
@@ -332,7 +335,23 @@ ARCHIVE_FILES = {
     "/input/XML_TXT/sub/t3": "<message></message>",
     "/input/fix/f1": "unwind",
     "/input/_tmp/t1": "",
+    "/input/FIX/f4": fix("R", (49, "DESK2"), (600, "SWAP,7Y")),
+    "/input/FIX/f4(0)": fix("R", (49, "DESK2"), (600, "SWAP,7Y")),
+    "/input/FIX/f4(1)": fix("R")[:-4] + "999",
+    "/input/FIX/null": fix("0"),
+    "/input/XML_TXT/t4": f"{FORM}</message>{{A}}=1",
+    "/input/XML_TXT/t4(0)": f"{FORM}</message>",
 }
+# The files are modified just before the retention date, but for these, which are modified at it.
+CUTOFF = datetime(2024, 1, 8)
+CURRENT_FILES = {"/input/XML_TXT/t4(0)", "/input/FIX/null"}
+SEARCHES = [
+    *("*", "DESK1", "NOT NOT desk1", "NOT id:*", "(D OR 0) AND tag49:desk?", "D OR 0 AND null"),
+    *('tag600:"bond 7y"', "tag75:[20240102 TO *]", "id:[* TO f1]", "t1 NOT(contentType:XML)"),
+    *("O'Neil", '"OR"', "tag35:AND", "TAG35:D", "2024*30*", "tag52:*09?30?00.2*", "a\x7fb\u00a0"),
+    *(None, "", " ", "(a", "a)", "()", "a AND", "OR a", "a NOT", "a AND OR b", '"a', '"a"b', '""'),
+    *("a~2", "a && b", "a -b", "a:(b)", "a:b:c", "[a TO]", "[a  TO b]", "{a TO b}", "a\\b"),
+]
 REQUESTS = [
     *[(1, "FIX", "f1"), (1, None, "f1"), (1, "FIX", None)] * 2,
     *((2, "FIX", doc_id) for doc_id in ("f1", "F1", "f1(1)", "f3", "", "t1")),
@@ -378,7 +397,12 @@ def write_odd_tables(folder, seed=1):
         "text_messages": [(n, "feed1", START, body) for n, body in enumerate(bodies * 2)],
         "landed_lines": landed_lines(queue),
         "table_lines": [(n, folder, "f1", line) for n, (folder, line) in enumerate(TABLE_LINES)],
-        "archive_files": [(path, START, text) for path, text in ARCHIVE_FILES.items()],
+        "archive_files": [
+            (path, CUTOFF - timedelta(microseconds=path not in CURRENT_FILES), text)
+            for path, text in ARCHIVE_FILES.items()
+        ],
+        "dashboard_searches": list(enumerate(SEARCHES)),
+        "watched_messages": queue[:100],
         "fetch_requests": REQUESTS,
         "saved_searches": CONDITIONS,
         "feed_routes": [(f"feed{n}", n, f"in{n}", f"out/{n}") for n in (1, 2, 3, 6, 7)],

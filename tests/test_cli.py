@@ -1,8 +1,10 @@
 """The command line reaches the jobs with the options it was given."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from dealtape.cli import main
+from dealtape.sinks.outputs import Outputs
 from tests.support import expected
 
 
@@ -25,9 +27,33 @@ def test_backfill_of_one_day_and_replay(spark, odd, tmp_path):
     that_day = [m for m in odd.queue + odd.topic if str(m.day) == "2024-03-07"]
     assert count(tmp_path / "rejects") == sum(bool(m.reason) for m in that_day)
     main(["replay", *output])
-    assert count(tmp_path / "rejects") + count(tmp_path / "tables") == len(that_day)
+    still_rejected = Outputs(spark, str(tmp_path)).read("rejects").count()
+    assert still_rejected + count(tmp_path / "tables") == len(that_day)
 
 
 def test_run_saves_a_jobs_result(spark, odd, tmp_path):
     main(["run", "fix_legs", odd.folder, "--save", str(tmp_path / "legs")])
     assert count(tmp_path / "legs") == len(list(expected.fix_legs(odd)))
+
+
+def test_map_messages_stream_into_all_sinks_and_on_to_the_topic(spark, odd, tmp_path):
+    source = ["--source", f"{odd.folder}/map_messages.parquet", "--decoder", "map"]
+    main(["ingest", *source, "--output", str(tmp_path), "--archive", "--republish-to", "topic"])
+    sound = sum(row[6] for row in expected.ingest_mixed_envelopes(odd) if row[0] == "map")
+    assert {count(tmp_path / sink) for sink in ("tables", "archive", "index", "topic")} == {sound}
+
+
+def test_run_keeps_a_monitors_state_in_the_output_it_is_given(spark, odd, tmp_path):
+    lasting = ["--output", str(tmp_path), "--files-per-batch", "1"]
+    main(["run", "stream_ingest_rates", odd.folder, *lasting])
+    assert {path.name for path in tmp_path.iterdir()} == {"rates", "progress"}
+    with pytest.raises(SystemExit, match="fix_legs takes no output or pace"):
+        main(["run", "fix_legs", odd.folder, "--output", str(tmp_path), "--every-seconds", "5"])
+
+
+def test_what_the_service_stored_can_be_searched(spark, odd, tmp_path):
+    root, found = str(tmp_path / "root"), tmp_path / "found"
+    main(["service", "--source", f"{odd.folder}/queue_messages.parquet", "--output", root])
+    main(["search", root, "tag35:D", "--day", "2024-03-01", "--save", str(found)])
+    orders = sum(str(m.day) == "2024-03-01" for m in odd.fix("D"))
+    assert set(pq.read_table(found)["total_hits"].to_pylist()) == {orders} != {0}

@@ -1,9 +1,11 @@
 """Every job on odd rows, against its brute-force version or its reference SQL if it has one."""
 
+from configparser import ConfigParser
 from importlib import resources
 
 import duckdb
 import pytest
+from pyspark.sql.types import StructType
 
 from dealtape.plans.catalog import jobs, reference_sql
 from dealtape.schemas import TABLES
@@ -15,6 +17,16 @@ JOBS = jobs()
 WITH_BRUTE_FORCE = [name for name in JOBS if hasattr(expected, name)]
 WITH_SQL = [name for name in JOBS if (resources.files("dealtape.plans") / f"{name}.sql").is_file()]
 
+COLUMNS = ConfigParser()
+COLUMNS.read_string((resources.files("tests.support") / "result_columns.ini").read_text())
+
+
+def result_of(spark, name, folder):
+    """A job's result, once the names and types of its columns are found right."""
+    result = JOBS[name](spark, folder)
+    assert result.schema.simpleString() == StructType.fromDDL(COLUMNS["jobs"][name]).simpleString()
+    return result
+
 
 def sql_rows(name, folder):
     with duckdb.connect() as database:
@@ -28,7 +40,7 @@ def sql_rows(name, folder):
 def test_job_equals_brute_force(request, spark, odd, name):
     wanted = list(getattr(expected, name)(odd))
     assert wanted, "the made-up tables should give this job something to find"
-    assert_same_rows(JOBS[name](spark, odd.folder), wanted)
+    assert_same_rows(result_of(spark, name, odd.folder), wanted)
 
 
 @pytest.mark.parametrize("tables", ["odd", "sample"])
@@ -37,10 +49,10 @@ def test_job_equals_reference_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables).folder
     wanted = sql_rows(name, folder)
     assert wanted
-    assert_same_rows(JOBS[name](spark, folder), wanted)
+    assert_same_rows(result_of(spark, name, folder), wanted)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_BRUTE_FORCE + WITH_SQL])
 @side_by_side
 def test_job_without_an_exact_result_copes_with_odd_rows(request, spark, odd, name):
-    JOBS[name](spark, odd.folder).collect()
+    result_of(spark, name, odd.folder).collect()

@@ -18,7 +18,7 @@ from dealtape.sources.streams import from_kafka_rows, kafka_source_options
 from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows
-from tests.support.made_up import delivery, envelopes_of, write_rows
+from tests.support.made_up import START, delivery, envelopes_of, write_rows
 
 
 def test_a_refused_batch_is_reported_and_delivered_again(spark, tmp_path):
@@ -55,6 +55,36 @@ def test_a_refused_batch_is_reported_and_delivered_again(spark, tmp_path):
     assert {path.read_text() for path in published.iterdir()} == {f"<n{n}/>" for n in range(12)}
 
 
+def test_both_transports_are_relayed_in_limited_batches_despite_a_refusal(spark, tmp_path, caplog):
+    published, refused = tmp_path / "published", tmp_path / "refused"
+    published.mkdir()
+    for part in range(3):
+        numbers = range(4 * part, 4 * part + 4)
+        landed = {
+            "queue_messages": [delivery(n, "XML", f"<q{n}/>") for n in numbers],
+            "topic_records": [(n, 0, START, b"g::::::f::::::XML::::::<t%d/>" % n) for n in numbers],
+        }
+        for table, rows in landed.items():
+            write_rows(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, rows)
+    write_rows(tmp_path / "feed_routes.parquet", "feed_routes", [("feed1", 1, "in", "out")])
+
+    def publish(messages):
+        for destination, body in messages:
+            if body == "<t5/>" and not refused.exists():
+                refused.touch()
+                raise OSError("the broker is away")
+            (published / uuid.uuid4().hex).write_text(f"{destination} {body}")
+
+    services, pace = Services(publish=publish, send_bulk=len), Pace(files_per_batch=1)
+    ledger = relay_live_brokers(spark, str(tmp_path), services=services, pace=pace)
+    assert len([line for line in caplog.messages if "the broker is away" in line]) == 1
+    batches = [(f"{name}-00000000{n}", 4, 4) for name in ("queue", "topic") for n in range(3)]
+    assert_same_rows(ledger.select("batch", "received", "documents"), batches)
+    wanted = {text for n in range(12) for text in (f"out <q{n}/>", f"deals.outbound <t{n}/>")}
+    sent = [path.read_text() for path in published.iterdir()]
+    assert set(sent) == wanted and sent.count("deals.outbound <t4/>") == 2
+
+
 def test_the_relay_accounts_for_every_message(spark, odd):
     ledger = relay_live_brokers(spark, odd.folder).drop("bulk_requests")
     sides = {"queue": (odd.queue, odd.accepted), "topic": (odd.topic, odd.accepted_topic)}
@@ -88,10 +118,12 @@ def test_kafka_rows_in_and_out(spark):
         "partition int, offset bigint, timestamp timestamp, value binary",
     )
     assert_same_rows(from_kafka_rows(consumed), [(41, 3, arrived, b"x")])
-    consumer = kafka_source_options("broker.invalid", "in", Pace(records_per_batch=9))
-    assert consumer["maxOffsetsPerTrigger"] == "9"
+    settings = {"linger.ms": "20", "acks": "1"}
+    consumer = kafka_source_options("broker.invalid", "in", Pace(records_per_batch=9), settings)
+    assert (consumer["maxOffsetsPerTrigger"], consumer["kafka.linger.ms"]) == ("9", "20")
 
-    sink = KafkaSink("broker.invalid", IngestOptions())
+    sink = KafkaSink("broker.invalid", IngestOptions(), settings)
+    assert {"kafka.linger.ms": "20", "kafka.acks": "1"}.items() <= sink.writer_options().items()
     records = normalize(envelopes_of(spark, [delivery(1, "XML", "<a/>"), delivery(2, None, "x")]))
     assert sink.rows(records).columns == ["topic", "key", "value"]
     assert_same_rows(sink.rows(records), [("deals.outbound", None, "<a/>")])

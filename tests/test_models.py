@@ -130,8 +130,21 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
 
     usual = [order(n, size=900 + 5 * n, price=100 + n % 3 / 10) for n in range(60)]
     planted = [order(60, "XYZ"), order(61, hour=3), order(62, size=10**7), order(63, price=150)]
-    unreadable = [order(64, size="many", price=-1)]
-    scored = senders.score_unusual_messages(envelopes_of(spark, usual + planted + unreadable))
-    top = senders.most_unusual_per_day(scored, places=4).select("day", "delivery_id", "main_reason")
-    reasons = enumerate(("instrument", "hour", "size", "price"), 60)
+    unreadable = [order(65, size="many", price=-1)]
+    logons = [
+        delivery(number, "FIX", fix("A", (49, sender), (52, f"20240301-{hour}:00:00")))
+        for number, sender, hour in ((64, "DESK", "02"), (66, "DESK", "09"), (67, "NEW", "02"))
+    ]
+    messages = envelopes_of(spark, usual + planted + unreadable + logons)
+    ranked = senders.rank_within_days(senders.score_unusual_messages(messages))
+    assert_same_rows(ranked.select("place"), [(place,) for place in range(1, 69)])
+    assert_same_rows(ranked.where("delivery_id > 65").select("score"), [(0.0,), (0.0,)])
+    top = ranked.where("place <= 5").select("day", "delivery_id", "main_reason")
+    reasons = enumerate(("instrument", "hour", "size", "price", "hour"), 60)
     assert_same_rows(top, [(date(2024, 3, 1), *reason) for reason in reasons])
+
+
+def test_every_fix_message_with_a_sender_is_ranked(spark, sample):
+    ranked = models.score_unusual_messages(spark, sample.folder).where("score >= 0")
+    wanted = [(m.delivery_id,) for m in sample.fix() if m.tag(49)]
+    assert_same_rows(ranked.select("delivery_id"), wanted)

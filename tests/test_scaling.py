@@ -1,8 +1,12 @@
 """Properties of the plans and the set-up that matter on a cluster but not in small results."""
 
+import base64
+import gzip
+import json
 import re
 import subprocess
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -11,16 +15,19 @@ from pyspark.sql import functions as F
 from dealtape import storage
 from dealtape.analytics import feeds
 from dealtape.functions import payloads, xml
-from dealtape.operators import fix_tables, normalize, stv_tables
+from dealtape.operators import normalize, ordered
 from dealtape.operators.documents import route_index
 from dealtape.operators.frames import look_up
 from dealtape.operators.search import match_searches
+from dealtape.plans import messages, records, trades
+from dealtape.schemas import TABLES
 from dealtape.session import session_settings
 from dealtape.sinks.outbox import republish_queue
-from dealtape.sources.envelopes import as_envelopes
-from dealtape.sources.tables import read_table
+from dealtape.sources.envelopes import decode_json_envelope
+from dealtape.sources.tables import queue_envelopes, read_table
 from tests.support import expected
 from tests.support.compare import assert_same_rows
+from tests.support.made_up import delivery, envelopes_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -31,26 +38,72 @@ def plan_of(frame):
 
 @pytest.fixture
 def envelopes(spark, odd):
-    return as_envelopes(read_table(spark, odd.folder, "queue_messages"))
+    return queue_envelopes(spark, odd.folder)
 
 
 @pytest.mark.parametrize(
-    "operator",
+    "job",
     [
-        normalize.normalize,
-        fix_tables.fix_fields,
-        fix_tables.fix_legs,
-        fix_tables.fix_parties,
-        fix_tables.fix_validate,
-        stv_tables.stv_arrays,
-        stv_tables.stv_objects,
-        stv_tables.stv_properties,
+        messages.decompress_payloads,
+        messages.fix_fields,
+        messages.fix_legs,
+        messages.fix_parties,
+        messages.fix_tags,
+        messages.fix_to_xml,
+        messages.fix_validate,
+        messages.stv_arrays,
+        messages.stv_objects,
+        messages.stv_properties,
+        messages.stv_to_xml,
+        records.normalize_fix,
+        records.normalize_stv,
     ],
 )
-def test_work_within_a_message_has_no_shuffle_and_one_python_step(envelopes, operator):
-    plan = plan_of(operator(envelopes))
-    assert "Exchange" not in plan
+def test_work_within_a_message_has_no_shuffle_and_one_python_step(spark, samples, job):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(job(spark, str(samples / "sf0.1")).where("delivery_id = 5"))
+    assert "Exchange" not in plan and "EqualTo(delivery_id,5)" in plan
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
+    assert plan.count("findings(") == 1
+
+
+def test_filters_on_feed_and_arrival_reach_the_scan(spark, sample):
+    wanted = "feed = 'feed1' AND ingest_ts >= TIMESTAMP_NTZ '2024-03-01 00:00:00'"
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(records.normalize_fix(spark, sample.folder).where(wanted))
+    assert "EqualTo(feed,feed1)" in plan and "GreaterThanOrEqual(ingest_ts," in plan
+
+
+def test_validation_takes_linear_time(spark):
+    # Made-up worst cases: 1 MB of members that are assigned again, and 80,000 gzip members.
+    members = "".join(f"{{O.m{n}}}={value}\n" for value in ("", "1") for n in range(42_000))
+    rows = [
+        delivery(1, "TXT", members),
+        delivery(2, "TXT", members + "{O.m7}="),
+        delivery(3, "COMP_XML", gzip.compress(b"a") * 80_000),
+    ]
+    judged = normalize.validate(envelopes_of(spark, rows)).select("reason", "plain_bytes")
+    wanted = [(None, len(members)), ("stv_null_value", len(members) + 7), (None, 80_000)]
+    started = time.perf_counter()
+    assert_same_rows(judged, wanted)
+    assert time.perf_counter() - started < 15
+
+
+def test_an_exported_payload_may_be_of_any_size(spark):
+    encoded = base64.b64encode(b"<" * 15_750_000).decode()
+    line = json.dumps({"type": "XML", "raw_message": encoded})
+    lines = spark.createDataFrame([(1, "feed1", line)], TABLES["landed_lines"])
+    judged = normalize.validate(decode_json_envelope(lines))
+    assert_same_rows(judged.select("reason", "plain_bytes"), [(None, 15_750_000)])
+
+
+def test_no_properties_are_broadcast_when_a_trade_is_cut_into_slices(spark, odd, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 1)
+    with session_settings(spark, NO_BROADCASTS):
+        changes = trades.trade_amendment_changes(spark, odd.folder)
+        broadcast = re.findall(r"(?s)BroadcastExchange.*?parquet \[(.*?)\]", plan_of(changes))
+        assert broadcast and all("cuts#" in columns for columns in broadcast)
+        assert_same_rows(changes, expected.trade_amendment_changes(odd))
 
 
 def test_xml_is_made_once_for_a_sink_and_not_at_all_for_documents(envelopes):

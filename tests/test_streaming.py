@@ -3,19 +3,26 @@
 import hashlib
 import logging
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from dealtape.options import Pace, select_stages
+from dealtape.options import IngestOptions, Pace, select_stages
 from dealtape.plans import ingest, monitors
 from dealtape.schemas import TABLES
+from dealtape.sinks.base import FolderSink
+from dealtape.sinks.keyed import KeyedTable
 from dealtape.sources.envelopes import as_envelopes, decode_text_by_content
 from dealtape.sources.streams import read_landed, read_queue
 from dealtape.streaming.ingest import run_ingest
 from dealtape.streaming.monitors import ingest_rates, reject_rate_alerts
 from dealtape.streaming.orders import unanswered_orders
+from dealtape.streaming.runner import wait_for
+from dealtape.streaming.service import SERVICE_OPTIONS, Service
 from dealtape.streaming.sessions import sender_sessions
+from dealtape.streaming.trades import upsert_latest_trades
 from tests.support import expected
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import START, delivery, fix, write_rows
@@ -47,6 +54,10 @@ def run_as_files_land(spark, odd, tmp_path, job, table="queue_messages"):
     "job",
     [
         ingest.ingest_queue_stream,
+        ingest.ingest_topic_stream,
+        ingest.ingest_text_tables_inline_raw,
+        ingest.republish_queue,
+        ingest.republish_topic,
         monitors.stream_reject_rate_alerts,
         monitors.stream_search_alerts,
         monitors.stream_upsert_latest_trades,
@@ -57,7 +68,8 @@ def run_as_files_land(spark, odd, tmp_path, job, table="queue_messages"):
 )
 @side_by_side
 def test_restarts_and_batch_boundaries_do_not_matter(request, spark, odd, tmp_path_factory, job):
-    result = run_as_files_land(spark, odd, tmp_path_factory.mktemp(job.__name__), job)
+    table = "topic_records" if "topic" in job.__name__ else "queue_messages"
+    result = run_as_files_land(spark, odd, tmp_path_factory.mktemp(job.__name__), job, table)
     assert_same_rows(result, getattr(expected, job.__name__)(odd))
 
 
@@ -72,11 +84,60 @@ def test_each_message_is_passed_on_once_across_restarts(spark, odd, tmp_path):
     assert sorted(row[:3] for row in passed) == sorted({copy[:3] for copy in copies})
 
 
-def test_a_stop_after_any_sink_is_recovered_from(spark, odd, tmp_path):
-    result = ingest.resume_ingest_after_stop(spark, odd.folder, str(tmp_path), stop_after="rejects")
+@pytest.mark.parametrize(("files", "stage", "batch"), [(1, "index", 0), (3, "rejects", 1)])
+def test_the_drill_stops_and_is_recovered_from(spark, odd, tmp_path, caplog, files, stage, batch):
+    rows = [tuple(row.values()) for row in odd.table("queue_messages")]
+    for part in range(files):
+        path = tmp_path / "queue_messages.parquet" / f"{part}.parquet"
+        write_rows(path, "queue_messages", rows[part::files])
+    result = ingest.resume_ingest_after_stop(spark, str(tmp_path), None, FILE_BY_FILE, stage)
+    assert f"recovery drill: stopping batch {batch} after the {stage} stage" in caplog.messages
     assert_same_rows(result, expected.resume_ingest_after_stop(odd))
 
 
+def test_a_drill_that_never_stops_fails(spark, odd):
+    with pytest.raises(RuntimeError, match="never got to stop"):
+        ingest.resume_ingest_after_stop(spark, odd.folder, stop_after="archive")
+
+
+def test_each_stage_runs_with_the_tasks_that_it_is_given(spark, sample, tmp_path):
+    tasks = {"normalize": 2, "rejects": 3, "republish": 5}
+    launch = IngestOptions(name="sized", tables=False, index=False, partitions=tasks)
+    ingest.ingest_with_stage_switches(spark, sample.folder, str(tmp_path), (launch,))
+    for folder, files in (("rejects", 3), ("outboxes", 5)):
+        assert len(list((tmp_path / "sized" / folder).rglob("part-*"))) == files
+
+
+def test_the_service_carries_over_between_launches_and_can_keep_running(spark, odd, tmp_path):
+    landed, root = tmp_path / "landed", str(tmp_path / "output")
+    rows = {row["delivery_id"]: tuple(row.values()) for row in odd.table("queue_messages")}
+    parts = [odd.queue[part::3] for part in range(3)]
+
+    def land(part):
+        own = [rows[m.delivery_id] for m in parts[part]]
+        write_rows(tmp_path / "arriving.parquet", "queue_messages", own)
+        landed.mkdir(exist_ok=True)
+        (tmp_path / "arriving.parquet").rename(landed / f"{part}.parquet")
+
+    land(0)
+    first = Service(spark, str(landed), root).wait()
+    assert_same_rows(first.status(), expected.service_status(parts[0], parts[0]))
+
+    land(1)
+    continuous = replace(SERVICE_OPTIONS, pace=Pace(every_seconds=0.2))
+    lasting = Service(spark, str(landed), root, continuous)
+    try:
+        lasting.queries[0].processAllAvailable()
+        land(2)
+        for query in lasting.queries * 2:
+            query.processAllAvailable()
+    finally:
+        lasting.stop()
+    assert_same_rows(lasting.status(), expected.service_status(odd.queue, parts[1] + parts[2]))
+    idle = Service(spark, str(landed), root).wait()
+    assert_same_rows(idle.status(), expected.service_status(odd.queue, []))
+
+
 class Landing:
     """A folder in which queue messages land, and a streaming job over it."""
 
@@ -100,6 +161,31 @@ def sent(number, msg_type, clock, *fields):
     return delivery(number, "FIX", fix(msg_type, (52, f"20240301-{clock}"), *fields))
 
 
+@pytest.mark.parametrize("job", [upsert_latest_trades, sender_sessions, unanswered_orders])
+def test_a_small_batch_reads_no_stored_table_and_writes_little(spark, tmp_path, monkeypatch, job):
+    def traffic(numbers):
+        for n in numbers:
+            yield sent(2 * n, "D", "09:00:00", (11, f"r{n}"), (49, f"DESK{n}"))
+            yield delivery(2 * n + 1, "XML", "<a/>", guid=f"t{n}")
+
+    landing = Landing(spark, tmp_path, job).land(*traffic(range(2000)))
+    assert landing.start().finish().count() == 2000
+    earlier = set(Path(landing.output).rglob("part-*"))
+
+    def refuse(*_arguments):
+        raise AssertionError("the batch read stored rows")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_latest", refuse)
+        patched.setattr(FolderSink, "_scan", refuse)
+        running = landing.land(*traffic([2000])).start()
+        wait_for(running.query)
+    assert running.query.lastProgress.stateOperators[0].numRowsUpdated <= 2
+    written = set(Path(landing.output).rglob("part-*")) - earlier
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 2
+    assert running.read().count() == 2001
+
+
 def test_a_late_message_unites_two_sessions(spark, tmp_path):
     landing, desk = Landing(spark, tmp_path, sender_sessions), (49, "DESK")
     landing.land(sent(1, "D", "09:00:00", desk), sent(2, "R", "10:00:00", desk))
