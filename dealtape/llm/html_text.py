@@ -10,7 +10,7 @@ Text that the markup itself declares to be a menu, advert, comment or the like h
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -52,10 +52,11 @@ _ENDS = {
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:ad|advert\w*|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie|copyright"
-    r"|dialog|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
-    r"|popup|promo\w*|related|repl(?:y|ies)|share|sidebar|social|sponsor\w*|subscribe|toolbar"
-    r"|topbar|widget)s?(?![a-z])"
+    r"(?:ad|advert\w*|aside|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie"
+    r"|copyright|dialog|discussion|foot|footer|(?<!article-)(?<!entry-)(?<!post-)header|login"
+    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*"
+    r"|recommend\w*|related|repl(?:y|ies)|respond|response|share|side|sidebar|signup|social"
+    r"|sponsor\w*|subscribe|toolbar|topbar|widget)s?(?![a-z])"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -83,6 +84,11 @@ class _Block:
     is_furniture: bool
     first: int
     end: int = 0
+    has_groups: bool = False
+
+    @property
+    def is_header(self) -> bool:
+        return self.tag == "header" or "header" in self.name
 
 
 class _Line(NamedTuple):
@@ -143,6 +149,9 @@ class _LineCutter(LenientParser):
             return
         if tag in BLOCKS:
             is_furniture = tag in _FURNITURE or is_marked and tag not in ("html", "body", "main")
+            # By the HTML standard, an article within an article is a comment on it.
+            is_furniture |= tag == "article" and self.open[tag] > 0
+            self.block.has_groups |= tag not in TEXT_BLOCKS
             self.block = _Block(tag, name, self.block, is_furniture, len(self.lines))
             self.blocks.append(self.block)
         else:
@@ -190,11 +199,10 @@ def _furniture(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
         if block.tag in ("article", "main") or block.parent in in_article:
             in_article.add(block)
         holds_most = 2 * (chars[block.end] - chars[block.first]) > chars[-1]
-        holds_article = block in with_headline and holds_most and block.tag != "header"
-        wraps = block in with_main or holds_article
+        wraps = block in with_main or block in with_headline and holds_most and not block.is_header
         heads_article = (
             block.tag in HEADINGS
-            and block.parent.tag == "header"
+            and block.parent.is_header
             and block in in_article
             and block.parent.parent not in found
         )
@@ -228,35 +236,44 @@ def _containers(blocks: list[_Block]) -> dict[_Block, _Block]:
     return found
 
 
-def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> range:
-    """The lines of the heaviest container of content, and of the siblings that continue it."""
+def _dense_lines(lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
+    """The lines in the upper cluster both before and after smoothing, each with its region."""
     ratios = chars / np.maximum([line.tags for line in lines], 1)
     smooth = smoothed(ratios)
     threshold = cluster_threshold(smooth)
     regions = np.cumsum(smooth < threshold)
-    containers, weights, touched = _containers(blocks), Counter(), {}
-    is_dense = (smooth >= threshold) & (ratios >= threshold)
-    for at in np.flatnonzero(is_dense) if is_dense.any() else [ratios.argmax()]:
-        container = containers[lines[at].block]
-        weights[container] += chars[at]
-        touched.setdefault(container, set()).add(regions[at])
+    dense = np.flatnonzero((smooth >= threshold) & (ratios >= threshold)).tolist()
+    return {at: regions[at] for at in dense or [ratios.argmax()]}
 
-    # An article that has the headline is the content even if it is shorter than what surrounds it.
+
+def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> range:
+    """The lines of the heaviest container of dense lines, what continues it, and its headline."""
+    containers, weights, regions = _containers(blocks), Counter(), defaultdict(set)
+    for at, region in _dense_lines(lines, chars).items():
+        weights[containers[lines[at].block]] += chars[at]
+        regions[containers[lines[at].block]].add(region)
     headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and chars[at]]
-    headed = [containers[lines[at].block] for at in headlines]
+    headed = {containers[lines[at].block]: at for at in reversed(headlines)}
+
+    # An article that has the headline is the content even if it is shorter than what surrounds it.
     articles = [container for container in headed if container.tag == "article"]
     best = max(articles or weights, key=weights.__getitem__)
-    parts = [best] + [
-        other
-        for other in weights
-        if best.tag != "article"
-        and best.parent in (other, other.parent)
-        and (touched[other] & touched[best] or best.name and other.name == best.name)
-    ]
+    if best.tag == "article" or best.parent is None:
+        return range(best.first, best.end)
+
+    under_headline = best.parent in headed and best.parent.tag not in ("html", "body")
+    is_one_of_several = best.name or best.tag == "section" or under_headline
+
+    def continues(other: _Block) -> bool:
+        is_alike = (other.tag, other.name, other.has_groups) == (best.tag, best.name, False)
+        return bool(is_one_of_several and is_alike or regions[other] & regions[best])
+
+    parts = [x for x in blocks if best.parent in (x, x.parent) and (x is best or continues(x))]
     first, end = min(part.first for part in parts), max(part.end for part in parts)
-    above = [at for at in headlines if at < first and not chars[at + 1 : first].any()]
-    has_headline = any(first <= at < end for at in headlines)
-    return range(first if has_headline or not above else above[0], end)
+    above = [at for at in headlines if at < end]
+    if above and above[-1] < first and (under_headline or not chars[above[-1] + 1 : first].any()):
+        first = above[-1]
+    return range(first, end)
 
 
 def main_text(html: str) -> str:
