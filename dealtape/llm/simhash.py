@@ -3,10 +3,12 @@
 Fingerprints that differ in at most k bits are cut into k // 2 + 1 segments, so one segment differs
 in at most one bit. That segment is either equal in both, or becomes so when the bit is replaced by
 a wildcard. An equality join on these variants therefore finds every link (Zhang et al., HmSearch,
-2013). Unrelated fingerprints meet in it too: one pair in 40,000 at k = 4.
+2013).
 
-Copies share a fingerprint and enter the search once. Fingerprints that share a segment travel in
-tiles of bounded size, and two tiles yield only as many links as it takes to connect them.
+Copies share a fingerprint and enter the search once. Fingerprints that share a segment go through
+the join together, in tiles of bounded size. At k = 4 a tile holds all that share one by chance in
+a corpus of 30 billion, so up to that size the join grows no faster than the corpus. Two tiles that
+meet are not compared pair by pair, and yield only as many links as it takes to connect them.
 """
 
 from collections.abc import Iterator
@@ -14,11 +16,13 @@ from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealtape.llm.corpus import packed, row_key, salted_look_up, whole_text
+from dealtape.llm.words import ranges, runs_of, scrambled
 from dealtape.operators.frames import look_up
 from dealtape.operators.graphs import connected_components, star_centres
 from dealtape.storage import store
@@ -26,9 +30,11 @@ from dealtape.storage import store
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
-TILE_FINGERPRINTS = 512
+TILE_FINGERPRINTS = 1 << 14
 
 _SHINGLES_AT_ONCE = 1 << 15
+_MEMBERS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 19
 _NO_WILDCARD = -1
 
 
@@ -91,12 +97,35 @@ def _variants(tiles: DataFrame, hidden_bit: int) -> DataFrame:
     )
 
 
-def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
-    """Two rows of fingerprints that connect whatever the close pairs of two tiles connect."""
-    i, j = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-    nodes = np.concatenate([left, right])
-    centres = nodes[star_centres(i, len(left) + j, len(nodes))]
-    return np.stack([nodes, centres])[:, nodes != centres]
+def _equal_keys(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of equal values in two arrays, a bounded number of pairs at a time."""
+    order = right.argsort()
+    firsts, ends = (right[order].searchsorted(left, side) for side in ("left", "right"))
+    counts = ends - firsts
+    for part in runs_of(counts, _PAIRS_AT_ONCE):
+        places = np.arange(part.start, part.stop).repeat(counts[part])
+        yield places, order[ranges(firsts[part], counts[part])]
+
+
+def _spanning_links(tile_pairs: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
+    """Links that connect whatever the close fingerprints of each pair of tiles connect.
+
+    Dealt out in turn to one more hand than the distance allows, the differing bits leave a hand
+    empty. So the distance is only worked out for fingerprints that agree on a whole hand.
+    """
+    left, right = (tiles.flatten().to_numpy().view(np.uint64) for tiles in tile_pairs.columns)
+    rows = (pc.list_parent_indices(tiles).to_numpy() for tiles in tile_pairs.columns)
+    left_pair, right_pair = (scrambled(numbers.view(np.uint64)) for numbers in rows)
+    centres, hands = np.arange(len(left) + len(right)), max_distance + 1
+    for hand in range(hands):
+        bits = sum(1 << bit for bit in range(hand, 64, hands))
+        for i, j in _equal_keys(left_pair ^ (left & bits), right_pair ^ (right & bits)):
+            is_close = np.bitwise_count(left[i] ^ right[j]) <= max_distance
+            ends = centres[i[is_close]], centres[len(left) + j[is_close]]
+            centres = star_centres(*ends, len(centres))[centres]
+    nodes = np.concatenate([left, right]).view(np.int64)
+    is_link = nodes != nodes[centres]
+    return pa.record_batch({"a": nodes[is_link], "b": nodes[centres[is_link]]})
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -105,22 +134,21 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         raise ValueError("max_distance must be between 0 and 63")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            links = [
-                _spanning_links(left.values.to_numpy(), right.values.to_numpy(), max_distance)
-                for left, right in zip(*batch.columns)
-            ]
-            yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["a", "b"])
+        for batch in batches:
+            members = sum(tiles.value_lengths().to_numpy() for tiles in batch.columns)
+            for part in runs_of(members, _MEMBERS_AT_ONCE):
+                yield _spanning_links(batch[part], max_distance)
 
     tiles = store(_tiles(fingerprints, max_distance), "segment-tiles")
     # For two single fingerprints this is their distance, and for larger tiles a lower bound of it.
     surely_apart = "bit_count((l.set_in_all & ~r.set_in_any) | (r.set_in_all & ~l.set_in_any))"
+    not_alone = "l.set_in_all & r.set_in_all != l.set_in_any | r.set_in_any"
     candidates = (
         _variants(tiles, 0)
         .alias("l")
         .join(_variants(tiles, 1).alias("r"), ["low", "wildcard", "variant"])
         .where(f"wildcard != {_NO_WILDCARD} OR l.tile <= r.tile")
-        .where(f"{surely_apart} <= {max_distance}")
+        .where(f"{not_alone} AND {surely_apart} <= {max_distance}")
         .selectExpr("l.members AS left", "r.members AS right")
     )
     return candidates.repartition("left", "right").mapInArrow(verify, "a bigint, b bigint")

@@ -46,11 +46,15 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
+def runs_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose `sizes` add up to about `total`, to bound working memory."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1
+    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut an array into runs of whole texts of about `size` bytes, to bound working memory."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    """Runs of whole texts of about `size` bytes."""
+    return runs_of(pc.binary_length(texts).to_numpy() + 1, size)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

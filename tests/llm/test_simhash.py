@@ -36,6 +36,7 @@ def test_groups_equal_brute_force(spark):
 @pytest.mark.parametrize(("distance", "tile"), [(4, 512), (4, 5), (3, 5), (1, 5), (0, 5), (7, 40)])
 def test_no_link_is_lost_whatever_the_distance_and_tile_size(spark, monkeypatch, distance, tile):
     monkeypatch.setattr(simhash, "TILE_FINGERPRINTS", tile)
+    monkeypatch.setattr(simhash, "_PAIRS_AT_ONCE", 10 * tile)
     draw = random.Random(distance)
 
     def flipped(value, count, among=range(64)):
