@@ -2,9 +2,9 @@
 
 Each class backs off from its own bigram counts to its own continuation counts, and from those to
 continuation counts that both classes share. A class keeps a count of its own only for expressions
-whose document frequency differs significantly between the classes. The mass of all others, rare
-ones above all, goes to the shared backoff, where it favours neither class. Otherwise the chance
-vocabulary of the smaller class would drown the few words that make a document toxic.
+that significantly more or fewer of its documents use, copies not counted. The mass of all others,
+rare ones above all, goes to the shared backoff, where it favours neither class. Otherwise the
+chance vocabulary of the smaller class would drown the few words that make a document toxic.
 
 A text's evidence is the difference between its two log-likelihoods per word, which a logistic
 curve turns into a probability. Spark does the counting; the models have a fixed size, so scoring is
@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.llm.corpus import broadcast, labelled_sample, whole_text
-from dealtape.llm.words import folded_words, portions, sigmoid
+from dealtape.llm.words import folded_words, portions, runs_of, sigmoid
 from dealtape.storage import store
 
 CLASSES = ("ordinary", "toxic")
@@ -31,8 +32,12 @@ WORD_BITS = 20
 VOCABULARY = 1 << WORD_BITS
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANCE = 10.83
+# In a large corpus even slight differences are significant, so the rates must differ this much too.
+MIN_RATE_RATIO = 2.5
 
-_COUNTED_AT_ONCE_BYTES = 2 << 20
+_CONTEXT_BITS = 32
+# With this much added to each text, a portion's texts are few enough to be numbered in 16 bits.
+_COUNTED_AT_ONCE_BYTES, _BYTES_PER_TEXT = 2 << 20, 64
 _COUNTS = [f"{label}_{unit}" for unit in ("uses", "docs") for label in CLASSES]
 _NO_BIGRAM = -1
 _EVIDENCE_STEP = 0.002
@@ -47,29 +52,45 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_portion(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """Uses and documents by class of each `gram`: a bigram, or a word if it is negative."""
+    """Uses and documents by class of each `gram`: a bigram, or a word if it is negative.
+
+    `seen_after` has _CONTEXT_BITS bits per class, one of which each word before the gram sets.
+    """
     owners, previous, words = _bigrams(texts)
     grams = np.concatenate([previous << WORD_BITS | words, _NO_BIGRAM << WORD_BITS | words])
-    cells, uses = np.unique(grams * len(texts) + np.tile(owners, 2), return_counts=True)
-    grams, owners = np.divmod(cells, len(texts))
-    is_new = np.diff(grams, prepend=grams[:1] - 1) != 0
-    slots, size = (np.cumsum(is_new) - 1) * 2 + labels[owners], 2 * is_new.sum()
-    tables = (np.bincount(slots, unit, size).astype(np.int32) for unit in (uses, None))
-    counts = [table[label::2] for table in tables for label in (0, 1)]
-    return pa.record_batch([grams[is_new], *counts], names=["gram", *_COUNTS])
+    before = np.concatenate([np.where(previous, np.roll(previous, 1), 0), previous])
+    cells = (grams * len(texts) + np.tile(owners, 2)) * _CONTEXT_BITS + before % _CONTEXT_BITS
+    in_texts, bits = np.divmod(np.sort(cells), _CONTEXT_BITS)
+    grams, owners = np.divmod(in_texts, len(texts))
+    is_new, is_new_in_text = (np.diff(x, prepend=x[:1] - 1) != 0 for x in (grams, in_texts))
+    slots, firsts = (np.cumsum(is_new) - 1) * 2 + labels[owners], np.flatnonzero(is_new)
+    tables = (np.bincount(x, minlength=2 * len(firsts)) for x in (slots, slots[is_new_in_text]))
+    counts = [table[label::2].astype(np.int32) for table in tables for label in (0, 1)]
+    seen_after = np.bitwise_or.reduceat(1 << (bits + _CONTEXT_BITS * labels[owners]), firsts)
+    return pa.record_batch([grams[firsts], seen_after, *counts], ["gram", "seen_after", *_COUNTS])
+
+
+def _independent_uses(label: int) -> Column:
+    """In how many documents of a class an expression was written anew rather than copied.
+
+    That is at most the number of different words before it, here estimated by linear counting.
+    """
+    own = F.shiftrightunsigned("seen_after", _CONTEXT_BITS * label)
+    unset = 1 - F.bit_count(own.bitwiseAND((1 << _CONTEXT_BITS) - 1)) / _CONTEXT_BITS
+    return F.least(f"{CLASSES[label]}_docs", F.rint(-_CONTEXT_BITS * F.log(unset)))
 
 
 def _g_statistic(class_docs: list[int]) -> Column:
-    """How unlikely it is that the documents with an expression fall into the classes by chance."""
-    total = sum(class_docs)
-    having = F.col("ordinary_docs") + F.col("toxic_docs")
-    terms = []
-    for label, size in zip(CLASSES, class_docs):
-        own = F.col(f"{label}_docs")
+    """How unlikely it is that an expression's `support` falls into the classes by chance."""
+    total, supports = sum(class_docs), [F.col(f"{label}_support") for label in CLASSES]
+    having, terms = sum(supports), []
+    for own, size in zip(supports, class_docs):
         for seen, in_both in ((own, having), (size - own, total - having)):
             expected = in_both * (size / max(total, 1))
             terms.append(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0))
-    return F.when(having > 1, 2 * sum(terms)).otherwise(0.0)
+    rates = [own / max(size, 1) for own, size in zip(supports, class_docs)]
+    differs = (having > 1) & (F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates))
+    return F.when(differs, 2 * sum(terms)).otherwise(0.0)
 
 
 def _word_statistics(sample: DataFrame, significance: float) -> DataFrame:
@@ -81,15 +102,17 @@ def _word_statistics(sample: DataFrame, significance: float) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch["text"], _COUNTED_AT_ONCE_BYTES):
+            sizes = pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_TEXT
+            for part in runs_of(sizes, _COUNTED_AT_ONCE_BYTES):
                 yield _count_portion(batch["text"][part], batch["label"][part].to_numpy())
 
     sizes = dict(sample.groupBy("label").count().collect())
-    schema = ", ".join(["gram bigint", *(f"{name} int" for name in _COUNTS)])
+    schema = ", ".join(["gram bigint, seen_after bigint", *(f"{name} int" for name in _COUNTS)])
     grams = (
         sample.mapInArrow(count, schema)
         .groupBy("gram")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .agg(F.expr("bit_or(seen_after) AS seen_after"), *(F.sum(x).alias(x) for x in _COUNTS))
+        .withColumns({f"{name}_support": _independent_uses(at) for at, name in enumerate(CLASSES)})
         .withColumn("g", _g_statistic([sizes.get(label, 0) for label in (0, 1)]))
     )
     is_bigram = F.col("gram") >= 0
@@ -232,6 +255,7 @@ def fit_toxicity_classifier(
     sample = sample.select("label", whole_text().alias("text"))
     statistics = store(_word_statistics(sample, significance), "word-statistics")
 
+    # What is collected has at most VOCABULARY and `max_bigrams` rows, however large the corpus.
     is_word = F.col("previous") == _NO_BIGRAM
     own = ("ordinary_uses", "toxic_uses", "g")
     words = statistics.groupBy("word").agg(

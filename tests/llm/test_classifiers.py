@@ -68,6 +68,15 @@ def test_kneser_ney_sums_to_one_and_tells_expressions_from_their_words(spark):
         assert chances.min() > 0 and chances.sum(axis=1, dtype=float) == pytest.approx(1, abs=1e-4)
 
 
+def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    rows = [(n, insulted(prose(60, n)) if n % 5 == 0 else prose(60, n)) for n in range(200)]
+    rows += [(n, insulted(f"{prose(60, 'copied')} {n}")) for n in range(200, 400, 5)]
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
+    classifier = fit_toxicity_classifier(documents(spark, rows), labels)
+    unseen = documents(spark, [(0, prose(60, "copied")), (1, insulted(prose(60, "new")))])
+    assert_same_rows(classifier.score(unseen).selectExpr("doc_id", "score > 0.3"), [(0, 0), (1, 1)])
+
+
 @pytest.mark.parametrize("fit", [fit_quality_classifier, fit_toxicity_classifier])
 def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, fit):
     rows = [(n, insulted(prose(30, n)) if n % 3 == 0 else prose(30, n)) for n in range(90)]
