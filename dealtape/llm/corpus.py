@@ -31,9 +31,13 @@ def whole_text(name: str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """`row_key`, which is never null and tells rows apart unless both id and text are equal."""
-    number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("number")
-    return F.struct(number, F.xxhash64("doc_id", "text").alias("digest")).alias("row_key")
+    """`row_key`, which is never null and tells rows apart unless both id and text are equal.
+
+    Its fields are declared nullable, as they are once stored. A join would otherwise cast the key,
+    and a window over the same key would shuffle the texts again.
+    """
+    key = F.struct(F.coalesce("doc_id", F.lit(0)), F.xxhash64("doc_id", "text"))
+    return key.cast("struct<number: bigint, digest: bigint>").alias("row_key")
 
 
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:

@@ -87,6 +87,11 @@ def _with_targets(sources: DataFrame, budget: float, epochs: int) -> DataFrame:
     return supposed.select("source", "source_size", "weight", target.alias("target"))
 
 
+def _queue() -> Column:
+    """The source as a key that is never null, so that a join and a window can share a shuffle."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("queue")
+
+
 def _running_size(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -105,9 +110,9 @@ def _finish_times(sizes: DataFrame, sources: DataFrame, epochs: int, seed: int)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
         .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "row_key"))
         .withColumn("lots", F.shiftright("lot", 64 - RANGE_BITS))
-        .withColumn("queue", F.struct("source"))
+        .withColumn("queue", _queue())
     )
-    weights = sources.where("weight > 0").select(F.struct("source").alias("queue"), "weight")
+    weights = sources.where("weight > 0").select(_queue(), "weight")
     before = _words_before(queued, ["queue"], ["epoch", "lots"]).join(weights, "queue")
     own_range = Window.partitionBy("queue", "epoch", "lots").orderBy("lot", "row_key", "row_no")
     finish = (F.col("before") + _running_size(own_range)) / F.col("weight")
@@ -159,14 +164,13 @@ class Mix:
 
         `mix_epoch` and `mix_position`, the number of words before the row, are added or replaced.
         """
-        identity = F.struct(row_key(), F.col("source").cast("string").alias("source"))
-        others = F.col("row").dropFields("text").cast("string")
-        place = F.row_number().over(Window.partitionBy("identity").orderBy(others))
-        rows = packed(self.docs, identity.alias("identity")).withColumn("place", place)
-        drawn = self.draws.withColumn("identity", F.struct("row_key", "source"))
+        identity, others = ["row_key", "queue"], F.col("row").dropFields("text").cast("string")
+        place = F.row_number().over(Window.partitionBy(*identity).orderBy(others))
+        rows = packed(self.docs, row_key(), _queue()).withColumn("place", place)
         row = F.col("row").withField("mix_epoch", F.col("epoch"))
         return (
-            drawn.join(rows.where("place = 1"), "identity")
+            self.draws.withColumn("queue", _queue())
+            .join(rows.where("place = 1"), identity)
             .select(row.withField("mix_position", F.col("position")).alias("row"))
             .select("row.*")
             .orderBy("mix_position")
