@@ -41,9 +41,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Weigher:
     """Weigh sources by their names. Others are left out."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        rows = [(source, float(weight)) for source, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(rows, "source string, weight double")
-        return look_up(sources, table, ["source"])
+        named = (F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights)
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
 
     return weigh
 
@@ -163,6 +162,7 @@ class Mix:
         """The drawn rows in training order.
 
         `mix_epoch` and `mix_position`, the number of words before the row, are added or replaced.
+        Of rows with the same id, text and source, one stands for all.
         """
         identity, others = ["row_key", "queue"], F.col("row").dropFields("text").cast("string")
         place = F.row_number().over(Window.partitionBy(*identity).orderBy(others))
