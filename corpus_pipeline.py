@@ -6,6 +6,8 @@ operators' docstrings say what becomes of nulls, empty texts and repeated rows;
 stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealtape.llm.corpus import read_table
@@ -14,7 +16,7 @@ from dealtape.llm.jobs import standard_mix
 from dealtape.llm.line_dedup import drop_shared_lines
 from dealtape.llm.quality_rules import drop_low_quality, fit_line_model
 from dealtape.llm.simhash import drop_near_duplicates
-from dealtape.storage import store
+from dealtape.storage import store, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing Parquet to shared storage after each."""
+    """Apply all stages to the folder's documents, writing Parquet to shared storage after each.
+
+    Only the last table outlasts the call.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as tables:
+        for name, stage in earlier:
+            docs = tables.enter_context(stored(stage(spark, docs, sf_dir), name))
+        return store(last_stage(spark, docs, sf_dir), last_name)
