@@ -62,7 +62,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class LenientParser(HTMLParser):
-    """A parser that no page can make fail."""
+    """A parser that no page can make fail or stall."""
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
@@ -70,6 +70,10 @@ class LenientParser(HTMLParser):
     def read(self, html: str):
         # A decimal character reference of thousands of digits is more than `int` will convert.
         self.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html) if "&#" in html else html)
+        # A tag or comment that never ends is dropped, as browsers do. The parser would pass it on
+        # as text, and search the rest of the page again for every "<" in it.
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         self.close()
         return self
 
