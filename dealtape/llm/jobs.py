@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, as a job over a folder of tables."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,3 +105,21 @@ def standard_mix(docs: DataFrame) -> Mix:
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside its source's target."""
     return standard_mix(read_table(spark, data_dir, "documents")).report()
+
+
+JOBS = (
+    page_texts,
+    quality_rule_report,
+    quality_scores,
+    toxicity_scores,
+    shared_line_report,
+    near_duplicate_report,
+    contamination_report,
+    pseudonymised_documents,
+    mix_report,
+)
+
+
+def reference_sql(name: str) -> str:
+    """A result as DuckDB SQL over views named like the corpus tables."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -4,7 +4,6 @@ import html
 import re
 import subprocess
 import sys
-from importlib import resources
 
 import duckdb
 import pytest
@@ -12,10 +11,12 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from dealtape.llm import decontamination, derivatives, jobs, quality_rules, simhash, surrogates
+from dealtape.llm.__main__ import main
 from dealtape.llm.corpus import read_table
+from dealtape.session import session_settings
 from dealtape.storage import store
 from tests.llm import brute_force
-from tests.llm.made_up import ODD_TEXTS, documents, prose
+from tests.llm.made_up import ODD_TEXTS, documents, plan_of, prose
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.threads import side_by_side
 
@@ -43,7 +44,7 @@ def texts_of(spark, corpus):
     return rows_of(read_table(spark, corpus, "documents").select("doc_id", "text"))
 
 
-@pytest.mark.parametrize("job", COLUMNS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 @side_by_side
 def test_a_job_has_its_columns_and_a_row_for_every_input_row(request, spark, corpus, job):
     result = job(spark, corpus)
@@ -62,7 +63,7 @@ def test_a_job_has_its_columns_and_a_row_for_every_input_row(request, spark, cor
 def test_a_job_equals_its_sql(spark, corpus, job, name):
     with duckdb.connect() as database:
         database.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
-        wanted = database.sql((resources.files("dealtape.llm") / f"{name}.sql").read_text())
+        wanted = database.sql(jobs.reference_sql(name))
         assert_same_rows(job(spark, corpus).select(wanted.columns), wanted.fetchall())
 
 
@@ -145,6 +146,21 @@ def test_the_pipeline_gives_a_clean_mix(spark, corpus):
     assert len({(row.doc_id, row.mix_epoch) for row in mixed}) == len(mixed) > len(kept)
 
 
+@pytest.mark.parametrize(("stage", "shuffles"), list(enumerate([0, 2, 2, 0, 2])))
+def test_a_stage_shuffles_each_side_of_its_join_to_the_texts_once(spark, corpus, stage, shuffles):
+    docs = read_table(spark, corpus, "documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(corpus_pipeline.STAGES[stage][1](spark, docs, corpus))
+    assert plan.count("Exchange hashpartitioning(row_key") == shuffles
+    assert plan.count("FileScan parquet [doc_id") == 1 and "Cartesian" not in plan
+
+
+def test_the_command_line_writes_a_jobs_result(spark, corpus, tmp_path):
+    main(["page_texts", corpus, str(tmp_path / "texts")])
+    written = spark.read.parquet(str(tmp_path / "texts"))
+    assert written.count() == read_table(spark, corpus, "pages").count()
+
+
 def test_executors_need_no_copy_of_the_package(tmp_path):
     in_tasks = [
         decontamination.BenchmarkIndex,
