@@ -3,7 +3,8 @@
 Every condition is an interval of byte strings: a single value, all that begin with a prefix, or
 a range. All values in an interval share the prefix that its bounds share. A search is therefore
 filed under the longest such prefix among its conditions, and meets only the documents that have
-it, through an equi-join. Neither side has to be small.
+it, through an equi-join. If there is no such prefix, it is filed under each first byte that its
+interval allows. Neither side has to be small.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,12 @@ _INTERVAL = (
          WHEN 'range' THEN coalesce(binary(upper_term), X'FF')
        END AS high""",
 )
+_FIRST_BYTES = """filter(array_prepend(transform(sequence(0, 254), byte -> unhex(hex(byte))), X''),
+                         first -> first BETWEEN left(low, 1) AND left(high, 1))"""
 
 
 def _filed_searches(conditions: DataFrame) -> DataFrame:
-    """One row per search that can match: its `intervals`, and the prefix it is filed under."""
+    """Each search that can match, with its `intervals`, under each prefix that it is filed by."""
     per_field = (
         conditions.selectExpr("search_id", *_INTERVAL)
         .groupBy("search_id", "field_no")
@@ -52,15 +55,22 @@ def _filed_searches(conditions: DataFrame) -> DataFrame:
     shared = f"array_max(filter(array{_PREFIX_LENGTHS}, n -> left(low, n) = left(high, n)))"
     return (
         per_field.withColumn("length", F.expr(shared))
-        .withColumn("prefix", F.expr("left(low, length)"))
+        .withColumn("prefixes", F.expr(f"if(length > 0, array(left(low, length)), {_FIRST_BYTES})"))
+        .withColumn("narrowness", F.expr("octet_length(left(low, length)) - size(prefixes)"))
         .groupBy("search_id")
         .agg(
             F.expr("every(usable) AS usable"),
             F.expr("collect_list(struct(field_no, low, high)) AS intervals"),
-            F.expr("max(struct(octet_length(prefix), length, field_no, prefix)) AS filed"),
+            F.expr("max(struct(narrowness, length, field_no, prefixes)) AS filed"),
         )
         .where("usable")
-        .select("search_id", "intervals", "filed.field_no", "filed.length", "filed.prefix")
+        .selectExpr(
+            "search_id",
+            "intervals",
+            "filed.field_no",
+            "greatest(filed.length, 1) AS length",
+            "explode(filed.prefixes) AS prefix",
+        )
     )
 
 
