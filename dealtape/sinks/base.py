@@ -18,6 +18,10 @@ LOAD = "load"
 # The partition column with the date of `ingest_ts`.
 DAY = "day"
 
+_LISTING_SCHEMA = (
+    f"path string, modificationTime timestamp, length bigint, content binary, {LOAD} string"
+)
+
 
 class Sink(Protocol):
     """Somewhere that normalized records go. Writing a load again must not repeat its records."""
@@ -65,18 +69,14 @@ class FolderSink:
 
     def replace(self, records: DataFrame, loads: DataFrame) -> None:
         """Write `records` as the whole content of `loads`, even of those that get no row now."""
-        spark, load = records.sparkSession, F.col(LOAD)
-
-        def files() -> DataFrame:
-            return self._scan(spark).join(loads, LOAD, "left_semi").select("file").distinct()
-
-        if not has_partitions(spark, self.path):
-            self.write(records, load)
+        files = self._files_of(loads)
+        if files.isEmpty():
+            self.write(records, F.col(LOAD))
             return
-        with stored(files(), "earlier-files") as earlier:
-            self.write(records, load)
-            left_over = files().join(earlier, "file", "left_semi")
-            if not (earlier.isEmpty() or left_over.isEmpty()):
+        with stored(files, "earlier-files") as earlier:
+            self.write(records, F.col(LOAD))
+            left_over = self._files_of(loads).join(earlier, "file", "left_semi")
+            if not left_over.isEmpty():
                 left_over.write.mode("append").text(self._superseded)
 
     def merge(self, records: DataFrame) -> None:
@@ -94,21 +94,30 @@ class FolderSink:
         writer = rows.select(columns).write.format(self.file_format).partitionBy(*self._levels)
         writer.mode(mode).options(partitionOverwriteMode="dynamic", **self.options).save(self.path)
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        """The current rows, each with the path of its `file` below this sink's."""
+    def _file(self) -> Column:
+        """The path of a row's file below this sink's own, so that the root may move."""
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self._levels)).alias("file")
+
+    def _files_of(self, loads: DataFrame) -> DataFrame:
+        """Each `file` of these loads, found without opening any."""
+        spark = loads.sparkSession
+        if not has_partitions(spark, self.path):
+            return no_rows(spark, "file string")
+        listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(self.path)
+        files = listing.select(LOAD, self._file())
+        return files.join(loads, LOAD, "left_semi").drop(LOAD)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Everything written so far and not superseded."""
         schema = f"{self.schema}, {LOAD} string" + (f", {DAY} date" if self.by_day else "")
         if not has_partitions(spark, self.path):
-            return no_rows(spark, f"{schema}, file string")
-        reader = spark.read.format(self.file_format).options(**self.options).schema(schema)
-        file = F.substring_index("_metadata.file_path", "/", -1 - len(self._levels))
-        rows = reader.load(self.path).withColumn("file", file)
+            return no_rows(spark, schema)
+        reader = spark.read.format(self.file_format).options(**self.options)
+        rows = reader.schema(schema).load(self.path)
         if not exists(spark, self._superseded):
             return rows
-        return rows.join(spark.read.text(self._superseded).toDF("file"), "file", "left_anti")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything written so far."""
-        return self._scan(spark).drop("file")
+        superseded = spark.read.text(self._superseded).toDF("file")
+        return rows.select("*", self._file()).join(superseded, "file", "left_anti").drop("file")
 
 
 def load_name(prefix: str, *identity: str) -> Column:

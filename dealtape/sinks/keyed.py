@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealtape.operators.frames import last_per_key
-from dealtape.storage import child_names, exists, no_rows, remove_own_folder
+from dealtape.storage import OwnFolders, child_names, exists, no_rows
 
 # An upsert's row with this flag set takes its key out of the table.
 REMOVED = "removed"
@@ -53,7 +53,7 @@ class KeyedTable:
         self.merge_every = merge_every
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, {REMOVED} boolean, upsert_no bigint"
-        self._own_folders: set[str] = set()
+        self._own_folders = OwnFolders(spark)
 
     def _folder(self, run: _Run) -> str:
         return f"{self.path}/{run.name}"
@@ -93,8 +93,7 @@ class KeyedTable:
         numbered = F.lit(run.last).cast("bigint").alias("upsert_no")
         writer = rows.select(*self._columns, removed.alias(REMOVED), numbered).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(run))
-        self._own_folders.add(self._folder(run))
+        writer.mode("overwrite").parquet(self._own_folders.claim(self._folder(run)))
 
     def _due_for_merging(self) -> tuple[list[_Run], bool]:
         """The newest folders if there are enough of one level, and whether that is all."""
@@ -106,9 +105,8 @@ class KeyedTable:
         """Insert, update or remove `rows`, one per key. Repeating an upsert changes nothing."""
         self._write(rows, _Run(number, 0, number))
         due, is_all = self._due_for_merging()
-        for folder in self._own_folders.intersection(self.superseded()) if due else ():
-            remove_own_folder(self.spark, folder)
-            self._own_folders.remove(folder)
+        if due:
+            self._own_folders.remove(*self.superseded())
         while due:
             # A removal has to be remembered for as long as an older folder may hold its key.
             merged = self._latest(due).where(~(F.col(REMOVED) & F.lit(is_all)))

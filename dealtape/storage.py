@@ -82,20 +82,35 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, label))
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller itself created earlier in this run."""
-    files, located = _hadoop_path(spark.sparkContext, folder)
-    files.delete(located, True)
+class OwnFolders:
+    """Folders that come into being in this run, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def claim(self, folder: str) -> str:
+        """Note that `folder` is about to be written. One that is there already never counts."""
+        if not exists(self._spark, folder):
+            self._made.add(folder)
+        return folder
+
+    def remove(self, *folders: str) -> None:
+        """Remove those of the folders that were claimed, and leave the others alone."""
+        for folder in self._made.intersection(folders):
+            files, located = _hadoop_path(self._spark.sparkContext, folder)
+            files.delete(located, True)
+            self._made.remove(folder)
 
 
 @contextmanager
 def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `store`, but the table is removed at the end of the block."""
-    folder = work_folder(rows.sparkSession, label)
+    own = OwnFolders(rows.sparkSession)
+    folder = own.claim(work_folder(rows.sparkSession, label))
     try:
         yield write_table(rows, folder)
     finally:
-        remove_own_folder(rows.sparkSession, folder)
+        own.remove(folder)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealtape import storage
 from dealtape.analytics import feeds
 from dealtape.functions import payloads, xml
-from dealtape.operators import normalize, ordered
+from dealtape.operators import normalize, ordered, search
 from dealtape.operators.documents import route_index
 from dealtape.operators.frames import look_up
 from dealtape.operators.search import match_searches
@@ -150,6 +150,25 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert storage.work_folder(spark, "x").startswith(storage.shared_folder(spark))
 
 
+def test_only_folders_that_the_run_made_can_be_removed(spark, tmp_path):
+    own = storage.OwnFolders(spark)
+    earlier, made, unclaimed = (tmp_path / name for name in ("earlier", "made", "unclaimed"))
+    earlier.mkdir()
+    for folder in (earlier, made):
+        own.claim(str(folder))
+    made.mkdir()
+    unclaimed.mkdir()
+    own.remove(str(earlier), str(made), str(unclaimed))
+    assert set(tmp_path.iterdir()) == {earlier, unclaimed}
+
+
+def test_a_range_without_a_shared_prefix_meets_only_its_first_bytes(spark):
+    rows = [(1, "fix", "id", "range", "A9", "C")]
+    conditions = spark.createDataFrame(rows, TABLES["saved_searches"])
+    filed = search._filed_searches(conditions).select("length", "prefix")
+    assert_same_rows(filed, [(1, b"A"), (1, b"B"), (1, b"C")])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _conf, _key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -177,7 +177,7 @@ def test_a_small_batch_reads_no_stored_table_and_writes_little(spark, tmp_path,
 
     with monkeypatch.context() as patched:
         patched.setattr(KeyedTable, "_latest", refuse)
-        patched.setattr(FolderSink, "_scan", refuse)
+        patched.setattr(FolderSink, "read", refuse)
         running = landing.land(*traffic([2000])).start()
         wait_for(running.query)
     assert running.query.lastProgress.stateOperators[0].numRowsUpdated <= 2
