@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtape.sources.tables import table_path
+from dealtape.storage import store
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -90,5 +91,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
         .where("label = greatest")
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    picked = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    agreed, lot = store(agreed, "labels"), F.xxhash64("doc_id")
+    # Only the lowest lots, about twice as many as are wanted, meet in the task that picks them.
+    highest = (2 * max_documents + 100) * 2**64 // max(agreed.count(), 1) - 2**63
+    picked = agreed.where(lot <= min(highest, 2**63 - 1)).orderBy(lot).limit(max_documents)
     return docs.join(F.broadcast(picked.select("doc_id", "label")), "doc_id")

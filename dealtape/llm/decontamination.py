@@ -7,7 +7,7 @@ Items are grouped by length. For each group, the windows of that size that begin
 document are embedded and hashed as in `cgk`, and every collision with an item is checked by edit
 distance. So no match is false, verbatim copies are always found, and copies at the greatest
 distance are found with probability `recall`. A window is spared the embedding if too few of its
-word pairs occur in the benchmark for any match to be possible, which loses nothing.
+word pairs occur in the benchmark for a match to begin there.
 
 The benchmark is broadcast in blocks of bounded size, and the corpus is never shuffled. Items and
 documents without words match nothing. Repeated rows, and rows without an id, are judged like any.
@@ -34,6 +34,8 @@ LONGEST_WINDOW = 64
 
 # An item counts as at least this long, because its signatures take the same room however short.
 _LEAST_ITEM_CHARS = 200
+# Blank words after each text, since a shortened copy at its very end doesn't fill a window.
+_GAP_WORDS = LONGEST_WINDOW
 _MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, distance: bigint>>"
 _MATCH_FIELDS = [(name, pa.int64()) for name in ("item_id", "start", "end", "distance")]
 
@@ -186,10 +188,6 @@ class BenchmarkIndex:
         return found
 
 
-# A shortened copy at the end of a text doesn't fill its window.
-_GAP_WORDS = LONGEST_WINDOW
-
-
 def _with_gaps(words: Words, bounds: list[int]) -> Words:
     """Blank words after each text, so that no window reaches from one text into the next."""
     places = np.repeat(bounds[1:], _GAP_WORDS).astype(np.intp)

@@ -10,6 +10,7 @@ task writes the same bytes. Nothing is shuffled, and Python only decodes and par
 import codecs
 import re
 import zlib
+from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -136,8 +137,10 @@ def _read_payload(body: bytes, content_type: str, transfer: str, coding: str, ur
 
 def _page() -> Column:
     @F.arrow_udf(from_arrow_type(_PAGE))
-    def read_payloads(responses: pa.Array) -> pa.Array:
-        return pa.array([_read_payload(**response.as_py()) for response in responses], _PAGE)
+    def read_payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pages = (_read_payload(**response.as_py()) for batch in batches for response in batch)
+        for some in warc.in_batches(pages, size_of=lambda page: len(page.get("text", ""))):
+            yield pa.array(some, _PAGE)
 
     headers = {
         "content_type": warc.field(F.col("http_head"), "Content-Type"),

@@ -40,8 +40,9 @@ SYMBOLS = "[#*$%&|<>]"
 _SENTENCE_END = r"[^.!?][.!?。！？][\"'”»)]?\s*$"
 # Wording of legal notices and site controls, and how many words such a line has at most.
 _NOTICE = (
-    r"(?i)©|all rights reserved|(licensed|released) under|cookies|privacy policy|javascript"
-    r"|terms of (use|service)|\b(sign|log) ?(in|up)\b|subscribe|click here|read more|share this"
+    r"(?i)©|all rights reserved|(licensed|released) under|(uses?|accept) cookies|enable javascript"
+    r"|(cookie|privacy) policy|terms of (use|service)|^(sign|log) ?(in|up)\b|subscribe (to|now)"
+    r"|click here|^read more|^share this"
 )
 _NOTICE_WORDS = 25
 _CHAIN_LINES = 16

@@ -7,7 +7,8 @@ breaks that follow a record in a file are not part of it.
 import re
 import string
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,24 @@ from pyspark.sql import functions as F
 BLANK_LINE = "\r\n\r\n"
 
 _VERSION = "WARC/1."
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES, _BATCH_ITEMS = 8 << 20, 1000
 _FIELD = r"(?md)^([^:\s]+):[ \t]*([^\r\n]*)"
 _LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d{1,18})")
 
 
+def in_batches(items: Iterator, size_of: Callable[..., int] = len) -> Iterator[list]:
+    """Lists of a few megabytes, for items whose size is only known once they are made."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        size += size_of(item)
+        if size >= _BATCH_BYTES or len(batch) >= _BATCH_ITEMS:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _whole_records(pieces: Iterator[bytes], max_record_bytes: int) -> Iterator[bytes]:
     """Undo the cuts that fell within a block, which may itself hold what looks like a record.
 
@@ -29,7 +43,7 @@ def _whole_records(pieces: Iterator[bytes], max_record_bytes: int) -> Iterator[b
     """
     held: list[bytes] = []
     separator = BLANK_LINE.encode()
-    while held or (held := [piece for piece in [next(pieces, None)] if piece is not None]):
+    while held or (held := list(islice(pieces, 1))):
         head = held[0].partition(separator)[0]
         declared = _LENGTH.search(head)
         length = len(head) + len(separator) + int(declared[1]) if declared else len(held[0])
@@ -57,14 +71,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
         version = _VERSION.encode()
         cut = (piece.as_py() for batch in batches for piece in batch["piece"])
         pieces = (piece if piece.startswith(version) else version + piece for piece in cut)
-        found, size = [], 0
-        for record in _whole_records(pieces, max_record_bytes):
-            found.append(record)
-            size += len(record)
-            if size >= _BATCH_BYTES:
-                yield pa.record_batch({"record": pa.array(found, pa.binary())})
-                found, size = [], 0
-        yield pa.record_batch({"record": pa.array(found, pa.binary())})
+        for found in in_batches(_whole_records(pieces, max_record_bytes)):
+            yield pa.record_batch({"record": pa.array(found, pa.binary())})
 
     pieces = spark.read.text(path, lineSep=BLANK_LINE + _VERSION)
     return pieces.select(F.col("value").cast("binary").alias("piece")).mapInArrow(

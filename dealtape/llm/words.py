@@ -22,7 +22,7 @@ def _kind(character: str) -> int:
     category = unicodedata.category(character)
     if character.isspace():
         return NEWLINE if character == "\n" else SPACE
-    if category[0] == "L" and "぀" <= character <= "鿿":
+    if category[0] == "L" and "\u3040" <= character <= "\u9fff":
         return IDEOGRAPH
     if category[0] in "LM":
         return UPPER if category == "Lu" else LOWER

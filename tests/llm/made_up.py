@@ -34,7 +34,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "\n\n",
     "one",
-    "ÉCOLE İ ß x y \x00 \x1c \U0001f600 漢字かな",
+    "ÉCOLE İ ß\u00a0x\u2003y \x00 \x1c \U0001f600 漢字かな",
     "x" * 70_000,
     prose(60_000, "long"),
 ]

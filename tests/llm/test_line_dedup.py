@@ -14,7 +14,7 @@ from tests.support.compare import assert_same_rows
 LINES = [
     "All rights reserved.",
     "\tALL RIGHTS RESERVED. \r",
-    " All rights reserved.",
+    "\u00a0All rights reserved.",
     "École du soir",
     "école du soir",
     "ten chars!",

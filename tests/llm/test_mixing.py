@@ -14,7 +14,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents, plan_of
 from tests.support.compare import assert_same_rows, rows_of
 
-SOURCES = ["hot"] * 4 + ["", "Z", "a", "é", "￿", "\U0001f600", None]
+SOURCES = ["hot"] * 4 + ["", "Z", "a", "é", "\uffff", "\U0001f600", None]
 
 
 def some_rows():

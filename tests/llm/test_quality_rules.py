@@ -61,7 +61,7 @@ def test_a_field_is_learned_from_partly_labelled_chains():
 
 def test_base_measures_equal_brute_force(spark):
     draw = random.Random(2)
-    pieces = ["a", "a", "b", "B", "é#", "<|>", " ", " ", " ", " ", "\n", "\r\n", "\t", " "]
+    pieces = ["a", "a", "b", "B", "é#", "<|>", " ", " ", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(400))) for _ in range(150)]
     five = "a b c d e"
     texts += [five, five, "a b c", "d e", "a " * 5, "a " * 6, *ODD_TEXTS]

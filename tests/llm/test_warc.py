@@ -95,7 +95,7 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
         "header": ("é".encode("latin-1"), [f"{HTML}; charset=ISO-8859-1"], "é"),
         "meta": ("<meta charset=koi8-r>да".encode("koi8-r"), [HTML], "да"),
         "mark": ("é".encode("utf-16"), [HTML], "é"),
-        "unknown": (b"a\xff", [f"{HTML}; charset=nonsense"], "a�"),
+        "unknown": (b"a\xff", [f"{HTML}; charset=nonsense"], "a\ufffd"),
         "plain": (b"a <b>\r\n\r\nc", ["Content-Type: text/plain"], "a <b>\r\n\r\nc"),
         "empty": (b"", [], ""),
         "long": (b"<p>word</p>" * 100_000, [HTML], "\n".join(["word"] * 100_000)),
