@@ -109,3 +109,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every row of `docs` without the lines that it loses, be it all. Null stays null."""
     return with_text(apply_bitmaps(docs, keep_bitmaps(docs, min_chars)), F.col("kept_text"))
+
+
+def remnants(passages: DataFrame, min_words: int = 8, min_chars: int = MIN_CHARS) -> DataFrame:
+    """What `drop_shared_lines` leaves of each `text` where several documents quote it.
+
+    A quotation's first and last lines run on into the document's own text, so they stay, while the
+    lines between them go. Passages that stay whole, or keep fewer than `min_words`, give no row.
+    """
+    inner_line = rf"(?d)\n[^\S\n]*+\S.{{{max(min_chars - 2, 0)},}}\S.*+(?=\n)"
+    shortened = passages.where(F.col("text").rlike(inner_line))
+    left = shortened.withColumn("text", F.regexp_replace("text", inner_line, ""))
+    return left.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)

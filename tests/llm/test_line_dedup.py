@@ -5,7 +5,7 @@ import random
 import pytest
 
 from dealtape.llm import line_dedup
-from dealtape.llm.line_dedup import apply_bitmaps, drop_shared_lines, keep_bitmaps
+from dealtape.llm.line_dedup import apply_bitmaps, drop_shared_lines, keep_bitmaps, remnants
 from dealtape.session import session_settings
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, documents
@@ -61,3 +61,11 @@ def test_rewriting_keeps_all_rows_and_columns(spark):
     wanted = [(LINES[0], 20, "own"), ("own", 3, "own"), (None, None, "own")]
     assert_same_rows(rewritten.select("text", "n_chars", "n_dropped"), wanted)
     assert drop_shared_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_remnant_is_what_is_left_of_a_quotation(spark):
+    quoted = "\n".join(["one two three four", *LINES, "five six seven eight"])
+    passages = [quoted, "too\nshort without this line\nnow", "stays whole " * 9, None]
+    [(remnant,)] = remnants(documents(spark, enumerate(passages))).select("text").collect()
+    _, later = brute_force.without_shared_lines([(n, f"{n} {quoted} {n}") for n in (1, 2)])
+    assert later[-1] == f"2 {remnant} 2"
