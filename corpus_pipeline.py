@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealtape.llm.corpus import read_table
 from dealtape.llm.decontamination import decontaminate
 from dealtape.llm.jobs import standard_mix
-from dealtape.llm.line_dedup import drop_shared_lines
+from dealtape.llm.line_dedup import drop_shared_lines, remnants
 from dealtape.llm.quality_rules import drop_low_quality, fit_line_model
 from dealtape.llm.simhash import drop_near_duplicates
 from dealtape.storage import store, stored
@@ -35,8 +35,12 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold an item of the folder's benchmark. Null and empty texts stay.
+
+    Line dedup has cut the inner lines out of most quoted items, so what it leaves is sought too.
+    """
+    items = read_table(spark, sf_dir, "benchmark")
+    return decontaminate(docs, items.union(remnants(items)))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
