@@ -140,13 +140,15 @@ def test_the_pipeline_gives_a_clean_mix(spark, corpus):
     mixed = corpus_pipeline.run(spark, corpus).collect()
     kept = {row.doc_id: row.text for row in mixed}
     items = [row.text for row in read_table(spark, corpus, "benchmark").collect()]
-    assert len(kept) > 600 and not any(item in text for text in kept.values() for item in items)
+    quoting = {n for n, text in texts_of(spark, corpus) if any(item in text for item in items)}
+    assert len(kept) > 600 and not quoting & kept.keys()
     assert not any(dropped for _, _, dropped, _ in brute_force.without_shared_lines(kept.items()))
     assert all(doc_id == least for doc_id, _, least in brute_force.near_duplicates(kept.items()))
     assert len({(row.doc_id, row.mix_epoch) for row in mixed}) == len(mixed) > len(kept)
 
 
-@pytest.mark.parametrize(("stage", "shuffles"), list(enumerate([0, 2, 2, 0, 2])))
+# The bitmaps of line dedup need no shuffle of their own: their aggregation has partitioned them.
+@pytest.mark.parametrize(("stage", "shuffles"), list(enumerate([0, 1, 2, 0, 2])))
 def test_a_stage_shuffles_each_side_of_its_join_to_the_texts_once(spark, corpus, stage, shuffles):
     docs = read_table(spark, corpus, "documents")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
