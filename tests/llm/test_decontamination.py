@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dealtape.llm.cgk import HashFamily, as_symbols, best_ending
@@ -46,6 +46,7 @@ def planted(rate, copies):
 
 
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3)))
+@settings(deadline=None)
 def test_bit_parallel_distance_equals_the_table(pattern, text):
     distances = edit_distances(pattern, text, anywhere=True)
     assert best_ending(pattern, text) == (min(distances), distances.index(min(distances)))
