@@ -32,7 +32,9 @@ def _in_loads(envelopes: DataFrame, prefix: str, load: str | None) -> tuple[Data
     by_file = envelopes.withColumn("input_file", F.input_file_name())
     names = by_file.groupBy("input_file").agg(load_name(prefix, *PROVENANCE, "guid"))
     # A row per input file is no more than the listing that Spark holds to plan the scan.
-    return by_file.join(F.broadcast(names), "input_file").drop("input_file"), names.select(LOAD)
+    joined = by_file.join(F.broadcast(names), "input_file", "left").drop("input_file")
+    unnamed = F.raise_error("the input's files changed while it was read; name the load instead")
+    return joined.withColumn(LOAD, F.coalesce(LOAD, unnamed)), names.select(LOAD)
 
 
 def load_batch(
