@@ -6,11 +6,13 @@ tags. The ratios are smoothed with a Gaussian and split into two clusters, and t
 the upper one are the content regions. The heaviest region is widened to the elements that hold it,
 which brings back the headings and short paragraphs that no ratio can tell from a caption.
 
-Text that the markup itself declares to be a menu, advert, comment or the like has the ratio zero.
+Text that the page itself declares to be a menu, advert, comment or the like has the ratio zero,
+whether its markup says so or a label such as "Advertisement".
 """
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -39,6 +41,7 @@ UNSEEN = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button label select textarea".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_WHOLES = frozenset("article body html main".split())
 # The open elements that a start tag ends without an end tag.
 _ENDS = {
     "li": {"li"},
@@ -52,12 +55,26 @@ _ENDS = {
 # Words in a class, id or role by which sites mark what surrounds an article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:ad|advert\w*|aside|banner|breadcrumb|comment|complementary|consent|contentinfo|cookie"
-    r"|copyright|dialog|discussion|foot|footer|(?<!article-)(?<!entry-)(?<!post-)header|login"
+    r"(?:ad(?:box|sby\w+|slot|unit|vert\w*)?|aside|banner|breadcrumb|comment|complementary|consent"
+    r"|contentinfo|cookie|copyright|dialog|discussion|foot|footer"
+    r"|(?<!article-)(?<!entry-)(?<!post-)header|login"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*"
     r"|recommend\w*|related|repl(?:y|ies)|respond|response|share|side|sidebar|signup|social"
     r"|sponsor\w*|subscribe|toolbar|topbar|widget)s?(?![a-z])"
 )
+# Wording that announces comments, boxes and notices, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)(?:(?:readers?['’]? |user )?(?:comments|commentaires|kommentare|comentarios)"
+    r"|\d+ (?:comments?|repl(?:y|ies)|responses?|commentaires?|kommentare?|comentarios?)"
+    r"|leave a (?:comment|reply))[ :(\d)]*"
+)
+_BOX_LABEL = re.compile(
+    r"(?i)(?:advertisements?|publicité|anzeige|publicidad|sponsored(?: content| links)?"
+    r"|related (?:articles|posts|stories)|share this(?: \w+)?|you (?:may|might) also like):?"
+)
+_NOTICE = re.compile(r"(?i)(?:we|this (?:web)?site) uses? cookies|©|copyright (?:©|\(c\)|\d{4})")
+# A box that opens with such wording, but not as a heading, is no longer than this.
+_BOX_CHARS = 400
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,7 +97,10 @@ class LenientParser(HTMLParser):
 
 @dataclass(eq=False, slots=True)
 class _Block:
-    """A block element, which holds the page's lines from `first` up to `end`."""
+    """A block element, which holds the page's lines from `first` up to `end`.
+
+    `anchor` is its id, if nothing but that marks it as furniture.
+    """
 
     tag: str
     name: str
@@ -89,11 +109,17 @@ class _Block:
     first: int
     end: int = 0
     has_groups: bool = False
+    anchor: str = ""
 
     @property
     def is_header(self) -> bool:
         return self.tag == "header" or "header" in self.name
 
+    @property
+    def outline_place(self) -> tuple:
+        """What the headings of a text's sections have in common, with or without wrappers."""
+        return self.tag, self.parent.tag, self.parent.name, self.parent.parent
+
 
 class _Line(NamedTuple):
     text: str
@@ -102,6 +128,19 @@ class _Line(NamedTuple):
     block: _Block
 
 
+def _names_furniture(name: str) -> bool:
+    return bool(name and _FURNITURE_NAME.search(re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return bool(
+        "hidden" in attributes
+        or _HIDING_STYLE.search(attributes.get("style", ""))
+        or _BOX_LABEL.fullmatch(attributes.get("aria-label", ""))
+        or _COMMENTS_HEADING.fullmatch(attributes.get("aria-label", ""))
+    )
+
+
 class _LineCutter(LenientParser):
     """Turns events into `lines` and the `blocks` that hold them, outer blocks first."""
 
@@ -131,14 +170,23 @@ class _LineCutter(LenientParser):
                 self.block.end = len(self.lines)
                 self.block = self.block.parent
 
+    def _open_block(self, tag: str, kinds: str, own_id: str) -> None:
+        name, may_be_marked = f"{kinds} {own_id}".strip(), tag not in ("html", "body", "main")
+        is_furniture = tag in _FURNITURE or may_be_marked and _names_furniture(kinds)
+        # By the HTML standard, an article within an article is a comment on it.
+        is_furniture |= tag == "article" and self.open[tag] > 0
+        self.block.has_groups |= tag not in TEXT_BLOCKS
+        self.block = _Block(tag, name, self.block, is_furniture, len(self.lines))
+        if may_be_marked and not is_furniture and _names_furniture(own_id):
+            self.block.is_furniture, self.block.anchor = True, own_id
+        self.blocks.append(self.block)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        name, hides = "", tag in UNSEEN or tag in _CONTROLS
-        for key, value in attrs:
-            if key in ("class", "id", "role"):
-                name += f" {value}"
-            elif key == "hidden" or key == "style" and _HIDING_STYLE.search(value or ""):
-                hides = True
-        is_marked = bool(name and _FURNITURE_NAME.search(re.sub(r"\B(?=[A-Z])", "-", name).lower()))
+        kinds, own_id, hides = "", "", tag in UNSEEN or tag in _CONTROLS
+        if attrs:
+            given = {key: value or "" for key, value in attrs}
+            kinds = " ".join(given[key] for key in ("class", "role") if key in given)
+            own_id, hides = given.get("id", ""), hides or _is_hidden(given)
 
         if tag in BLOCKS:
             self._end_line()
@@ -152,14 +200,10 @@ class _LineCutter(LenientParser):
         if tag in _VOID:
             return
         if tag in BLOCKS:
-            is_furniture = tag in _FURNITURE or is_marked and tag not in ("html", "body", "main")
-            # By the HTML standard, an article within an article is a comment on it.
-            is_furniture |= tag == "article" and self.open[tag] > 0
-            self.block.has_groups |= tag not in TEXT_BLOCKS
-            self.block = _Block(tag, name, self.block, is_furniture, len(self.lines))
-            self.blocks.append(self.block)
-        else:
-            hides = hides or is_marked
+            self._open_block(tag, kinds, own_id)
+        # In code, a name such as "comment" only picks a colour, and in a heading it names a link.
+        elif not (self.open["pre"] or self.open["code"] or self.block.tag in HEADINGS):
+            hides = hides or _names_furniture(kinds) or _names_furniture(own_id)
         self.stack.append((tag, hides))
         self.open[tag] += 1
         self.hiding += hides
@@ -186,35 +230,111 @@ class _LineCutter(LenientParser):
         self.block.end = len(self.lines)
 
 
-def _furniture(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
-    """The blocks that are marked as furniture or lie within one.
+def _with_ancestors(blocks: list[_Block]) -> set[_Block]:
+    found = set()
+    for block in blocks:
+        while block and block not in found:
+            found.add(block)
+            block = block.parent
+    return found
+
+
+def _wrappers(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
+    """The blocks that wrap the content, as a form or a layout class such as "sidebar-left" may.
 
-    A mark doesn't count on what wraps the page, as a form or a layout class may: that is whatever
-    holds `main`, or the headline and most of the text. Headings in an article's own header stay.
+    They hold `main`, or the article with the first headline. Or they hold a headline or the only
+    article, and more unmarked prose than the page has outside all marks.
     """
-    chars = np.cumsum([0, *(len(line.text) for line in lines)]).tolist()
-    with_main, with_headline, in_article, found = set(), set(), set(), set()
+    prose = Counter()
+    for line in lines:
+        prose[line.block] += (len(line.text) - line.link_chars) * (line.block.tag not in HEADINGS)
     for block in reversed(blocks):
-        if block.tag == "main" or block in with_main:
-            with_main.add(block.parent)
-        if block.tag == "h1" or block in with_headline:
-            with_headline.add(block.parent)
+        prose[block.parent] += 0 if block.is_furniture else prose[block]
+
+    mains, articles, headlines = (
+        [block for block in blocks if block.tag == tag] for tag in ("main", "article", "h1")
+    )
+    headed = [block for block in _with_ancestors(headlines[:1]) if block.tag == "article"]
+    likely = _with_ancestors(headlines or (articles if len(articles) == 1 else []))
+    heavy = {block for block in likely if prose[block] > prose[blocks[0]] and not block.is_header}
+    return _with_ancestors(mains + headed) | heavy
+
+
+def _is_section_anchor(block: _Block, lines: list[_Line]) -> bool:
+    """Whether an id such as "side-effects" only spells the heading that its block begins with."""
+    if not block.anchor or block.first == block.end or lines[block.first].block.tag not in HEADINGS:
+        return False
+    spelled, heading = (
+        re.findall(r"[^\W_]+", text.lower()) for text in (block.anchor, lines[block.first].text)
+    )
+    return len(spelled) > 1 and spelled == heading
+
+
+def _marked(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
+    """The blocks that are marked as furniture or lie within one.
+
+    A mark doesn't count on a wrapper or a section's anchor. Headings in an article's header stay.
+    """
+    wrappers, in_article, found = _wrappers(blocks, lines), set(), set()
     for block in blocks:
         if block.tag in ("article", "main") or block.parent in in_article:
             in_article.add(block)
-        holds_most = 2 * (chars[block.end] - chars[block.first]) > chars[-1]
-        wraps = block in with_main or block in with_headline and holds_most and not block.is_header
+        is_excused = block in wrappers or block in in_article and _is_section_anchor(block, lines)
         heads_article = (
             block.tag in HEADINGS
             and block.parent.is_header
             and block in in_article
             and block.parent.parent not in found
         )
-        if block.is_furniture and not wraps or block.parent in found and not heads_article:
+        if block.is_furniture and not is_excused or block.parent in found and not heads_article:
             found.add(block)
     return found
 
 
+def _comment_sections(lines: list[_Line]) -> Iterator[slice]:
+    """The lines from a heading such as "3 comments" to the end of the block that it lies in.
+
+    If a section like it follows, or no heading precedes it, it is part of a text about comments.
+    """
+    headings = [at for at, line in enumerate(lines) if line.block.tag in HEADINGS]
+    labels = {at for at in headings[1:] if _COMMENTS_HEADING.fullmatch(lines[at].text)}
+    sections = (at for at in headings if not (at in labels or _BOX_LABEL.fullmatch(lines[at].text)))
+    last_section = {lines[at].block.outline_place: at for at in sections}
+    for at in labels:
+        block = lines[at].block
+        if last_section.get(block.outline_place, 0) < at:
+            while block.end - block.first == 1:
+                block = block.parent
+            yield slice(at, block.end)
+
+
+def _labelled_boxes(lines: list[_Line]) -> Iterator[slice]:
+    """The lines of each box that opens with a label or a notice and has no headline."""
+    chars = np.cumsum([0, *(len(line.text) for line in lines)])
+    headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
+    for at, line in enumerate(lines):
+        is_label, box = _BOX_LABEL.fullmatch(line.text), line.block
+        if not (is_label or _NOTICE.match(line.text)):
+            continue
+        while box.tag in TEXT_BLOCKS and box.first == at:
+            box = box.parent
+        opens_box = box.first == at and box.tag not in _WHOLES
+        is_box_sized = line.block.tag in HEADINGS or chars[box.end] - chars[at] <= _BOX_CHARS
+        if opens_box and is_box_sized and headlines[box.end] == headlines[at]:
+            yield slice(at, box.end)
+        elif is_label and line.block.tag == "p":
+            yield slice(at, at + 1)
+
+
+def _furniture(blocks: list[_Block], lines: list[_Line]) -> np.ndarray:
+    """Whether the page declares each line to be something other than its article."""
+    marked = _marked(blocks, lines)
+    found = np.array([line.block in marked for line in lines], bool)
+    for span in (*_comment_sections(lines), *_labelled_boxes(lines)):
+        found[span] = True
+    return found
+
+
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
     """The Gaussian mean around each line, with nothing beyond the page's ends."""
     radius = int(np.ceil(3 * sigma))
@@ -240,6 +360,16 @@ def _containers(blocks: list[_Block]) -> dict[_Block, _Block]:
     return found
 
 
+def _where_content_may_lie(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> slice:
+    """`main` if it has text, and no earlier than a headline that is the first heading over text."""
+    mains = (block for block in blocks if block.tag == "main" and block.first < block.end)
+    main = next(mains, blocks[0])
+    first, end = (main.first, main.end) if chars[main.first : main.end].any() else (0, len(lines))
+    headings = (at for at in range(first, end) if chars[at] and lines[at].block.tag in HEADINGS)
+    top = next(headings, first)
+    return slice(top if lines[top].block.tag == "h1" and chars[top + 1 : end].any() else first, end)
+
+
 def _dense_lines(lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
     """The lines in the upper cluster both before and after smoothing, each with its region."""
     ratios = chars / np.maximum([line.tags for line in lines], 1)
@@ -251,17 +381,23 @@ def _dense_lines(lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
 
 
 def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> range:
-    """The lines of the heaviest container of dense lines, what continues it, and its headline."""
+    """The lines of the heaviest container, what continues it, and its headline.
+
+    Only containers with a dense line or a headline compete, each with all of its text.
+    """
     containers, weights, regions = _containers(blocks), Counter(), defaultdict(set)
-    for at, region in _dense_lines(lines, chars).items():
-        weights[containers[lines[at].block]] += chars[at]
+    eligible, span = np.zeros_like(chars), _where_content_may_lie(blocks, lines, chars)
+    eligible[span] = chars[span]
+    for line, weight in zip(lines, eligible.tolist()):
+        weights[containers[line.block]] += weight
+    for at, region in _dense_lines(lines, eligible).items():
         regions[containers[lines[at].block]].add(region)
     headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and chars[at]]
     headed = {containers[lines[at].block]: at for at in reversed(headlines)}
 
     # An article that has the headline is the content even if it is shorter than what surrounds it.
     articles = [container for container in headed if container.tag == "article"]
-    best = max(articles or weights, key=weights.__getitem__)
+    best = max(articles or [*headed, *regions], key=weights.__getitem__)
     if best.tag == "article" or best.parent is None:
         return range(best.first, best.end)
 
@@ -270,7 +406,10 @@ def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -
 
     def continues(other: _Block) -> bool:
         is_alike = (other.tag, other.name, other.has_groups) == (best.tag, best.name, False)
-        return bool(is_one_of_several and is_alike or regions[other] & regions[best])
+        # What adjoins a container that has its own headline is another column, unless it is alike.
+        stands_apart = best in headed and (best.tag == "td" or other.name != best.name)
+        adjoins = regions[other] & regions[best] and not stands_apart
+        return bool(is_one_of_several and is_alike or adjoins)
 
     parts = [x for x in blocks if best.parent in (x, x.parent) and (x is best or continues(x))]
     first, end = min(part.first for part in parts), max(part.end for part in parts)
@@ -283,18 +422,18 @@ def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -
 def main_text(html: str) -> str:
     """The article's blocks in page order, each on one line, with an empty line between them."""
     page = _LineCutter().read(html)
-    lines, furniture = page.lines, _furniture(page.blocks, page.lines)
-    chars = np.array([(len(x.text) - x.link_chars) * (x.block not in furniture) for x in lines])
+    lines, is_furniture = page.lines, _furniture(page.blocks, page.lines)
+    chars = np.array([len(line.text) - line.link_chars for line in lines], int) * ~is_furniture
     if not (chars > 0).any():
         return ""
 
     def belongs(line: _Line) -> bool:
         is_prose = line.block.tag == "p" or line.block.tag in HEADINGS
         is_link = 5 * line.link_chars > 4 * len(line.text)
-        return line.block not in furniture and (is_prose or not is_link)
+        return is_prose or not is_link
 
     span = _content_span(page.blocks, lines, chars)
-    return "\n\n".join(lines[at].text for at in span if belongs(lines[at]))
+    return "\n\n".join(lines[at].text for at in span if not is_furniture[at] and belongs(lines[at]))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
