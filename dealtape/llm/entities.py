@@ -32,11 +32,14 @@ TITLES = {
     **dict.fromkeys("Herr Monsieur Mr Señor Sr".split(), MALE),
     **dict.fromkeys("Dr Prof".split(), None),
 }
+# Small words that may stand before a surname.
+PARTICLES = "da de del den der di du la le van von".split()
 
 # The calling codes of one and two digits in ITU-T E.164; all others have three.
 _COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_SECRET_NAME = r"(?i:api[_-]?key|passw(?:or)?d|secret|token)"
+_MAILBOX = r"[\w.%+-]+(?:(?<=\b[Oo])'[\w.%+-]+)?"
+_SECRET_NAME = r"(?i:(?:access|api|private|secret)[_-]?key|passw(?:or)?d|secret|token)"
 _SECRET_PREFIX = r"(?:AKIA|gh[opsu]_|sk-|sk_live_|xox[abp]-)"
 _NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 _CAPITALISED_WORD = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}})\b")
@@ -61,17 +64,26 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def hexadecimal_groups(address: ipaddress.IPv6Address) -> str:
+    """The shortest spelling without a dotted part, which a mapped IPv4 address would get."""
+    if address.ipv4_mapped is None:
+        return address.compressed
+    high, low = divmod(int(address.ipv4_mapped), 1 << 16)
+    return f"::ffff:{high:x}:{low:x}"
+
+
 def _digits(found: str) -> str:
     return re.sub(r"\D", "", found)
 
 
 def _card(found: str) -> str | None:
-    return None if luhn_remainder(_digits(found)) else _digits(found)
+    digits = _digits(found)
+    return digits if len(digits) >= 13 and luhn_remainder(digits) == 0 else None
 
 
 def _iban(found: str) -> str | None:
     compact = found.replace(" ", "")
-    return compact if iban_remainder(compact) == 1 else None
+    return compact if len(compact) >= 15 and iban_remainder(compact) == 1 else None
 
 
 def _phone(found: str) -> str | None:
@@ -83,13 +95,16 @@ def _ipv6(found: str) -> str | None:
         address = ipaddress.IPv6Address(found)
     except ValueError:
         return None
-    return address.compressed if len(_digits(found)) >= 4 else None
+    return hexadecimal_groups(address) if len(_digits(found)) >= 4 else None
 
 
 # Kind, pattern, and the value of what its group found, or None if that fails the kind's check.
 # Of two mentions that overlap, the kind that is listed first wins.
 _PATTERNS: list[tuple[str, str, Callable[[str], str | None]]] = [
-    ("email", r"(?u)(?<![\w.%+-])([\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})", str.lower),
+    ("secret", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s+([\w+/][\w+/=\s]{30,}[\w+/=])", str),
+    ("secret", r"://[^\s:/@]+:([^\s:/@A-Za-z\d]*+[^\s:/@]+)@", str),
+    ("secret", r"(?<![\w.-])eyJ([\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})", str),
+    ("email", rf"(?u)(?<![\w.%+-])({_MAILBOX}@(?:[\w-]+\.)+[^\W\d_]{{2,}})", str.lower),
     ("secret", rf"\b{_SECRET_PREFIX}((?=[A-Za-z_-]{{0,64}}\d|[A-Z]{{16}}\b)[\w-]{{16,}})", str),
     (
         "secret",
@@ -105,13 +120,21 @@ _PATTERNS: list[tuple[str, str, Callable[[str], str | None]]] = [
     ("ipv4", rf"\b(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})\b(?!\.\d)", str),
     ("ipv6", r"(?<![\w:])([\dA-Fa-f]{1,4}(?::[\dA-Fa-f]{0,4}){1,6}:[\dA-Fa-f]{1,4})\b", _ipv6),
     ("ssn", r"(?<![\w-])([0-8]\d\d-\d\d-\d{4})\b(?!-\d)", _digits),
-    ("phone", r"(?:\+1[ .-]?|(?<![\w+.-]))((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})\b", _phone),
-    ("phone", rf"(?<!\w){_COUNTRY}[ .-]?((?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{4,11}})\b", _phone),
+    (
+        "phone",
+        r"(?:\+1[ .-]?|(?<![\w+.-])(?:1[.-])?)((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})\b",
+        _phone,
+    ),
+    (
+        "phone",
+        rf"(?<!\w){_COUNTRY}[ .-]?(?:\(0\) ?)?((?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{4,11}})\b",
+        _phone,
+    ),
 ]
 
 
 class Detector:
-    """Finds mentions. A person is a known given name or a title, followed by a capitalised word."""
+    """Finds mentions. A person is a known given name or a title, followed by capitalised words."""
 
     def __init__(self, given_names: Names = GIVEN_NAMES):
         self.genders = {name: key[1] for key, names in given_names.items() for name in names}
@@ -120,24 +143,31 @@ class Detector:
             for kind, pattern, value_of in _PATTERNS
         ]
         self.person = regex.compile(
-            rf"\b(?=\p{{Lu}})(?:(?P<title>\L<titles>)\.? (?:\L<titles>\.? )?"
-            rf"(?:(?P<given>{_NAME}) )?"
-            rf"|(?P<given>\L<known>) )(?:\p{{Lu}}\. )?(?P<surname>{_NAME})\b",
+            r"\b(?=\p{Lu})(?:(?P<title>\L<titles>)\.?(?: \L<titles>\.?)?|(?P<part>\L<known>))"
+            r"(?: (?:\p{Lu}\. )?(?:\L<particles> ){0,2}(?!\L<titles>\b)"
+            rf"(?P<part>{_NAME})\b){{1,3}}",
             titles=list(TITLES),
             known=list(self.genders),
+            particles=PARTICLES,
         )
         openers = "|".join(map(re.escape, [*TITLES, *self.genders]))
-        self.clue = rf"[0-9@]|{_SECRET_NAME}|{_SECRET_PREFIX}|(?:{openers})\.? "
+        self.clue = rf"[0-9@]|{_SECRET_NAME}|{_SECRET_PREFIX}|eyJ|PRIVATE KEY|(?:{openers})\.? "
 
     def _people(self, text: str) -> Iterator[Mention]:
-        """Both parts of every name, also where the text uses one of them alone or in capitals."""
+        """All parts of every name, also where the text uses one of them alone or in capitals.
+
+        A part between the first and the last is a given name if it is known, or else a surname.
+        """
         parts = {}
         for person in self.person.finditer(text):
-            if person["given"] != person["surname"]:
-                gender = self.genders.get(person["given"]) or TITLES.get(person["title"])
-                for kind, part in ((GIVEN_NAME, person["given"]), (SURNAME, person["surname"])):
-                    if part:
-                        parts.setdefault(part.upper(), (kind, part.lower(), gender))
+            names, gender = person.captures("part"), TITLES.get(person["title"])
+            if names[:1] == names[1:2]:
+                continue
+            for place, name in enumerate(names, 1):
+                is_given = place < len(names) and (place == 1 or name in self.genders)
+                gender = self.genders.get(name, gender) if is_given else gender
+                kind = GIVEN_NAME if is_given else SURNAME
+                parts.setdefault(name.upper(), (kind, name.lower(), gender))
         for word in _CAPITALISED_WORD.finditer(text) if parts else ():
             if entity := parts.get(word[0].upper()):
                 yield Mention(*word.span(), *entity)
@@ -145,8 +175,12 @@ class Detector:
     def _candidates(self, text: str) -> Iterator[Mention]:
         for kind, pattern, value_of in self.patterns:
             for found in pattern.finditer(text):
-                if value := value_of(found[1]):
-                    yield Mention(*found.span(1), kind, value)
+                # A number in groups may have run on into a word or number that follows it.
+                written, start = found[1], found.start(1)
+                while written and not value_of(written):
+                    written = written.rpartition(" ")[0]
+                if written:
+                    yield Mention(start, start + len(written), kind, value_of(written))
         yield from self._people(text)
 
     def mentions(self, text: str) -> list[Mention]:

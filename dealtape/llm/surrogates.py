@@ -12,6 +12,7 @@ from dealtape.llm.entities import (
     MALE,
     SURNAME,
     Names,
+    hexadecimal_groups,
     iban_remainder,
     luhn_remainder,
 )
@@ -89,8 +90,8 @@ def _identifier(kind: str, value: str, growth: int, random: Random) -> str:
             bounds = ((0, 255) if growth else by_width[len(part)] for part in value.split("."))
             return ".".join(str(random.randint(*each)) for each in bounds)
         case "ipv6":
-            shaped = _same_shape(value, random, _HEX_CLASSES)
-            return ipaddress.IPv6Address(random.getrandbits(128) if growth else shaped).compressed
+            drawn = random.getrandbits(128) if growth else _same_shape(value, random, _HEX_CLASSES)
+            return hexadecimal_groups(ipaddress.IPv6Address(drawn))
     is_hex = all(character in string.hexdigits for character in value)
     return _same_shape(longer, random, _HEX_CLASSES if is_hex else _ASCII_CLASSES)
 
