@@ -8,9 +8,13 @@ task writes the same bytes. Nothing is shuffled, and Python only decodes and par
 """
 
 import codecs
+import gzip
+import io
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -28,6 +32,9 @@ MAX_INFLATED_BYTES = 64 << 20
 _LINKS = dict(a="href", area="href", link="href", iframe="src", img="src", script="src")
 _TEXT_TYPE = re.compile(r"\s*(text/|application/xhtml|$)", re.IGNORECASE)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_GZIP_MAGIC = b"\x1f\x8b"
+# Browsers read these charsets as their supersets, and pages rely on that.
+_SUPERSETS = {"ascii": "cp1252", "gb2312": "gb18030", "iso8859-1": "cp1252", "shift_jis": "cp932"}
 _CHUNK = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15})[^\r\n]*(?:\r\n|\Z)")
 
 
@@ -51,6 +58,7 @@ class _PageReader(LenientParser):
         super().__init__()
         self.lines, self.title, self.metas, self.links, self.base = [[]], [], [], [], None
         self.unseen: list[str] = []
+        self.open = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag == "br":
@@ -61,6 +69,7 @@ class _PageReader(LenientParser):
             self.links.append((tag, target))
         if tag in UNSEEN:
             self.unseen.append(tag)
+            self.open[tag] += 1
         elif tag == "meta" and "content" in values:
             name = values.get("name") or values.get("property") or values.get("http-equiv")
             self.metas.append((name, values["content"]))
@@ -70,8 +79,10 @@ class _PageReader(LenientParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.lines.append([])
-        elif self.unseen and self.unseen[-1] == tag:
-            self.unseen.pop()
+        closed = None
+        while self.open[tag] and closed != tag:
+            closed = self.unseen.pop()
+            self.open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -81,23 +92,27 @@ class _PageReader(LenientParser):
 
 
 def _unchunked(body: bytes) -> bytes:
-    """Some crawlers store the body already joined but leave the header, so that is accepted too."""
+    """The joined chunks, as far as they go. Some crawlers store them joined already."""
     pieces, at = [], 0
     while (chunk := _CHUNK.match(body, at)) and (size := int(chunk[1], 16)):
         pieces.append(body[chunk.end() : chunk.end() + size])
         at = chunk.end() + size
-    return b"".join(pieces) if chunk else body
+    return b"".join(pieces) if chunk or len(pieces) > 1 else body
 
 
 def _inflated(body: bytes) -> bytes | None:
-    """A gzip, zlib or bare deflate stream, or None if it is broken or too large."""
+    """All gzip members, or a zlib or bare deflate stream; None if it is broken or too large."""
+    with suppress(EOFError, gzip.BadGzipFile, zlib.error):
+        inflated = gzip.GzipFile(fileobj=io.BytesIO(body)).read(MAX_INFLATED_BYTES + 1)
+        return inflated if len(inflated) <= MAX_INFLATED_BYTES else None
     for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window)
         try:
             inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
         except zlib.error:
             continue
-        return inflated if inflater.eof else None
+        is_whole = inflater.eof and not inflater.unused_data.startswith(_GZIP_MAGIC)
+        return inflated if is_whole else None
     return None
 
 
@@ -108,8 +123,10 @@ def _decoded(body: bytes, content_type: str) -> str:
     charsets += _CHARSET.findall(content_type) or _CHARSET.findall(body[:1024].decode("latin-1"))
     for charset in charsets:
         try:
+            codec = codecs.lookup(charset).name
             # A few codecs can give lone surrogates, which no UTF-8 text may hold.
-            return body.decode(charset, "replace").encode(errors="replace").decode()
+            text = body.decode(_SUPERSETS.get(codec, codec), "replace")
+            return text.encode(errors="replace").decode()
         except (LookupError, UnicodeError):
             continue
     return body.decode(errors="replace")

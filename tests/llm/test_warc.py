@@ -93,6 +93,12 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
     cases = {
         "chunked": (chunks, [HTML, "transfer-encoding: Chunked", zipped], TEXT),
         "header": ("é".encode("latin-1"), [f"{HTML}; charset=ISO-8859-1"], "é"),
+        "superset": ("“é”".encode("cp1252"), [f"{HTML}; charset=latin1"], "“é”"),
+        "members": (packed + gzip.compress(b"<p>More"), [HTML, zipped], f"{TEXT}\nMore"),
+        "cut member": (packed + packed[:30], [HTML, zipped], None),
+        "trailing bytes": (packed + b"\r\n", [HTML, zipped], TEXT),
+        "cut chunk": (b"2\r\nab\r\n9\r\ncd", [HTML, "Transfer-Encoding: chunked"], "abcd"),
+        "never closed": (b"<svg><title>icon</svg><p>after", [HTML], "after"),
         "meta": ("<meta charset=koi8-r>да".encode("koi8-r"), [HTML], "да"),
         "mark": ("é".encode("utf-16"), [HTML], "é"),
         "unknown": (b"a\xff", [f"{HTML}; charset=nonsense"], "a\ufffd"),
