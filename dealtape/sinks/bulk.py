@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtape.functions.text import after_first, glue
+from dealtape.schemas import DELIVERY
 from dealtape.sinks.base import LOAD, FolderSink, load_name
 from dealtape.sinks.index import index_documents
+from dealtape.storage import stored
 
 # Sends one request's body, and raises if any of its documents was refused. Runs on the executors.
 Sender = Callable[[str], None]
@@ -137,13 +139,48 @@ class BulkSink:
         self.outcomes = FolderSink(
             f"{root}/bulk_outcomes", "writer bigint, request_no bigint, documents int, error string"
         )
+        self._contents = FolderSink(f"{root}/bulk_contents", "version string")
 
     def write(self, records: DataFrame, load: Column) -> None:
-        placed = bulk_index(index_documents(records), self.bulk_size)
-        self._lines.write(_spooled_lines(placed), load)
-        if self.send is None:
-            return
-        spark, this_load = records.sparkSession, F.col(LOAD) == load
+        self._spool(index_documents(records), load)
+        if self.send is not None:
+            self._deliver(records.sparkSession, load)
+
+    def replace(self, records: DataFrame, loads: DataFrame) -> None:
+        """Spool several loads as one, since a request may mix their documents.
+
+        A load that was spooled before with the same documents is left out. It is sent again only
+        if the service has not yet taken all of that spool.
+        """
+        spark = records.sparkSession
+        columns = [*DELIVERY, "index_name", "doc_type", "document"]
+        with stored(index_documents(records).select(LOAD, *columns), "documents") as documents:
+            version = load_name("documents", *columns).alias("version")
+            with stored(documents.groupBy(LOAD).agg(version), "versions") as versions:
+                self._spool_new(documents, versions)
+                for name in self._undelivered(versions) if self.send else ():
+                    self._deliver(spark, F.lit(name))
+
+    def _spool(self, documents: DataFrame, load: Column) -> None:
+        self._lines.write(_spooled_lines(bulk_index(documents, self.bulk_size)), load)
+
+    def _spool_new(self, documents: DataFrame, versions: DataFrame) -> None:
+        new = versions.join(self._contents.read(documents.sparkSession), "version", "left_anti")
+        count, name = new.agg(F.count("*"), load_name("loads", "version")).first()
+        if count:
+            self._spool(documents.join(new, LOAD, "left_semi"), F.lit(name))
+            self._contents.write(new, F.lit(name))
+
+    def _undelivered(self, versions: DataFrame) -> list[str]:
+        """The spools of these versions that are still due: one for each run that didn't deliver."""
+        spark = versions.sparkSession
+        spools = self._contents.read(spark).join(versions, "version", "left_semi").select(LOAD)
+        errors = self.outcomes.read(spark).groupBy(LOAD).agg(F.count("error").alias("errors"))
+        due = spools.distinct().join(errors.where("errors = 0"), LOAD, "left_anti")
+        return sorted(name for (name,) in due.collect())
+
+    def _deliver(self, spark: SparkSession, load: Column) -> None:
+        this_load = F.col(LOAD) == load
         self.outcomes.write(send_requests(self.read(spark).where(this_load), self.send), load)
         outcomes = self.outcomes.read(spark).where(this_load)
         failed, example = outcomes.agg(F.count("error"), F.max("error")).first()
@@ -152,11 +189,6 @@ class BulkSink:
                 f"{failed} bulk requests failed, one with {example}; see {self.outcomes.path}"
             )
 
-    def replace(self, records: DataFrame, loads: DataFrame) -> None:
-        """Spool several loads as one, named after them, since a request may mix their documents."""
-        (name,) = loads.agg(load_name("loads", LOAD)).first()
-        self.write(records, F.lit(name))
-
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per spooled request, with the `body` to send and its number of `documents`."""
         first_line, rest = F.substring_index("value", "\n", 1), after_first("value", "\n")

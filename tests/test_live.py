@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from dealtape.operators.normalize import normalize
 from dealtape.options import IngestOptions, Pace
-from dealtape.plans.ingest import relay_live_brokers
+from dealtape.plans.ingest import bulk_index, relay_live_brokers
 from dealtape.sinks.brokers import KafkaSink
-from dealtape.sinks.bulk import BulkSink, http_sender
+from dealtape.sinks.bulk import BulkSink, DeliveryFailed, http_sender
 from dealtape.sources.streams import from_kafka_rows, kafka_source_options
 from dealtape.streaming.relay import Services, start_relay
 from dealtape.streaming.runner import wait_for
@@ -55,6 +55,32 @@ def test_a_refused_batch_is_reported_and_delivered_again(spark, tmp_path):
     assert {path.read_text() for path in published.iterdir()} == {f"<n{n}/>" for n in range(12)}
 
 
+def test_a_growing_input_sends_each_document_once_despite_a_refused_run(spark, tmp_path):
+    indexed = tmp_path / "indexed"
+
+    def land(part):
+        rows = [delivery(n, "XML", "<a/>") for n in range(4 * part, 4 * part + 4)]
+        write_rows(tmp_path / "queue_messages.parquet" / f"{part}.parquet", "queue_messages", rows)
+
+    def send(body):
+        for action in body.splitlines()[::2]:
+            (indexed / uuid.uuid4().hex).write_text(json.loads(action)["index"]["_id"])
+
+    def run():
+        return bulk_index(spark, str(tmp_path), str(tmp_path / "output"), send)
+
+    land(0)
+    with pytest.raises(DeliveryFailed):
+        run()
+    indexed.mkdir()
+    for part in (1, 2):
+        land(part)
+        run()
+    assert_same_rows(run().select("delivery_id"), [(n,) for n in range(12)])
+    sent = sorted(path.read_text() for path in indexed.iterdir())
+    assert sent == sorted(f"feed1::{n}" for n in range(12))
+
+
 def test_both_transports_are_relayed_in_limited_batches_despite_a_refusal(spark, tmp_path, caplog):
     published, refused = tmp_path / "published", tmp_path / "refused"
     published.mkdir()
