@@ -6,6 +6,9 @@ that significantly more or fewer of its documents use, copies not counted. The m
 rare ones above all, goes to the shared backoff, where it favours neither class. Otherwise the
 chance vocabulary of the smaller class would drown the few words that make a document toxic.
 
+A word of more than STEM_CHARS characters is predicted in two steps, first its stem and then the
+whole, and each step counts as a word below. Forms that are rare alone thus count together.
+
 A text's evidence is the difference between its two log-likelihoods per word, which a logistic
 curve turns into a probability. Spark does the counting; the models have a fixed size, so scoring is
 one pass without a shuffle.
@@ -22,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtape.llm.corpus import broadcast, labelled_sample, whole_text
-from dealtape.llm.words import folded_words, portions, runs_of, sigmoid
+from dealtape.llm.words import Words, folded_words, portions, repeats_previous, runs_of, sigmoid
 from dealtape.storage import store
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
+STEM_CHARS = 4
 # Words are hashed to this many bits. Number 0 also stands for the start of a text.
 WORD_BITS = 20
 VOCABULARY = 1 << WORD_BITS
@@ -43,22 +47,28 @@ _NO_BIGRAM = -1
 _EVIDENCE_STEP = 0.002
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _in_pairs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word: the number of its text, the word before it, and the word itself."""
-    found = folded_words(texts)
     words = (found.hashes >> (64 - WORD_BITS)).view(np.int64)
     previous = np.where(np.diff(found.owners, prepend=-1) == 0, np.roll(words, 1), 0)
     return found.owners, previous, words
 
 
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _in_pairs(folded_words(texts, STEM_CHARS))
+
+
 def _count_portion(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
     """Uses and documents by class of each `gram`: a bigram, or a word if it is negative.
 
-    `seen_after` has _CONTEXT_BITS bits per class, one of which each word before the gram sets.
+    `seen_after` has _CONTEXT_BITS bits per class, one of which each word before the gram sets. A
+    word's own stem is passed over there, since it stands before the word in every use.
     """
-    owners, previous, words = _bigrams(texts)
+    found = folded_words(texts, STEM_CHARS)
+    owners, previous, words = _in_pairs(found)
+    neighbours = np.where(repeats_previous(found.starts, owners), np.roll(previous, 1), previous)
     grams = np.concatenate([previous << WORD_BITS | words, _NO_BIGRAM << WORD_BITS | words])
-    before = np.concatenate([np.where(previous, np.roll(previous, 1), 0), previous])
+    before = np.concatenate([np.where(previous, np.roll(neighbours, 1), 0), neighbours])
     cells = (grams * len(texts) + np.tile(owners, 2)) * _CONTEXT_BITS + before % _CONTEXT_BITS
     in_texts, bits = np.divmod(np.sort(cells), _CONTEXT_BITS)
     grams, owners = np.divmod(in_texts, len(texts))

@@ -80,14 +80,21 @@ def character_counts(texts: pa.Array) -> np.ndarray:
     return counts
 
 
-def folded_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, hashed regardless of case. An ideograph is a word alone."""
+def folded_words(texts: pa.Array, stem_chars: int = 0) -> Words:
+    """The runs of letters and digits, hashed regardless of case. An ideograph is a word alone.
+
+    With `stem_chars`, each longer word is preceded by its stem, which is that much of its start.
+    """
     points, lengths = _code_points(texts)
     kinds = _KIND_OF.take(points, mode="clip")
     in_word, in_run = kinds <= IDEOGRAPH, kinds < IDEOGRAPH
     apart = np.ones(len(points) + 1, bool)
     apart[1:-1] = ~(in_run[1:] & in_run[:-1])
     starts, ends = np.flatnonzero(in_word & apart[:-1]), np.flatnonzero(in_word & apart[1:]) + 1
+    if stem_chars:
+        long = np.flatnonzero(ends - starts > stem_chars)
+        stems = starts[long]
+        starts, ends = np.insert(starts, long, stems), np.insert(ends, long, stems + stem_chars)
 
     # A word's hash is a polynomial in its characters: a difference of two running sums, multiplied
     # by the power that makes it independent of where the word stands.

@@ -11,7 +11,7 @@ from dealtape.llm import jobs, quality_classifier, toxicity
 from dealtape.llm.corpus import labelled_sample, read_table
 from dealtape.llm.quality_classifier import fit_machine, fit_quality_classifier
 from dealtape.llm.toxicity import fit_toxicity_classifier
-from tests.llm.made_up import ODD_TEXTS, documents, plan_of, prose, words
+from tests.llm.made_up import ODD_TEXTS, VOCABULARY, documents, plan_of, prose, words
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -68,6 +68,17 @@ def test_kneser_ney_sums_to_one_and_tells_expressions_from_their_words(spark):
         assert chances.min() > 0 and chances.sum(axis=1, dtype=float) == pytest.approx(1, abs=1e-4)
 
 
+def test_unseen_forms_of_a_toxic_word_are_recognised_by_their_stem(spark):
+    def text(n):
+        # A made-up insult that never has the same ending twice.
+        return f"{prose(60, n)} grumble{VOCABULARY[n]}" if n % 5 == 0 else prose(60, n)
+
+    docs = documents(spark, [(n, text(n)) for n in range(240)])
+    truth = [(n, int(n % 5 == 0)) for n in range(240)]
+    classifier = fit_toxicity_classifier(docs, labels_of(spark, truth[:200]))
+    assert_same_rows(classifier.score(docs).selectExpr("doc_id", "int(score > 0.3)"), truth)
+
+
 def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     rows = [(n, insulted(prose(60, n)) if n % 5 == 0 else prose(60, n)) for n in range(200)]
     rows += [(n, insulted(f"{prose(60, 'copied')} {n}")) for n in range(200, 400, 5)]
