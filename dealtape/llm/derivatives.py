@@ -33,6 +33,8 @@ _LINKS = dict(a="href", area="href", link="href", iframe="src", img="src", scrip
 _TEXT_TYPE = re.compile(r"\s*(text/|application/xhtml|$)", re.IGNORECASE)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _GZIP_MAGIC = b"\x1f\x8b"
+# The bytes that mark data as binary, after the MIME Sniffing standard.
+_BINARY_BYTE = re.compile(rb"[\x00-\x08\x0b\x0e-\x1a\x1c-\x1f]")
 # Browsers read these charsets as their supersets, and pages rely on that.
 _SUPERSETS = {"ascii": "cp1252", "gb2312": "gb18030", "iso8859-1": "cp1252", "shift_jis": "cp932"}
 _CHUNK = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15})[^\r\n]*(?:\r\n|\Z)")
@@ -137,7 +139,9 @@ def _read_payload(body: bytes, content_type: str, transfer: str, coding: str, ur
         return {"problem": "not_text"}
     if "chunked" in transfer.lower():
         body = _unchunked(body)
-    if coding.lower() not in ("", "identity") and (body := _inflated(body)) is None:
+    # Some crawlers store the payload inflated, but keep the header that says otherwise.
+    is_compressed = coding.lower() not in ("", "identity") and _BINARY_BYTE.search(body, 0, 1024)
+    if is_compressed and (body := _inflated(body)) is None:
         return {"problem": "undecodable"}
     text = _decoded(body, content_type)
     if content_type and "html" not in content_type.lower():

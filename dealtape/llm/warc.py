@@ -87,17 +87,23 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
 
 
 def head_of(message: Column) -> Column:
-    """The bytes of a record or HTTP message before its first empty line, as unchecked text."""
-    return F.substring_index(message.cast("string"), BLANK_LINE, 1)
+    """A record or HTTP message up to the line feed before its first empty line, as unchecked text.
+
+    Some servers end their lines with a bare line feed, so that counts too.
+    """
+    return F.substring_index(F.substring_index(message.cast("string"), "\n\r\n", 1), "\n\n", 1)
 
 
 def body_of(message: Column, head: Column) -> Column:
-    return F.substr(message, F.octet_length(head) + len(BLANK_LINE) + 1)
+    """The bytes after the empty line that follows `head`."""
+    empty_line = F.octet_length(head) + 2
+    has_return = F.substr(message, empty_line, F.lit(1)) == F.lit(b"\r")
+    return F.substr(message, empty_line + F.when(has_return, 2).otherwise(1))
 
 
 def unfolded(head: Column) -> Column:
     """A head as valid text, with continuation lines joined to the fields that they continue."""
-    return F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
+    return F.regexp_replace(F.make_valid_utf8(head), r"\r?\n[ \t]+", " ")
 
 
 def field(head: Column, name: str) -> Column:

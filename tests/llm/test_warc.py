@@ -96,6 +96,8 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
         "superset": ("“é”".encode("cp1252"), [f"{HTML}; charset=latin1"], "“é”"),
         "members": (packed + gzip.compress(b"<p>More"), [HTML, zipped], f"{TEXT}\nMore"),
         "cut member": (packed + packed[:30], [HTML, zipped], None),
+        "inflated already": (PAGE.encode(), [HTML, zipped], TEXT),
+        "other coding": (b"\x1b\xff\x00", [HTML, "Content-Encoding: br"], None),
         "trailing bytes": (packed + b"\r\n", [HTML, zipped], TEXT),
         "cut chunk": (b"2\r\nab\r\n9\r\ncd", [HTML, "Transfer-Encoding: chunked"], "abcd"),
         "never closed": (b"<svg><title>icon</svg><p>after", [HTML], "after"),
@@ -116,6 +118,22 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
     assert problems == [None, "not_text", "undecodable"]
 
 
+def test_the_lines_of_an_http_head_may_end_in_a_bare_line_feed(spark):
+    body = "first\n\nsecond\r\n\r\nthird"
+    endings = {"lf": "\n\n", "crlf": "\r\n\r\n", "lf last": "\r\n\n", "lf first": "\n\r\n"}
+    head = "HTTP/1.0 200 OK\nContent-Type: text/plain"
+    records = [
+        record(f"{head}{ending}{body}".encode(), **{"WARC-Record-ID": f"<urn:test:{name}>"})
+        for name, ending in endings.items()
+    ]
+    found = derived(spark, records)
+    for name in endings:
+        metadata = found[name, "metadata"][1]
+        assert found[name, "conversion"][1] == body
+        assert metadata["payload_digest"] == digest(body.encode())
+        assert metadata["http_headers"] == [{"name": "Content-Type", "value": "text/plain"}]
+
+
 def test_odd_records(spark):
     sound = response("a", b"text", HTML)
     records = [
