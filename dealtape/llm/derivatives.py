@@ -18,7 +18,7 @@ from contextlib import suppress
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -291,3 +291,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     record = warc.make_record({name: F.col(each) for name, each in headers.items()}, F.col("block"))
     own = ["warc_type", "record_id", "concurrent_to", "block_digest"]
     return rows.select(*own, *source, *checks, record.alias("record"))
+
+
+def derive_archives(spark: SparkSession, source: str, output: str) -> None:
+    """Archives of metadata and of plain text, in a folder each, from a folder of web archives."""
+    derived = derive_records(warc.read_warc(spark, source))
+    warc.write_warc(derived, output, partition_by=["warc_type"])

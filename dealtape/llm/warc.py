@@ -7,13 +7,15 @@ breaks that follow a record in a file are not part of it.
 import re
 import string
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealtape.operators.frames import with_evaluated
+
 BLANK_LINE = "\r\n\r\n"
 
 _VERSION = "WARC/1."
@@ -80,10 +82,16 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
     )
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the `record`s of each partition as one file of a new folder, compressed as a whole."""
-    raw = records.where(F.isnotnull("record")).select(F.col("record").cast("string"))
-    raw.write.text(path, compression=compression, lineSep=BLANK_LINE)
+def write_warc(
+    records: DataFrame, path: str, compression: str = "gzip", partition_by: Sequence[str] = ()
+) -> None:
+    """Write the `record`s of each partition as one file of a new folder, compressed as a whole.
+
+    With `partition_by`, each value of those columns gets a subfolder. Null records are left out.
+    """
+    raw = with_evaluated(records, {"record": F.col("record").cast("string")})
+    writer = raw.where(F.isnotnull("record")).select(*partition_by, "record").write
+    writer.partitionBy(*partition_by).text(path, compression=compression, lineSep=BLANK_LINE)
 
 
 def head_of(message: Column) -> Column:

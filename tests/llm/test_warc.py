@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealtape.llm import warc
+from dealtape.llm.__main__ import main
 from dealtape.llm.derivatives import derive_records
 from dealtape.session import session_settings
 from tests.llm.made_up import plan_of
@@ -175,6 +176,17 @@ def test_files_survive_a_round_trip(spark, tmp_path, compression):
     assert_same_rows(warc.read_warc(spark, str(tmp_path / "warc")), [(each,) for each in records])
 
 
+def test_the_command_line_derives_one_archive_of_each_type(spark, tmp_path):
+    records = table(spark, [response(str(n), PAGE.encode() * n, HTML) for n in range(5)] + [None])
+    warc.write_warc(records, f"{tmp_path}/crawl")
+    main(["derive_archives", f"{tmp_path}/crawl", f"{tmp_path}/derived"])
+    wanted = derive_records(records).collect()
+    for kind in ("metadata", "conversion"):
+        written = warc.read_warc(spark, f"{tmp_path}/derived/warc_type={kind}")
+        assert written.count() == 5
+        assert_same_rows(written, [(row.record,) for row in wanted if row.warc_type == kind])
+
+
 def test_foreign_files_are_read_in_splits_or_member_by_member(spark, tmp_path):
     records = [response(str(n), PAGE.encode() * n, HTML) for n in range(30)]
     records[7] = records[7][:-700]
