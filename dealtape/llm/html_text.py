@@ -42,6 +42,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CONTROLS = frozenset("button label select textarea".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _WHOLES = frozenset("article body html main".split())
+_WIDGET_ROLES = frozenset("alert alertdialog menubar search".split())
+# The tag of a block that stands in for an inline element. No end tag can name it.
+_STAND_IN = "#block"
 # The open elements that a start tag ends without an end tag.
 _ENDS = {
     "li": {"li"},
@@ -121,6 +124,14 @@ class _Block:
         return self.tag, self.parent.tag, self.parent.name, self.parent.parent
 
 
+class _Element(NamedTuple):
+    """An open element. `mark` has the classes and id of an inline one that only these hide."""
+
+    tag: str
+    hides: bool = False
+    mark: tuple[str, str] | None = None
+
+
 class _Line(NamedTuple):
     text: str
     link_chars: int
@@ -135,6 +146,7 @@ def _names_furniture(name: str) -> bool:
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(
         "hidden" in attributes
+        or attributes.get("role") in _WIDGET_ROLES
         or _HIDING_STYLE.search(attributes.get("style", ""))
         or _BOX_LABEL.fullmatch(attributes.get("aria-label", ""))
         or _COMMENTS_HEADING.fullmatch(attributes.get("aria-label", ""))
@@ -148,7 +160,7 @@ class _LineCutter(LenientParser):
         super().__init__()
         self.block = _Block("html", "", None, False, 0)
         self.blocks, self.lines = [self.block], []
-        self.stack: list[tuple[str, bool]] = []
+        self.stack: list[_Element] = []
         self.open, self.hiding = Counter(), 0
         self.pieces, self.link_chars, self.tags = [], 0, 0
 
@@ -159,13 +171,18 @@ class _LineCutter(LenientParser):
                 self.tags = 0
             self.pieces, self.link_chars = [], 0
 
+    def _push(self, element: _Element) -> None:
+        self.stack.append(element)
+        self.open[element.tag] += 1
+        self.hiding += element.hides
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, hid = self.stack.pop()
+            closed, hid, _ = self.stack.pop()
             self.open[closed] -= 1
             self.hiding -= hid
-            if closed in BLOCKS:
+            if closed in BLOCKS or closed == _STAND_IN:
                 self._end_line()
                 self.block.end = len(self.lines)
                 self.block = self.block.parent
@@ -181,32 +198,45 @@ class _LineCutter(LenientParser):
             self.block.is_furniture, self.block.anchor = True, own_id
         self.blocks.append(self.block)
 
+    def _promote(self) -> None:
+        """Judge a marked inline element that holds blocks as a block, since it may be a wrapper."""
+        inline = self.stack[-1]
+        self._close(inline.tag)
+        self._push(_Element(inline.tag))
+        self._open_block(_STAND_IN, *inline.mark)
+        self._push(_Element(_STAND_IN))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         kinds, own_id, hides = "", "", tag in UNSEEN or tag in _CONTROLS
         if attrs:
             given = {key: value or "" for key, value in attrs}
             kinds = " ".join(given[key] for key in ("class", "role") if key in given)
             own_id, hides = given.get("id", ""), hides or _is_hidden(given)
+            # A named anchor is the target of a link, not a link.
+            if tag == "a" and "name" in given and "href" not in given and not (hides or kinds):
+                return
 
         if tag in BLOCKS:
             self._end_line()
             while self.block.tag == "p" or self.block.tag in _ENDS.get(tag, ()):
                 self._close(self.block.tag)
+            if self.stack and self.stack[-1].mark:
+                self._promote()
         elif tag == "br":
             self.pieces.append(" ")
-        elif tag == "a" and self.stack and self.stack[-1][0] == "a":
+        elif tag == "a" and self.stack and self.stack[-1].tag == "a":
             self._close("a")
         self.tags += 1
         if tag in _VOID:
             return
+        mark = None
         if tag in BLOCKS:
             self._open_block(tag, kinds, own_id)
         # In code, a name such as "comment" only picks a colour, and in a heading it names a link.
-        elif not (self.open["pre"] or self.open["code"] or self.block.tag in HEADINGS):
-            hides = hides or _names_furniture(kinds) or _names_furniture(own_id)
-        self.stack.append((tag, hides))
-        self.open[tag] += 1
-        self.hiding += hides
+        elif not (hides or self.open["pre"] or self.open["code"] or self.block.tag in HEADINGS):
+            if hides := _names_furniture(kinds) or _names_furniture(own_id):
+                mark = kinds, own_id
+        self._push(_Element(tag, hides, mark))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS and self.block.tag in HEADINGS:
@@ -215,6 +245,8 @@ class _LineCutter(LenientParser):
             self._close(tag)
         elif tag == "p":
             self._end_line()
+        elif tag == "br":
+            self.pieces.append(" ")
 
     def handle_data(self, data: str) -> None:
         if not self.hiding:
@@ -225,7 +257,7 @@ class _LineCutter(LenientParser):
     def close(self) -> None:
         super().close()
         while self.stack:
-            self._close(self.stack[-1][0])
+            self._close(self.stack[-1].tag)
         self._end_line()
         self.block.end = len(self.lines)
 
