@@ -37,6 +37,8 @@ PARTICLES = "da de del den der di du la le van von".split()
 
 # The calling codes of one and two digits in ITU-T E.164; all others have three.
 _COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+_PHONE_LABEL = r"\b(?i:call|fax|mobile|(?:tele)?phone|t[eé]l(?:[eé]fono?)?)\.?:? "
+_DATE = r"(?:\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{4})\b"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX = r"[\w.%+-]+(?:(?<=\b[Oo])'[\w.%+-]+)?"
 _SECRET_NAME = r"(?i:(?:access|api|private|secret)[_-]?key|passw(?:or)?d|secret|token)"
@@ -130,6 +132,7 @@ _PATTERNS: list[tuple[str, str, Callable[[str], str | None]]] = [
         rf"(?<!\w){_COUNTRY}[ .-]?(?:\(0\) ?)?((?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{4,11}})\b",
         _phone,
     ),
+    ("phone", rf"{_PHONE_LABEL}(?!{_DATE})(\d(?:[ ./-]?\d){{6,11}})\b", _phone),
 ]
 
 
