@@ -3,15 +3,16 @@
 The standard library's parser streams a page's events, which are cut into lines at block tags, so
 it doesn't matter how the source is wrapped. A line's ratio is its characters outside links over its
 tags. The ratios are smoothed with a Gaussian and split into two clusters, and the runs of lines in
-the upper one are the content regions. The heaviest region is widened to the elements that hold it,
-which brings back the headings and short paragraphs that no ratio can tell from a caption.
+the upper one are the content regions. Every region is kept and widened to the elements that hold it
+and to its headline. That brings back the short lines that no ratio can tell from a caption.
 
 Text that the page itself declares to be a menu, advert, comment or the like has the ratio zero,
-whether its markup says so or a label such as "Advertisement".
+whether its markup says so or a label such as "Advertisement". So has a lone dense line outside
+`main`, above the headline, or in a column or thread of posts with less text than the headline's.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -65,6 +66,7 @@ _FURNITURE_NAME = re.compile(
     r"|recommend\w*|related|repl(?:y|ies)|respond|response|share|side|sidebar|signup|social"
     r"|sponsor\w*|subscribe|toolbar|topbar|widget)s?(?![a-z])"
 )
+_COLUMN_NAME = re.compile(r"(?i)(?<![a-z])(?:col|column|left|right)(?![a-z])")
 # Wording that announces comments, boxes and notices, in English, French, German and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"(?i)(?:(?:readers?['’]? |user )?(?:comments|commentaires|kommentare|comentarios)"
@@ -78,6 +80,8 @@ _BOX_LABEL = re.compile(
 _NOTICE = re.compile(r"(?i)(?:we|this (?:web)?site) uses? cookies|©|copyright (?:©|\(c\)|\d{4})")
 # A box that opens with such wording, but not as a heading, is no longer than this.
 _BOX_CHARS = 400
+# The name that opens a reader's post is no longer than this.
+_BYLINE_CHARS = 40
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -392,17 +396,41 @@ def _containers(blocks: list[_Block]) -> dict[_Block, _Block]:
     return found
 
 
-def _where_content_may_lie(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> slice:
-    """`main` if it has text, and no earlier than a headline that is the first heading over text."""
+def _threads(blocks: list[_Block], lines: list[_Line]) -> set[_Block]:
+    """The blocks that hold nothing but several posts, each a bare short line and then its text."""
+    posts, covered = Counter(), Counter()
+    for block in blocks:
+        if block.end - block.first > 1 and block.tag not in TEXT_BLOCKS:
+            opening = lines[block.first]
+            if opening.block is block and len(opening.text) <= _BYLINE_CHARS:
+                posts[block.parent] += 1
+                covered[block.parent] += block.end - block.first
+    return {x for x in posts if posts[x] > 1 and covered[x] == x.end - x.first}
+
+
+def _margins(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> Iterator[slice]:
+    """What lies outside `main`, above a leading headline, or in a lesser column or thread."""
     mains = (block for block in blocks if block.tag == "main" and block.first < block.end)
     main = next(mains, blocks[0])
     first, end = (main.first, main.end) if chars[main.first : main.end].any() else (0, len(lines))
+    yield from (slice(0, first), slice(end, len(lines)))
+
     headings = (at for at in range(first, end) if chars[at] and lines[at].block.tag in HEADINGS)
     top = next(headings, first)
-    return slice(top if lines[top].block.tag == "h1" and chars[top + 1 : end].any() else first, end)
-
-
-def _dense_lines(lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
+    if lines[top].block.tag != "h1" or not chars[top + 1 : end].any():
+        return
+    yield slice(first, top)
+    own = lines[top].block.parent
+    weight = chars[own.first : own.end].sum()
+    threads = _threads([block for block in blocks if block.first >= own.end], lines)
+    for other in blocks:
+        is_column = other.tag == "td" or _COLUMN_NAME.search(other.name)
+        if is_column and other.parent is own.parent or other in threads:
+            if chars[other.first : other.end].sum() < weight:
+                yield slice(other.first, other.end)
+
+
+def _upper_cluster(lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
     """The lines in the upper cluster both before and after smoothing, each with its region."""
     ratios = chars / np.maximum([line.tags for line in lines], 1)
     smooth = smoothed(ratios)
@@ -412,43 +440,71 @@ def _dense_lines(lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
     return {at: regions[at] for at in dense or [ratios.argmax()]}
 
 
-def _content_span(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> range:
-    """The lines of the heaviest container, what continues it, and its headline.
-
-    Only containers with a dense line or a headline compete, each with all of its text.
-    """
-    containers, weights, regions = _containers(blocks), Counter(), defaultdict(set)
-    eligible, span = np.zeros_like(chars), _where_content_may_lie(blocks, lines, chars)
-    eligible[span] = chars[span]
-    for line, weight in zip(lines, eligible.tolist()):
-        weights[containers[line.block]] += weight
-    for at, region in _dense_lines(lines, eligible).items():
-        regions[containers[lines[at].block]].add(region)
-    headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and chars[at]]
-    headed = {containers[lines[at].block]: at for at in reversed(headlines)}
-
-    # An article that has the headline is the content even if it is shorter than what surrounds it.
-    articles = [container for container in headed if container.tag == "article"]
-    best = max(articles or [*headed, *regions], key=weights.__getitem__)
-    if best.tag == "article" or best.parent is None:
-        return range(best.first, best.end)
-
-    under_headline = best.parent in headed and best.parent.tag not in ("html", "body")
-    is_one_of_several = best.name or best.tag == "section" or under_headline
+def _dense_lines(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> dict[int, int]:
+    """The upper cluster, found without the margins in which it has no more than a lone line."""
+    dense, rest = _upper_cluster(lines, chars), chars.copy()
+    for margin in _margins(blocks, lines, chars):
+        if sum(at in dense for at in range(margin.start, margin.stop)) <= 1:
+            rest[margin] = 0
+    return dense if np.array_equal(rest, chars) else _upper_cluster(lines, rest)
 
-    def continues(other: _Block) -> bool:
-        is_alike = (other.tag, other.name, other.has_groups) == (best.tag, best.name, False)
-        # What adjoins a container that has its own headline is another column, unless it is alike.
-        stands_apart = best in headed and (best.tag == "td" or other.name != best.name)
-        adjoins = regions[other] & regions[best] and not stands_apart
-        return bool(is_one_of_several and is_alike or adjoins)
 
-    parts = [x for x in blocks if best.parent in (x, x.parent) and (x is best or continues(x))]
-    first, end = min(part.first for part in parts), max(part.end for part in parts)
-    above = [at for at in headlines if at < end]
-    if above and above[-1] < first and (under_headline or not chars[above[-1] + 1 : first].any()):
-        first = above[-1]
-    return range(first, end)
+def _parts(blocks: list[_Block], holders: set[_Block], headed: set[_Block]) -> Iterator[slice]:
+    """The lines of each holder, from the first to the last of the siblings that are like it."""
+    series = {}
+    for block in holders:
+        yield slice(block.first, block.end)
+        under_headline = block.parent in headed and block.parent.tag not in ("html", "body")
+        if block.tag != "article" and (block.name or block.tag == "section" or under_headline):
+            series[block.parent, block.tag, block.name] = []
+    for block in blocks:
+        kind = block.parent, block.tag, block.name
+        if kind in series and (block in holders or not block.has_groups):
+            series[kind].append(block)
+    yield from (slice(alike[0].first, alike[-1].end) for alike in series.values())
+
+
+def _opening(headline: int, first: int, homes: list[_Block], chars: np.ndarray) -> slice:
+    """A headline and its lead, unless other text parts them from the content at line `first`."""
+    home = homes[headline]
+    if home.tag == "article":
+        return slice(home.first, home.end)
+    if home.tag in ("html", "body"):
+        is_parted = any(chars[at] and homes[at] is not home for at in range(headline, first))
+    else:
+        is_parted = chars[home.end : first].any()
+    return slice(headline, headline if is_parted else min(home.end, first))
+
+
+def _content(blocks: list[_Block], lines: list[_Line], chars: np.ndarray) -> np.ndarray:
+    """Whether each line lies in a content region, or in what the markup adds to one."""
+    containers, dense = _containers(blocks), _dense_lines(blocks, lines, chars)
+    homes, weights = [containers[line.block] for line in lines], Counter()
+    found, latest = np.zeros(len(lines), bool), {}
+    for at, region in dense.items():
+        found[latest.get(region, at) : at + 1] = True
+        latest[region] = at
+        weights[homes[at]] += chars[at]
+
+    # A container around the heaviest one may be the whole page, so it adds only its own lines.
+    around = _with_ancestors([max(weights, key=weights.__getitem__).parent])
+    headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and chars[at]]
+    for part in _parts(blocks, weights.keys() - around, {homes[at] for at in headlines}):
+        found[part] = True
+    found |= [home in weights for home in homes]
+
+    # Subheadings and short paragraphs between two containers lie directly in one around them.
+    first, last = np.flatnonzero(found)[[0, -1]]
+    outer = _with_ancestors(list(weights))
+    found[first : last + 1] |= [home in outer for home in homes[first : last + 1]]
+
+    start = min(dense)
+    above = [at for at in headlines if at <= start]
+    if above and not found[above[-1]]:
+        found[_opening(above[-1], above[-1] + found[above[-1] :].argmax(), homes, chars)] = True
+    elif headlines and not found[headlines].any():
+        found[_opening(headlines[0], first, homes, chars)] = True
+    return found
 
 
 def main_text(html: str) -> str:
@@ -464,7 +520,7 @@ def main_text(html: str) -> str:
         is_link = 5 * line.link_chars > 4 * len(line.text)
         return is_prose or not is_link
 
-    span = _content_span(page.blocks, lines, chars)
+    span = np.flatnonzero(_content(page.blocks, lines, chars)).tolist()
     return "\n\n".join(lines[at].text for at in span if not is_furniture[at] and belongs(lines[at]))
 
 
