@@ -31,6 +31,8 @@ from dealtape.storage import store
 
 # Longer items are indexed in pieces, one of which has no more than its share of the edits.
 LONGEST_WINDOW = 64
+# Items up to this long are indexed whole, since their edits would leave too little of a part.
+_SHORT_ITEM_WORDS = 14
 
 # An item counts as at least this long, because its signatures take the same room however short.
 _LEAST_ITEM_CHARS = 200
@@ -78,7 +80,7 @@ def _word_pairs(words: Words) -> np.ndarray:
 
 def _window_size(piece_words: int) -> int:
     """The size of a piece's group, which is less than a fifth below its own."""
-    size = 1
+    size = min(piece_words, _SHORT_ITEM_WORDS)
     while (larger := size + size // 4 + 1) <= piece_words:
         size = larger
     return size
@@ -131,9 +133,10 @@ class BenchmarkIndex:
                 size = _window_size(length // pieces)
                 starts[size] += [first + piece * (length // pieces) for piece in range(pieces)]
                 edits[size] = max(edits[size], search.edits(length) // pieces)
+        # All the edits that a piece is allowed may fall within its window.
         self.groups = [
             _SizeGroup(
-                family_for_recall(size, search.edits(size), search.recall, search.seed),
+                family_for_recall(size, edits[size], search.recall, search.seed),
                 edits[size],
                 as_symbols(words.hashes),
                 np.array(starts[size]),

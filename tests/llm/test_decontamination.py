@@ -68,6 +68,18 @@ def test_recall_on_planted_copies(rate, recall):
     assert np.mean(caught) >= recall
 
 
+@pytest.mark.parametrize("length", [*range(5, 21), *range(25, 75, 5)])
+def test_recall_at_the_greatest_distance_holds_for_each_length(length):
+    draw, items = random.Random(length), [words(length, f"{length} {n}") for n in range(100)]
+    table = pa.table({"item_id": range(100), "text": [" ".join(item) for item in items]})
+    texts = [
+        " ".join(words(n % 3, n) + edited(item, length // 5, draw) + words(n % 7, f"after {n}"))
+        for n, item in enumerate(items * 8)
+    ]
+    found = BenchmarkIndex(table, Search()).matches(pa.array(texts))
+    assert np.mean([n % 100 in [match[0] for match in own] for n, own in enumerate(found)]) >= 0.95
+
+
 def test_every_match_has_its_exact_distance_and_span():
     texts = [" ".join(text) for rate in (0.15, 0.3) for _, text in planted(rate, 1)]
     found = index_of(Search()).matches(pa.array(texts))
