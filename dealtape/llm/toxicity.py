@@ -10,12 +10,12 @@ A word of more than STEM_CHARS characters is predicted in two steps, first its s
 whole, and each step counts as a word below. Forms that are rare alone thus count together.
 
 A text's evidence is the difference between its two log-likelihoods per word, which a logistic
-curve turns into a probability. Spark does the counting; the models have a fixed size, so scoring is
-one pass without a shuffle.
+curve turns into a probability. Spark does the counting. The models are broadcast in blocks of
+bounded size, and scoring is one pass per block, without a shuffle.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dealtape.llm.corpus import broadcast, labelled_sample, whole_text
 from dealtape.llm.words import Words, folded_words, portions, repeats_previous, runs_of, sigmoid
-from dealtape.storage import store
+from dealtape.storage import OwnFolders, store, work_folder, write_table
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -43,6 +43,7 @@ _CONTEXT_BITS = 32
 # With this much added to each text, a portion's texts are few enough to be numbered in 16 bits.
 _COUNTED_AT_ONCE_BYTES, _BYTES_PER_TEXT = 2 << 20, 64
 _COUNTS = [f"{label}_{unit}" for unit in ("uses", "docs") for label in CLASSES]
+_LIKELIHOODS = [f"{label}_log_likelihood" for label in CLASSES]
 _NO_BIGRAM = -1
 _EVIDENCE_STEP = 0.002
 
@@ -142,13 +143,15 @@ class KneserNeyPair:
     """Both models, with the class as first axis.
 
     P(word | previous) is the discounted share of the bigram, if it is among `bigrams`, plus
-    `backoff[previous] * lower[word]`.
+    `backoff[previous] * lower[word]`. A block of the models answers only for the previous words in
+    `contexts`.
     """
 
     lower: np.ndarray
     backoff: np.ndarray
     bigrams: np.ndarray
     shares: np.ndarray
+    contexts: range = range(VOCABULARY)
 
     @classmethod
     def estimate(cls, words: pa.Table, bigrams: pa.Table, significance: float) -> "KneserNeyPair":
@@ -189,23 +192,35 @@ class KneserNeyPair:
         return chances
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """By class and text, the mean log-probability of a word; 0 without words."""
+        """By class and text, this block's part of a word's mean log-probability; 0 if no words."""
         owners, previous, words = _bigrams(texts)
         logs = np.log(self.probabilities(previous, words))
+        logs *= (self.contexts.start <= previous) & (previous < self.contexts.stop)
         totals = np.array([np.bincount(owners, each, len(texts)) for each in logs])
         return totals / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
 
 
-def _with_evidence(docs: DataFrame, models: Broadcast, kept: str) -> DataFrame:
-    names = [f"{label}_log_likelihood" for label in CLASSES]
-
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+def _add_block(rows: DataFrame, models: Broadcast) -> DataFrame:
+    @F.arrow_udf(", ".join(f"{name} double" for name in _LIKELIHOODS))
     def likelihoods(texts: pa.Array) -> pa.Array:
         found = np.hstack([models.value.log_likelihoods(texts[part]) for part in portions(texts)])
-        return pa.StructArray.from_arrays(list(found), names)
+        return pa.StructArray.from_arrays(list(found), _LIKELIHOODS)
+
+    sums = {name: F.col(name) + F.col("both")[name] for name in _LIKELIHOODS}
+    return rows.withColumn("both", likelihoods("text")).withColumns(sums).drop("both")
+
 
-    rows = docs.select(kept, likelihoods(whole_text()).alias("both")).select(kept, "both.*")
-    return rows.withColumn("evidence", F.col(names[1]) - F.col(names[0]))
+def _with_evidence(docs: DataFrame, blocks: Sequence[Broadcast], kept: str) -> DataFrame:
+    """Add up the blocks' parts. The rows are stored in between, so no task holds two blocks."""
+    zeros = (F.lit(0.0).alias(name) for name in _LIKELIHOODS)
+    rows = _add_block(docs.select(kept, whole_text().alias("text"), *zeros), blocks[0])
+    own, folders = OwnFolders(docs.sparkSession), []
+    for models in blocks[1:]:
+        folders.append(own.claim(work_folder(docs.sparkSession, "scored")))
+        rows = _add_block(write_table(rows, folders[-1]), models)
+        own.remove(*folders[:-1])
+    ordinary, toxic = map(F.col, _LIKELIHOODS)
+    return rows.drop("text").withColumn("evidence", toxic - ordinary)
 
 
 def _calibrate(labelled: DataFrame) -> tuple[float, float]:
@@ -230,11 +245,12 @@ def _calibrate(labelled: DataFrame) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A broadcast `KneserNeyPair`, and the line that turns its evidence into log-odds."""
+    """A `KneserNeyPair` in broadcast blocks, and the line that turns its evidence into log-odds."""
 
     models: Broadcast
     slope: float
     intercept: float
+    further_blocks: Sequence[Broadcast] = ()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, both log-likelihoods per word, `evidence` and `score` for every row.
@@ -242,7 +258,7 @@ class ToxicityClassifier:
         `score` is the probability of being toxic, and 0 for a text without words, such as a null
         one. The id plays no part.
         """
-        rows = _with_evidence(docs, self.models, "doc_id")
+        rows = _with_evidence(docs, [self.models, *self.further_blocks], "doc_id")
         chance = 1 / (1 + F.exp(-self.intercept - self.slope * F.col("evidence")))
         has_words = F.col("ordinary_log_likelihood") < 0
         return rows.withColumn("score", F.when(has_words, chance).otherwise(0.0))
@@ -257,15 +273,17 @@ def fit_toxicity_classifier(
 ) -> ToxicityClassifier:
     """Count the whole texts of at most `max_training_rows` documents, as `labelled_sample` picks.
 
-    Label 1 is toxic. If more than `max_bigrams` bigrams are significant, the less significant ones
-    back off like the rest. Without any difference between the classes, a text with words scores
-    the share of toxic documents, which is 0.5 if there are no labels at all.
+    Label 1 is toxic. The significant bigrams are all kept, in blocks of at most `max_bigrams`, give
+    or take those that begin with one word. Without any difference between the classes, a text with
+    words scores the share of toxic documents, which is 0.5 if there are no labels at all.
     """
+    if max_bigrams < 1:
+        raise ValueError("max_bigrams must be at least 1")
     sample = labelled_sample(docs.select("doc_id", "text"), labels, max_training_rows)
     sample = sample.select("label", whole_text().alias("text"))
     statistics = store(_word_statistics(sample, significance), "word-statistics")
 
-    # What is collected has at most VOCABULARY and `max_bigrams` rows, however large the corpus.
+    # At most VOCABULARY plus `max_bigrams` rows are collected at once, however large the corpus.
     is_word = F.col("previous") == _NO_BIGRAM
     own = ("ordinary_uses", "toxic_uses", "g")
     words = statistics.groupBy("word").agg(
@@ -273,7 +291,12 @@ def fit_toxicity_classifier(
         *(F.sum(f"{label}_contexts").alias(f"{label}_contexts") for label in (*CLASSES, "shared")),
     )
     bigrams = statistics.where("previous > 0").select("previous", "word", *own)
-    bigrams = bigrams.orderBy(F.desc("g"), "previous", "word").limit(max_bigrams)
-    pair = KneserNeyPair.estimate(words.toArrow(), bigrams.toArrow(), significance)
-    models = broadcast(docs.sparkSession, pair)
-    return ToxicityClassifier(models, *_calibrate(_with_evidence(sample, models, "label")))
+    followers, words = bigrams.groupBy("previous").count().toArrow(), words.toArrow()
+    sizes = np.bincount(followers["previous"].to_numpy(), followers["count"].to_numpy(), VOCABULARY)
+    blocks = []
+    for run in runs_of(sizes, max_bigrams):
+        some = bigrams.where(F.col("previous").between(run.start, run.stop - 1))
+        pair = KneserNeyPair.estimate(words, some.toArrow(), significance)
+        blocks.append(broadcast(docs.sparkSession, replace(pair, contexts=pair.contexts[run])))
+    slope, intercept = _calibrate(_with_evidence(sample, blocks, "label"))
+    return ToxicityClassifier(blocks[0], slope, intercept, tuple(blocks[1:]))

@@ -68,6 +68,22 @@ def test_kneser_ney_sums_to_one_and_tells_expressions_from_their_words(spark):
         assert chances.min() > 0 and chances.sum(axis=1, dtype=float) == pytest.approx(1, abs=1e-4)
 
 
+def test_bigrams_beyond_one_block_count_like_the_others(spark):
+    def text(n):
+        first, second = ("bad egg", "new fish") if n % 4 == 0 else ("new egg", "bad fish")
+        return " ".join([*words(10, n), first, *words(10, -n), second])
+
+    rows = [(n, text(n)) for n in range(240)]
+    docs = documents(spark, [*rows, rows[0], (None, text(4)), (240, None)])
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    whole, split = (fit_toxicity_classifier(docs, labels, max_bigrams=most) for most in (1000, 2))
+    wanted, found = (
+        np.array(each.score(docs).orderBy("doc_id").collect(), float) for each in (whole, split)
+    )
+    assert found == pytest.approx(wanted, abs=1e-6, nan_ok=True)
+    assert len(split.further_blocks) > 1 and not whole.further_blocks
+
+
 def test_unseen_forms_of_a_toxic_word_are_recognised_by_their_stem(spark):
     def text(n):
         # A made-up insult that never has the same ending twice.
