@@ -12,7 +12,7 @@ from dealtape.sinks.base import FolderSink
 from dealtape.sinks.outbox import Encoder, encode_as_xml
 from dealtape.sinks.outputs import Outputs
 from dealtape.sources.envelopes import Decoder, decode_with
-from dealtape.sources.streams import read_landed
+from dealtape.sources.streams import read_in_small_splits
 from dealtape.storage import cached
 from dealtape.streaming.runner import start_stream, wait_for
 
@@ -43,8 +43,9 @@ def envelope_stream(
     """The envelopes of the feeds that the options choose, by their decoder or the caller's own."""
     options, kind = outputs.options, outputs.options.message_kind
     if isinstance(source, str):
-        source = read_landed(outputs.spark, source, TABLES[kind.table], options.pace)
-    envelopes = decode_with(source, decoder or kind.decoder)
+        # A split is cached as one block of several times its size, which every sink reads whole.
+        source = read_in_small_splits(outputs.spark, source, TABLES[kind.table], options.pace)
+    envelopes = decode_with(source, decoder or kind.decoder).drop("_metadata")
     if kind.shard is not None:
         envelopes = envelopes.withColumn("shard", F.lit(kind.shard))
     if options.transport == TOPIC or outputs.routes is None or options.last_path is None:
