@@ -51,7 +51,8 @@ def envelope_stream(
     if options.transport == TOPIC or outputs.routes is None or options.last_path is None:
         return envelopes
     chosen = outputs.routes.where(F.col("path_no") <= options.last_path)
-    return envelopes.join(chosen.select("feed"), "feed", "left_semi")
+    # Routes are one row per feed, and a shuffled join would gather each feed in one task.
+    return envelopes.join(F.broadcast(chosen.select("feed")), "feed", "left_semi")
 
 
 def start_ingest(

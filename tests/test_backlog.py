@@ -20,6 +20,7 @@ from tests.support.made_up import delivery, write_rows
 MIB = 1 << 20
 FILES, MESSAGES_PER_FILE = 8, 48
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,7 @@ def task_bytes(spark, monkeypatch):
     [
         ingest.ingest_queue_stream,
         ingest.ingest_text_tables_inline_raw,
+        ingest.ingest_with_stage_switches,
     ],
 )
 def test_a_backlog_is_delivered_whole_by_small_tasks(spark, backlog, task_bytes, job):
@@ -76,6 +78,13 @@ def test_a_session_may_ask_for_smaller_tasks(spark, backlog, task_bytes):
     assert max(task_bytes) <= 4 * MIB
 
 
+def test_choosing_paths_does_not_gather_a_feed_in_one_task(spark, backlog, task_bytes):
+    with session_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        counts = ingest.ingest_with_stage_switches(spark, backlog.folder)
+    assert_same_rows(counts, expected.ingest_with_stage_switches(backlog))
+    assert max(task_bytes) <= 16 * MIB
+
+
 def test_reading_leaves_the_callers_session_as_it_was(spark, odd, tmp_path):
     before = spark.conf.getAll, spark.catalog.listTables("global_temp")
     landed = table_path(odd.folder, "queue_messages")
