@@ -52,7 +52,8 @@ def republish_queue(
     messages = _encode(records, encoder)
     if routes is None:
         return messages
-    routed = messages.join(routes.select("feed", "output_queue"), "feed", "left")
+    # Routes are one row per feed, and a shuffled join would gather each feed in one task.
+    routed = messages.join(F.broadcast(routes.select("feed", "output_queue")), "feed", "left")
     return routed.withColumn("destination", F.coalesce("destination", "output_queue"))
 
 

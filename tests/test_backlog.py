@@ -60,6 +60,7 @@ def task_bytes(spark, monkeypatch):
         ingest.ingest_queue_stream,
         ingest.ingest_text_tables_inline_raw,
         ingest.ingest_with_stage_switches,
+        ingest.republish_queue,
     ],
 )
 def test_a_backlog_is_delivered_whole_by_small_tasks(spark, backlog, task_bytes, job):
@@ -85,6 +86,15 @@ def test_choosing_paths_does_not_gather_a_feed_in_one_task(spark, backlog, task_
     assert max(task_bytes) <= 16 * MIB
 
 
+def test_republishing_does_not_gather_a_feed_in_one_task(spark, backlog):
+    with session_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        sent = ingest.republish_queue(spark, backlog.folder)
+    assert_same_rows(sent, expected.republish_queue(backlog))
+    # A task writes one file to an outbox.
+    files = sent.groupBy(F.input_file_name()).agg(F.sum(F.octet_length("body")))
+    assert max(size for _, size in rows_of(files)) <= 16 * MIB
+
+
 def test_reading_leaves_the_callers_session_as_it_was(spark, odd, tmp_path):
     before = spark.conf.getAll, spark.catalog.listTables("global_temp")
     landed = table_path(odd.folder, "queue_messages")
