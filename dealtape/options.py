@@ -25,8 +25,8 @@ class Pace:
                        per core
     records_per_batch  the most records that one batch takes from a broker
     every_seconds      look for new input this often; None handles what is there and stops
-    bytes_per_task     roughly the most bytes of landed files that one ingestion task takes; a
-                       Parquet row group is never cut
+    bytes_per_task     roughly the most bytes of landed files that one ingestion task takes, and of
+                       text tables that one task reads back; a Parquet row group is never cut
     """
 
     files_per_batch: int | None = None

@@ -101,7 +101,10 @@ def ingest_text_tables_inline_raw(
     as_text = {"table_format": "text", "inline_raw": True, "trace_lines": True}
     options = select_stages("tables", name="text_tables", pace=pace, **as_text)
     outputs = _launch(spark, data_dir, output, options)
-    written = {stream: table.read(spark) for stream, table in outputs.tables.items()}
+    written = {
+        stream: table.read_in_splits(spark, pace.bytes_per_task)
+        for stream, table in outputs.tables.items()
+    }
     return traced_records(outputs.line_trace.read(spark), written)
 
 

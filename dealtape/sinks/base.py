@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from dealtape.operators.frames import look_up
 from dealtape.schemas import DELIVERY
+from dealtape.session import OPEN_COST, SPLIT_SIZE, read_with, size_setting
 from dealtape.storage import exists, has_partitions, no_rows, stored
 
 # The partition column that says which load wrote a row: a stream's batch, an input file of a
@@ -119,6 +120,14 @@ class FolderSink:
         superseded = spark.read.text(self._superseded).toDF("file")
         return rows.select("*", self._file()).join(superseded, "file", "left_anti").drop("file")
 
+    def read_in_splits(self, spark: SparkSession, most_bytes: int) -> DataFrame:
+        """Like `read`, in splits of at most `most_bytes`."""
+        usual = size_setting(spark, SPLIT_SIZE)
+        split = min(most_bytes, usual)
+        # The cost of a file shrinks with the split, so that small files still share a task.
+        open_cost = size_setting(spark, OPEN_COST) * split // usual
+        return read_with(spark, {SPLIT_SIZE: str(split), OPEN_COST: str(open_cost)}, self.read)
+
 
 def load_name(prefix: str, *identity: str) -> Column:
     """An aggregate that names a load after the `identity` of its rows, whatever their order."""

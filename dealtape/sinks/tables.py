@@ -8,13 +8,18 @@ from dealtape.functions.text import replace_each
 from dealtape.operators.frames import look_up, union_all
 from dealtape.options import IngestOptions
 from dealtape.schemas import DELIVERY, FIX_STREAM, PROVENANCE_SCHEMA, TABLE_FOLDERS, TRADE_STREAM
+from dealtape.session import SHUFFLE_TASK_SIZE, size_setting
 from dealtape.sinks.base import LOAD, FolderSink, text_columns
+from dealtape.storage import store
 
 TABLE_COLUMNS = {
     FIX_STREAM: ("id", *INDEXED_COLUMNS),
     TRADE_STREAM: ("id", "source_id", "content_type", "trade_id"),
 }
 
+# Roughly what its key and its row of the trace add to a line in a shuffle.
+_LINE_OVERHEAD_BYTES = 128
+
 
 def inline_raw(payload: Column | str) -> Column:
     """The payload without the characters that would break a delimited line."""
@@ -81,18 +86,51 @@ def line_trace_sink(root: str, options: IngestOptions) -> FolderSink:
     return FolderSink(f"{root}/line_trace", schema, rows)
 
 
+def _line_key(digest: Column | str) -> Column:
+    # One column, since the optimizer would take a constant stream out of the join's keys.
+    return F.concat_ws("/", digest, "stream", LOAD).alias("key")
+
+
+def _with_lines(traced: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join `traced` to the distinct `lines` by `key`, in as many tasks as their size calls for.
+
+    Lines are shuffled once, copies and all. The few whose copies would crowd a task are instead
+    reduced where they are read, and looked up as hot keys.
+    """
+    spark = lines.sparkSession
+    task_bytes = size_setting(spark, SHUFFLE_TASK_SIZE)
+    size = F.sum(F.octet_length("value") + _LINE_OVERHEAD_BYTES).alias("size")
+    # All keys that are not hot add up under a null key.
+    hot_key = F.when(F.col("size") > task_bytes // 4, F.col("key")).alias("key")
+    sizes = lines.groupBy("key").agg(size).groupBy(hot_key).agg(F.sum("size").alias("size"))
+    sizes = store(sizes, "line-sizes")
+    hot, others = F.broadcast(sizes.select("key").dropna()), sizes.where("key IS NULL").first()
+    spread_bytes = others["size"] if others else 0
+    tasks = max(spread_bytes // task_bytes + 1, spark.sparkContext.defaultParallelism)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.join(hot, "key", "left_anti").repartition(tasks, "key")
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        return rows.join(hot, "key", "left_semi")
+
+    return union_all(
+        spread(traced).join(spread(lines).distinct(), "key"),
+        look_up(crowded(traced), crowded(lines).distinct(), ["key"], "inner"),
+    )
+
+
 def traced_records(trace: DataFrame, text_tables: dict[str, DataFrame]) -> DataFrame:
     """The `folder` and `line` that the files of each stream hold for each traced `delivery_id`."""
     found = (
         table.withColumns({"stream": F.lit(stream), "folder": F.lit(TABLE_FOLDERS[stream])})
         for stream, table in text_tables.items()
     )
-    key = ["stream", LOAD, "digest"]
-    lines = union_all(*found).withColumn("digest", F.xxhash64("value"))
+    lines = union_all(*found).select(_line_key(F.xxhash64("value")), "folder", "value")
     traced = trace.selectExpr(
         "*", "size(digests) AS pieces", "posexplode(digests) AS (piece, digest)"
     )
-    pieces = look_up(traced, lines.select(*key, "folder", "value").distinct(), key, "inner")
+    pieces = _with_lines(traced.select("*", _line_key("digest")), lines)
     in_order = F.sort_array(F.collect_list(F.struct("piece", "value")))["value"]
     rejoined = (
         pieces.where("pieces > 1")

@@ -1,6 +1,5 @@
 """Streaming readers: messages landed as files, and a live Kafka topic."""
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,10 @@ from pyspark.sql import functions as F
 
 from dealtape.options import Pace
 from dealtape.schemas import TABLES
-from dealtape.session import session_with, size_setting
+from dealtape.session import SPLIT_SIZE, read_with, size_setting
 from dealtape.storage import is_file
 
 _BYTES_PER_CORE = 128 << 20
-_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def read_landed(
@@ -33,19 +31,13 @@ def read_landed(
 def read_in_small_splits(
     spark: SparkSession, path: str, schema: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Like `read_landed`, in splits of at most `pace.bytes_per_task` and with `_metadata` shown.
-
-    A file stream asks the session that made it for the split size, anew in every batch. So it is
-    made in a session of its own and handed over in a view, and the caller's settings stay as is.
-    """
-    most_bytes = min(pace.bytes_per_task, size_setting(spark, _SPLIT_SIZE))
-    landed = read_landed(session_with(spark, {_SPLIT_SIZE: str(most_bytes)}), path, schema, pace)
-    view = f"landed_{uuid.uuid4().hex}"
-    landed.select("*", "_metadata").createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    """Like `read_landed`, in splits of at most `pace.bytes_per_task` and with `_metadata` shown."""
+    most_bytes = min(pace.bytes_per_task, size_setting(spark, SPLIT_SIZE))
+    return read_with(
+        spark,
+        {SPLIT_SIZE: str(most_bytes)},
+        lambda session: read_landed(session, path, schema, pace).select("*", "_metadata"),
+    )
 
 
 def read_queue(spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:

@@ -11,16 +11,23 @@ from dealtape.options import Pace, select_stages
 from dealtape.plans import ingest
 from dealtape.session import session_settings
 from dealtape.sinks.outputs import Outputs
+from dealtape.sinks.tables import traced_records
 from dealtape.sources.tables import table_path
 from dealtape.streaming.ingest import envelope_stream, run_ingest
 from tests.support import expected
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.made_up import delivery, write_rows
+from tests.support.made_up import delivery, fix, write_rows
 
 MIB = 1 << 20
 FILES, MESSAGES_PER_FILE = 8, 48
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SHUFFLE_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+def most_bytes_in_a_task(rows, column):
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(column)))
+    return max(size for _, size in rows_of(sizes))
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +102,40 @@ def test_republishing_does_not_gather_a_feed_in_one_task(spark, backlog):
     assert max(size for _, size in rows_of(files)) <= 16 * MIB
 
 
+def test_text_tables_are_read_back_by_small_tasks(spark, backlog, monkeypatch):
+    found = []
+
+    def measure(trace, text_tables):
+        found.append(most_bytes_in_a_task(text_tables["XML_TXT"], "value"))
+        return traced_records(trace, text_tables)
+
+    monkeypatch.setattr(ingest, "traced_records", measure)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert ingest.ingest_text_tables_inline_raw(spark, backlog.folder).sparkSession is spark
+    assert max(found) <= 16 * MIB
+
+
+def test_lines_meet_their_trace_in_small_tasks_despite_few_shuffle_partitions(spark, backlog):
+    settings = {"spark.sql.shuffle.partitions": "1", SHUFFLE_TASK_SIZE: "1m"}
+    with session_settings(spark, {**NO_AUTOMATIC_BROADCASTS, **settings}):
+        lines = ingest.ingest_text_tables_inline_raw(spark, backlog.folder)
+        assert most_bytes_in_a_task(lines, "line") <= 2 * MIB
+
+
+def test_every_copy_of_a_much_repeated_line_is_read_back(spark, tmp_path):
+    # Made-up messages. A line feed in the file name makes a record of two lines.
+    repeated = [
+        *(delivery(n, "FIX", fix("D", (58, "x" * 999)), guid="f") for n in range(40)),
+        *(delivery(n, "XML", "<a/>" * 999, guid="x", filename=f"{n}\nb") for n in range(40, 80)),
+    ]
+    twice = [delivery(n, "XML", "<b/>", guid=f"x{n // 2}") for n in range(80, 90)]
+    write_rows(tmp_path / "queue_messages.parquet", "queue_messages", repeated + twice)
+    wanted = list(expected.ingest_text_tables_inline_raw(expected.Landed(tmp_path)))
+    assert len(wanted) == 90
+    with session_settings(spark, {SHUFFLE_TASK_SIZE: "64k"}):
+        assert_same_rows(ingest.ingest_text_tables_inline_raw(spark, str(tmp_path)), wanted)
+
+
 def test_reading_leaves_the_callers_session_as_it_was(spark, odd, tmp_path):
     before = spark.conf.getAll, spark.catalog.listTables("global_temp")
     landed = table_path(odd.folder, "queue_messages")
